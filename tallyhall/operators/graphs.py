@@ -1,0 +1,106 @@
+"""Connected components and PageRank on edge lists.
+
+Both iterate with joins and checkpoint every pass. The graphs here are summaries of the trades and
+often tiny, so one whose edges have been counted and found few is solved in a single task instead.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from tallyhall.functions.expressions import stack, summarize
+from tallyhall.operators.joins import lookup_table
+from tallyhall.workspace import materialize
+
+SMALL_GRAPH_EDGES = 1_000_000
+
+DAMPING = 0.85
+
+# PageRank stops once a pass moves less than this much of the total score.
+SCORE_TOLERANCE = 1e-11
+
+
+def connected_components(links: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+    """Each ``node`` of the links (``low``, ``high``) with the least node of its ``component``.
+
+    Large graphs alternate the large-star and small-star steps of Kiveris et al. (2014), which
+    need a logarithmic number of passes even on a long chain.
+    """
+    if links.count() <= small_graph_edges:
+        return links.select("low", "high").groupBy().applyInArrow(_label_components, "node string, component string")
+    edges = links.select("low", "high")
+    while not _is_forest_of_stars(edges):
+        both_ways = stack(edges.selectExpr("low AS node", "high AS other"), edges.selectExpr("high AS node", "low AS other"))
+        large = _with_least_neighbour(both_ways).where("other > node").selectExpr("other AS node", "least AS other")
+        hooked = _with_least_neighbour(materialize(large))
+        small = hooked.selectExpr("least AS low", "IF(other = least, node, other) AS high")
+        edges = materialize(small.distinct())
+    centres = edges.selectExpr("low AS node", "low AS component").distinct()
+    return stack(edges.selectExpr("high AS node", "low AS component"), centres)
+
+
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    return edges.join(lookup_table(summarize(edges, ["node"], "least(node, min(other)) AS least")), "node")
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has that one edge only."""
+    ends = edges.selectExpr("stack(2, low, false, high, true) AS (node, is_leaf)")
+    return summarize(ends, ["node"], "bool_or(is_leaf) AND count(*) > 1 AS unsettled").where("unsettled").isEmpty()
+
+
+def _label_components(links: pa.Table) -> pa.Table:
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for ends in zip(links["low"].to_pylist(), links["high"].to_pylist()):
+        low, high = sorted(map(root, ends))
+        parents[high] = low
+    nodes = list(parents)
+    return pa.table({"node": nodes, "component": [root(node) for node in nodes]})
+
+
+def page_rank(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+    """Each ``node`` with its ``score``, from distinct edges (``source``, ``node``, ``weight``).
+
+    Every node must occur in ``node``; a row with a null source only says that its node exists.
+    A walker on a node without outgoing edges jumps to any node.
+    """
+    if edges.count() <= small_graph_edges:
+        return edges.groupBy().applyInArrow(_rank_nodes, "node string, score double")
+    moves = edges.where("source IS NOT NULL")
+    outgoing = lookup_table(summarize(moves, ["source"], "sum(weight) AS outgoing"))
+    moves = materialize(moves.join(outgoing, "source").selectExpr("source", "node", "weight / outgoing AS chance"))
+    nodes = materialize(edges.select("node").distinct())
+    count = nodes.count()
+    scores = nodes.selectExpr("node", f"1D / {count} AS score")
+    moved = 1.0
+    while moved >= SCORE_TOLERANCE:
+        flows = moves.join(scores.toDF("source", "score"), "source").selectExpr("node", "score * chance AS inflow")
+        followed = f"{DAMPING}D * coalesce(sum(inflow), 0) AS followed"
+        step = materialize(summarize(stack(flows, scores), ["node"], followed, "max(score) AS previous"))
+        jumped = (1 - step.selectExpr("sum(followed)").collect()[0][0]) / count
+        scores = step.selectExpr("node", f"followed + {jumped}D AS score")
+        moved = step.selectExpr(f"sum(abs(followed + {jumped}D - previous))").collect()[0][0]
+    return scores
+
+
+def _rank_nodes(edges: pa.Table) -> pa.Table:
+    nodes = edges["node"].unique()
+    moves = edges.drop_null()
+    source, target = (pc.index_in(moves[end], nodes).to_numpy() for end in ("source", "node"))
+    weight = moves["weight"].to_numpy()
+    chance = weight / np.bincount(source, weight, len(nodes))[source]
+    scores = np.full(len(nodes), 1 / len(nodes))
+    moved = 1.0
+    while moved >= SCORE_TOLERANCE:
+        followed = DAMPING * np.bincount(target, scores[source] * chance, len(nodes))
+        previous, scores = scores, followed + (1 - followed.sum()) / len(nodes)
+        moved = np.abs(scores - previous).sum()
+    return pa.table({"node": nodes, "score": scores})

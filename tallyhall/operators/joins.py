@@ -1,0 +1,65 @@
+"""Joins that hold up when one key has a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhall.functions.expressions import stack, summarize
+from tallyhall.workspace import materialize
+
+# The setting for the measured size up to which a lookup table is broadcast, and its default.
+BROADCAST_SETTING = "spark.tallyhall.broadcastBytes"
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+TILE_ROWS = 512
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle is shared."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether ``table`` is small enough to be copied to every executor."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0] <= limit
+
+
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Prepare the one-row-per-key side of a join, which is computed once and measured.
+
+    If it is small it is broadcast, and the other side is not shuffled. Otherwise both sides take
+    a plain shuffle, the only form in which adaptive execution splits a hot key's partition; it
+    cannot when a side comes straight out of an aggregation on the join key.
+    """
+    table = materialize(table)
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The inner join of two sets of distinct rows that may both be crowded on one key.
+
+    A crowded key's rows are dealt into lots of about ``tile_rows`` on each side, and every left
+    lot meets every right lot in a tile of its own. Both sides are read twice.
+    """
+    sides = stack(left.selectExpr(*keys, "true AS _is_left"), right.selectExpr(*keys, "false AS _is_left"))
+    lots = summarize(
+        sides,
+        keys,
+        f"greatest(ceil(count_if(_is_left) / {tile_rows}), 1) AS _left_lots",
+        f"greatest(ceil(count_if(NOT _is_left) / {tile_rows}), 1) AS _right_lots",
+    )
+    crowded = lookup_table(lots.where("_left_lots > 1 OR _right_lots > 1"))
+    tile = [*keys, "_left_lot", "_right_lot"]
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.join(crowded, list(keys), "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_{own}_lots, 1)) AS _{own}_lot",
+            f"explode(sequence(0L, coalesce(_{other}_lots, 1) - 1)) AS _{other}_lot",
+        )
+        # A fixed count, because tiles are small in bytes and would be coalesced into one task.
+        return dealt.repartition(parallelism(rows.sparkSession), *tile)
+
+    joined = deal(left, "left", "right").join(deal(right, "right", "left").hint("merge"), tile)
+    return joined.drop("_left_lot", "_right_lot")

@@ -1,0 +1,17 @@
+"""Turning a changelog into a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tallyhall.functions.expressions import summarize
+
+
+def latest(rows: DataFrame, keys: Sequence[str], version: str, *aggregates: str) -> DataFrame:
+    """Per key the whole row with the greatest ``version``, beside any further ``aggregates``.
+
+    Each task reduces its own rows first, so a key with many versions is not shuffled whole.
+    """
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    winners = summarize(rows, keys, f"max_by(struct({others}), {version}) AS _row", *aggregates)
+    return winners.selectExpr(*keys, "_row.*", *winners.columns[len(keys) + 1 :])

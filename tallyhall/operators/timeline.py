@@ -1,0 +1,137 @@
+"""Running aggregates per key that stay parallel when one key holds much of the data.
+
+A window sends all rows of a key to one task. A ``Timeline`` instead cuts the busy keys into
+consecutive slices of their order. Each slice is summed up, the sums of the slices before it are
+put in front of it as one extra row, and the window then runs per slice. Other keys take the plain
+window. A sample chooses the busy keys and the cuts; it affects the balance, never the result.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from tallyhall.functions.expressions import stack, summarize
+from tallyhall.operators.joins import parallelism
+
+SLICES_PER_TASK = 4
+MAX_SLICES = 8_192
+SAMPLES_PER_SLICE = 32
+
+
+class Running(NamedTuple):
+    """An aggregate over the rows up to the current one, or with ``before`` only over earlier ones."""
+
+    function: str
+    value: str
+    before: bool = False
+
+
+def total(value: str, *, before: bool = False) -> Running:
+    """The running sum of ``value``."""
+    return Running("sum", value, before)
+
+
+def peak(value: str, *, before: bool = False) -> Running:
+    """The greatest ``value`` so far."""
+    return Running("max", value, before)
+
+
+def last(value: str, *, before: bool = False) -> Running:
+    """The most recent ``value`` that is not null."""
+    return Running("last", value, before)
+
+
+def sample_for_slices(rows: DataFrame, row_count: int, slices: int) -> DataFrame:
+    """A sample of bounded size in which ``SAMPLES_PER_SLICE`` rows stand for one slice."""
+    wanted = SAMPLES_PER_SLICE * min(slices, MAX_SLICES)
+    return rows.sample(fraction=min(1.0, wanted / max(row_count, 1)), seed=0)
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Rows grouped by the columns ``keys`` and ordered by the non-null bigint expressions ``order``.
+
+    ``slice_number`` is the expression for a row's slice, null for keys that are not cut.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    slice_number: str = "CAST(NULL AS int)"
+    slices: int = 1
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> Timeline:
+        """Slices so small that each is a fraction of one task's fair share of ``rows``.
+
+        It can be applied to any rows that are spread alike, so pass the cheapest such scan.
+        """
+        slices = SLICES_PER_TASK * parallelism(rows.sparkSession)
+        return cls.from_sample(sample_for_slices(rows, rows.count(), slices), keys, order)
+
+    @classmethod
+    def from_sample(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+        """Cut the keys that fill at least one slice of ``sample``."""
+        key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
+        drawn = sample.selectExpr(key_hash, *order).collect()
+        busy = {key for key, count in Counter(row[0] for row in drawn).items() if count > SAMPLES_PER_SLICE}
+        places = sorted(row[1:] for row in drawn if row[0] in busy)
+        cuts = sorted(set(places[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]))
+        if not cuts:
+            return cls(keys, order)
+        is_busy = f"{key_hash} IN ({', '.join(f'{key}L' for key in sorted(busy))})"
+        return cls(keys, order, f"IF({is_busy}, {_cuts_passed(order, cuts)}, NULL)", len(cuts) + 1)
+
+    def running(self, rows: DataFrame, *, backward: bool = False, **aggregates: Running) -> DataFrame:
+        """``rows`` with a column per aggregate; ``backward`` runs from the last row to the first."""
+        places = [f"_place{number}" for number in range(len(self.order))]
+        groups = [*self.keys, "_slice"]
+        marked = rows.selectExpr(
+            "*",
+            f"{self.slice_number} AS _slice",
+            *(f"{expression} AS {place}" for expression, place in zip(self.order, places)),
+            *(f"{aggregate.value} AS _{name}" for name, aggregate in aggregates.items()),
+        )
+        if self.slices > 1:
+            sums = [_slice_sum(name, aggregate, places, backward) for name, aggregate in aggregates.items()]
+            carried = [
+                f"{_over(name, aggregate._replace(before=True), self.keys, ['_slice'], backward)} AS _{name}"
+                for name, aggregate in aggregates.items()
+            ]
+            per_slice = summarize(marked.where("_slice IS NOT NULL"), groups, *sums)
+            marked = stack(marked, per_slice.selectExpr(*groups, *carried))
+        kept = [name for name in rows.columns if name not in aggregates]
+        results = [f"{_over(name, how, groups, places, backward)} AS {name}" for name, how in aggregates.items()]
+        return marked.selectExpr(*kept, *results, "_place0").where("_place0 IS NOT NULL").drop("_place0")
+
+
+def _cuts_passed(order: Sequence[str], cuts: Sequence[tuple[int, ...]]) -> str:
+    """The number of ``cuts`` at or before a row's place, by binary search."""
+
+    def place(parts: Sequence[str]) -> str:
+        return f"struct({', '.join(f'bigint({part}) AS p{number}' for number, part in enumerate(parts))})"
+
+    listed = ", ".join(place([f"{part}L" for part in cut]) for cut in cuts)
+    strides = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
+    reached = f"get(array({listed}), _passed + _stride - 1) <= {place(order)}"
+    return f"aggregate(array({strides}), 0, (_passed, _stride) -> IF({reached}, _passed + _stride, _passed))"
+
+
+def _slice_sum(name: str, aggregate: Running, places: Sequence[str], backward: bool) -> str:
+    if aggregate.function != "last":
+        return f"{aggregate.function}(_{name}) AS _{name}"
+    pick = "min_by" if backward else "max_by"
+    return f"{pick}(_{name}, struct({', '.join(places)})) FILTER (WHERE _{name} IS NOT NULL) AS _{name}"
+
+
+def _over(name: str, aggregate: Running, groups: Sequence[str], places: Sequence[str], backward: bool) -> str:
+    """The window expression; a slice's extra row has null places and so comes first."""
+    call = f"last(_{name}, true)" if aggregate.function == "last" else f"{aggregate.function}(_{name})"
+    partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
+    ordering = ", ".join(f"{place} {'DESC' if backward else 'ASC'} NULLS FIRST" for place in places)
+    end = "1 PRECEDING" if aggregate.before else "CURRENT ROW"
+    return f"{call} OVER ({partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
