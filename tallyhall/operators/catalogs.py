@@ -13,6 +13,7 @@ from tallyhall.functions.json_fields import array_at, as_money, number_at, strin
 from tallyhall.operators.joins import lookup_table
 from tallyhall.operators.latest import latest
 from tallyhall.operators.timeline import Timeline, last
+from tallyhall.sources.logs import REQUEST
 
 CATALOG_COLUMNS = ("symbol", "company_name", "instrument_type", "price")
 
@@ -175,3 +176,9 @@ def price_tickets(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
         "status",
         *(f"IF(status = 'priced', {value}, NULL) AS {name}" for name, value in priced.items()),
     )
+
+
+def ticket_requests(tickets: DataFrame) -> DataFrame:
+    """The priced tickets as records of a request log, keyed by holder."""
+    priced = tickets.where("status = 'priced'")
+    return priced.selectExpr("ticket_id AS seq", "ts", "holder AS record_key", f"{REQUEST.json} AS payload")

@@ -60,16 +60,14 @@ def value_quantiles(trades: DataFrame) -> DataFrame:
 
 def heavy_hitters(requests: DataFrame, kinds: Sequence[str] = ("holder", "symbol")) -> DataFrame:
     """The values of the columns ``kinds`` that occur in a large share of ``requests``, in one pass."""
-    partial = summarize(
-        requests.selectExpr(*kinds, f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"),
-        ["merge_group"],
-        "count(*) AS total",
-        *(f"approx_top_k_accumulate({kind}, {TRACKED_ITEMS}) AS {kind}" for kind in kinds),
+    named = ", ".join(f"'{kind}', {kind}" for kind in kinds)
+    items = requests.selectExpr(
+        f"stack({len(kinds)}, {named}) AS (kind, item)", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"
     )
-    merged = summarize(
-        partial, [], "sum(total) AS total", *(f"approx_top_k_combine({kind}, {TRACKED_ITEMS}) AS {kind}" for kind in kinds)
+    sketch = f"approx_top_k_accumulate(item, {TRACKED_ITEMS}) AS sketch"
+    partial = summarize(items, ["kind", "merge_group"], "count(*) AS total", sketch)
+    merged = summarize(partial, ["kind"], "sum(total) AS total", f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch")
+    counted = merged.selectExpr(
+        "kind", f"inline(approx_top_k_estimate(sketch, {MAX_HEAVY_ITEMS})) AS (item, requests)", "total"
     )
-    lists = ", ".join(f"'{kind}', approx_top_k_estimate({kind}, {MAX_HEAVY_ITEMS})" for kind in kinds)
-    items = merged.where("total > 0").selectExpr("total", f"stack({len(kinds)}, {lists}) AS (kind, items)")
-    counted = items.selectExpr("kind", "inline(items) AS (item, requests)", "total")
     return counted.where(f"requests >= {HEAVY_SHARE} * total")

@@ -6,7 +6,8 @@ from tallyhall.operators import audits
 from tallyhall.operators.ledger import current_openings
 from tallyhall.sources.outputs import save
 from tallyhall.sources.tables import read_for_parsing, read_snapshots, read_table, read_trades
-from tallyhall.workspace import cached, output_folder
+from tallyhall.sources.text_files import read_dumps
+from tallyhall.workspace import cached, materialize, output_folder
 
 
 def failed_checks(report: DataFrame) -> int:
@@ -15,17 +16,26 @@ def failed_checks(report: DataFrame) -> int:
     return report.where(f"NOT ({' AND '.join(verdicts)})").count() if verdicts else 0
 
 
-def audit_account_dumps(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def _dumps(spark: SparkSession, tables: str, folder: str | None) -> DataFrame:
+    return materialize(read_dumps(spark, folder)) if folder else read_for_parsing(spark, tables, "dump_lines")
+
+
+def audit_account_dumps(
+    spark: SparkSession, tables: str, out: str | None = None, dump_folder: str | None = None
+) -> DataFrame:
     """Check every run's accounts: value is cash plus holdings, and value less gain is the deposit."""
-    with cached(audits.parse_account_lines(read_for_parsing(spark, tables, "dump_lines"))) as lines:
+    with cached(audits.parse_account_lines(_dumps(spark, tables, dump_folder))) as lines:
         out = output_folder(spark, "audit_account_dumps", out)
         return save(out, report=audits.account_checks(lines), unusable=audits.unusable_lines(lines))["report"]
 
 
-def audit_trade_count_dumps(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def audit_trade_count_dumps(
+    spark: SparkSession, tables: str, out: str | None = None, dump_folder: str | None = None
+) -> DataFrame:
     """Check for every run that the accepted total equals the volume view's purchases plus sales."""
-    runs = read_table(spark, tables, "dump_lines").select("run_id")
-    with cached(audits.parse_count_lines(read_for_parsing(spark, tables, "dump_lines"))) as lines:
+    dumps = _dumps(spark, tables, dump_folder)
+    runs = dumps.select("run_id")
+    with cached(audits.parse_count_lines(dumps)) as lines:
         out = output_folder(spark, "audit_trade_count_dumps", out)
         return save(out, report=audits.trade_count_checks(lines, runs), unusable=audits.unusable_lines(lines))["report"]
 

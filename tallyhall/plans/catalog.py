@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.operators import catalogs, quotes
 from tallyhall.sources.journal import Journal
-from tallyhall.sources.logs import REQUEST
 from tallyhall.sources.outputs import concurrently, save
 from tallyhall.sources.ranges import seq_ranges
 from tallyhall.sources.tables import read_for_parsing, read_table
@@ -153,11 +152,8 @@ def order_pricing_publish(spark: SparkSession, tables: str, out: str | None = No
     catalog = catalogs.current_catalog(read_table(spark, tables, "instruments"))
     out = output_folder(spark, "order_pricing_publish", out)
     tickets = save(out, tickets=catalogs.price_tickets(read_table(spark, tables, "order_tickets"), catalog))["tickets"]
-    requests = tickets.where("status = 'priced'").selectExpr(
-        "ticket_id AS seq", "ts", "holder AS record_key", f"{REQUEST.json} AS payload"
-    )
     unfit = tickets.where("status != 'priced'").drop("company_name", "instrument_type", "price", "transaction_value")
-    save(out, request_log=requests, quarantine=unfit)
+    save(out, request_log=catalogs.ticket_requests(tickets), quarantine=unfit)
     return tickets.drop("ts")
 
 

@@ -1,9 +1,12 @@
 """Jobs on the roster and the raw request log: opening accounts, settling, and ledger reports."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import money_sum, stack, summarize
-from tallyhall.operators import books, statements
+from tallyhall.operators import books, catalogs, statements
 from tallyhall.operators.ledger import BRIEF_POSITIONS, VALUED_POSITIONS, current_openings, new_accounts, settle
 from tallyhall.operators.requests import (
     REQUEST_FIELDS,
@@ -18,6 +21,7 @@ from tallyhall.sources.logs import decode_snapshots, snapshot_log
 from tallyhall.sources.outputs import save
 from tallyhall.sources.ranges import seq_ranges
 from tallyhall.sources.tables import read_for_parsing, read_table
+from tallyhall.sources.text_files import read_roster
 from tallyhall.workspace import cached, output_folder
 
 
@@ -31,10 +35,23 @@ def _ledger(spark: SparkSession, tables: str, columns: str, *, overdraft: bool =
     return settle(_log(spark, tables), accounts, columns.split(), overdraft=overdraft)
 
 
-def open_accounts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Open one account per roster name in the account store, and return the store."""
+def open_accounts(
+    spark: SparkSession,
+    tables: str,
+    out: str | None = None,
+    roster_files: str | None = None,
+    deposit: Decimal = Decimal(10_000),
+) -> DataFrame:
+    """Open one account per roster name in the account store, and return the store.
+
+    With ``roster_files`` the names come from those text files, and each gets ``deposit``.
+    """
+    if roster_files:
+        openings = read_roster(spark, roster_files).withColumn("deposit", F.lit(deposit))
+    else:
+        openings = read_table(spark, tables, "account_openings")
     store = Journal(spark, output_folder(spark, "open_accounts", out))
-    books.open_missing_accounts(store, read_table(spark, tables, "account_openings"))
+    books.open_missing_accounts(store, openings)
     return store.read(books.ACCOUNTS).selectExpr(
         "holder",
         "opening_id",
@@ -104,6 +121,15 @@ def cleared_symbol_volume(spark: SparkSession, tables: str, out: str | None = No
     return save(output_folder(spark, "cleared_symbol_volume", out), volume=volume)["volume"]
 
 
+def settle_order_tickets(spark: SparkSession, tables: str) -> DataFrame:
+    """Price the order tickets, send them as requests to fresh accounts, and give each its verdict."""
+    catalog = catalogs.current_catalog(read_table(spark, tables, "instruments"))
+    log = catalogs.ticket_requests(catalogs.price_tickets(read_table(spark, tables, "order_tickets"), catalog))
+    accounts = new_accounts(read_table(spark, tables, "account_openings"))
+    columns = "seq holder symbol side shares price transaction_value outcome reason cash position_shares"
+    return settle(log, accounts, columns.split()).withColumnRenamed("seq", "ticket_id")
+
+
 def accepted_requests(spark: SparkSession, tables: str) -> DataFrame:
     """List the accepted requests, each with what it did to its position."""
     columns = "seq ts holder symbol side shares price transaction_value reason position_shares cost_basis realized_gain"
