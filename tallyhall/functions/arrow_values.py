@@ -1,33 +1,28 @@
 """Arrow columns as plain Python lists and back, with decimals as exact unscaled integers.
 
 Arrow's own conversion makes a ``Decimal`` per amount and a dict per struct, which costs several
-times as much as settling the request. Here structs are tuples, and null numbers read as 0.
+times as much as settling the request.
 """
 
-from collections.abc import Sequence
-from itertools import chain, pairwise
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 
 def to_values(column: pa.Array) -> list:
-    """The values of ``column``."""
+    """The values of a flat column whose decimals have at most 18 digits. Null numbers are arbitrary."""
     kind = column.type
     if pa.types.is_decimal(kind):
-        return _unscaled(column)
-    if pa.types.is_struct(kind):
-        return list(zip(*map(to_values, column.flatten())))
-    if pa.types.is_list(kind):
-        items = to_values(column.flatten())
-        return [items[start:stop] for start, stop in pairwise(_offsets(to_values(column.value_lengths())))]
+        return np.frombuffer(column.buffers()[1], np.int64, 2 * len(column), 16 * column.offset)[::2].tolist()
     if pa.types.is_integer(kind) or pa.types.is_timestamp(kind):
         column = column.cast(pa.int64()).fill_null(0)
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def to_column(values: Sequence, kind: pa.DataType) -> pa.Array:
-    """The inverse of ``to_values``."""
+    """A column of ``values``, in which structs are tuples and decimals are unscaled integers."""
     if not values:
         return pa.array([], kind)
     if pa.types.is_decimal(kind):
@@ -40,19 +35,17 @@ def to_column(values: Sequence, kind: pa.DataType) -> pa.Array:
     return pa.array(values, kind)
 
 
-def _offsets(lengths: Sequence[int]) -> np.ndarray:
-    return np.cumsum([0, *lengths], dtype=np.int32)
+def to_batch(schema: pa.Schema, known: Mapping[str, pa.Array | Sequence]) -> pa.RecordBatch:
+    """The ``known`` columns that ``schema`` asks for, and nulls for the rest."""
+    rows = len(next(iter(known.values())))
 
+    def column(field: pa.Field) -> pa.Array:
+        if field.name not in known:
+            return pa.nulls(rows, field.type)
+        values = known[field.name]
+        return values if isinstance(values, pa.Array) else to_column(values, field.type)
 
-def _unscaled(column: pa.Array) -> list[int]:
-    if len(column) == 0:
-        return []
-    words = np.frombuffer(column.buffers()[1], np.int64, 2 * len(column), 16 * column.offset).reshape(-1, 2)
-    if column.null_count:
-        words = words * column.is_valid().to_numpy(zero_copy_only=False)[:, None]
-    if np.array_equal(words[:, 1], words[:, 0] >> 63):
-        return words[:, 0].tolist()
-    return [int.from_bytes(pair.tobytes(), "little", signed=True) for pair in words]
+    return pa.RecordBatch.from_arrays([column(field) for field in schema], schema=schema)
 
 
 def _decimals(values: Sequence[int], kind: pa.DataType) -> pa.Array:
@@ -64,10 +57,11 @@ def _decimals(values: Sequence[int], kind: pa.DataType) -> pa.Array:
     return pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(data)])
 
 
-def _lists(values: Sequence[list], kind: pa.ListType) -> pa.Array:
+def _lists(values: Sequence[Sequence], kind: pa.ListType) -> pa.Array:
     """Successive snapshots share all items but one, so each distinct object is converted once."""
     items = list(chain.from_iterable(values))
     identities = np.fromiter(map(id, items), np.uint64, len(items))
     _, firsts, picks = np.unique(identities, return_index=True, return_inverse=True)
     distinct = to_column([items[first] for first in firsts.tolist()], kind.value_type)
-    return pa.ListArray.from_arrays(_offsets([len(value) for value in values]), distinct.take(picks), kind)
+    offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, distinct.take(picks), kind)

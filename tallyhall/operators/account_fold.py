@@ -1,16 +1,21 @@
 """The one sequential step of settlement: an account's state from one request to the next.
 
 Whether a request is accepted depends on which earlier ones were, so no window function can say
-it. Spark decodes, shuffles and sorts the requests; ``fold_partition`` walks one sorted partition
-with a single account in memory. Amounts are integers of ten-thousandths, so nothing drifts.
+it. Spark decodes, shuffles and sorts the requests. The functions here each walk one partition,
+sorted by holder, slice and seq, with a single account in memory. A row with an ``account`` and no
+seq comes first and gives the state to start from. Amounts are integers of ten-thousandths.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tallyhall.functions.arrow_values import to_column, to_values
+from tallyhall.functions.arrow_values import to_batch, to_values
+
+Batches = Iterable[pa.RecordBatch]
 
 # The members of the tuples below, in order.
 REQUEST = ("seq", "ts", "symbol", "company_name", "instrument_type", "is_buy", "shares", "price", "transaction_value")
@@ -22,8 +27,11 @@ MALFORMED, UNKNOWN_HOLDER, OUT_OF_ORDER = (
     (reason, 0, 0, 0, 0, 0, NO_POSITION, ()) for reason in ("malformed", "unknown_holder", "out_of_order")
 )
 
-# Rows per output batch when every row carries a whole list of positions.
-SNAPSHOT_BATCH_ROWS = 2_000
+# The slice number of a holder who is not cut into slices.
+UNCUT = -1
+
+# Rows handled at a time; each may become an entry with a whole list of positions.
+BATCH_ROWS = 2_500
 
 
 def divide_half_even(dividend: int, divisor: int) -> int:
@@ -32,118 +40,140 @@ def divide_half_even(dividend: int, divisor: int) -> int:
     return whole + (2 * rest + whole % 2 > divisor)
 
 
+def read_state(text: str) -> tuple:
+    """An account's state from its JSON form, in which every amount has exactly four places."""
+    return json.loads(
+        text, object_hook=lambda members: tuple(members.values()), parse_float=lambda amount: int(amount.replace(".", ""))
+    )
+
+
 class Account:
     """A holder's cash and positions. With ``overdraft`` no buy is refused."""
 
-    def __init__(self, state: tuple, overdraft: bool, snapshots: bool):
-        self.opening_id, self.replaced, self.seq, self.last_seq, self.booked_at = state[:5]
-        self.accepted, self.rejected, self.cash, self.value, self.gain, positions = state[5:]
-        self.positions = {position[0]: position for position in positions}
-        self.overdraft, self.snapshots, self.changed = overdraft, snapshots, False
-        if self.accepted + self.rejected == 0:
-            self.last_seq = self.booked_at = float("-inf")
-
-    def state(self) -> tuple:
-        """What ``__init__`` needs to carry on from here."""
-        progress = (self.opening_id, self.replaced, self.seq, self.last_seq, self.booked_at)
-        positions = sorted(self.positions.values())
-        return (*progress, self.accepted, self.rejected, self.cash, self.value, self.gain, positions)
-
-    def settle(self, request: tuple) -> tuple:
-        """Judge one request, apply it if it is accepted, and return its ledger entry."""
-        seq, ts, symbol, company_name, instrument_type, is_buy, shares, price, amount = request
-        if seq <= self.last_seq:
-            return OUT_OF_ORDER
-        self.last_seq, self.changed = seq, True
-        if ts > self.booked_at:
-            self.booked_at = ts
-
-        position = self.positions.get(symbol, NO_POSITION)
-        _, name, kind, opened_seq, held, old_price, old_basis = position
-        if not ((self.cash > amount or self.overdraft) if is_buy else held >= shares):
-            self.rejected += 1
-            reason = "insufficient_funds" if is_buy else "insufficient_shares"
-            return reason, self.booked_at, self.cash, self.value, self.gain, 0, position, ()
-
-        holding, inflow = (held + shares, -amount) if is_buy else (held - shares, amount)
-        realized = 0
-        if not is_buy:
-            reason, basis, realized = "reduce" if holding else "close", old_basis, (price - old_basis) * shares
-        elif held:
-            reason, basis = "increase", divide_half_even(old_basis * held + amount, holding)
-        else:
-            reason, basis, name, kind, opened_seq = "open", price, company_name, instrument_type, seq
-        position = (symbol, name, kind, opened_seq, holding, price, basis)
-        if holding:
-            self.positions[symbol] = position
-        else:
-            del self.positions[symbol]
-
-        self.seq = seq
-        self.accepted += 1
-        self.cash += inflow
-        self.value += inflow + price * holding - old_price * held
-        self.gain += realized + (price - basis) * holding - (old_price - old_basis) * held
-        snapshot = sorted(self.positions.values()) if self.snapshots else ()
-        return reason, self.booked_at, self.cash, self.value, self.gain, realized, position, snapshot
-
-
-def fold_partition(batches: Iterable[pa.RecordBatch], schema: pa.Schema, overdraft: bool) -> Iterator[pa.RecordBatch]:
-    """Settle a partition sorted by holder, slice and seq.
-
-    A group that has an account starts with a row holding only that ``account``. The columns of
-    ``schema`` choose the output: ledger entries if it has ``reason``, snapshots on them if it has
-    ``positions``, and a closing row per changed account if it has ``account``.
-    """
-    snapshots = "positions" in schema.names
-    group = account = None
-    for batch in _at_most(SNAPSHOT_BATCH_ROWS, batches) if snapshots else batches:
-        opens_group = batch["account"].is_valid()
-        states = iter(to_values(batch["account"].filter(opens_group)))
-        groups = zip(to_values(batch["holder"]), to_values(batch["slice"]))
-        requests = zip(*(to_values(batch[name]) for name in REQUEST))
-        entries, closed = [], []
-        for row_group, is_account, request in zip(groups, to_values(opens_group), requests):
-            if row_group != group:
-                if account and account.changed:
-                    closed.append((group[0], account))
-                group, account = row_group, None
-            if is_account:
-                account = Account(next(states), overdraft, snapshots)
-            elif account:
-                entries.append(account.settle(request))
+    def __init__(self, holder: str, state: tuple, overdraft: bool):
+        self.holder, self.state, self.overdraft = holder, state, overdraft
+
+    def settle(self, requests: Iterable[tuple], snapshots: bool = False) -> Iterator[tuple]:
+        """Judge and apply ``requests`` in turn, giving a ledger entry for each; then update ``state``."""
+        *opening, accepted_seq, judged_seq, booked_at, accepted, rejected, cash, value, gain, listed = self.state
+        positions = {position[0]: position for position in listed}
+
+        for seq, ts, symbol, company_name, instrument_type, is_buy, shares, price, amount in requests:
+            if judged_seq is not None and seq <= judged_seq:
+                yield OUT_OF_ORDER
+                continue
+            if judged_seq is None or ts > booked_at:
+                booked_at = ts
+            judged_seq = seq
+
+            position = positions.get(symbol, NO_POSITION)
+            _, name, kind, opened_seq, held, old_price, old_basis = position
+            if not ((cash > amount or self.overdraft) if is_buy else held >= shares):
+                rejected += 1
+                reason = "insufficient_funds" if is_buy else "insufficient_shares"
+                yield reason, booked_at, cash, value, gain, 0, position, ()
+                continue
+
+            holding, inflow = (held + shares, -amount) if is_buy else (held - shares, amount)
+            realized = 0
+            if not is_buy:
+                reason, basis, realized = "reduce" if holding else "close", old_basis, (price - old_basis) * shares
+            elif held:
+                reason, basis = "increase", divide_half_even(old_basis * held + amount, holding)
             else:
-                entries.append(MALFORMED if group[0] is None else UNKNOWN_HOLDER)
-        if entries and "reason" in schema.names:
-            yield _entry_rows(batch.drop_columns("account").filter(pc.invert(opens_group)), entries, schema)
-        if closed and "account" in schema.names:
-            yield _closing_rows(closed, schema)
-    if account and account.changed and "account" in schema.names:
-        yield _closing_rows([(group[0], account)], schema)
-
-
-def _at_most(rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+                reason, basis, name, kind, opened_seq = "open", price, company_name, instrument_type, seq
+            position = positions[symbol] = (symbol, name, kind, opened_seq, holding, price, basis)
+            if not holding:
+                del positions[symbol]
+
+            accepted_seq = seq
+            accepted += 1
+            cash += inflow
+            value += inflow + price * holding - old_price * held
+            gain += realized + (price - basis) * holding - (old_price - old_basis) * held
+            snapshot = sorted(positions.values()) if snapshots else ()
+            yield reason, booked_at, cash, value, gain, realized, position, snapshot
+
+        listed = sorted(positions.values())
+        self.state = (*opening, accepted_seq, judged_seq, booked_at, accepted, rejected, cash, value, gain, listed)
+
+
+def settle_slices(batches: Batches, schema: pa.Schema, overdraft: bool) -> Batches:
+    """A ledger entry per request. If ``schema`` has ``account``, also the uncut accounts' closing states."""
+    snapshots, closing = "positions" in schema.names, "account" in schema.names
+    group = opening = account = None
+    unreported: list[Account] = []
+    for batch in _rebatched(batches):
+        openings = iter(to_values(batch["account"].drop_null()))
+        own = batch.filter(batch["account"].is_null()).drop_columns("account")
+        requests, entries = _requests(own), []
+        for (holder, piece, is_opening), count in _runs(batch["holder"], batch["slice"], batch["account"].is_valid()):
+            if (holder, piece) != group:
+                group, opening, account = (holder, piece), None, None
+            if is_opening:
+                opening = next(openings)
+            elif opening is None:
+                entries += [MALFORMED if holder is None else UNKNOWN_HOLDER for _ in islice(requests, count)]
+            else:
+                if account is None:
+                    account = Account(holder, read_state(opening), overdraft)
+                    if closing and piece == UNCUT:
+                        unreported.append(account)
+                entries += account.settle(islice(requests, count), snapshots)
+        if entries:
+            yield _entry_rows(own, entries, schema)
+        # The last account may go on in the next batch.
+        if finished := unreported[:-1]:
+            yield _account_rows(finished, schema)
+            del unreported[:-1]
+    if unreported:
+        yield _account_rows(unreported, schema)
+
+
+def pack_slices(batches: Batches, schema: pa.Schema) -> Batches:
+    """Runs of sorted requests as single rows, which Spark can shuffle without touching each request."""
+    for batch in batches:
+        start = 0
+        for (holder, piece), count in _runs(batch["holder"], batch["slice"]):
+            run, sink = batch.select(REQUEST).slice(start, count), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, run.schema) as stream:
+                stream.write_batch(run)
+            packed = sink.getvalue().to_pybytes()
+            yield to_batch(schema, {"holder": [holder], "slice": [piece], "seq": run["seq"][:1], "packed": [packed]})
+            start += count
+
+
+def relay_accounts(batches: Batches, schema: pa.Schema, overdraft: bool) -> Batches:
+    """From packed requests, each account's state before every slice and, with no slice, after the last."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for holder, own in groupby(rows, lambda row: row["holder"]):
+        if (opening := next(own)["account"]) is None:
+            continue
+        account = Account(holder, read_state(opening), overdraft)
+        for piece, packs in groupby(own, lambda row: row["slice"]):
+            yield to_batch(schema, {"holder": [holder], "slice": [piece], "account": [account.state]})
+            for pack in packs:
+                deque(account.settle(_requests(pa.ipc.open_stream(pack["packed"]).read_next_batch())), maxlen=0)
+        yield _account_rows([account], schema)
+
+
+def _rebatched(batches: Batches) -> Batches:
+    return (batch.slice(start, BATCH_ROWS) for batch in batches for start in range(0, batch.num_rows, BATCH_ROWS))
+
+
+def _runs(*columns: pa.Array) -> Iterator[tuple[tuple, int]]:
+    return ((key, len(list(run))) for key, run in groupby(zip(*map(to_values, columns))))
+
+
+def _requests(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(to_values(batch[name]) for name in REQUEST))
 
 
 def _entry_rows(requests: pa.RecordBatch, entries: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     computed = dict(zip(ENTRY, zip(*entries)))
     computed.update(zip(POSITION, zip(*computed["position"])))
-    return _batch(schema, len(entries), computed | dict(zip(requests.schema.names, requests.columns)))
-
-
-def _closing_rows(closed: list[tuple[str, Account]], schema: pa.Schema) -> pa.RecordBatch:
-    holders, accounts = zip(*closed)
-    return _batch(schema, len(closed), {"holder": holders, "account": [account.state() for account in accounts]})
-
-
-def _batch(schema: pa.Schema, rows: int, known: dict[str, pa.Array | Sequence]) -> pa.RecordBatch:
-    """The ``known`` columns that ``schema`` asks for, and nulls for the rest."""
+    return to_batch(schema, computed | dict(zip(requests.schema.names, requests.columns)))
 
-    def column(field: pa.Field) -> pa.Array:
-        if field.name not in known:
-            return pa.nulls(rows, field.type)
-        values = known[field.name]
-        return values if isinstance(values, pa.Array) else to_column(values, field.type)
 
-    return pa.RecordBatch.from_arrays([column(field) for field in schema], schema=schema)
+def _account_rows(accounts: list[Account], schema: pa.Schema) -> pa.RecordBatch:
+    return to_batch(schema, {"holder": [a.holder for a in accounts], "account": [a.state for a in accounts]})

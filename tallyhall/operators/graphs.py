@@ -11,23 +11,22 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import stack, summarize
 from tallyhall.operators.joins import lookup_table
+from tallyhall.settings import SMALL_GRAPH_EDGES
 from tallyhall.workspace import materialize
 
-SMALL_GRAPH_EDGES = 1_000_000
-
 DAMPING = 0.85
 
 # PageRank stops once a pass moves less than this much of the total score.
 SCORE_TOLERANCE = 1e-11
 
 
-def connected_components(links: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links (``low``, ``high``) with the least node of its ``component``.
 
     Large graphs alternate the large-star and small-star steps of Kiveris et al. (2014), which
     need a logarithmic number of passes even on a long chain.
     """
-    if links.count() <= small_graph_edges:
+    if links.count() <= SMALL_GRAPH_EDGES.get(links.sparkSession):
         return links.select("low", "high").groupBy().applyInArrow(_label_components, "node string, component string")
     edges = links.select("low", "high")
     while not _is_forest_of_stars(edges):
@@ -66,13 +65,13 @@ def _label_components(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "component": [root(node) for node in nodes]})
 
 
-def page_rank(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def page_rank(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``score``, from distinct edges (``source``, ``node``, ``weight``).
 
     Every node must occur in ``node``; a row with a null source only says that its node exists.
     A walker on a node without outgoing edges jumps to any node.
     """
-    if edges.count() <= small_graph_edges:
+    if edges.count() <= SMALL_GRAPH_EDGES.get(edges.sparkSession):
         return edges.groupBy().applyInArrow(_rank_nodes, "node string, score double")
     moves = edges.where("source IS NOT NULL")
     outgoing = lookup_table(summarize(moves, ["source"], "sum(weight) AS outgoing"))

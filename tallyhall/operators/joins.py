@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.functions.expressions import stack, summarize
+from tallyhall.settings import BROADCAST_BYTES
 from tallyhall.workspace import materialize
 
-# The setting for the measured size up to which a lookup table is broadcast, and its default.
-BROADCAST_SETTING = "spark.tallyhall.broadcastBytes"
-BROADCAST_BYTES = 64 * 1024 * 1024
-
 TILE_ROWS = 512
 
 
@@ -21,7 +18,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to be copied to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    limit = BROADCAST_BYTES.get(table.sparkSession)
     return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0] <= limit
 
 

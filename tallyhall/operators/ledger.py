@@ -5,29 +5,31 @@ Positions are carried at weighted-average cost and valued at their holder's last
 
 Requests and accounts meet in one shuffle by holder, with no join. Cash is shared by all of a
 holder's symbols, so the verdicts of one holder form a chain that salting would break. A holder
-with more requests than one task should take is cut into consecutive slices instead: the bare
-account state is handed from slice to slice first, and then all slices are settled side by side,
-each from its own opening state. A lost executor costs one slice, not the holder's whole history.
+with more than a task's share of the log is cut into consecutive slices instead:
+
+1. The slices are sorted and packed, all at once.
+2. The bare account state is relayed through them, in legs of bounded length that are stored as
+   they finish. This is the only serial work, and it produces one row per slice.
+3. All slices are settled side by side, each from its own opening state.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhall.functions.expressions import IS_BUY, MONEY, WIDE_MONEY, stack, wide
-from tallyhall.operators import account_fold
+from tallyhall.operators.account_fold import REQUEST, UNCUT, pack_slices, relay_accounts, settle_slices
 from tallyhall.operators.latest import latest
 from tallyhall.operators.requests import decode_requests
-from tallyhall.operators.timeline import Timeline, sample_for_slices
+from tallyhall.operators.timeline import Timeline, sample_for_slices, slice_count
+from tallyhall.settings import LEDGER_LEG_ROWS, LEDGER_SLICE_ROWS
+from tallyhall.sources.outputs import write_table
 from tallyhall.workspace import output_folder
 
-# The setting for the most requests of one holder that a task should settle, and its default.
-SLICE_SETTING = "spark.tallyhall.ledgerSliceRows"
-SLICE_ROWS = 2_000_000
-
 POSITIONS = (
     "array<struct<symbol string, company_name string, instrument_type string, opened_seq bigint, "
     f"shares bigint, price {MONEY}, cost_basis {MONEY}>>"
@@ -49,6 +51,14 @@ _STATE = {
 }
 ACCOUNT_SCHEMA = ", ".join(["holder string", *(f"{name} {kind}" for name, kind in _STATE.items())])
 
+_ACCOUNT = f"struct<{', '.join(f'{name} {kind}' for name, kind in _STATE.items())}>"
+
+# The fold gets the column ``account`` as text: a nested column, even a null one, makes every row
+# several times as costly to hand to Python.
+_ACCOUNT_JSON = "to_json(struct({}), map('ignoreNullFields', 'false'))".format(
+    ", ".join("unix_micros(account.booked_at)" if name == "booked_at" else f"account.{name}" for name in _STATE)
+)
+
 _ACCEPTED = "reason IN ('open', 'increase', 'reduce', 'close')"
 _JUDGED = "reason NOT IN ('malformed', 'unknown_holder', 'out_of_order')"
 
@@ -121,18 +131,20 @@ def settle(log: DataFrame, accounts: DataFrame, columns: Sequence[str], *, overd
     A record is quarantined if it is malformed, if its holder has no account, or if the account
     has already judged that seq or a later one. With ``overdraft`` every buy is accepted.
     """
-    requests = _fold_input(decode_requests(log), columns)
-    states = accounts.selectExpr("holder", f"struct({', '.join(_STATE)}) AS account")
-    timeline = _busy_holders(log)
+    timeline, slice_rows = _busy_holders(log)
     # Malformed records have no holder, and must not all end up in one task for that.
-    requests = requests.selectExpr("*", f"IF(holder IS NULL, seq, coalesce({timeline.slice_number}, -1)) AS slice")
-    if timeline.slices > 1:
-        requests, states = _open_slices(requests, states, timeline.slices, overdraft)
+    requests = _fold_input(decode_requests(log), columns).selectExpr(
+        "*", f"IF(holder IS NULL, seq, coalesce({timeline.slice_number}, {UNCUT}L)) AS slice"
+    )
+    states = accounts.selectExpr("holder", f"{UNCUT}L AS slice", f"struct({', '.join(_STATE)}) AS account")
+    if timeline.slices == 1:
+        folded = _fold(requests, states, columns, overdraft)
     else:
-        states = states.selectExpr("*", "-1L AS slice")
-
-    needed = [name for name in columns if name not in ("outcome", "message")]
-    folded = _fold(requests, states, [*needed, "reason", "position_shares"], overdraft)
+        slices_per_leg = max(1, LEDGER_LEG_ROWS.get(log.sparkSession) // slice_rows)
+        requests, opening, closing = _relay(requests, states, timeline.slices, slices_per_leg, overdraft)
+        folded = _fold(requests, stack(states, opening), columns, overdraft)
+        if "account" in columns:
+            folded = stack(folded, closing)
     return folded.selectExpr(*(f"{_DERIVED_COLUMNS.get(name, name)} AS {name}" for name in columns))
 
 
@@ -151,44 +163,54 @@ def _fold_input(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
         wanted.add("ts")
     optional = {"ts": "timestamp", "company_name": "string", "instrument_type": "string"}
     blanks = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in optional.items() if name not in wanted]
-    wanted |= {"holder", *account_fold.REQUEST} - optional.keys()
+    wanted |= {"holder", *REQUEST} - optional.keys()
     return requests.selectExpr(*(name for name in requests.columns if name in wanted), *blanks, f"{IS_BUY} AS is_buy")
 
 
-def _busy_holders(log: DataFrame) -> Timeline:
-    slice_rows = int(log.sparkSession.conf.get(SLICE_SETTING, str(SLICE_ROWS)))
+def _busy_holders(log: DataFrame) -> tuple[Timeline, int]:
+    """The cuts for the holders who need them, and the number of requests in a slice."""
     records = log.count()
-    if records <= slice_rows:
-        return Timeline(["holder"], ["seq"])
-    sample = sample_for_slices(log, records, math.ceil(records / slice_rows))
-    return Timeline.from_sample(decode_requests(sample).where("well_formed"), ["holder"], ["seq"])
+    slices = min(slice_count(log.sparkSession), records // LEDGER_SLICE_ROWS.get(log.sparkSession))
+    if slices < 2:
+        return Timeline(["holder"], ["seq"]), records
+    sample = decode_requests(sample_for_slices(log, records, slices)).where("well_formed")
+    return Timeline.from_sample(sample, ["holder"], ["seq"]), records // slices
+
+
+def _after_states(rows: DataFrame, states: DataFrame) -> DataFrame:
+    return stack(rows, states.selectExpr("holder", "slice", f"{_ACCOUNT_JSON} AS account"))
+
+
+def _walk(rows: DataFrame, keys: Sequence[str], walker: Callable, schema: str) -> DataFrame:
+    """Partition ``rows`` by ``keys``, sort them, and pass each partition through ``walker``."""
+    ordered = rows.repartition(*keys).sortWithinPartitions("holder", "slice", "seq")
+    return ordered.mapInArrow(partial(walker, schema=to_arrow_schema(StructType.fromDDL(schema))), schema)
 
 
 def _fold(requests: DataFrame, states: DataFrame, columns: Sequence[str], overdraft: bool) -> DataFrame:
-    rows = stack(requests, states)
-    added = {name: f"CAST(NULL AS {kind})" for name, (kind, _) in _ENTRY_COLUMNS.items()} | {"reason": "string(NULL)"}
-    layout = rows.selectExpr(*(f"{added.get(name, name)} AS {name}" for name in dict.fromkeys(columns)))
-    schema = layout.schema.toNullable()
-    fold = partial(account_fold.fold_partition, schema=to_arrow_schema(schema), overdraft=overdraft)
-    return rows.repartition("holder", "slice").sortWithinPartitions("holder", "slice", "seq").mapInArrow(fold, schema)
-
-
-def _open_slices(requests: DataFrame, states: DataFrame, slices: int, overdraft: bool) -> tuple[DataFrame, DataFrame]:
-    """Store the decoded requests by slice and find the state with which each slice opens."""
-    spark = requests.sparkSession
-    folder = output_folder(spark, "ledger-slices")
-    shelved = requests.selectExpr("*", "IF(holder IS NULL, -1, slice) AS step")
-    shelved.write.partitionBy("step").parquet(f"{folder}/requests")
-    shelved = spark.read.schema(shelved.schema).parquet(f"{folder}/requests")
-
-    reached = states.join(shelved.where("step >= 0").select("holder").distinct(), "holder", "left_semi")
-    for step in range(slices):
-        reached.write.parquet(f"{folder}/states/slice={step}")
-        opening = spark.read.schema(states.schema).parquet(f"{folder}/states/slice={step}")
-        opening = opening.selectExpr("*", f"{step}L AS slice")
-        closing = _fold(shelved.where(f"step = {step}"), opening, ["holder", "account"], overdraft)
-        both = stack(opening, closing.selectExpr("*", f"{step + 1}L AS slice"))
-        reached = latest(both, ["holder"], "slice").drop("slice")
-
-    unsliced = states.selectExpr("*", "-1L AS slice")
-    return shelved.drop("step"), stack(unsliced, spark.read.schema(unsliced.schema).parquet(f"{folder}/states"))
+    added = {name: kind for name, (kind, _) in _ENTRY_COLUMNS.items()} | {"reason": "string", "account": _ACCOUNT}
+    kinds = dict(requests.dtypes) | added
+    needed = dict.fromkeys(name for name in (*columns, "reason", "position_shares") if name in kinds)
+    schema = ", ".join(f"{name} {kinds[name]}" for name in needed)
+    walker = partial(settle_slices, overdraft=overdraft)
+    return _walk(_after_states(requests, states), ["holder", "slice"], walker, schema)
+
+
+def _relay(
+    requests: DataFrame, states: DataFrame, slices: int, slices_per_leg: int, overdraft: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``requests`` as stored, the state with which each slice opens, and the cut accounts' last states."""
+    folder = output_folder(requests.sparkSession, "ledger-slices")
+    is_cut = f"holder IS NOT NULL AND slice != {UNCUT}L AS is_cut"
+    requests = write_table(requests.selectExpr("*", is_cut), f"{folder}/requests", "is_cut")
+    cut = requests.where("is_cut").select("holder", "slice", *REQUEST)
+    packs = _walk(cut, ["holder", "slice"], pack_slices, "holder string, slice bigint, seq bigint, packed binary")
+    packs = write_table(packs.selectExpr("*", f"slice div {slices_per_leg} AS leg"), f"{folder}/packs", "leg")
+
+    relay, schema = partial(relay_accounts, overdraft=overdraft), f"holder string, slice bigint, account {_ACCOUNT}"
+    reached = states.join(packs.select("holder").distinct(), "holder", "left_semi")
+    for leg in range(math.ceil(slices / slices_per_leg)):
+        relayed = _walk(_after_states(packs.where(f"leg = {leg}"), reached), ["holder"], relay, schema)
+        reached = write_table(relayed, f"{folder}/states/{leg}").where("slice IS NULL")
+    opened = requests.sparkSession.read.schema(schema).parquet(f"{folder}/states/*").where("slice IS NOT NULL")
+    return requests.drop("is_cut"), opened, reached

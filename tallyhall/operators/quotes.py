@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from tallyhall.functions.expressions import MONEY, evaluate_once, stack, summarize
 from tallyhall.functions.json_fields import as_money, number_at, with_document
 from tallyhall.functions.times import micros_between
-from tallyhall.operators.joins import lookup_table
 from tallyhall.operators.timeline import Timeline, last
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.workspace import cached
@@ -75,7 +74,7 @@ def price_intervals(responses: DataFrame, open_intervals: DataFrame) -> DataFram
 
     Responses that an open interval already covers are ignored.
     """
-    merged = lookup_table(open_intervals.select("symbol", "last_seq"))
+    merged = open_intervals.select("symbol", "last_seq")
     decisions = deciding(classify_quotes(responses)).join(merged, "symbol", "left")
     new = decisions.where("last_seq IS NULL OR seq > last_seq").select("symbol", "seq", "ts", "price").distinct()
     steps = stack(

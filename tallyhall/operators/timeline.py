@@ -46,10 +46,14 @@ def last(value: str, *, before: bool = False) -> Running:
     return Running("last", value, before)
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices all rows would go, each a fraction of one task's fair share."""
+    return min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
+
+
 def sample_for_slices(rows: DataFrame, row_count: int, slices: int) -> DataFrame:
     """A sample of bounded size in which ``SAMPLES_PER_SLICE`` rows stand for one slice."""
-    wanted = SAMPLES_PER_SLICE * min(slices, MAX_SLICES)
-    return rows.sample(fraction=min(1.0, wanted / max(row_count, 1)), seed=0)
+    return rows.sample(fraction=min(1.0, SAMPLES_PER_SLICE * slices / max(row_count, 1)), seed=0)
 
 
 @dataclass(frozen=True)
@@ -66,12 +70,11 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> Timeline:
-        """Slices so small that each is a fraction of one task's fair share of ``rows``.
+        """The timeline that cuts the keys with more than a slice of ``rows``.
 
         It can be applied to any rows that are spread alike, so pass the cheapest such scan.
         """
-        slices = SLICES_PER_TASK * parallelism(rows.sparkSession)
-        return cls.from_sample(sample_for_slices(rows, rows.count(), slices), keys, order)
+        return cls.from_sample(sample_for_slices(rows, rows.count(), slice_count(rows.sparkSession)), keys, order)
 
     @classmethod
     def from_sample(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:

@@ -18,7 +18,7 @@ from tallyhall.operators.requests import (
 from tallyhall.operators.volume import symbol_volume
 from tallyhall.sources.journal import Journal
 from tallyhall.sources.logs import decode_snapshots, snapshot_log
-from tallyhall.sources.outputs import save
+from tallyhall.sources.outputs import save, write_table
 from tallyhall.sources.ranges import seq_ranges
 from tallyhall.sources.tables import read_for_parsing, read_table
 from tallyhall.sources.text_files import read_roster
@@ -64,20 +64,18 @@ def open_accounts(
 
 
 def request_decode(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Split the raw log into a typed ``requests`` table and a ``quarantine`` of malformed records."""
+    """Split the raw log into typed requests and a quarantine of malformed records, as they came.
+
+    One pass writes both, as the partitions ``part=requests`` and ``part=quarantine`` of ``decoded``.
+    """
+    columns = ("seq", "ts", "well_formed", *REQUEST_FIELDS)
     decoded = decode_requests(_log(spark, tables)).selectExpr(
-        "seq", "ts", "well_formed", *REQUEST_FIELDS, "IF(well_formed, NULL, struct(record_key, payload)) AS raw"
-    )
-    with cached(decoded):
-        saved = save(
-            output_folder(spark, "request_decode", out),
-            requests=decoded.where("well_formed").drop("well_formed", "raw"),
-            quarantine=decoded.where("NOT well_formed").selectExpr("seq", "ts", "raw.*"),
-        )
-    return stack(
-        saved["requests"].selectExpr("seq", "ts", "true AS well_formed", *REQUEST_FIELDS),
-        saved["quarantine"].selectExpr("seq", "ts", "false AS well_formed"),
+        *columns,
+        *(f"IF(well_formed, NULL, {name}) AS {name}" for name in ("record_key", "payload")),
+        "IF(well_formed, 'requests', 'quarantine') AS part",
     )
+    path = f"{output_folder(spark, 'request_decode', out)}/decoded"
+    return write_table(decoded, path, "part").selectExpr(*columns)
 
 
 def settle_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -103,6 +103,10 @@ class Journal:
         path = next((path for path in paths if folders.exists(self.spark, path)), None)
         return self._scan(table, [path] if path else []).drop("_batch")
 
+    def size_in_bytes(self, table: Table) -> int:
+        """The size of the files that reading a keyed table takes."""
+        return sum(folders.size_in_bytes(self.spark, path) for path in self._current_paths(table))
+
     def follow(self, *tables: Table) -> DataFrame:
         """Tables of one schema as a single stream, whose micro-batches hold whole batches."""
         names = ",".join(table.name for table in tables)

@@ -42,7 +42,7 @@ class Message:
     def decode(self, records: DataFrame) -> DataFrame:
         """``records`` with their ``value`` replaced by this message's columns."""
         schema = ", ".join(f"`{f.name}` {'string' if f.quoted else f.type}" for f in self.fields)
-        parsed = records.selectExpr("* EXCEPT (value)", f"explode(array(from_json(value, '{schema}'))) AS _value")
+        parsed = records.selectExpr("* EXCEPT (value)", f"from_json(value, '{schema}') AS _value")
         columns = (f"try_cast(_value.`{f.name}` AS {f.type}) AS {f.column}" for f in self.fields)
         return parsed.selectExpr("* EXCEPT (_value)", *columns)
 

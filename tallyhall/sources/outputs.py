@@ -21,15 +21,16 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [future.result() for future in running]
 
 
+def write_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
+    """Write ``rows`` as the Parquet table at ``path`` and return them as read back."""
+    rows.write.partitionBy(*partition_columns).parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def save(out: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Write each table as Parquet to ``out/NAME`` and return it as read back.
+    """Write each table to ``out/NAME`` and return it as read back.
 
     A rerun replaces these tables and nothing else in ``out``.
     """
     spark = next(iter(tables.values())).sparkSession
-
-    def write(name: str) -> DataFrame:
-        tables[name].write.parquet(f"{out}/{name}", mode="overwrite")
-        return spark.read.schema(tables[name].schema).parquet(f"{out}/{name}")
-
-    return dict(zip(tables, concurrently(spark, write, tables)))
+    return dict(zip(tables, concurrently(spark, lambda name: write_table(tables[name], f"{out}/{name}"), tables)))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 
 def seq_ranges(log: DataFrame, parts: int) -> list[DataFrame]:
-    """``parts`` consecutive seq ranges of about equal size that together hold every row of ``log``."""
+    """``parts`` consecutive seq ranges of equal width that together hold every row of ``log``."""
     if parts == 1:
         return [log]
-    fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    quantiles = log.selectExpr(f"percentile_approx(seq, array({fractions}), {20 * parts})").collect()[0][0]
-    cuts = quantiles or [0] * (parts - 1)
+    first, last = log.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").collect()[0]
+    cuts = [first + (last - first) * part // parts for part in range(1, parts)]
     middle = [f"seq > {low}L AND seq <= {high}L" for low, high in pairwise(cuts)]
     return [log.where(within) for within in (f"seq <= {cuts[0]}L", *middle, f"seq > {cuts[-1]}L")]

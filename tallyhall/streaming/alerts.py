@@ -10,7 +10,7 @@ from tallyhall.operators.timeline import Timeline, last
 from tallyhall.operators.verdicts import rejection_streaks
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.logs import LOG_SCHEMA, Field, Message, log_records
-from tallyhall.streaming.runner import replay, start_steps, time_span
+from tallyhall.streaming.runner import replay, rereading, start_steps, time_span
 from tallyhall.workspace import cached, output_folder
 
 CONFIRM_SECONDS = 5
@@ -54,6 +54,7 @@ def start_unconfirmed_trades(
     events = stack(trades.selectExpr("*", "true AS is_new"), snapshots.select("seq", "ts", "holder"))
     is_snapshot = "(symbol IS NULL)"
 
+    @rereading
     def step(batch: DataFrame, view: Journal) -> None:
         stored = stack(view.read(_SNAPSHOT_TIMES), view.read(UNCONFIRMED).drop("confirmed"))
         nearby = batch if view.is_empty else stack(batch, stored.where(time_span(batch, seconds)))
@@ -80,6 +81,7 @@ def start_rejection_streaks(
 ) -> StreamingQuery:
     """Upsert each run of at least ``length`` rejections as it grows and ends; input is in seq order."""
 
+    @rereading
     def step(batch: DataFrame, view: Journal) -> None:
         unfinished = view.read(_UNFINISHED_STREAKS, among=batch.select("holder"))
         with cached(rejection_streaks(batch, unfinished)) as streaks:
@@ -99,6 +101,7 @@ def start_price_jumps(outcomes: DataFrame, *, out: str, every: str | None = None
     """Append an alert keyed by symbol for each trade far from the one before; input is in seq order."""
     trades = outcomes.where("accepted AND price > 0").select("seq", "ts", "symbol", "holder", "price")
 
+    @rereading
     def step(batch: DataFrame, view: Journal) -> None:
         carried = view.newest(_LAST_PRICES)
         alerts = log_records(price_jumps(batch, carried), JUMP_LOG.name, "symbol", JUMP.json)

@@ -10,8 +10,8 @@ from tallyhall.operators.catalogs import current_catalog
 from tallyhall.operators.quotes import classify_quotes, last_decisions
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.tables import SCHEMAS, read_table
-from tallyhall.streaming.runner import replay, start_steps
-from tallyhall.workspace import cached, output_folder
+from tallyhall.streaming.runner import replay, rereading, start_steps
+from tallyhall.workspace import output_folder
 
 # The highest-seq response decides, whenever it arrives; an entry without one has the lowest version.
 PRICED_CATALOG = Table(
@@ -27,11 +27,11 @@ UNDECIDED = Table("undecided", f"{SCHEMAS['quote_responses']}, action string")
 def start_price_updates(responses: DataFrame, *, catalog: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Reprice the symbols of ``catalog`` and remove refused ones; set retries and errors aside."""
 
+    @rereading
     def step(batch: DataFrame, store: Journal) -> None:
-        with cached(batch):
-            changes = catalog.drop("price").join(last_decisions(batch), "symbol")
-            undecided = batch.where("action IN ('retry', 'error')")
-            store.commit({PRICED_CATALOG: stack(changes, catalog) if store.is_empty else changes, UNDECIDED: undecided})
+        changes = catalog.drop("price").join(last_decisions(batch), "symbol")
+        undecided = batch.where("action IN ('retry', 'error')")
+        store.commit({PRICED_CATALOG: stack(changes, catalog) if store.is_empty else changes, UNDECIDED: undecided})
 
     return start_steps(classify_quotes(responses), step, out, every)
 

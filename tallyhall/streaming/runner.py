@@ -18,6 +18,7 @@ from tallyhall.sources.journal import Journal
 from tallyhall.sources.outputs import concurrently
 from tallyhall.sources.ranges import seq_ranges
 from tallyhall.sources.tables import read_table, stream_table
+from tallyhall.workspace import cached
 
 # A step handles one micro-batch and commits its outputs and carried state to the journal, once.
 Step = Callable[[DataFrame, Journal], None]
@@ -28,6 +29,16 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def rereading(step: Step) -> Step:
+    """For a step that makes several passes over its batch: fetch and decode the batch only once."""
+
+    def cached_step(batch: DataFrame, journal: Journal) -> None:
+        with cached(batch):
+            step(batch, journal)
+
+    return cached_step
+
+
 def start_steps(
     stream: DataFrame, step: Step, out: str, every: str | None, *, mode: str = "append", rebuild: bool = True
 ) -> StreamingQuery:
@@ -99,22 +110,15 @@ def replay(
     They are delivered to ``out/inbox`` in consecutive parts. After each part the job is started,
     catches up and stops. An interrupted replay can be run again; it delivers no part twice.
     """
+    parts = {name: seq_ranges(read_table(spark, tables, name), deliveries) for name in names}
 
     def deliver(number: int, name: str) -> None:
         inbox = f"{out}/inbox/{name}"
         if not folders.exists(spark, f"{inbox}/{number}"):
-            part = seq_ranges(_undelivered(spark, tables, name, inbox), deliveries - number)[0]
             staging = f"{inbox}/_staging-{uuid.uuid4().hex}"
-            part.write.parquet(staging)
+            parts[name][number].write.parquet(staging)
             folders.rename(spark, staging, f"{inbox}/{number}")
 
     for number in range(deliveries):
         concurrently(spark, partial(deliver, number), names)
         wait_for(start(*(stream_table(spark, f"{out}/inbox/{name}/[0-9]*", name) for name in names), out=out))
-
-
-def _undelivered(spark: SparkSession, tables: str, name: str, inbox: str) -> DataFrame:
-    log = read_table(spark, tables, name)
-    parts = [f"{inbox}/{part}" for part in folders.children(spark, inbox)]
-    through = spark.read.schema("seq bigint").parquet(*parts).selectExpr("max(seq)").collect()[0][0] if parts else None
-    return log if through is None else log.where(f"seq > {through}L")

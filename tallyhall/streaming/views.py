@@ -20,7 +20,7 @@ from tallyhall.operators.latest import latest
 from tallyhall.sources import logs
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.logs import LOG_SCHEMA, log_records
-from tallyhall.streaming.runner import replay, start_all, start_steps
+from tallyhall.streaming.runner import replay, rereading, start_all, start_steps
 from tallyhall.workspace import cached, output_folder
 
 # ``first_value`` is the account's value in its first snapshot, which the deposit audit needs.
@@ -86,6 +86,7 @@ def start_window_view(
         "symbol", "seq", "ts", "1L AS trades", "shares AS share_volume", "transaction_value AS traded_value"
     )
 
+    @rereading
     def step(batch: DataFrame, view: Journal) -> None:
         rows = stack(batch.selectExpr("*", "true AS is_new"), view.newest(_OPEN_WINDOWS))
         windows = summarize(
@@ -118,14 +119,13 @@ def read_window_view(spark: SparkSession, out: str) -> DataFrame:
 def start_totals_view(outcomes: DataFrame, *, out: str, every: str | None = None) -> StreamingQuery:
     """Publish the accepted and the rejected total as binary counters, each to its own log."""
 
+    @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        with cached(batch):
-            view.commit(
-                {
-                    log: log_records(batch.where(f"label = '{label}'"), log.name, "label", logs.counter_bytes("total"))
-                    for label, log in COUNTER_LOGS.items()
-                }
-            )
+        def updates(label: str) -> DataFrame:
+            counter = batch.where(f"label = '{label}'")
+            return log_records(counter, COUNTER_LOGS[label].name, "label", logs.counter_bytes("total"))
+
+        view.commit({log: updates(label) for label, log in COUNTER_LOGS.items()})
 
     return start_steps(verdicts.totals(outcomes, *_CAUSE), step, out, every, mode="update")
 
@@ -141,17 +141,13 @@ def read_totals_view(spark: SparkSession, out: str) -> DataFrame:
 def start_ratio_view(outcomes: DataFrame, *, out: str, every: str | None = None) -> StreamingQuery:
     """At each rejection, append the holder's acceptance ratio so far as JSON keyed by holder."""
 
+    @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        with cached(view.read(_HOLDER_COUNTS, among=batch.select("holder"))) as carried:
-            ratios = verdicts.ratio_updates(verdicts.running_holder_counts(batch, carried))
-            counts = summarize(
-                stack(verdicts.count_steps(batch), carried),
-                ["holder"],
-                "max(seq) AS seq",
-                "sum(valid) AS valid",
-                "sum(invalid) AS invalid",
-            )
-            view.commit({RATIO_LOG: log_records(ratios, RATIO_LOG.name, "holder", logs.RATIO.json), _HOLDER_COUNTS: counts})
+        carried = view.read(_HOLDER_COUNTS, among=batch.select("holder"))
+        ratios = verdicts.ratio_updates(verdicts.running_holder_counts(batch, carried))
+        sums = ("max(seq) AS seq", "sum(valid) AS valid", "sum(invalid) AS invalid")
+        counts = summarize(stack(verdicts.count_steps(batch), carried), ["holder"], *sums)
+        view.commit({RATIO_LOG: log_records(ratios, RATIO_LOG.name, "holder", logs.RATIO.json), _HOLDER_COUNTS: counts})
 
     return start_steps(outcomes.select("seq", "ts", "holder", "accepted"), step, out, every)
 

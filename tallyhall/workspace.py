@@ -37,9 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for several actions. Blocks of a lost executor are computed again."""
+    """Cache ``rows`` for several actions. Blocks of a lost executor are computed again.
+
+    The cache is filled first, so that actions running at the same time don't each compute it.
+    """
     rows.persist()
     try:
+        rows.selectExpr("1").write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
