@@ -89,14 +89,14 @@ def _run_live(spark: SparkSession, options: argparse.Namespace) -> list[DataFram
     return list(audit_views(spark, out).values())
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command and return its exit status."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run the command, in a session of its own unless given one, and return its exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
     is_live = options.command == "live"
     if is_live and options.stage != "views" and not (options.requests or options.topic):
         parser.error("live needs --requests or --topic")
-    results = (_run_live if is_live else _run_job)(build_session(), options)
+    results = (_run_live if is_live else _run_job)(spark or build_session(), options)
     if failures := sum(map(failed_checks, results)):
         print(f"{failures} checks failed", file=sys.stderr)
     return int(failures > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.times import utc_date
 from tallyhall.operators import verdicts, volume
 from tallyhall.sources.logs import VERDICT, verdict_logs
-from tallyhall.sources.outputs import save
+from tallyhall.sources.outputs import save, write_table
 from tallyhall.sources.tables import read_outcomes, read_trades
 from tallyhall.workspace import output_folder
 
@@ -76,11 +76,14 @@ def window_volume_backfill(
 
     The table is divided by UTC date. With ``date`` only that day is read and replaced.
     """
+    path = f"{output_folder(spark, 'window_volume_backfill', out)}/windows"
     trades = read_trades(spark, tables)
-    if date is not None:
+    dated = volume.window_volume(trades).selectExpr("*", f"{utc_date('window_start')} AS window_date")
+    if date is None:
+        # Rebalancing gives each date a few large files, where every task would write to every date.
+        write_table(dated.hint("rebalance", "window_date"), path, "window_date")
+    else:
         next_date = date + datetime.timedelta(days=1)
-        trades = trades.where(f"ts >= TIMESTAMP '{date} 00:00:00Z' AND ts < TIMESTAMP '{next_date} 00:00:00Z'")
-    windows = volume.window_volume(trades).selectExpr("*", f"{utc_date('window_start')} AS window_date")
-    path = f"{output_folder(spark, 'window_volume_backfill', out)}/windows"
-    windows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="window_date")
-    return spark.read.schema(windows.schema).parquet(path).drop("window_date")
+        that_day = trades.where(f"ts >= TIMESTAMP '{date} 00:00:00Z' AND ts < TIMESTAMP '{next_date} 00:00:00Z'")
+        write_table(volume.window_volume(that_day), f"{path}/window_date={date}")
+    return spark.read.schema(dated.schema).parquet(path).drop("window_date")

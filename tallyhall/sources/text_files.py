@@ -61,11 +61,9 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file, with its whole text as ``body``; a catalog is named after its folder."""
+    """One row per ``file``, with its whole text as ``body``; a catalog is named after its folder."""
     scan = spark.read.text(path, wholetext=True)
     bodies = scan.selectExpr("_metadata.file_path AS file", "_metadata.file_modification_time AS written_at", "value")
-    return (
-        _numbered_files(scan)
-        .join(bodies, "file", "left")
-        .selectExpr("file_id", "split_part(file, '/', -2) AS catalog_name", "written_at", "coalesce(value, '') AS body")
-    )
+    name = "url_decode(replace(split_part(file, '/', -2), '+', '%2B')) AS catalog_name"
+    files = _numbered_files(scan).join(bodies, "file", "left")
+    return files.selectExpr("file_id", name, "written_at", "coalesce(value, '') AS body", "file")
