@@ -9,6 +9,7 @@ import inspect
 import sys
 import typing
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,10 @@ from tallyhall.session import build_session
 from tallyhall.sources.logs import request_log_from_topic
 from tallyhall.sources.outputs import save
 from tallyhall.sources.tables import read_table, stream_table
-from tallyhall.streaming.application import audit_views, follow_books, start_brokerage
-from tallyhall.streaming.runner import wait_for
+from tallyhall.streaming.application import audit_views, start_views_of_books
+from tallyhall.streaming.forwarding import start_forwarding
+from tallyhall.streaming.runner import start_all, wait_for
 from tallyhall.streaming.settlement import start_settlement
-from tallyhall.streaming.views import start_views
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -45,7 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     source = live.add_mutually_exclusive_group()
     source.add_argument("--requests", help="folder to which Parquet files of the request log are added")
     source.add_argument("--topic", help="Kafka topic of requests; needs Spark's Kafka connector")
-    live.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE")
+    live.add_argument("--sink-format", help="a Spark streaming sink, such as kafka or json, that also gets the logs")
+    for flag in ("--source-option", "--sink-option"):
+        live.add_argument(flag, action="append", default=[], type=lambda text: text.split("=", 1), metavar="KEY=VALUE")
     live.add_argument("--every", help="trigger interval such as '5 seconds'; without it, catch up and stop")
     live.add_argument("--stage", choices=("all", "settlement", "views"), default="all")
 
@@ -69,24 +72,26 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
     return [result]
 
 
+def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    settings = dict(options.source_option)
+    if not options.topic:
+        return stream_table(spark, options.requests, "request_log", **settings)
+    topic = spark.readStream.format("kafka").options(subscribe=options.topic, startingOffsets="earliest")
+    return request_log_from_topic(topic.options(**settings).load())
+
+
 def _run_live(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    out, every = options.out, options.every
-    if options.stage == "views":
-        wait_for(start_views(*follow_books(spark, f"{out}/books"), out=f"{out}/views", every=every))
-        return []
-
-    settings = dict(option.split("=", 1) for option in options.source_option)
-    if options.topic:
-        topic = spark.readStream.format("kafka").options(subscribe=options.topic, startingOffsets="earliest")
-        log = request_log_from_topic(topic.options(**settings).load())
-    else:
-        log = stream_table(spark, options.requests, "request_log", **settings)
-    openings = read_table(spark, options.tables, "account_openings")
-    if options.stage == "settlement":
-        wait_for(start_settlement(log, openings=openings, out=f"{out}/books", every=every))
-        return []
-    wait_for(start_brokerage(log, openings=openings, out=out, every=every))
-    return list(audit_views(spark, out).values())
+    out, every, books = options.out, options.every, f"{options.out}/books"
+    stages = []
+    if options.stage != "views":
+        openings = read_table(spark, options.tables, "account_openings")
+        stages.append(partial(start_settlement, _requests(spark, options), openings=openings, out=books, every=every))
+    if options.stage != "settlement":
+        stages.append(partial(start_views_of_books, spark, out, every))
+    if options.sink_format:
+        stages.append(partial(start_forwarding, spark, out, options.sink_format, dict(options.sink_option), every))
+    wait_for(start_all(*stages, in_turn=every is None))
+    return [] if options.stage == "settlement" else list(audit_views(spark, out).values())
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

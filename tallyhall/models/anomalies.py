@@ -56,7 +56,8 @@ def anomaly_scores(trades: DataFrame, responses: DataFrame) -> DataFrame:
         "avg(size) AS day_size_mean",
         "var_pop(size) AS day_size_variance",
     )
-    known = with_latest_quote(described, responses).join(holders, "holder").join(lookup_table(symbol_days), ["symbol", "day"])
+    quoted = with_latest_quote(described, responses)
+    known = quoted.join(holders, "holder").join(lookup_table(symbol_days), ["symbol", "day"])
 
     usual_size = (market.size_mean or 0.0, market.size_variance or 1.0)
     for_holder = _size_score("trades", "size_mean", "size_variance", *usual_size)

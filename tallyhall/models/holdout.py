@@ -1,4 +1,4 @@
-"""Splitting a log by time, so that a model is judged on days it has not seen."""
+"""Splitting a log by time, so that a model is tested on days it has not seen."""
 
 from pyspark.sql import DataFrame
 

@@ -58,7 +58,8 @@ def _best_of_tile(holders: pa.Table, symbols: pa.Table) -> pa.Table:
         return pa.table({"holder": holders["holder"][:0], "symbol": symbols["symbol"][:0], "score": np.zeros(0)})
     symbols = symbols.sort_by("symbol")
     tastes, traits = (
-        pc.list_flatten(side["features"]).to_numpy().astype(float).reshape(side.num_rows, -1) for side in (holders, symbols)
+        pc.list_flatten(side["features"]).to_numpy().astype(float).reshape(side.num_rows, -1)
+        for side in (holders, symbols)
     )
     scores = (tastes @ traits.T).round(6)
 

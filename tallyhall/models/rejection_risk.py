@@ -1,4 +1,4 @@
-"""How likely a request is to be rejected, judged without the live account.
+"""How likely a request is to be rejected, estimated without the live account.
 
 A logistic regression per direction on the request's size, the holder's past rejection rates, and
 whether the holder has traded the symbol. A training row sees only the other days of that history,
@@ -60,7 +60,8 @@ def train(outcomes: DataFrame, folder: str) -> None:
     other_days = summarize(dated, ["holder", "day"], *counts).selectExpr(
         "holder", "day", *(f"sum({name}) OVER (PARTITION BY holder) - {name} AS {name}" for name in _COUNTS)
     )
-    known = dated.join(lookup_table(other_days), ["holder", "day"]).join(history["traded"], ["holder", "symbol"], "left")
+    known = dated.join(lookup_table(other_days), ["holder", "day"])
+    known = known.join(history["traded"], ["holder", "symbol"], "left")
     examples = _with_features(known).selectExpr("double(NOT accepted) AS label", "features")
 
     # One blank example of each verdict keeps the fit defined when the history lacks either.

@@ -1,15 +1,19 @@
 """Segments of holders who trade alike, by k-means on four standardized habits."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import IS_BUY, summarize
+from tallyhall.sources.outputs import concurrently
 from tallyhall.workspace import materialize
 
 SEGMENTS = 5
 
+# K-means can settle in a poor optimum, so the best of several starts is kept.
+STARTS = 3
+
 HABITS = {
     "log_requests": "ln(count(*))",
     "buy_share": f"count_if({IS_BUY}) / count(*)",
@@ -18,7 +22,7 @@ HABITS = {
 }
 
 
-def segment_holders(outcomes: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
+def segment_holders(outcomes: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each holder's habits and ``segment``. Habits in which no holders differ are ignored."""
     holders = materialize(summarize(outcomes, ["holder"], *(f"{value} AS {name}" for name, value in HABITS.items())))
     spreads = holders.selectExpr(*(f"IF(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in HABITS))
@@ -26,8 +30,13 @@ def segment_holders(outcomes: DataFrame, segments: int = SEGMENTS, seed: int = 0
     if not scaled:
         return holders.selectExpr("*", "0 AS segment")
     points = holders.withColumn("features", array_to_vector(F.array(*map(F.expr, scaled))))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+
+    models = concurrently(outcomes.sparkSession, fit, range(STARTS))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
 
 
 def describe_segments(holders: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def forecast_hours(trades: DataFrame) -> DataFrame:
     """
     timed = trades.selectExpr("symbol", "shares", f"{period('ts', DAY)} AS day", f"{utc_hour('ts')} AS hour")
     slots = summarize(timed, ["day", "hour"], "count(*) AS trades")
-    shares_of_day = ", ".join(f"try_divide(sum(trades) FILTER (WHERE hour = {hour}), sum(trades))" for hour in range(24))
+    shares_of_day = ", ".join(f"sum(trades) FILTER (WHERE hour = {hour}) / sum(trades)" for hour in range(24))
     days, pattern = slots.selectExpr("count(DISTINCT day)", f"array({shares_of_day})").collect()[0]
 
     hours = ", ".join(

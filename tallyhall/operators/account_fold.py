@@ -43,7 +43,9 @@ def divide_half_even(dividend: int, divisor: int) -> int:
 def read_state(text: str) -> tuple:
     """An account's state from its JSON form, in which every amount has exactly four places."""
     return json.loads(
-        text, object_hook=lambda members: tuple(members.values()), parse_float=lambda amount: int(amount.replace(".", ""))
+        text,
+        object_hook=lambda members: tuple(members.values()),
+        parse_float=lambda amount: int(amount.replace(".", "")),
     )
 
 
@@ -54,17 +56,17 @@ class Account:
         self.holder, self.state, self.overdraft = holder, state, overdraft
 
     def settle(self, requests: Iterable[tuple], snapshots: bool = False) -> Iterator[tuple]:
-        """Judge and apply ``requests`` in turn, giving a ledger entry for each; then update ``state``."""
-        *opening, accepted_seq, judged_seq, booked_at, accepted, rejected, cash, value, gain, listed = self.state
+        """Decide and apply ``requests`` in turn, giving a ledger entry for each; then update ``state``."""
+        *opening, accepted_seq, last_seq, booked_at, accepted, rejected, cash, value, gain, listed = self.state
         positions = {position[0]: position for position in listed}
 
         for seq, ts, symbol, company_name, instrument_type, is_buy, shares, price, amount in requests:
-            if judged_seq is not None and seq <= judged_seq:
+            if last_seq is not None and seq <= last_seq:
                 yield OUT_OF_ORDER
                 continue
-            if judged_seq is None or ts > booked_at:
+            if last_seq is None or ts > booked_at:
                 booked_at = ts
-            judged_seq = seq
+            last_seq = seq
 
             position = positions.get(symbol, NO_POSITION)
             _, name, kind, opened_seq, held, old_price, old_basis = position
@@ -95,7 +97,7 @@ class Account:
             yield reason, booked_at, cash, value, gain, realized, position, snapshot
 
         listed = sorted(positions.values())
-        self.state = (*opening, accepted_seq, judged_seq, booked_at, accepted, rejected, cash, value, gain, listed)
+        self.state = (*opening, accepted_seq, last_seq, booked_at, accepted, rejected, cash, value, gain, listed)
 
 
 def settle_slices(batches: Batches, schema: pa.Schema, overdraft: bool) -> Batches:

@@ -81,7 +81,11 @@ def revalued(snapshots: DataFrame, market_prices: DataFrame) -> DataFrame:
         "positions.position_value AS position_value",
     )
     held = accounts.selectExpr(
-        "holder", "cash", "book_value", "size(symbol) AS listed", "inline_outer(arrays_zip(symbol, shares, position_value))"
+        "holder",
+        "cash",
+        "book_value",
+        "size(symbol) AS listed",
+        "inline_outer(arrays_zip(symbol, shares, position_value))",
     )
     worth = summarize(
         held.join(lookup_table(market_prices), "symbol", "left"),
@@ -118,12 +122,9 @@ def exposure(snapshots: DataFrame) -> DataFrame:
 
 def drawdowns(snapshots: DataFrame) -> DataFrame:
     """The deepest fall of each account's value from an earlier peak."""
-    values = snapshots.select("holder", "seq", "account_value")
-    peaked = Timeline.of(values, ["holder"]).running(
-        values, peak_value=peak("account_value"), previous_seq=peak("seq", before=True)
-    )
+    values = snapshots.select("holder", "seq", "account_value").distinct()
     deepest = summarize(
-        peaked.where("previous_seq IS DISTINCT FROM seq"),
+        Timeline.of(snapshots, ["holder"]).running(values, peak_value=peak("account_value")),
         ["holder"],
         "count(*) AS snapshots",
         "min(struct(account_value - peak_value AS change, seq, peak_value)) AS trough",

@@ -26,11 +26,11 @@ BALANCE_OK = agrees("account_value", "cash + holdings_value")
 DEPOSIT_OK = agrees("deposit", "account_value - account_gain")
 
 
-def _judged_lines(fields: DataFrame, usable: str) -> DataFrame:
+def _marked_lines(fields: DataFrame, usable: str) -> DataFrame:
     """Add ``usable``, and keep the text only of lines that are not."""
     parsed = [name for name in fields.columns if name not in ("line_id", "run_id", "dump_kind", "line_text")]
-    judged = evaluate_once(fields, *parsed).selectExpr("*", f"{usable} AS usable")
-    return judged.selectExpr("* EXCEPT (line_text)", "IF(usable, NULL, line_text) AS line_text")
+    decided = evaluate_once(fields, *parsed).selectExpr("*", f"{usable} AS usable")
+    return decided.selectExpr("* EXCEPT (line_text)", "IF(usable, NULL, line_text) AS line_text")
 
 
 def parse_account_lines(dumps: DataFrame) -> DataFrame:
@@ -46,14 +46,15 @@ def parse_account_lines(dumps: DataFrame) -> DataFrame:
         f"{balance_at('doc', '$.accountGain')} AS account_gain",
     )
     required = ("holder", "cash", "holdings_value", "account_value", "account_gain")
-    return _judged_lines(fields, " AND ".join(f"{name} IS NOT NULL" for name in required))
+    return _marked_lines(fields, " AND ".join(f"{name} IS NOT NULL" for name in required))
 
 
 def parse_count_lines(dumps: DataFrame) -> DataFrame:
     """The lines of the volume and counter dumps, each with its figures and whether it is ``usable``."""
     lines = dumps.where("dump_kind IN ('volume', 'counter')")
     is_counter = f"dump_kind = 'counter' AND line_text RLIKE r'{COUNTER_PATTERN}'"
-    fields = with_document(lines.selectExpr("*", "IF(dump_kind = 'volume', line_text, NULL) AS json"), "json").selectExpr(
+    parsed = with_document(lines.selectExpr("*", "IF(dump_kind = 'volume', line_text, NULL) AS json"), "json")
+    fields = parsed.selectExpr(
         *dumps.columns,
         f"{string_at('doc', '$.stock')} AS symbol",
         f"{whole_at('doc', '$.shareVolume')} AS share_volume",
@@ -64,7 +65,7 @@ def parse_count_lines(dumps: DataFrame) -> DataFrame:
         f"IF({is_counter}, try_cast(line_text AS bigint), NULL) AS counter",
     )
     usable = "(counter IS NOT NULL OR symbol IS NOT NULL AND purchases IS NOT NULL AND sales IS NOT NULL)"
-    return _judged_lines(fields, usable)
+    return _marked_lines(fields, usable)
 
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def position_checks(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
         "coalesce(sum(traded), 0) AS traded_shares",
         "coalesce(sum(held), 0) AS snapshot_shares",
     )
-    return sums.selectExpr("*", "snapshot_shares - traded_shares AS difference", "snapshot_shares = traded_shares AS ok")
+    return sums.selectExpr("*", "snapshot_shares - traded_shares AS difference").selectExpr("*", "difference = 0 AS ok")
 
 
 def cash_checks(deposits: DataFrame, trades: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ def price_tickets(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
     entries = lookup_table(catalog.selectExpr("*", "true AS known"))
     status = """CASE WHEN holder IS NULL OR symbol IS NULL OR side IS NULL OR shares IS NULL OR shares < 1
         THEN 'invalid' WHEN known IS NULL THEN 'unknown_symbol' WHEN price IS NULL THEN 'unpriced' ELSE 'priced' END"""
-    judged = tickets.distinct().join(entries, "symbol", "left").selectExpr("*", f"{status} AS status")
+    decided = tickets.distinct().join(entries, "symbol", "left").selectExpr("*", f"{status} AS status")
     price = "bround(price * coalesce(price_factor, 1BD), 2)"
     priced = {
         "company_name": "company_name",
@@ -166,7 +166,7 @@ def price_tickets(tickets: DataFrame, catalog: DataFrame) -> DataFrame:
         "price": f"CAST({price} AS decimal(38,2))",
         "transaction_value": f"CAST({price} * shares AS decimal(38,2))",
     }
-    return judged.selectExpr(
+    return decided.selectExpr(
         "ticket_id",
         "ts",
         "holder",

@@ -26,7 +26,9 @@ _SUMMATION_NOISE = 1e-15
 def hourly_returns(trades: DataFrame) -> DataFrame:
     """``symbol``, ``hour`` and the log ``change`` of its close from the symbol's previous close."""
     closes = summarize(
-        trades.where("price > 0"), ["symbol", f"{period('ts', HOUR)} AS hour"], "max_by(price, struct(ts, seq)) AS close"
+        trades.where("price > 0"),
+        ["symbol", f"{period('ts', HOUR)} AS hour"],
+        "max_by(price, struct(ts, seq)) AS close",
     )
     paired = closes.selectExpr("*", "lag(close) OVER (PARTITION BY symbol ORDER BY hour) AS previous")
     change = f"{log_return('close', 'previous')} AS change"

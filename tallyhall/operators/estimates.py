@@ -66,7 +66,8 @@ def heavy_hitters(requests: DataFrame, kinds: Sequence[str] = ("holder", "symbol
     )
     sketch = f"approx_top_k_accumulate(item, {TRACKED_ITEMS}) AS sketch"
     partial = summarize(items, ["kind", "merge_group"], "count(*) AS total", sketch)
-    merged = summarize(partial, ["kind"], "sum(total) AS total", f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch")
+    combined = f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch"
+    merged = summarize(partial, ["kind"], "sum(total) AS total", combined)
     counted = merged.selectExpr(
         "kind", f"inline(approx_top_k_estimate(sketch, {MAX_HEAVY_ITEMS})) AS (item, requests)", "total"
     )

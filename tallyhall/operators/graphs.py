@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         return links.select("low", "high").groupBy().applyInArrow(_label_components, "node string, component string")
     edges = links.select("low", "high")
     while not _is_forest_of_stars(edges):
-        both_ways = stack(edges.selectExpr("low AS node", "high AS other"), edges.selectExpr("high AS node", "low AS other"))
+        both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, other)")
         large = _with_least_neighbour(both_ways).where("other > node").selectExpr("other AS node", "least AS other")
         hooked = _with_least_neighbour(materialize(large))
         small = hooked.selectExpr("least AS low", "IF(other = least, node, other) AS high")

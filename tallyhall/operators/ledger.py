@@ -30,12 +30,18 @@ from tallyhall.settings import LEDGER_LEG_ROWS, LEDGER_SLICE_ROWS
 from tallyhall.sources.outputs import write_table
 from tallyhall.workspace import output_folder
 
+# The text that consumers of the rejected log get with a refused buy.
+NO_FUNDS_MESSAGE = "Insufficient funds"
+
+_FEWEST_RECORDS_PER_TASK = 2_000
+_RECORDS_PER_SPLIT = 100_000
+
 POSITIONS = (
     "array<struct<symbol string, company_name string, instrument_type string, opened_seq bigint, "
     f"shares bigint, price {MONEY}, cost_basis {MONEY}>>"
 )
 
-# ``seq`` is the last accepted request's and ``last_seq`` the last judged one's.
+# ``seq`` is the last accepted request's and ``last_seq`` the last decided one's.
 _STATE = {
     "opening_id": "bigint",
     "replaced": "bigint",
@@ -60,24 +66,24 @@ _ACCOUNT_JSON = "to_json(struct({}), map('ignoreNullFields', 'false'))".format(
 )
 
 _ACCEPTED = "reason IN ('open', 'increase', 'reduce', 'close')"
-_JUDGED = "reason NOT IN ('malformed', 'unknown_holder', 'out_of_order')"
+_DECIDED = "reason NOT IN ('malformed', 'unknown_holder', 'out_of_order')"
 
 # What settlement can add to a request: the column's type and the rows on which it has a value.
 _ENTRY_COLUMNS = {
-    "booked_at": ("timestamp", _JUDGED),
-    "cash": (WIDE_MONEY, _JUDGED),
-    "account_value": (WIDE_MONEY, _JUDGED),
-    "account_gain": (WIDE_MONEY, _JUDGED),
-    "realized_gain": (WIDE_MONEY, _JUDGED),
-    "position_shares": ("bigint", _JUDGED),
+    "booked_at": ("timestamp", _DECIDED),
+    "cash": (WIDE_MONEY, _DECIDED),
+    "account_value": (WIDE_MONEY, _DECIDED),
+    "account_gain": (WIDE_MONEY, _DECIDED),
+    "realized_gain": (WIDE_MONEY, _DECIDED),
+    "position_shares": ("bigint", _DECIDED),
     "cost_basis": (MONEY, "position_shares > 0"),
     "last_price": (MONEY, "position_shares > 0"),
     "opened_seq": ("bigint", _ACCEPTED),
     "positions": (POSITIONS, _ACCEPTED),
 }
 _DERIVED_COLUMNS = {
-    "outcome": f"CASE WHEN {_ACCEPTED} THEN 'accepted' WHEN {_JUDGED} THEN 'rejected' ELSE 'quarantined' END",
-    "message": "IF(reason = 'insufficient_funds', 'Insufficient funds', NULL)",
+    "outcome": f"CASE WHEN {_ACCEPTED} THEN 'accepted' WHEN {_DECIDED} THEN 'rejected' ELSE 'quarantined' END",
+    "message": f"IF(reason = 'insufficient_funds', '{NO_FUNDS_MESSAGE}', NULL)",
     **{name: f"IF({present}, {name}, NULL)" for name, (_, present) in _ENTRY_COLUMNS.items()},
 }
 
@@ -129,11 +135,12 @@ def settle(log: DataFrame, accounts: DataFrame, columns: Sequence[str], *, overd
     - ``account``, which adds rows with the closing state for ``split_accounts``.
 
     A record is quarantined if it is malformed, if its holder has no account, or if the account
-    has already judged that seq or a later one. With ``overdraft`` every buy is accepted.
+    has already decided that seq or a later one. With ``overdraft`` every buy is accepted.
     """
-    timeline, slice_rows = _busy_holders(log)
+    records = log.count()
+    timeline, slice_rows = _busy_holders(log, records)
     # Malformed records have no holder, and must not all end up in one task for that.
-    requests = _fold_input(decode_requests(log), columns).selectExpr(
+    requests = _fold_input(decode_requests(_spread(log, records)), columns).selectExpr(
         "*", f"IF(holder IS NULL, seq, coalesce({timeline.slice_number}, {UNCUT}L)) AS slice"
     )
     states = accounts.selectExpr("holder", f"{UNCUT}L AS slice", f"struct({', '.join(_STATE)}) AS account")
@@ -167,9 +174,15 @@ def _fold_input(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
     return requests.selectExpr(*(name for name in requests.columns if name in wanted), *blanks, f"{IS_BUY} AS is_buy")
 
 
-def _busy_holders(log: DataFrame) -> tuple[Timeline, int]:
+def _spread(log: DataFrame, records: int) -> DataFrame:
+    """Deal a short log out to all cores; it comes as a split or two, and decoding is the costly part."""
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, records // _FEWEST_RECORDS_PER_TASK)
+    return log.repartition(tasks, "seq") if tasks > 1 and records < cores * _RECORDS_PER_SPLIT else log
+
+
+def _busy_holders(log: DataFrame, records: int) -> tuple[Timeline, int]:
     """The cuts for the holders who need them, and the number of requests in a slice."""
-    records = log.count()
     slices = min(slice_count(log.sparkSession), records // LEDGER_SLICE_ROWS.get(log.sparkSession))
     if slices < 2:
         return Timeline(["holder"], ["seq"]), records
@@ -201,9 +214,8 @@ def _relay(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``requests`` as stored, the state with which each slice opens, and the cut accounts' last states."""
     folder = output_folder(requests.sparkSession, "ledger-slices")
-    is_cut = f"holder IS NOT NULL AND slice != {UNCUT}L AS is_cut"
-    requests = write_table(requests.selectExpr("*", is_cut), f"{folder}/requests", "is_cut")
-    cut = requests.where("is_cut").select("holder", "slice", *REQUEST)
+    requests = write_table(requests, f"{folder}/requests")
+    cut = requests.where(f"holder IS NOT NULL AND slice != {UNCUT}").selectExpr("holder", "slice", *REQUEST)
     packs = _walk(cut, ["holder", "slice"], pack_slices, "holder string, slice bigint, seq bigint, packed binary")
     packs = write_table(packs.selectExpr("*", f"slice div {slices_per_leg} AS leg"), f"{folder}/packs", "leg")
 
@@ -213,4 +225,4 @@ def _relay(
         relayed = _walk(_after_states(packs.where(f"leg = {leg}"), reached), ["holder"], relay, schema)
         reached = write_table(relayed, f"{folder}/states/{leg}").where("slice IS NULL")
     opened = requests.sparkSession.read.schema(schema).parquet(f"{folder}/states/*").where("slice IS NOT NULL")
-    return requests.drop("is_cut"), opened, reached
+    return requests, opened, reached

@@ -28,7 +28,8 @@ def fifo_matches(trades: DataFrame) -> DataFrame:
     Two lots match where they overlap, and each overlap begins where the later of the two starts.
     So one pass in order of starts finds every match, without a range join.
     """
-    lots = trades.where("shares > 0").selectExpr("holder", "symbol", "seq", "ts", "shares", "price", f"{IS_BUY} AS is_buy")
+    terms = ("holder", "symbol", "seq", "ts", "shares", "price", f"{IS_BUY} AS is_buy")
+    lots = trades.where("shares > 0").selectExpr(*terms)
     laid = materialize(Timeline.of(lots, ["holder", "symbol", "is_buy"]).running(lots, stop=total("shares")))
     lot = "struct(seq, ts, price, stop)"
     current = Timeline.of(laid, ["holder", "symbol"], ["stop - shares", "bigint(is_buy)"]).running(

@@ -47,7 +47,8 @@ def daily_leaders(trades: DataFrame, catalog: DataFrame, places: int = TOP_SYMBO
     )
     daily = materialize(daily)
     day_totals = summarize(daily, ["trade_date"], "sum(traded_value) AS day_value")
-    ranked = daily.selectExpr("*", "row_number() OVER (PARTITION BY trade_date ORDER BY traded_value DESC, symbol) AS place")
+    place = "row_number() OVER (PARTITION BY trade_date ORDER BY traded_value DESC, symbol) AS place"
+    ranked = daily.selectExpr("*", place)
     leaders = ranked.where(f"place <= {places}").join(day_totals, "trade_date").join(catalog, "symbol", "left")
     return leaders.selectExpr(
         "trade_date",
@@ -122,8 +123,9 @@ def with_latest_quote(trades: DataFrame, responses: DataFrame) -> DataFrame:
     quotes = classify_quotes(responses).where("price > 0")
     trades = trades.selectExpr("*", "1L AS is_trade")
     places = ("symbol", "ts", "seq", "0L AS is_trade")
-    timeline = Timeline.of(stack(trades, responses.selectExpr(*places)), ["symbol"], ["unix_micros(ts)", "is_trade", "seq"])
-    merged = stack(trades, quotes.selectExpr(*places, "price"))
+    unparsed = stack(trades, responses.selectExpr(*places))
+    timeline = Timeline.of(unparsed, ["symbol"], ["unix_micros(ts)", "is_trade", "seq"])
+    merged = stack(trades, quotes.selectExpr(*places, "price").distinct())
     quoted = timeline.running(merged, quote=last("IF(is_trade = 0, struct(seq, ts, price), NULL)"))
     return quoted.where("is_trade = 1").drop("is_trade")
 

@@ -54,12 +54,12 @@ def market_prices(quotes: DataFrame) -> DataFrame:
 
 def throttling_spells(responses: DataFrame) -> DataFrame:
     """Each unbroken run of throttled calls for a symbol, and the response that ended it."""
-    quotes = classify_quotes(responses).select("symbol", "seq", "ts", "action")
+    quotes = classify_quotes(responses).select("symbol", "seq", "ts", "action").distinct()
     followed = Timeline.of(responses, ["symbol"]).running(
         quotes, backward=True, ending=last("IF(action = 'retry', NULL, struct(seq, ts, action))")
     )
     spells = summarize(
-        followed.where("action = 'retry'").selectExpr("symbol", "seq", "ts", "ending").distinct(),
+        followed.where("action = 'retry'"),
         ["symbol", "ending"],
         "min(seq) AS first_seq",
         "min_by(ts, seq) AS first_ts",

@@ -36,7 +36,7 @@ def decode_requests(log: DataFrame) -> DataFrame:
         f"{number_at('doc', '$.price')} AS price",
         f"{number_at('doc', '$.transactionValue')} AS transaction_value",
     )
-    judged = fields.selectExpr(
+    decided = fields.selectExpr(
         "*",
         f"""coalesce(
             holder IS NOT NULL AND symbol IS NOT NULL AND side IS NOT NULL
@@ -49,7 +49,7 @@ def decode_requests(log: DataFrame) -> DataFrame:
         "price": as_money("price"),
         "transaction_value": as_money("transaction_value"),
     }
-    decoded = judged.selectExpr(
+    decoded = decided.selectExpr(
         *log.columns,
         "well_formed",
         *(f"IF(well_formed, {typed.get(name, name)}, NULL) AS {name}" for name in REQUEST_FIELDS),

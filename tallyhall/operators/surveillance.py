@@ -60,7 +60,9 @@ def crossing_links(trades: DataFrame) -> DataFrame:
     )
     instants = materialize(_cell_edges(instants, [*spots, "holder"]))
 
-    buys = instants.where("is_buy").selectExpr(*terms, "cell", "holder AS buyer", "micros AS bought_at", "fills AS buys")
+    buys = instants.where("is_buy").selectExpr(
+        *terms, "cell", "holder AS buyer", "micros AS bought_at", "fills AS buys"
+    )
     sells = instants.where("NOT is_buy").selectExpr(
         *terms, near_cells, "holder AS seller", "micros AS sold_at", "fills AS sells"
     )

@@ -23,7 +23,8 @@ def _amount(doc: str, path: str) -> str:
 
 _VOLUME_LINES = f"""volume_lines AS (
     SELECT run_id, {text_at("doc", "$.stock")} AS symbol, line_id, {whole_at("doc", "$.shareVolume")} AS share_volume,
-        {number_at("doc", "$.value", "DOUBLE")} AS traded_value, {number_at("doc", "$.avgPrice", "DOUBLE")} AS avg_price,
+        {number_at("doc", "$.value", "DOUBLE")} AS traded_value,
+        {number_at("doc", "$.avgPrice", "DOUBLE")} AS avg_price,
         {whole_at("doc", "$.purchases")} AS purchases, {whole_at("doc", "$.sales")} AS sales
     FROM (SELECT *, {as_json("line_text")} AS doc FROM dump_lines WHERE dump_kind = 'volume')
     WHERE symbol IS NOT NULL AND purchases IS NOT NULL AND sales IS NOT NULL),
@@ -81,7 +82,8 @@ RECONCILE_POSITIONS_TO_TRADES = statement(
     """held AS (
         SELECT holder, p.symbol, sum(p.shares) AS holding FROM (SELECT holder, unnest(positions) AS p FROM accounts)
         WHERE p.symbol IS NOT NULL GROUP BY holder, p.symbol)""",
-    """SELECT holder, symbol, coalesce(net, 0)::BIGINT AS traded_shares, coalesce(holding, 0)::BIGINT AS snapshot_shares,
+    """SELECT holder, symbol, coalesce(net, 0)::BIGINT AS traded_shares,
+        coalesce(holding, 0)::BIGINT AS snapshot_shares,
         snapshot_shares - traded_shares AS difference, difference = 0 AS ok
     FROM traded FULL JOIN held USING (holder, symbol)""",
 )

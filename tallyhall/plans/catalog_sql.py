@@ -81,7 +81,8 @@ CATALOG_CHANGES = statement(
     "newer AS (SELECT steps.*, symbol, price, company_name, instrument_type FROM steps JOIN loaded USING (file_id))",
     """SELECT file_id, symbol, catalog_name, previous_file_id,
         CASE WHEN o.file_id IS NULL THEN 'added' WHEN n.file_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
-        o.price AS old_price, n.price AS new_price, o.company_name AS old_company_name, n.company_name AS new_company_name
+        o.price AS old_price, n.price AS new_price,
+        o.company_name AS old_company_name, n.company_name AS new_company_name
     FROM older o FULL JOIN newer n USING (file_id, catalog_name, previous_file_id, symbol)
     WHERE o.file_id IS NULL OR n.file_id IS NULL OR o.price IS DISTINCT FROM n.price
         OR o.company_name IS DISTINCT FROM n.company_name OR o.instrument_type IS DISTINCT FROM n.instrument_type""",
@@ -89,7 +90,7 @@ CATALOG_CHANGES = statement(
 
 ORDER_PRICING_PUBLISH = statement(
     CATALOG,
-    """judged AS (
+    """decided AS (
         SELECT t.*, CASE WHEN holder IS NULL OR symbol IS NULL OR side IS NULL OR shares IS NULL OR shares < 1
             THEN 'invalid' WHEN entry_id IS NULL THEN 'unknown_symbol' WHEN price IS NULL THEN 'unpriced'
             ELSE 'priced' END AS status
@@ -97,10 +98,10 @@ ORDER_PRICING_PUBLISH = statement(
     """priced AS (
         SELECT ticket_id, company_name, instrument_type,
             round_even(price::DECIMAL(28,4) * coalesce(price_factor, 1), 2)::DECIMAL(38,2) AS price
-        FROM judged JOIN catalog USING (symbol) WHERE status = 'priced')""",
+        FROM decided JOIN catalog USING (symbol) WHERE status = 'priced')""",
     """SELECT ticket_id, holder, symbol, side, shares::BIGINT AS shares, status, company_name, instrument_type, price,
         price * shares AS transaction_value
-    FROM judged LEFT JOIN priced USING (ticket_id)""",
+    FROM decided LEFT JOIN priced USING (ticket_id)""",
 )
 
 PRICE_HISTORY_INTERVALS = statement(

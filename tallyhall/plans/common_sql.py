@@ -115,7 +115,7 @@ ratios AS (
 
 
 def ledger(requests: str = REQUESTS, may_buy: str = "cash > transaction_value") -> str:
-    """The table ``ledger``: each judged request with its reason and the whole account after it."""
+    """The table ``ledger``: each decided request with its reason and the whole account after it."""
     position = """STRUCT(symbol VARCHAR, company_name VARCHAR, instrument_type VARCHAR, shares BIGINT,
         price DECIMAL(18,4), cost_basis DECIMAL(18,4))"""
     return f"""{requests}, {DEPOSITS},
@@ -132,7 +132,8 @@ walk AS (
             WHEN verdict IN ('reduce', 'close') THEN transaction_value ELSE 0 END,
         CASE WHEN verdict IN ('reduce', 'close') THEN held.cost_basis END,
         CASE verdict
-            WHEN 'open' THEN list_append(others, (symbol, company_name, instrument_type, shares, price, price)::{position})
+            WHEN 'open' THEN list_append(others, (symbol, company_name, instrument_type, shares, price,
+                price)::{position})
             WHEN 'increase' THEN list_append(others, (symbol, held.company_name, held.instrument_type, more, price,
                 (cost // more + (2 * (cost % more) > more OR 2 * (cost % more) = more AND cost // more % 2 = 1)::INT)
                     * 0.0001)::{position})

@@ -37,7 +37,8 @@ ACCOUNT_POSITIONS = statement(
 MARK_TO_MARKET = statement(
     ACCOUNTS,
     QUOTES,
-    "market AS (SELECT symbol, arg_max(price, seq)::DECIMAL(38,4) AS price FROM quotes WHERE price > 0 GROUP BY symbol)",
+    """market AS (
+        SELECT symbol, arg_max(price, seq)::DECIMAL(38,4) AS price FROM quotes WHERE price > 0 GROUP BY symbol)""",
     """worth AS (
         SELECT holder, sum(coalesce(p.shares * price, p.position_value, 0)) AS worth,
             count(*) FILTER (p.shares IS NULL OR price IS NULL) AS unquoted
@@ -128,7 +129,8 @@ FIFO_LOT_MATCHES = statement(
 MONEY_WEIGHTED_RETURN = statement(
     TRADES,
     f"""buys AS MATERIALIZED (
-        SELECT holder, transaction_value, shares * arg_max(price, seq) OVER (PARTITION BY symbol)::DECIMAL(38,4) AS worth,
+        SELECT holder, transaction_value,
+            shares * arg_max(price, seq) OVER (PARTITION BY symbol)::DECIMAL(38,4) AS worth,
             (epoch_us({utc_date("max(ts) OVER ()")} + INTERVAL 1 DAY) - epoch_us(ts)) / 86400e6 AS days
         FROM trades WHERE shares > 0 AND price > 0 AND transaction_value > 0 QUALIFY side = 'BUY')""",
     """sums AS (
@@ -138,7 +140,7 @@ MONEY_WEIGHTED_RETURN = statement(
         SELECT holder, final_worth::DOUBLE AS target, 0::DOUBLE AS rate, 4::DOUBLE AS stride FROM sums
         UNION ALL
         SELECT holder, target,
-            rate + CASE WHEN sum(transaction_value * exp(least(rate * days, 600))) < target THEN stride ELSE -stride END,
+            rate + stride * CASE WHEN sum(transaction_value * exp(least(rate * days, 600))) < target THEN 1 ELSE -1 END,
             stride / 2
         FROM search JOIN buys USING (holder) WHERE stride > 1e-13 GROUP BY holder, target, rate, stride)""",
     """SELECT sums.*, CASE WHEN exp(rate) BETWEEN 0.001 AND 1000 THEN exp(rate) END AS daily_growth

@@ -29,7 +29,8 @@ TOP_SYMBOLS_DAILY = statement(
             sum(CASE WHEN side = 'BUY' THEN transaction_value ELSE -transaction_value END) AS net_bought,
             count(DISTINCT holder) AS holders
         FROM trades GROUP BY ALL)""",
-    f"""SELECT trade_date, row_number() OVER (PARTITION BY trade_date ORDER BY traded_value DESC, symbol) AS place, symbol,
+    f"""SELECT trade_date,
+        row_number() OVER (PARTITION BY trade_date ORDER BY traded_value DESC, symbol) AS place, symbol,
         company_name, traded_value, net_bought, holders,
         {ratio("traded_value", "sum(traded_value) OVER (PARTITION BY trade_date)")} AS day_share
     FROM daily LEFT JOIN catalog USING (symbol) QUALIFY place <= 10""",
@@ -71,7 +72,8 @@ SYMBOL_VOLATILITY = statement(
         SELECT symbol, {utc_date("ts")} AS trade_date,
             ln({_UNITS} / lag({_UNITS}) OVER (PARTITION BY symbol, trade_date ORDER BY ts, seq)) AS move
         FROM trades WHERE price > 0)""",
-    """SELECT symbol, trade_date, count(*) AS moves, sqrt(sum(move * move)) AS volatility, max(abs(move)) AS largest_move
+    """SELECT symbol, trade_date, count(*) AS moves, sqrt(sum(move * move)) AS volatility,
+        max(abs(move)) AS largest_move
     FROM moves WHERE move IS NOT NULL GROUP BY symbol, trade_date""",
 )
 
@@ -92,5 +94,6 @@ SYMBOL_MARKET_BETA = statement(
         CASE WHEN max(market) - min(market) > 1e-15 THEN regr_intercept(change, market) END AS alpha,
         CASE WHEN alpha IS NOT NULL THEN regr_slope(change, market) END AS beta,
         CASE WHEN alpha IS NOT NULL AND min(change) < max(change) THEN regr_r2(change, market) END AS r_squared
-    FROM (SELECT *, avg(change) OVER (PARTITION BY hour) AS market FROM changes) GROUP BY symbol HAVING count(*) >= 5""",
+    FROM (SELECT *, avg(change) OVER (PARTITION BY hour) AS market FROM changes)
+    GROUP BY symbol HAVING count(*) >= 5""",
 )

@@ -22,11 +22,15 @@ from tallyhall.sources.outputs import save, write_table
 from tallyhall.sources.ranges import seq_ranges
 from tallyhall.sources.tables import read_for_parsing, read_table
 from tallyhall.sources.text_files import read_roster
-from tallyhall.workspace import cached, output_folder
+from tallyhall.workspace import materialize, output_folder
 
 
 def _log(spark: SparkSession, tables: str) -> DataFrame:
-    return read_for_parsing(spark, tables, "request_log")
+    return read_table(spark, tables, "request_log")
+
+
+def _requests(spark: SparkSession, tables: str) -> DataFrame:
+    return well_formed_requests(read_for_parsing(spark, tables, "request_log"))
 
 
 def _ledger(spark: SparkSession, tables: str, columns: str, *, overdraft: bool = False) -> DataFrame:
@@ -51,7 +55,7 @@ def open_accounts(
     else:
         openings = read_table(spark, tables, "account_openings")
     store = Journal(spark, output_folder(spark, "open_accounts", out))
-    books.open_missing_accounts(store, openings)
+    books.open_accounts(store, openings)
     return store.read(books.ACCOUNTS).selectExpr(
         "holder",
         "opening_id",
@@ -69,7 +73,7 @@ def request_decode(spark: SparkSession, tables: str, out: str | None = None) ->
     One pass writes both, as the partitions ``part=requests`` and ``part=quarantine`` of ``decoded``.
     """
     columns = ("seq", "ts", "well_formed", *REQUEST_FIELDS)
-    decoded = decode_requests(_log(spark, tables)).selectExpr(
+    decoded = decode_requests(read_for_parsing(spark, tables, "request_log")).selectExpr(
         *columns,
         *(f"IF(well_formed, NULL, {name}) AS {name}" for name in ("record_key", "payload")),
         "IF(well_formed, 'requests', 'quarantine') AS part",
@@ -106,7 +110,7 @@ def settle_requests_incremental(spark: SparkSession, tables: str, out: str | Non
     Each run starts from the stored accounts and takes only records that are not yet settled.
     """
     store = Journal(spark, output_folder(spark, "settle_requests_incremental", out))
-    books.open_missing_accounts(store, read_table(spark, tables, "account_openings"))
+    books.open_accounts(store, read_table(spark, tables, "account_openings"))
     for part in seq_ranges(_log(spark, tables), runs):
         books.post_new_records(store, part)
     return store.read(books.ACCOUNTS).selectExpr("holder", f"inline({VALUED_POSITIONS})")
@@ -122,7 +126,8 @@ def cleared_symbol_volume(spark: SparkSession, tables: str, out: str | None = No
 def settle_order_tickets(spark: SparkSession, tables: str) -> DataFrame:
     """Price the order tickets, send them as requests to fresh accounts, and give each its verdict."""
     catalog = catalogs.current_catalog(read_table(spark, tables, "instruments"))
-    log = catalogs.ticket_requests(catalogs.price_tickets(read_table(spark, tables, "order_tickets"), catalog))
+    tickets = catalogs.price_tickets(read_table(spark, tables, "order_tickets"), catalog)
+    log = materialize(catalogs.ticket_requests(tickets))
     accounts = new_accounts(read_table(spark, tables, "account_openings"))
     columns = "seq holder symbol side shares price transaction_value outcome reason cash position_shares"
     return settle(log, accounts, columns.split()).withColumnRenamed("seq", "ticket_id")
@@ -165,12 +170,12 @@ def account_snapshot_log(spark: SparkSession, tables: str, out: str | None = Non
 
 def unknown_holder_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Find the names that send requests but have no account."""
-    return unknown_holders(well_formed_requests(_log(spark, tables)), read_table(spark, tables, "account_openings"))
+    return unknown_holders(_requests(spark, tables), read_table(spark, tables, "account_openings"))
 
 
 def value_mismatch_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Find the requests whose value isn't price times shares, which settlement never checks."""
-    return value_mismatches(well_formed_requests(_log(spark, tables)))
+    return value_mismatches(_requests(spark, tables))
 
 
 def realized_gains(spark: SparkSession, tables: str) -> DataFrame:

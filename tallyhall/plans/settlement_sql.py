@@ -27,7 +27,9 @@ REQUEST_DECODE = statement(
     FROM request_log log LEFT JOIN requests r ON r.seq = log.seq""",
 )
 
-SETTLE_REQUESTS = statement(ledger(), _RECORDS, "SELECT * EXCLUDE (shares, transaction_value, realized_gain) FROM records")
+SETTLE_REQUESTS = statement(
+    ledger(), _RECORDS, "SELECT * EXCLUDE (shares, transaction_value, realized_gain) FROM records"
+)
 
 SETTLEMENT_SUMMARY = statement(
     ledger(),
@@ -82,8 +84,8 @@ ACCOUNT_SNAPSHOT_LOG = statement(
 
 UNKNOWN_HOLDER_REQUESTS = statement(
     REQUESTS,
-    """SELECT holder, count(*) AS requests, count(DISTINCT symbol) AS symbols, sum(transaction_value) AS requested_value,
-        min(seq) AS first_seq, max(seq) AS last_seq
+    """SELECT holder, count(*) AS requests, count(DISTINCT symbol) AS symbols,
+        sum(transaction_value) AS requested_value, min(seq) AS first_seq, max(seq) AS last_seq
     FROM requests WHERE holder NOT IN (SELECT holder FROM account_openings) GROUP BY holder""",
 )
 

@@ -37,7 +37,8 @@ CROSSING_TRADE_RINGS = statement(
 SYMBOL_ROTATION_RANK = statement(
     TRADES,
     """rotations AS MATERIALIZED (
-        SELECT symbol AS source, lead(symbol) OVER w AS target FROM trades WINDOW w AS (PARTITION BY holder ORDER BY seq)
+        SELECT symbol AS source, lead(symbol) OVER w AS target
+        FROM trades WINDOW w AS (PARTITION BY holder ORDER BY seq)
         QUALIFY side != 'BUY' AND lead(side) OVER w = 'BUY' AND target != symbol)""",
     "moves AS MATERIALIZED (SELECT *, 0.85 / count(*) OVER (PARTITION BY source) AS chance FROM rotations)",
     """visits AS (

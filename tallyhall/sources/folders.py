@@ -4,10 +4,16 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """A listing's paths, fetched from the JVM in one call however long it is."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -19,10 +25,16 @@ def children(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    names = (child.rpartition("/")[2] for child in _paths(spark, system.listStatus(location)))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match ``pattern``, which has a wildcard."""
+    system, location = _locate(spark, pattern)
+    return sorted(_paths(spark, system.globStatus(location)))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of the file at ``path``, or of all files under it."""
     system, location = _locate(spark, path)

@@ -50,7 +50,7 @@ class Journal:
         self._folder = f"{root}/batches"
         self._label = label
         self._names = folders.children(spark, self._folder)
-        starts = [number for number, name in enumerate(self._names) if name.endswith(_AFRESH)]
+        starts = [place for place, name in enumerate(self._names) if name.endswith(_AFRESH)]
         self._first = len(self._names) if afresh else max(starts, default=0)
 
     @property
@@ -65,7 +65,7 @@ class Journal:
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
         """Add the rows of several tables as one batch."""
-        number = len(self._names)
+        number = int(self._names[-1].partition("-")[0]) + 1 if self._names else 0
         staging = f"{self._folder}/_staging-{uuid.uuid4().hex}"
 
         def write(table: Table) -> None:
@@ -94,8 +94,9 @@ class Journal:
 
     def changes(self, table: Table) -> DataFrame:
         """Every row committed to the table, superseded ones included."""
-        paths = [f"{batch}/{table.name}" for batch in self._batches()]
-        return self._scan(table, [path for path in paths if folders.exists(self.spark, path)]).drop("_batch")
+        current = set(self._names[self._first :])
+        paths = folders.matches(self.spark, f"{self._folder}/[0-9]*/{table.name}")
+        return self._scan(table, [path for path in paths if path.split("/")[-2] in current]).drop("_batch")
 
     def newest(self, table: Table) -> DataFrame:
         """The rows of the last batch that wrote to the table."""

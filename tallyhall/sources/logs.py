@@ -125,9 +125,9 @@ def snapshot_log(snapshots: DataFrame) -> DataFrame:
     return log_records(snapshots, "snapshots", "holder", ACCOUNT_JSON)
 
 
-def decode_snapshots(records: DataFrame) -> DataFrame:
+def decode_snapshots(records: DataFrame, *kept: str) -> DataFrame:
     """Records of the snapshot log as account rows with a list of positions."""
-    parsed = records.selectExpr("seq", "ts", f"inline(array(from_json(value, '{ACCOUNT_JSON_SCHEMA}')))")
+    parsed = records.selectExpr("*", f"inline(array(from_json(value, '{ACCOUNT_JSON_SCHEMA}')))")
     return parsed.selectExpr(
         "seq",
         "ts",
@@ -139,6 +139,7 @@ def decode_snapshots(records: DataFrame) -> DataFrame:
             p.stock.symbol AS symbol, p.stock.companyName AS company_name, p.stock.type AS instrument_type,
             p.stock.price AS price, p.shares AS shares, p.costBasis AS cost_basis, p.gain AS gain,
             p.positionValue AS position_value)) AS positions""",
+        *kept,
     )
 
 

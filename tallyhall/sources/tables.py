@@ -36,7 +36,7 @@ SCHEMAS = {
 
 # Compressed JSON that is worth a task of its own, and the size from which a scan splits by itself.
 PARSE_TASK_BYTES = 128 * 1024
-SELF_SPLITTING_BYTES_PER_CORE = 16 * 1024 * 1024
+SELF_SPLITTING_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

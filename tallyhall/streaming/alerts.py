@@ -24,7 +24,9 @@ UNCONFIRMED = Table(
 )
 _SNAPSHOT_TIMES = Table("snapshot_times", "seq bigint, ts timestamp, holder string")
 
-_STREAK_SCHEMA = "first_seq bigint, holder string, last_seq bigint, rejections bigint, rejected_buys bigint, ended boolean"
+_STREAK_SCHEMA = (
+    "first_seq bigint, holder string, last_seq bigint, rejections bigint, rejected_buys bigint, ended boolean"
+)
 STREAKS = Table("streaks", _STREAK_SCHEMA, keys=("first_seq",))
 _UNFINISHED_STREAKS = Table("unfinished_streaks", _STREAK_SCHEMA, keys=("holder", "first_seq"), removed="ended")
 
@@ -56,14 +58,15 @@ def start_unconfirmed_trades(
 
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        stored = stack(view.read(_SNAPSHOT_TIMES), view.read(UNCONFIRMED).drop("confirmed"))
-        nearby = batch if view.is_empty else stack(batch, stored.where(time_span(batch, seconds)))
+        span = "false" if view.is_empty else time_span(batch, seconds)
+        times = stack(batch.where(is_snapshot), view.read(_SNAPSHOT_TIMES).where(span)).distinct()
+        nearby = stack(batch.where("is_new"), view.read(UNCONFIRMED).where(span).drop("confirmed"), times)
         timeline = Timeline.of(batch, ["holder"], ["unix_micros(ts)", f"bigint{is_snapshot}", "seq"])
         followed = timeline.running(nearby, backward=True, next_snapshot=last(f"IF({is_snapshot}, ts, NULL)"))
-        judged = followed.where(f"NOT {is_snapshot}").selectExpr(
+        decided = followed.where(f"NOT {is_snapshot}").selectExpr(
             "*", f"coalesce(next_snapshot <= {shifted('ts', seconds)}, false) AS confirmed"
         )
-        changes = judged.where("IF(is_new, NOT confirmed, confirmed)")
+        changes = decided.where("IF(is_new, NOT confirmed, confirmed)")
         view.commit({UNCONFIRMED: changes, _SNAPSHOT_TIMES: batch.where(is_snapshot)})
 
     return start_steps(events, step, out, every)
@@ -90,7 +93,9 @@ def start_rejection_streaks(
     return start_steps(outcomes.select("seq", "holder", "side", "accepted"), step, out, every)
 
 
-def rejection_streaks_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
+def rejection_streaks_stream(
+    spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Alert on holders whose requests are rejected three or more times in a row."""
     out = output_folder(spark, "rejection_streaks_stream", out)
     replay(spark, tables, ["trade_outcomes"], start_rejection_streaks, out, deliveries)
@@ -111,7 +116,9 @@ def start_price_jumps(outcomes: DataFrame, *, out: str, every: str | None = None
     return start_steps(trades, step, out, every)
 
 
-def price_jump_alerts_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
+def price_jump_alerts_stream(
+    spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Alert when a trade clears more than 5% away from its symbol's previous trade."""
     out = output_folder(spark, "price_jump_alerts_stream", out)
     replay(spark, tables, ["trade_outcomes"], start_price_jumps, out, deliveries)

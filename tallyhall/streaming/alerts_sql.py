@@ -6,7 +6,8 @@ UNSETTLED_TRADES_STREAM = statement(
     TRADES,
     """SELECT seq, ts, holder, symbol, transaction_value FROM trades t
     WHERE NOT EXISTS (
-        SELECT 1 FROM account_snapshots s WHERE s.holder = t.holder AND s.ts BETWEEN t.ts AND t.ts + INTERVAL 5 SECOND)""",
+        SELECT 1 FROM account_snapshots s
+        WHERE s.holder = t.holder AND s.ts BETWEEN t.ts AND t.ts + INTERVAL 5 SECOND)""",
 )
 
 REJECTION_STREAKS_STREAM = statement(

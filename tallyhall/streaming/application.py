@@ -10,39 +10,40 @@ from tallyhall.operators import books
 from tallyhall.operators.audits import BALANCE_OK, DEPOSIT_OK
 from tallyhall.operators.verdicts import ACCEPTED_LABEL
 from tallyhall.sources.journal import Journal
-from tallyhall.sources.logs import decode_snapshots, decode_verdicts
+from tallyhall.sources.logs import decode_verdicts
 from tallyhall.sources.outputs import save
 from tallyhall.sources.tables import read_table
 from tallyhall.streaming import views
-from tallyhall.streaming.runner import replay, wait_for
+from tallyhall.streaming.runner import replay, start_all
 from tallyhall.streaming.settlement import start_settlement
 from tallyhall.workspace import output_folder
 
 
 def follow_books(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The verdicts and the snapshots that settlement writes to ``folder``, as two decoded streams.
+    """The decoded verdicts and the snapshot log that settlement writes to ``folder``, as two streams.
 
     The accepted and rejected logs come through one source, so neither can run ahead of the other.
     """
     journal = Journal(spark, folder)
     verdicts = decode_verdicts(journal.follow(books.ACCEPTED_LOG, books.REJECTED_LOG))
-    return verdicts, decode_snapshots(journal.follow(books.SNAPSHOT_LOG))
+    return verdicts, journal.follow(books.SNAPSHOT_LOG)
+
+
+def start_views_of_books(spark: SparkSession, out: str, every: str | None = None) -> list[StreamingQuery]:
+    """Start the six views in ``out/views`` on the logs in ``out/books``."""
+    return views.start_views(*follow_books(spark, f"{out}/books"), out=f"{out}/views", every=every)
 
 
 def start_brokerage(log: DataFrame, *, openings: DataFrame, out: str, every: str | None = None) -> list[StreamingQuery]:
-    """Start settlement in ``out/books`` and the six views of its logs in ``out/views``.
+    """Start settlement in ``out/books`` and the six views of its logs.
 
     Without an interval the views start once settlement has caught up, so that they do too.
     """
-    settlement = start_settlement(log, openings=openings, out=f"{out}/books", every=every)
-    try:
-        if every is None:
-            wait_for(settlement)
-        streams = follow_books(log.sparkSession, f"{out}/books")
-        return [settlement, *views.start_views(*streams, out=f"{out}/views", every=every)]
-    except BaseException:
-        settlement.stop()
-        raise
+    return start_all(
+        partial(start_settlement, log, openings=openings, out=f"{out}/books", every=every),
+        partial(start_views_of_books, log.sparkSession, out, every),
+        in_turn=every is None,
+    )
 
 
 def audit_views(spark: SparkSession, out: str) -> dict[str, DataFrame]:
@@ -52,7 +53,8 @@ def audit_views(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """
     accounts = views.read_accounts_view(spark, f"{out}/views/accounts").selectExpr("*", "first_value AS deposit")
     counts = views.read_holder_counts(spark, f"{out}/views/ratio").drop("seq")
-    ratios = summarize(views.read_ratio_view(spark, f"{out}/views/ratio"), ["holder"], "max_by(ratio, seq) AS last_ratio")
+    ratio_log = views.read_ratio_view(spark, f"{out}/views/ratio")
+    ratios = summarize(ratio_log, ["holder"], "max_by(ratio, seq) AS last_ratio")
     account_report = accounts.join(counts, "holder").join(ratios, "holder", "left")
     account_report = account_report.selectExpr(
         "holder",

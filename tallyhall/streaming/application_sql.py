@@ -13,9 +13,10 @@ BROKERAGE_END_TO_END_STREAM = statement(
         SELECT holder, count(*) FILTER (accepted) AS acceptances, count(*) FILTER (NOT accepted) AS rejected,
             arg_min(account_value, seq) FILTER (accepted) AS deposit, arg_max(cash, seq) AS cash,
             arg_max(held, seq) AS holdings_value, arg_max(account_value, seq) AS account_value,
-            arg_max(account_gain, seq) AS account_gain, nullif(arg_max(ratio, seq) FILTER (NOT accepted), 0) AS last_ratio
+            arg_max(account_gain, seq) AS account_gain,
+            nullif(arg_max(ratio, seq) FILTER (NOT accepted), 0) AS last_ratio
         FROM counted GROUP BY holder)""",
-    f"""SELECT holder, acceptances AS accepted, rejected, deposit AS first_value, account_value, account_gain, last_ratio,
-        {BALANCE_OK} AS balance_ok, {DEPOSIT_OK} AS deposit_ok
+    f"""SELECT holder, acceptances AS accepted, rejected, deposit AS first_value, account_value, account_gain,
+        last_ratio, {BALANCE_OK} AS balance_ok, {DEPOSIT_OK} AS deposit_ok
     FROM holders WHERE acceptances > 0""",
 )

@@ -24,7 +24,9 @@ PRICED_CATALOG = Table(
 UNDECIDED = Table("undecided", f"{SCHEMAS['quote_responses']}, action string")
 
 
-def start_price_updates(responses: DataFrame, *, catalog: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
+def start_price_updates(
+    responses: DataFrame, *, catalog: DataFrame, out: str, every: str | None = None
+) -> StreamingQuery:
     """Reprice the symbols of ``catalog`` and remove refused ones; set retries and errors aside."""
 
     @rereading

@@ -22,6 +22,7 @@ from tallyhall.workspace import cached
 
 # A step handles one micro-batch and commits its outputs and carried state to the journal, once.
 Step = Callable[[DataFrame, Journal], None]
+Queries = StreamingQuery | Sequence[StreamingQuery]
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -74,20 +75,27 @@ def time_span(batch: DataFrame, margin_seconds: int = 0) -> str:
     return f"ts >= timestamp_micros({first - margin}L) AND ts <= timestamp_micros({last + margin}L)"
 
 
-def start_all(*starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
-    """Start several queries; if one cannot start, the others are stopped again."""
+def start_all(*starts: Callable[[], Queries], in_turn: bool = False) -> list[StreamingQuery]:
+    """Start several jobs, ``in_turn`` each after the one before has ended. If one fails to, all stop."""
     with ExitStack() as started:
         queries = []
         for start in starts:
-            queries.append(start())
-            started.callback(queries[-1].stop)
+            if in_turn:
+                wait_for(queries)
+            for query in _listed(start()):
+                queries.append(query)
+                started.callback(query.stop)
         started.pop_all()
     return queries
 
 
-def wait_for(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
+def _listed(queries: Queries) -> list[StreamingQuery]:
+    return [queries] if isinstance(queries, StreamingQuery) else list(queries)
+
+
+def wait_for(queries: Queries) -> None:
     """Block until all ``queries`` have ended. A failure or an interrupt stops them all."""
-    queries = [queries] if isinstance(queries, StreamingQuery) else list(queries)
+    queries = _listed(queries)
     try:
         active = queries
         while active:
@@ -101,15 +109,20 @@ def replay(
     spark: SparkSession,
     tables: str,
     names: Sequence[str],
-    start: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
+    start: Callable[..., Queries],
     out: str,
     deliveries: int,
 ) -> None:
     """Feed the archived tables ``names`` in seq order to the job ``start(*streams, out=out)``.
 
     They are delivered to ``out/inbox`` in consecutive parts. After each part the job is started,
-    catches up and stops. An interrupted replay can be run again; it delivers no part twice.
+    catches up and stops. An interrupted replay can be run again; it delivers no part twice. With a
+    single delivery nothing is copied, and the job streams the tables where they are.
     """
+    if deliveries == 1:
+        # A pattern, because the file source takes a plain path only if it is a folder.
+        wait_for(start(*(stream_table(spark, f"{tables}/{{{name}.parquet}}", name) for name in names), out=out))
+        return
     parts = {name: seq_ranges(read_table(spark, tables, name), deliveries) for name in names}
 
     def deliver(number: int, name: str) -> None:

@@ -43,7 +43,8 @@ COUNTER_LOGS = {
 RATIO_LOG = Table("ratios", LOG_SCHEMA)
 
 _OPEN_WINDOWS = Table(
-    "open_windows", f"symbol string, seq bigint, ts timestamp, trades bigint, share_volume bigint, traded_value {WIDE_MONEY}"
+    "open_windows",
+    f"symbol string, seq bigint, ts timestamp, trades bigint, share_volume bigint, traded_value {WIDE_MONEY}",
 )
 _HOLDER_COUNTS = Table("holder_counts", "holder string, seq bigint, valid bigint, invalid bigint", keys=("holder",))
 
@@ -51,8 +52,16 @@ _CAUSE = ("max(seq) AS seq", "max_by(ts, seq) AS ts")
 
 
 def start_accounts_view(snapshots: DataFrame, *, out: str, every: str | None = None) -> StreamingQuery:
-    """Upsert each holder's highest-seq snapshot, in whatever order snapshots arrive."""
-    accounts = latest(snapshots, ["holder"], "seq", "min_by(account_value, seq) AS first_value")
+    """Upsert each holder's highest-seq snapshot, in whatever order snapshots arrive.
+
+    They may be account rows or records of the snapshot log, of which only the winners are decoded.
+    """
+    if "value" in snapshots.columns:
+        winners = latest(snapshots, ["key"], "seq", "min_by(value, seq) AS first")
+        first_value = f"from_json(first, '{logs.ACCOUNT_JSON_SCHEMA}').accountValue AS first_value"
+        accounts = logs.decode_snapshots(winners, first_value)
+    else:
+        accounts = latest(snapshots, ["holder"], "seq", "min_by(account_value, seq) AS first_value")
     return start_steps(accounts, lambda batch, view: view.commit({LATEST_ACCOUNTS: batch}), out, every, mode="update")
 
 
@@ -188,11 +197,12 @@ def read_views(spark: SparkSession, out: str) -> DataFrame:
             f"double({measure}) AS measure",
         )
 
+    windows = read_window_view(spark, f"{out}/window")
     last_ratios = latest(read_ratio_view(spark, f"{out}/ratio"), ["holder"], "seq")
     return stack(
         brief(read_accounts_view(spark, f"{out}/accounts"), "'accounts'", "holder", "position_count", "account_value"),
         brief(read_volume_view(spark, f"{out}/volume"), "'volume'", "symbol", "share_volume", "avg_price"),
-        brief(read_window_view(spark, f"{out}/window"), "'window'", "symbol", "share_volume", "avg_price", "window_start"),
+        brief(windows, "'window'", "symbol", "share_volume", "avg_price", "window_start"),
         brief(read_totals_view(spark, f"{out}/totals"), "log_name", "label", "total", "NULL"),
         brief(last_ratios, "'ratio'", "holder", "invalid", "ratio"),
     )
@@ -203,7 +213,8 @@ def latest_accounts_stream(spark: SparkSession, tables: str, out: str | None = N
     out = output_folder(spark, "latest_accounts_stream", out)
     replay(spark, tables, ["account_snapshots"], start_accounts_view, out, deliveries)
     balances = (f"CAST({name} AS {MONEY}) AS {name}" for name in ("cash", "account_value", "account_gain"))
-    return read_accounts_view(spark, out).selectExpr("holder", "seq", "ts", *balances, "position_count", "holdings_value")
+    accounts = read_accounts_view(spark, out)
+    return accounts.selectExpr("holder", "seq", "ts", *balances, "position_count", "holdings_value")
 
 
 def symbol_volume_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:

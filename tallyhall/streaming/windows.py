@@ -37,9 +37,13 @@ def start_closed_windows(
     """Append each symbol's window to ``out/windows`` once the watermark has passed it, and forget it."""
     trades = outcomes.where("accepted AND shares > 0").withWatermark("ts", f"{grace} seconds")
     windows = summarize(
-        trades, ["symbol", f"window(ts, '{WINDOW_SECONDS} seconds')"], "count(*) AS trades", "sum(shares) AS share_volume"
+        trades,
+        ["symbol", f"window(ts, '{WINDOW_SECONDS} seconds')"],
+        "count(*) AS trades",
+        "sum(shares) AS share_volume",
     )
-    rows = windows.selectExpr("symbol", "window.start AS window_start", "window.end AS window_end", "trades", "share_volume")
+    bounds = ("window.start AS window_start", "window.end AS window_end")
+    rows = windows.selectExpr("symbol", *bounds, "trades", "share_volume")
     writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{out}/state")
     return triggered(writer, every).start(f"{out}/windows")
 

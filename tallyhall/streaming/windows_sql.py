@@ -30,6 +30,7 @@ HOLDER_SESSIONS_STREAM = statement(
     """SELECT holder, min(ts) AS first_ts, max(ts) AS last_ts, count(*) FILTER (s.accepted) AS accepted,
         count(*) FILTER (NOT s.accepted) AS rejected,
         coalesce(sum(transaction_value) FILTER (s.accepted), 0) AS traded_value
-    FROM (SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY holder ORDER BY ts, seq) AS session FROM gaps) s
+    FROM (SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY holder ORDER BY ts, seq) AS session
+        FROM gaps) s
     GROUP BY holder, session""",
 )

@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Without this a cached result keeps every shuffle partition, and a small batch writes a file for each.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -41,6 +44,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The cache is filled first, so that actions running at the same time don't each compute it.
     """
+    if rows.sparkSession.conf.get(_COALESCE_CACHED, None) is None:
+        rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
     rows.persist()
     try:
         rows.selectExpr("1").write.format("noop").mode("append").save()

@@ -95,7 +95,8 @@ class _Maker:
 
     def account_snapshots(self):
         def held():
-            entry = position(self.pick([*SYMBOLS, None]), self.pick([1, 1, 2, 9, 0, -1, None]), self.pick([10, 3, None]))
+            shares = self.pick([1, 1, 2, 9, 0, -1, None])
+            entry = position(self.pick([*SYMBOLS, None]), shares, self.pick([10, 3, None]))
             return None if self.chance(0.05) else entry
 
         def account(seq, ts):
@@ -109,12 +110,14 @@ class _Maker:
     def dump_lines(self):
         def line(kind):
             if kind == "accounts":
-                members = {symbol: self.document(positionValue=self.number()) for symbol in SYMBOLS[: self.pick([0, 5])]}
+                symbols = SYMBOLS[: self.pick([0, 5])]
+                members = {symbol: self.document(positionValue=self.number()) for symbol in symbols}
                 balances = {name: self.number() for name in ("cash", "accountValue", "accountGain")}
                 positions = self.pick([members] * 6 + [members | {"X": 1}, None, []])
                 return self.text(self.document(holder=self.pick([*HOLDERS, 1]), positions=positions, **balances))
             if kind == "volume":
-                counts = {name: self.pick([0, 1, 1, "2", 3.0, 1.5, None]) for name in ("purchases", "sales", "shareVolume")}
+                names = ("purchases", "sales", "shareVolume")
+                counts = {name: self.pick([0, 1, 1, "2", 3.0, 1.5, None]) for name in names}
                 return self.text(self.document(stock=self.pick(SYMBOLS), value=self.number(), avgPrice=0.1, **counts))
             return self.pick(["3", "+4", "-1", "007", "9" * 18, "9" * 19, " 5", "5\n", "٣", "1.0", ""])
 

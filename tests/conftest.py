@@ -30,11 +30,11 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def datasets(spark, tmp_path_factory):
     """Folders of input tables by name."""
-    supplied = Path(os.environ["TEST_DATA_DIR"])
+    sample = Path(os.environ["TEST_DATA_DIR"])
     return {
-        "small": str(supplied / "sf0.001"),
-        "medium": str(supplied / "sf0.01"),
-        "large": str(supplied / "sf0.1"),
+        "small": str(sample / "sf0.001"),
+        "medium": str(sample / "sf0.01"),
+        "large": str(sample / "sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

@@ -1,4 +1,4 @@
-"""Analytics on cases that the supplied tables hardly contain."""
+"""Analytics on cases that the sample tables hardly contain."""
 
 import random
 
@@ -20,7 +20,7 @@ def look_alikes(tables):
         model = chooser.sample(universe, size)
         held += [model[dropped:] + chooser.sample(universe, added) for dropped in range(3) for added in range(3)]
     return tables(
-        account_snapshots=[snapshot(seq, f"h{seq}", positions=map(position, symbols)) for seq, symbols in enumerate(held)]
+        account_snapshots=[snapshot(seq, f"h{seq}", positions=map(position, own)) for seq, own in enumerate(held)]
     )
 
 
@@ -37,7 +37,7 @@ def test_similar_portfolios_of_every_size(spark, look_alikes):
     assert_similar_portfolios(spark, look_alikes)
 
 
-def test_similar_portfolios_in_the_supplied_tables(spark, datasets):
+def test_similar_portfolios_in_the_sample_tables(spark, datasets):
     assert_similar_portfolios(spark, datasets["large"])
 
 
@@ -57,7 +57,10 @@ def test_constant_returns_have_no_correlation(spark, tables):
     prices = {"STEADY": steady, "UP": [1, 2, 3, 5, 8, 9], "TWIN": [2, 4, 6, 10, 16, 18]}
     trades = [(symbol, hour, price) for symbol, series in prices.items() for hour, price in enumerate(series)]
     folder = tables(
-        trade_outcomes=[outcome(seq, symbol=s, price=price, ts=at(3600 * hour)) for seq, (s, hour, price) in enumerate(trades)]
+        trade_outcomes=[
+            outcome(seq, symbol=symbol, price=price, ts=at(3600 * hour))
+            for seq, (symbol, hour, price) in enumerate(trades)
+        ]
     )
     assert rows_of(market.symbol_return_correlation(spark, folder)) == [
         ("STEADY", "TWIN", 5, None),
@@ -98,7 +101,8 @@ def test_growth_over_years_and_beyond_the_limits(spark, tables):
         outcome(4, "unlucky", price=200, ts=at(midnight - 60)),
         outcome(5, "even", price=100, ts=at(midnight - 0.000001)),
     ]
-    growth = dict(rows_of(holdings.money_weighted_return(spark, tables(trade_outcomes=trades)), "holder", "daily_growth"))
+    returns = holdings.money_weighted_return(spark, tables(trade_outcomes=trades))
+    growth = dict(rows_of(returns, "holder", "daily_growth"))
     assert growth.pop("lucky") is None and growth.pop("unlucky") is None
     assert growth == pytest.approx({"patient": 100 ** (1 / 2000), "doubler": 2, "even": 1}, rel=1e-12)
 

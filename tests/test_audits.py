@@ -11,7 +11,8 @@ from tests.support import position, rows_of, snapshot
 
 def account(cash, value, gain, *holdings) -> str:
     positions = {f"S{number}": {"positionValue": worth} for number, worth in enumerate(holdings)}
-    return json.dumps({"holder": "ann", "cash": cash, "accountValue": value, "accountGain": gain, "positions": positions})
+    balances = {"cash": cash, "accountValue": value, "accountGain": gain}
+    return json.dumps({"holder": "ann", **balances, "positions": positions})
 
 
 def volume(symbol, purchases, sales) -> str:

@@ -32,7 +32,8 @@ def catalog_file(folder: str):
 
 
 def test_listing_refresh_writes_both_catalogs_and_can_load_them_later(spark, tables, out):
-    listed = [{"symbol": "B", "name": "Beta, Inc.", "type": "Fund"}, *({"symbol": name} for name in ("GONE", "SLOW", "A"))]
+    unnamed = [{"symbol": symbol} for symbol in ("GONE", "SLOW", "A")]
+    listed = [{"symbol": "B", "name": "Beta, Inc.", "type": "Fund"}, *unnamed]
     listings = [quote(1, None, {"data": listed}), quote(2, None, '{"data": [{"sym')]
     folder = tables(
         lookup_responses=[listing | {"endpoint": "listing"} for listing in listings],
@@ -55,7 +56,8 @@ def test_search_refresh_reports_why_a_wanted_symbol_is_missing(spark, tables, ou
     folder = tables(watchlist_lines=lines("A", "B", "GONE", "SLOW"), lookup_responses=searches, quote_responses=QUOTES)
     catalog.catalog_refresh_from_search(spark, folder, out)
     assert catalog_file(f"{out}/catalog") == [BETA]
-    assert rows_of(spark.read.parquet(f"{out}/left_out")) == [("A", "no_hit"), ("GONE", "refused"), ("SLOW", "unpriced")]
+    left_out = [("A", "no_hit"), ("GONE", "refused"), ("SLOW", "unpriced")]
+    assert rows_of(spark.read.parquet(f"{out}/left_out")) == left_out
 
 
 def test_screening_takes_a_list_file_and_leaves_null_fields_out(spark, tables, tmp_path, out):

@@ -1,5 +1,6 @@
 """Running jobs from the command line, and where they put their files."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,14 +19,32 @@ def test_help_lists_every_job(capsys):
 
 def test_a_job_takes_its_options_and_writes_its_result(spark, tables, out):
     verdicts = [outcome(1, "bob"), outcome(2, "bob", accepted=False), *(outcome(seq) for seq in range(3, 9))]
-    assert main(["holder_ratio_feed", "--tables", tables(trade_outcomes=verdicts), "--holder", "bob", "--out", out], spark) == 0
+    folder = tables(trade_outcomes=verdicts)
+    assert main(["holder_ratio_feed", "--tables", folder, "--holder", "bob", "--out", out], spark) == 0
     assert rows_of(spark.read.parquet(f"{out}/result")) == [(2, "bob", 1, 1, 0.5)]
 
 
-def test_live_catches_up_and_audits(spark, tables, out):
+def test_live_catches_up_forwards_its_logs_and_audits(spark, tables, out):
     folder = tables(account_openings=[opening(1, "ann", 100)], request_log=[request(1, "ann", "AAA", "BUY", 1, 10)])
-    assert main(["live", "--tables", folder, "--requests", f"{folder}/request_log*", "--out", out], spark) == 0
+    source = ["--tables", folder, "--requests", f"{folder}/request_log*"]
+    sink = ["--sink-format", "parquet", "--sink-option", f"path={out}/copy"]
+    assert main(["live", *source, *sink, "--out", out], spark) == 0
     assert rows_of(spark.read.parquet(f"{out}/audits/trade_count")) == [(1, 1, True)]
+    assert dict(rows_of(spark.read.parquet(f"{out}/copy"), "topic", "key")) == {
+        "accepted": "ann",
+        "snapshots": "ann",
+        "accounts": "ann",
+        "volume": "AAA",
+        "window_volume": "AAA@1709562600000/1709562605000",
+        "accepted_total": "validCount",
+    }
+
+
+def test_a_stream_job_can_read_its_table_in_place(spark, tables, out):
+    folder = tables(trade_outcomes=[outcome(1), outcome(2)])
+    assert main(["request_totals_stream", "--tables", folder, "--deliveries", "1", "--out", out], spark) == 0
+    assert rows_of(spark.read.parquet(f"{out}/result")) == [("validCount", 2, "0000000000000002")]
+    assert not Path(out, "inbox").exists()
 
 
 def test_unnamed_outputs_go_to_new_folders_under_the_shared_one(spark):

@@ -9,7 +9,8 @@ from tests.support import at, money, record, rows_of
 
 
 def payload(**changes) -> str:
-    fields = {"name": "ann", "symbol": "AAA", "transactionType": "BUY", "shares": 2, "price": 5, "transactionValue": "10"}
+    terms = {"transactionType": "BUY", "shares": 2, "price": 5, "transactionValue": "10"}
+    fields = {"name": "ann", "symbol": "AAA", **terms}
     return json.dumps(fields | changes)
 
 
@@ -46,11 +47,13 @@ def test_malformed_payloads_have_no_fields(frame):
 
 def test_strings_are_unescaped_and_otherwise_untouched(frame):
     text = f" {payload(name=' Zoë "Z" ', symbol='', companyName=5, type='Fund', route={'name': 'desk'})}\n"
-    assert decoded(frame, [text], "holder", "symbol", "company_name", "instrument_type") == [(' Zoë "Z" ', "", None, "Fund")]
+    found = decoded(frame, [text], "holder", "symbol", "company_name", "instrument_type")
+    assert found == [(' Zoë "Z" ', "", None, "Fund")]
 
 
 def test_the_job_keeps_malformed_payloads_as_they_came(spark, tables, out):
-    settlement.request_decode(spark, tables(request_log=[record(1, payload()), record(2, " {oops"), record(3, None)]), out)
+    folder = tables(request_log=[record(1, payload()), record(2, " {oops"), record(3, None)])
+    settlement.request_decode(spark, folder, out)
     assert rows_of(spark.read.parquet(f"{out}/decoded/part=requests"), "seq", "holder") == [(1, "ann")]
     assert rows_of(spark.read.parquet(f"{out}/decoded/part=quarantine"), "seq", "payload") == [(2, " {oops"), (3, None)]
 

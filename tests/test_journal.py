@@ -43,25 +43,27 @@ def test_compaction_bounds_the_files_read_and_keeps_removals(spark, out, monkeyp
     assert store.changes(STOCK).count() == 6
 
 
-def test_opening_again_adds_only_new_holders(spark, tables, out):
-    first = tables(account_openings=[opening(1, "ann", 100)], request_log=[request(1, "ann", "AAA", "BUY", 1, 10)])
+def test_opening_again_never_resets_an_account_in_use(spark, tables, out):
+    roster = [opening(1, "ann", 100), opening(2, "idle", 5)]
+    first = tables(account_openings=roster, request_log=[request(1, "ann", "AAA", "BUY", 1, 10)])
     settlement.open_accounts(spark, first, out)
     settlement.settle_requests_incremental(spark, first, out, runs=1)
-    assert rows_of(settlement.open_accounts(spark, first, out), "holder", "cash", "position_count") == [("ann", 90, 1)]
-    longer = tables(account_openings=[opening(1, "ann", 100), opening(2, "bob", 7)])
-    assert rows_of(settlement.open_accounts(spark, longer, out), "holder", "cash") == [("ann", 90), ("bob", 7)]
+    assert rows_of(settlement.open_accounts(spark, first, out), "holder", "cash") == [("ann", 90), ("idle", 5)]
+    longer = tables(account_openings=[*roster, opening(3, "ann", 1), opening(4, "idle", 6), opening(5, "new", 7)])
+    assert rows_of(settlement.open_accounts(spark, longer, out), "cash") == [(6,), (7,), (90,)]
 
 
 def test_incremental_runs_settle_each_record_once(spark, datasets, out):
     folder = datasets["awkward"]
     store = Journal(spark, out)
-    books.open_missing_accounts(store, read_table(spark, folder, "account_openings"))
+    books.open_accounts(store, read_table(spark, folder, "account_openings"))
     books.post_new_records(store, read_table(spark, folder, "request_log").where("seq < 500"))
     for _ in range(2):
         positions = settlement.settle_requests_incremental(spark, folder, out, runs=2)
         assert_same_rows(positions, run_sql(settlement_sql.SETTLE_REQUESTS_INCREMENTAL, folder))
         ledger = Journal(spark, out).read(books.LEDGER)
-        assert rows_of(ledger, "seq", "reason") == rows_of(run_sql(settlement_sql.SETTLE_REQUESTS, folder), "seq", "reason")
+        expected = run_sql(settlement_sql.SETTLE_REQUESTS, folder)
+        assert rows_of(ledger, "seq", "reason") == rows_of(expected, "seq", "reason")
 
 
 def test_snapshot_batches_merge_in_any_order_and_twice(spark, datasets, out):

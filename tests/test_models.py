@@ -49,16 +49,22 @@ def test_rejection_risk_without_any_history(spark, tables):
 
 
 def test_segments_are_tight_and_described(spark, datasets, out):
-    holders = learning.holder_segments(spark, datasets["medium"], out).toArrow().to_pandas().set_index("holder").sort_index()
+    holders = learning.holder_segments(spark, datasets["medium"], out).toArrow().to_pandas().sort_values("holder")
     outcomes = outcomes_of(datasets["medium"])
     habits = pd.DataFrame(
-        {"buys": outcomes.side == "BUY", "rejected": ~outcomes.accepted, "value": outcomes.transaction_value.map(float).abs()}
+        {
+            "buys": outcomes.side == "BUY",
+            "rejected": ~outcomes.accepted,
+            "value": outcomes.transaction_value.map(float).abs(),
+        }
     ).groupby(outcomes.holder)
-    expected = np.column_stack([np.log(habits.size()), habits.buys.mean(), habits.rejected.mean(), np.log1p(habits.value.mean())])
+    means = habits.mean()
+    expected = np.column_stack([np.log(habits.size()), means.buys, means.rejected, np.log1p(means.value)])
     assert holders[list(HABITS)].to_numpy() == pytest.approx(expected)
 
     points, segment = (expected - expected.mean(axis=0)) / expected.std(axis=0), holders.segment.to_numpy()
-    distances = ((points[:, None] - np.array([points[segment == number].mean(axis=0) for number in range(5)])) ** 2).sum(axis=2)
+    centres = np.array([points[segment == number].mean(axis=0) for number in range(5)])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.95
     assert distances[np.arange(len(points)), segment].sum() <= 0.45 * (points**2).sum()
     assert rows_of(spark.read.parquet(f"{out}/segments"), "segment", "holders") == list(enumerate(np.bincount(segment)))
@@ -89,7 +95,8 @@ def test_recommendations_beat_the_most_bought_symbols(spark, datasets):
     assert_valid_lists(lists, buys[is_training])
 
     bought, later = (part.groupby("holder").symbol.agg(set) for part in (buys[is_training], buys[~is_training]))
-    popular = buys[is_training].groupby("symbol").holder.nunique().sort_values(ascending=False, kind="stable").index.tolist()
+    buyers = buys[is_training].groupby("symbol").holder.nunique()
+    popular = buyers.sort_values(ascending=False, kind="stable").index.tolist()
     suggested = lists.groupby("holder").symbol.agg(set)
     holders = bought.index.intersection(later.index)
     hits = sum(bool(later[holder] & suggested[holder]) for holder in holders)
@@ -120,7 +127,7 @@ def test_the_forecast_beats_repeating_the_last_day(spark, datasets):
     training = trades[trades.date < target]
     found = learning.symbol_volume_forecast(spark, datasets["large"]).toArrow().to_pandas()
     found = found.set_index(["symbol", "hour_of_day"]).sort_index()
-    assert list(found.index) == list(pd.MultiIndex.from_product([sorted(set(training.symbol)), sorted(set(training.hour))]))
+    assert list(found.index) == sorted(pd.MultiIndex.from_product([training.symbol.unique(), training.hour.unique()]))
 
     def volumes(date):
         return trades[trades.date == date].groupby(["symbol", "hour"]).shares.sum().reindex(found.index, fill_value=0)
@@ -149,7 +156,8 @@ def test_planted_anomalies_come_out_on_top_with_their_cause(spark, tables):
         outcome(-3, "h0", shares=10, price=50, ts=at(-11 * 3600)),
         outcome(-4, "h1", "RARE", shares=10, price=50),
     ]
-    folder = tables(trade_outcomes=[*map(ordinary, range(600)), *planted], quote_responses=[quote(1, "RARE", {"price": 44})])
+    trades = [*map(ordinary, range(600)), *planted]
+    folder = tables(trade_outcomes=trades, quote_responses=[quote(1, "RARE", {"price": 44})])
     scores = learning.trade_anomaly_scores(spark, folder)
     flagged = rows_of(scores.where("needs_review"), "seq", "main_cause")
     assert flagged == [(-4, "price"), (-3, "timing"), (-2, "size"), (-1, "price")]

@@ -43,13 +43,17 @@ def test_timeline_equals_a_plain_window(skewed, keys, backward, before):
     window = f"""OVER ({"PARTITION BY name" if keys else ""} ORDER BY seq {"DESC" if backward else ""}
         ROWS BETWEEN UNBOUNDED PRECEDING AND {"1 PRECEDING" if before else "CURRENT ROW"})"""
     plain = skewed.selectExpr(
-        "*", f"sum(amount) {window} AS so_far", f"max(amount) {window} AS highest", f"last(amount, true) {window} AS recent"
+        "*",
+        f"sum(amount) {window} AS so_far",
+        f"max(amount) {window} AS highest",
+        f"last(amount, true) {window} AS recent",
     )
     assert_same_rows(running, plain)
 
 
 def test_timeline_cuts_only_the_hot_key_and_into_small_slices(skewed):
-    slices = skewed.selectExpr("name", f"{Timeline.of(skewed, ['name']).slice_number} AS slice").groupBy("name", "slice")
+    timeline = Timeline.of(skewed, ["name"])
+    slices = skewed.selectExpr("name", f"{timeline.slice_number} AS slice").groupBy("name", "slice")
     sizes = rows_of(slices.count())
     assert {name for name, piece, _ in sizes if piece is not None} == {"hot"}
     assert max(size for _, _, size in sizes) < ROWS / 16

@@ -82,7 +82,8 @@ def test_settlement_survives_a_repeated_batch_and_quarantines_redeliveries(spark
     reasons = [(1, "open"), (1, "out_of_order"), (2, "out_of_order"), (2, "reduce")]
     assert rows_of(store.read(books.LEDGER), "seq", "reason") == reasons
     assert rows_of(store.read(books.QUARANTINE), "payload") == sorted([(first["payload"],), (second["payload"],)])
-    assert rows_of(store.read(books.ACCEPTED_LOG), "seq") == rows_of(store.read(books.SNAPSHOT_LOG), "seq") == [(1,), (2,)]
+    for published in (books.ACCEPTED_LOG, books.SNAPSHOT_LOG):
+        assert rows_of(store.read(published), "seq") == [(1,), (2,)]
     assert rows_of(store.read(books.ACCOUNTS), "accepted", "cash", "account_gain") == [(2, 95, 10)]
 
 
@@ -99,7 +100,8 @@ def test_views_are_rebuilt_from_the_logs_when_their_state_is_gone(spark, dataset
     folder = datasets["awkward"]
     views.trade_views_stream(spark, folder, str(tmp_path / "before"), deliveries=3)
     wiped = copytree(tmp_path / "before", tmp_path / "wiped", ignore=ignore_patterns("state"))
-    assert_same_rows(views.trade_views_stream(spark, folder, str(wiped), 3), run_sql(views_sql.TRADE_VIEWS_STREAM, folder))
+    rebuilt = views.trade_views_stream(spark, folder, str(wiped), deliveries=3)
+    assert_same_rows(rebuilt, run_sql(views_sql.TRADE_VIEWS_STREAM, folder))
     assert_same_rows(views.read_ratio_view(spark, f"{wiped}/ratio"), run_sql(views_sql.ACCEPTANCE_RATIO_STREAM, folder))
 
 
@@ -148,7 +150,8 @@ def test_a_resend_is_recognized_days_and_a_restart_later(spark, inbox, out):
 
 def test_a_late_request_joins_two_sessions(spark, inbox, out):
     outcomes = inbox("trade_outcomes")
-    feed(outcomes, windows.start_sessions, out, [outcome(1, ts=at(0)), outcome(2, ts=at(3600)), outcome(3, ts=at(5401))])
+    apart = [outcome(1, ts=at(0)), outcome(2, ts=at(3600)), outcome(3, ts=at(5401))]
+    feed(outcomes, windows.start_sessions, out, apart)
     assert Journal(spark, out).read(windows.SESSIONS).count() == 3
     feed(outcomes, windows.start_sessions, out, [outcome(4, ts=at(1800)), outcome(5, ts=at(-5), accepted=False)])
     sessions = rows_of(Journal(spark, out).read(windows.SESSIONS), "first_ts", "last_ts", "accepted", "rejected")
