@@ -6,10 +6,12 @@ The exit status is 1 if an audit finds a failed check.
 import argparse
 import datetime
 import inspect
+import signal
 import sys
 import typing
 from collections.abc import Sequence
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,7 +92,13 @@ def _run_live(spark: SparkSession, options: argparse.Namespace) -> list[DataFram
         stages.append(partial(start_views_of_books, spark, out, every))
     if options.sink_format:
         stages.append(partial(start_forwarding, spark, out, options.sink_format, dict(options.sink_option), every))
-    wait_for(start_all(*stages, in_turn=every is None))
+    if every:
+        stop = Event()
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop.set())
+        wait_for(start_all(*stages), stop)
+        return []
+    wait_for(start_all(*stages, in_turn=True))
     return [] if options.stage == "settlement" else list(audit_views(spark, out).values())
 
 

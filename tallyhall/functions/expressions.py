@@ -19,7 +19,7 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
 
 
-def stack(*parts: DataFrame) -> DataFrame:
+def unite(*parts: DataFrame) -> DataFrame:
     """All rows of ``parts``, matched by column name, with nulls for columns that a part lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import IS_BUY, stack, summarize
+from tallyhall.functions.expressions import IS_BUY, summarize, unite
 from tallyhall.functions.times import DAY, period
 from tallyhall.operators.joins import lookup_table
 from tallyhall.sources.outputs import save
@@ -68,7 +68,7 @@ def train(outcomes: DataFrame, folder: str) -> None:
     blanks = outcomes.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         "double(id) AS label", f"array_repeat(0D, {len(_FEATURES)}) AS features"
     )
-    with cached(stack(examples, blanks).withColumn("features", array_to_vector("features"))) as examples:
+    with cached(unite(examples, blanks).withColumn("features", array_to_vector("features"))) as examples:
         model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=12, tol=1e-3).fit(examples)
     model.write().overwrite().save(f"{folder}/regression")
 

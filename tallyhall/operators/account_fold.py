@@ -138,7 +138,7 @@ def pack_slices(batches: Batches, schema: pa.Schema) -> Batches:
         start = 0
         for (holder, piece), count in _runs(batch["holder"], batch["slice"]):
             run, sink = batch.select(REQUEST).slice(start, count), pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, run.schema) as stream:
+            with pa.ipc.new_stream(sink, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 stream.write_batch(run)
             packed = sink.getvalue().to_pybytes()
             yield to_batch(schema, {"holder": [holder], "slice": [piece], "seq": run["seq"][:1], "packed": [packed]})

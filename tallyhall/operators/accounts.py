@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import MONEY, money_sum, money_units, quotient, stack, summarize, wide
+from tallyhall.functions.expressions import MONEY, money_sum, money_units, quotient, summarize, unite, wide
 from tallyhall.functions.times import utc_date
 from tallyhall.operators.joins import lookup_table
 from tallyhall.operators.latest import latest
@@ -175,7 +175,7 @@ def daily_custody(snapshots: DataFrame, deposits: DataFrame) -> DataFrame:
     opened = deposits.selectExpr("holder", "deposit AS cash", "deposit AS account_value", "0 AS account_gain")
     by_date = "PARTITION BY holder ORDER BY as_of_date NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND"
     newest = f"max(struct(seq, {', '.join(_BALANCES)}))"
-    standing = stack(day_ends, opened).selectExpr(
+    standing = unite(day_ends, opened).selectExpr(
         "as_of_date",
         f"{newest} OVER ({by_date} CURRENT ROW) AS after",
         f"{newest} OVER ({by_date} 1 PRECEDING) AS before",

@@ -5,7 +5,7 @@ Every check gives a row with both sides and a verdict, so that one failure hides
 
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import IS_BUY, evaluate_once, money_sum, stack, summarize, wide
+from tallyhall.functions.expressions import IS_BUY, evaluate_once, money_sum, summarize, unite, wide
 from tallyhall.functions.json_fields import balance_at, members_at, number_at, string_at, whole_at, with_document
 from tallyhall.operators.accounts import HOLDINGS_VALUE, latest_snapshots
 from tallyhall.operators.joins import lookup_table
@@ -104,7 +104,7 @@ def trade_count_checks(count_lines: DataFrame, runs: DataFrame) -> DataFrame:
         "max_by(coalesce(counter, purchases + sales), line_id) AS trades",
     )
     sides = summarize(
-        stack(last_lines, runs),
+        unite(last_lines, runs),
         ["run_id"],
         "max(trades) FILTER (WHERE dump_kind = 'counter') AS counter",
         "count_if(dump_kind = 'volume') AS symbols",
@@ -126,7 +126,7 @@ def snapshot_checks(snapshots: DataFrame) -> DataFrame:
     valued = snapshots.selectExpr("*", f"{HOLDINGS_VALUE} AS holdings_value").join(deposits, "holder")
     checks = valued.selectExpr("holder", "deposit", "seq", f"{BALANCE_OK} AS balance_ok", f"{DEPOSIT_OK} AS deposit_ok")
     return summarize(
-        checks.repartition("seq").distinct(),
+        checks.distinct(),
         ["holder", "deposit"],
         "count(*) AS snapshots",
         "count_if(NOT balance_ok) AS balance_failures",
@@ -142,7 +142,7 @@ def position_checks(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     accounts = latest_snapshots(snapshots, "positions.symbol AS symbol", "positions.shares AS held")
     held = accounts.selectExpr("holder", "inline(arrays_zip(symbol, held))").where("symbol IS NOT NULL")
     sums = summarize(
-        stack(traded, held),
+        unite(traded, held),
         ["holder", "symbol"],
         "coalesce(sum(traded), 0) AS traded_shares",
         "coalesce(sum(held), 0) AS snapshot_shares",

@@ -128,12 +128,13 @@ def parse_catalog_files(files: DataFrame) -> DataFrame:
 def version_changes(files: DataFrame) -> DataFrame:
     """What each readable file adds, removes or changes against the one before it of the same name."""
     versions = parse_catalog_files(files.select("file_id", "catalog_name", "body")).where("instruments IS NOT NULL")
+    version = "struct(file_id, instruments)"
     paired = Timeline.of(files, ["catalog_name"], ["file_id"]).running(
-        versions, previous=last("struct(file_id, instruments)", before=True)
+        versions, current=last(version), previous=last(version, before=True)
     )
     sides = """map_zip_with(
         map_from_arrays(previous.instruments.symbol, previous.instruments),
-        map_from_arrays(instruments.symbol, instruments),
+        map_from_arrays(current.instruments.symbol, current.instruments),
         (symbol, old, new) -> struct(old, new))"""
     compared = paired.where("previous IS NOT NULL").selectExpr(
         "file_id", "catalog_name", "previous.file_id AS previous_file_id", f"explode({sides}) AS (symbol, side)"

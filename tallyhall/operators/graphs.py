@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import stack, summarize
+from tallyhall.functions.expressions import summarize, unite
 from tallyhall.operators.joins import lookup_table
 from tallyhall.settings import SMALL_GRAPH_EDGES
 from tallyhall.workspace import materialize
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = hooked.selectExpr("least AS low", "IF(other = least, node, other) AS high")
         edges = materialize(small.distinct())
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
-    return stack(edges.selectExpr("high AS node", "low AS component"), centres)
+    return unite(edges.selectExpr("high AS node", "low AS component"), centres)
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def page_rank(edges: DataFrame) -> DataFrame:
     while moved >= SCORE_TOLERANCE:
         flows = moves.join(scores.toDF("source", "score"), "source").selectExpr("node", "score * chance AS inflow")
         followed = f"{DAMPING}D * coalesce(sum(inflow), 0) AS followed"
-        step = materialize(summarize(stack(flows, scores), ["node"], followed, "max(score) AS previous"))
+        step = materialize(summarize(unite(flows, scores), ["node"], followed, "max(score) AS previous"))
         jumped = (1 - step.selectExpr("sum(followed)").collect()[0][0]) / count
         scores = step.selectExpr("node", f"followed + {jumped}D AS score")
         moved = step.selectExpr(f"sum(abs(followed + {jumped}D - previous))").collect()[0][0]

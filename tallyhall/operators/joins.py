@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.functions.expressions import stack, summarize
+from tallyhall.functions.expressions import summarize, unite
 from tallyhall.settings import BROADCAST_BYTES
 from tallyhall.workspace import materialize
 
@@ -39,7 +39,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     A crowded key's rows are dealt into lots of about ``tile_rows`` on each side, and every left
     lot meets every right lot in a tile of its own. Both sides are read twice.
     """
-    sides = stack(left.selectExpr(*keys, "true AS _is_left"), right.selectExpr(*keys, "false AS _is_left"))
+    sides = unite(left.selectExpr(*keys, "true AS _is_left"), right.selectExpr(*keys, "false AS _is_left"))
     lots = summarize(
         sides,
         keys,

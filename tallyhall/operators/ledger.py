@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhall.functions.expressions import IS_BUY, MONEY, WIDE_MONEY, stack, wide
+from tallyhall.functions.expressions import IS_BUY, MONEY, WIDE_MONEY, unite, wide
 from tallyhall.operators.account_fold import REQUEST, UNCUT, pack_slices, relay_accounts, settle_slices
 from tallyhall.operators.latest import latest
 from tallyhall.operators.requests import decode_requests
@@ -149,9 +149,9 @@ def settle(log: DataFrame, accounts: DataFrame, columns: Sequence[str], *, overd
     else:
         slices_per_leg = max(1, LEDGER_LEG_ROWS.get(log.sparkSession) // slice_rows)
         requests, opening, closing = _relay(requests, states, timeline.slices, slices_per_leg, overdraft)
-        folded = _fold(requests, stack(states, opening), columns, overdraft)
+        folded = _fold(requests, unite(states, opening), columns, overdraft)
         if "account" in columns:
-            folded = stack(folded, closing)
+            folded = unite(folded, closing)
     return folded.selectExpr(*(f"{_DERIVED_COLUMNS.get(name, name)} AS {name}" for name in columns))
 
 
@@ -191,7 +191,7 @@ def _busy_holders(log: DataFrame, records: int) -> tuple[Timeline, int]:
 
 
 def _after_states(rows: DataFrame, states: DataFrame) -> DataFrame:
-    return stack(rows, states.selectExpr("holder", "slice", f"{_ACCOUNT_JSON} AS account"))
+    return unite(rows, states.selectExpr("holder", "slice", f"{_ACCOUNT_JSON} AS account"))
 
 
 def _walk(rows: DataFrame, keys: Sequence[str], walker: Callable, schema: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions.expressions import IS_BUY, money_sum, money_units, quotient, stack, summarize, wide
+from tallyhall.functions.expressions import IS_BUY, money_sum, money_units, quotient, summarize, unite, wide
 from tallyhall.functions.times import MICROS, micros_between, period_start, utc_date
 from tallyhall.operators.joins import lookup_table
 from tallyhall.operators.quotes import classify_quotes
@@ -123,9 +123,9 @@ def with_latest_quote(trades: DataFrame, responses: DataFrame) -> DataFrame:
     quotes = classify_quotes(responses).where("price > 0")
     trades = trades.selectExpr("*", "1L AS is_trade")
     places = ("symbol", "ts", "seq", "0L AS is_trade")
-    unparsed = stack(trades, responses.selectExpr(*places))
+    unparsed = unite(trades, responses.selectExpr(*places))
     timeline = Timeline.of(unparsed, ["symbol"], ["unix_micros(ts)", "is_trade", "seq"])
-    merged = stack(trades, quotes.selectExpr(*places, "price").distinct())
+    merged = unite(trades, quotes.selectExpr(*places, "price").distinct())
     quoted = timeline.running(merged, quote=last("IF(is_trade = 0, struct(seq, ts, price), NULL)"))
     return quoted.where("is_trade = 1").drop("is_trade")
 

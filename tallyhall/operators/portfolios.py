@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import quotient, stack, summarize
+from tallyhall.functions.expressions import quotient, summarize, unite
 from tallyhall.operators.accounts import latest_snapshots
 from tallyhall.operators.joins import lookup_table, parallelism, tiled_join
 from tallyhall.workspace import materialize
@@ -43,7 +43,7 @@ def co_holdings(held: DataFrame, piece_symbols: int = PIECE_SYMBOLS) -> DataFram
     support = lookup_table(support.where(f"holders >= {MIN_CO_HOLDERS}"))
 
     narrow = baskets.where(f"size(symbols) <= {piece_symbols}")
-    tiles = stack(
+    tiles = unite(
         narrow.selectExpr("weight", "symbols AS firsts", "symbols AS seconds"),
         _tiles(baskets.where(f"size(symbols) > {piece_symbols}"), support, piece_symbols),
     )
@@ -89,8 +89,8 @@ def alike_holders(held: DataFrame) -> DataFrame:
     """
     members = materialize(held.where(f"size(symbols) >= {MIN_SYMBOLS}"))
     distinct = members.select("symbols").distinct()
-    near = stack(_one_symbol_apart(distinct), _large_and_alike(distinct))
-    seekers = stack(members.selectExpr("*", "symbols AS others"), members.join(lookup_table(near), "symbols"))
+    near = unite(_one_symbol_apart(distinct), _large_and_alike(distinct))
+    seekers = unite(members.selectExpr("*", "symbols AS others"), members.join(lookup_table(near), "symbols"))
     pairs = tiled_join(
         _with_overlap(seekers).selectExpr("holder", "common_symbols", "all_symbols", "others"),
         members.selectExpr("holder AS other", "symbols AS others"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import MONEY, evaluate_once, stack, summarize
+from tallyhall.functions.expressions import MONEY, evaluate_once, summarize, unite
 from tallyhall.functions.json_fields import as_money, number_at, with_document
 from tallyhall.functions.times import micros_between
 from tallyhall.operators.timeline import Timeline, last
@@ -77,7 +77,7 @@ def price_intervals(responses: DataFrame, open_intervals: DataFrame) -> DataFram
     merged = open_intervals.select("symbol", "last_seq")
     decisions = deciding(classify_quotes(responses)).join(merged, "symbol", "left")
     new = decisions.where("last_seq IS NULL OR seq > last_seq").select("symbol", "seq", "ts", "price").distinct()
-    steps = stack(
+    steps = unite(
         new.selectExpr("symbol", "price", "seq", "seq AS from_seq", "ts AS valid_from", "1L AS quotes"),
         open_intervals.withColumnRenamed("last_seq", "seq"),
     )
@@ -108,4 +108,4 @@ def merge_price_history(history: Journal, responses: DataFrame) -> None:
 def read_price_history(history: Journal) -> DataFrame:
     """Every stored price interval; the current ones have no end."""
     current = history.newest(OPEN_INTERVALS).where("price IS NOT NULL").drop("last_seq")
-    return stack(history.read(PRICE_HISTORY), current)
+    return unite(history.read(PRICE_HISTORY), current)

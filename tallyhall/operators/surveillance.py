@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import IS_BUY, stack, summarize
+from tallyhall.functions.expressions import IS_BUY, summarize, unite
 from tallyhall.functions.times import MICROS, period, utc_date
 from tallyhall.operators.graphs import connected_components, page_rank
 from tallyhall.operators.joins import lookup_table, tiled_join
@@ -23,20 +23,19 @@ JUMP_PERCENT = 5
 def day_trades(trades: DataFrame) -> DataFrame:
     """Per holder and date, the symbols bought and then sold that day, and the recent total.
 
-    The windows here hold one row per trading day.
+    The calendar and a holder's window each hold one entry per trading day.
     """
     dated = trades.selectExpr("holder", "symbol", "side", "seq", f"{utc_date('ts')} AS trade_date")
-    calendar = dated.select("trade_date").distinct().selectExpr("*", "row_number() OVER (ORDER BY trade_date) AS day")
+    calendar = sorted(day for (day,) in dated.selectExpr("unix_date(trade_date)").distinct().collect())
     symbols = summarize(
         dated,
         ["holder", "trade_date", "symbol"],
         f"min(seq) FILTER (WHERE {IS_BUY}) < max(seq) FILTER (WHERE NOT {IS_BUY}) AS turned",
     )
     days = summarize(symbols.where("turned"), ["holder", "trade_date"], "count(*) AS day_trades")
-    recent = f"sum(day_trades) OVER (PARTITION BY holder ORDER BY day RANGE {DAY_TRADE_SPAN - 1} PRECEDING)"
-    summed = days.join(lookup_table(calendar), "trade_date").selectExpr(
-        "holder", "trade_date", "day_trades", f"{recent} AS five_day_trades"
-    )
+    day = f"array_position(CAST(array({', '.join(map(str, calendar))}) AS array<int>), unix_date(trade_date))"
+    recent = f"sum(day_trades) OVER (PARTITION BY holder ORDER BY {day} RANGE {DAY_TRADE_SPAN - 1} PRECEDING)"
+    summed = days.selectExpr("*", f"{recent} AS five_day_trades")
     return summed.selectExpr("*", f"five_day_trades >= {DAY_TRADE_LIMIT} AS flagged")
 
 
@@ -107,7 +106,7 @@ def rotation_ranks(trades: DataFrame) -> DataFrame:
         "stack(2, node, weight, 0L, source, 0L, weight) AS (node, incoming, outgoing)"
     )
     return summarize(
-        stack(ends, page_rank(edges)),
+        unite(ends, page_rank(edges)),
         ["node AS symbol"],
         "coalesce(sum(incoming), 0) AS rotations_in",
         "coalesce(sum(outgoing), 0) AS rotations_out",
@@ -121,7 +120,7 @@ def price_jumps(trades: DataFrame, last_prices: DataFrame | None = None) -> Data
     ``last_prices`` gives earlier trades to go on from, as ``symbol``, ``seq`` and ``price``.
     """
     prices = trades.where("price > 0").selectExpr("seq", "ts", "symbol", "holder", "price")
-    steps = prices if last_prices is None else stack(prices, last_prices)
+    steps = prices if last_prices is None else unite(prices, last_prices)
     paired = Timeline.of(prices, ["symbol"]).running(steps, previous=last("struct(seq, price)", before=True))
     return paired.where(f"abs(price - previous.price) * 100 > previous.price * {JUMP_PERCENT}").selectExpr(
         *prices.columns,

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.functions.expressions import stack, summarize
+from tallyhall.functions.expressions import summarize, unite
 from tallyhall.operators.joins import parallelism
 
 SLICES_PER_TASK = 4
@@ -93,24 +93,35 @@ class Timeline:
         """``rows`` with a column per aggregate; ``backward`` runs from the last row to the first."""
         places = [f"_place{number}" for number in range(len(self.order))]
         groups = [*self.keys, "_slice"]
+        # Aggregates that differ only in ``before`` share their input, which is then shuffled once.
+        inputs = {(how.function, how.value): f"_{name}" for name, how in aggregates.items()}
         marked = rows.selectExpr(
             "*",
             f"{self.slice_number} AS _slice",
             *(f"{expression} AS {place}" for expression, place in zip(self.order, places)),
-            *(f"{aggregate.value} AS _{name}" for name, aggregate in aggregates.items()),
+            *(f"{value} AS {column}" for (_, value), column in inputs.items()),
         )
         if self.slices > 1:
-            sums = [_slice_sum(name, aggregate, places, backward) for name, aggregate in aggregates.items()]
-            carried = [
-                f"{_over(name, aggregate._replace(before=True), self.keys, ['_slice'], backward)} AS _{name}"
-                for name, aggregate in aggregates.items()
-            ]
-            per_slice = summarize(marked.where("_slice IS NOT NULL"), groups, *sums)
-            marked = stack(marked, per_slice.selectExpr(*groups, *carried))
+            functions = {column: function for (function, _), column in inputs.items()}
+            marked = unite(marked, self._carried(marked, functions, places, backward))
         kept = [name for name in rows.columns if name not in aggregates]
-        results = [f"{_over(name, how, groups, places, backward)} AS {name}" for name, how in aggregates.items()]
+        results = [
+            f"{_over(how.function, inputs[how.function, how.value], groups, places, backward, how.before)} AS {name}"
+            for name, how in aggregates.items()
+        ]
         return marked.selectExpr(*kept, *results, "_place0").where("_place0 IS NOT NULL").drop("_place0")
 
+    def _carried(self, rows: DataFrame, functions: dict[str, str], places: list[str], backward: bool) -> DataFrame:
+        """Each slice's extra row. A window here holds one row per slice, so at most ``MAX_SLICES``."""
+        groups = [*self.keys, "_slice"]
+        sums = [_slice_sum(function, column, places, backward) for column, function in functions.items()]
+        owners = self.keys or ["_slice >= 0"]
+        earlier = [
+            f"{_over(function, column, owners, ['_slice'], backward, before=True)} AS {column}"
+            for column, function in functions.items()
+        ]
+        return summarize(rows.where("_slice IS NOT NULL"), groups, *sums).selectExpr(*groups, *earlier)
+
 
 def _cuts_passed(order: Sequence[str], cuts: Sequence[tuple[int, ...]]) -> str:
     """The number of ``cuts`` at or before a row's place, by binary search."""
@@ -124,17 +135,16 @@ def _cuts_passed(order: Sequence[str], cuts: Sequence[tuple[int, ...]]) -> str:
     return f"aggregate(array({strides}), 0, (_passed, _stride) -> IF({reached}, _passed + _stride, _passed))"
 
 
-def _slice_sum(name: str, aggregate: Running, places: Sequence[str], backward: bool) -> str:
-    if aggregate.function != "last":
-        return f"{aggregate.function}(_{name}) AS _{name}"
+def _slice_sum(function: str, column: str, places: list[str], backward: bool) -> str:
+    if function != "last":
+        return f"{function}({column}) AS {column}"
     pick = "min_by" if backward else "max_by"
-    return f"{pick}(_{name}, struct({', '.join(places)})) FILTER (WHERE _{name} IS NOT NULL) AS _{name}"
+    return f"{pick}({column}, struct({', '.join(places)})) FILTER (WHERE {column} IS NOT NULL) AS {column}"
 
 
-def _over(name: str, aggregate: Running, groups: Sequence[str], places: Sequence[str], backward: bool) -> str:
+def _over(function: str, column: str, groups: Sequence[str], places: list[str], backward: bool, before: bool) -> str:
     """The window expression; a slice's extra row has null places and so comes first."""
-    call = f"last(_{name}, true)" if aggregate.function == "last" else f"{aggregate.function}(_{name})"
-    partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
+    call = f"last({column}, true)" if function == "last" else f"{function}({column})"
     ordering = ", ".join(f"{place} {'DESC' if backward else 'ASC'} NULLS FIRST" for place in places)
-    end = "1 PRECEDING" if aggregate.before else "CURRENT ROW"
-    return f"{call} OVER ({partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'1 PRECEDING' if before else 'CURRENT ROW'}"
+    return f"{call} OVER (PARTITION BY {', '.join(groups)} ORDER BY {ordering} {frame})"

@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import IS_BUY, quotient, stack, summarize
+from tallyhall.functions.expressions import IS_BUY, quotient, summarize, unite
 from tallyhall.functions.times import micros_between
 from tallyhall.operators.timeline import Timeline, last, total
 
@@ -46,7 +46,7 @@ def running_holder_counts(outcomes: DataFrame, carried: DataFrame | None = None)
 
     ``carried`` gives counts to go on from, as ``holder``, ``seq``, ``valid`` and ``invalid``.
     """
-    steps = count_steps(outcomes) if carried is None else stack(count_steps(outcomes), carried)
+    steps = count_steps(outcomes) if carried is None else unite(count_steps(outcomes), carried)
     running = Timeline.of(outcomes, ["holder"]).running(steps, valid=total("valid"), invalid=total("invalid"))
     return running.where("accepted IS NOT NULL")
 
@@ -92,7 +92,7 @@ def rejection_streaks(outcomes: DataFrame, unfinished: DataFrame | None = None)
     )
     if unfinished is not None:
         counts = ("first_seq", "rejections", "rejected_buys")
-        steps = stack(steps, unfinished.selectExpr("holder", "false AS accepted", "last_seq AS seq", *counts))
+        steps = unite(steps, unfinished.selectExpr("holder", "false AS accepted", "last_seq AS seq", *counts))
     timeline = Timeline.of(outcomes, ["holder"])
     followed = timeline.running(steps, backward=True, ended_by=last("IF(accepted, seq, NULL)"))
     streaks = summarize(

@@ -1,11 +1,14 @@
-"""Jobs on the roster and the raw request log: opening accounts, settling, and ledger reports."""
+"""Jobs on the roster and the raw request log: opening accounts, settling, and ledger reports.
+
+A report settles the whole log for itself unless ``ledger_table`` names the ledger of an earlier run.
+"""
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.expressions import money_sum, stack, summarize
+from tallyhall.functions.expressions import money_sum, summarize, unite
 from tallyhall.operators import books, catalogs, statements
 from tallyhall.operators.ledger import BRIEF_POSITIONS, VALUED_POSITIONS, current_openings, new_accounts, settle
 from tallyhall.operators.requests import (
@@ -33,10 +36,15 @@ def _requests(spark: SparkSession, tables: str) -> DataFrame:
     return well_formed_requests(read_for_parsing(spark, tables, "request_log"))
 
 
-def _ledger(spark: SparkSession, tables: str, columns: str, *, overdraft: bool = False) -> DataFrame:
-    """The whole log settled from freshly opened accounts, with the space-separated ``columns``."""
-    accounts = new_accounts(read_table(spark, tables, "account_openings"))
-    return settle(_log(spark, tables), accounts, columns.split(), overdraft=overdraft)
+def _fresh_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    return new_accounts(read_table(spark, tables, "account_openings"))
+
+
+def _ledger(spark: SparkSession, tables: str, stored: str | None, columns: str) -> DataFrame:
+    """The space-separated ``columns`` of the ledger at ``stored``, or else of the log settled now."""
+    if stored:
+        return spark.read.schema(books.LEDGER.schema).parquet(stored).selectExpr(*columns.split())
+    return settle(_log(spark, tables), _fresh_accounts(spark, tables), columns.split())
 
 
 def open_accounts(
@@ -87,10 +95,10 @@ def settle_requests(spark: SparkSession, tables: str, out: str | None = None) ->
 
     Writes the ledger, the quarantine, the accepted, rejected and snapshot logs and all accounts.
     """
-    opened = new_accounts(read_table(spark, tables, "account_openings"))
+    opened = _fresh_accounts(spark, tables)
     with books.postings(_log(spark, tables), opened) as changes:
         changed = changes[books.ACCOUNTS]
-        changes[books.ACCOUNTS] = stack(changed, opened.join(changed.select("holder"), "holder", "left_anti"))
+        changes[books.ACCOUNTS] = unite(changed, opened.join(changed.select("holder"), "holder", "left_anti"))
         outputs = {table.name: rows for table, rows in changes.items()}
         saved = save(output_folder(spark, "settle_requests", out), **outputs)
     state = ("cash", "account_value", "account_gain", "position_shares", "cost_basis")
@@ -116,9 +124,11 @@ def settle_requests_incremental(spark: SparkSession, tables: str, out: str | Non
     return store.read(books.ACCOUNTS).selectExpr("holder", f"inline({VALUED_POSITIONS})")
 
 
-def cleared_symbol_volume(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def cleared_symbol_volume(
+    spark: SparkSession, tables: str, out: str | None = None, ledger_table: str | None = None
+) -> DataFrame:
     """Write the volume and weighted average price per symbol of the requests that cleared."""
-    ledger = _ledger(spark, tables, "outcome symbol side shares transaction_value")
+    ledger = _ledger(spark, tables, ledger_table, "outcome symbol side shares transaction_value")
     volume = symbol_volume(ledger.where("outcome = 'accepted'"))
     return save(output_folder(spark, "cleared_symbol_volume", out), volume=volume)["volume"]
 
@@ -128,27 +138,26 @@ def settle_order_tickets(spark: SparkSession, tables: str) -> DataFrame:
     catalog = catalogs.current_catalog(read_table(spark, tables, "instruments"))
     tickets = catalogs.price_tickets(read_table(spark, tables, "order_tickets"), catalog)
     log = materialize(catalogs.ticket_requests(tickets))
-    accounts = new_accounts(read_table(spark, tables, "account_openings"))
     columns = "seq holder symbol side shares price transaction_value outcome reason cash position_shares"
-    return settle(log, accounts, columns.split()).withColumnRenamed("seq", "ticket_id")
+    return settle(log, _fresh_accounts(spark, tables), columns.split()).withColumnRenamed("seq", "ticket_id")
 
 
-def accepted_requests(spark: SparkSession, tables: str) -> DataFrame:
+def accepted_requests(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
     """List the accepted requests, each with what it did to its position."""
     columns = "seq ts holder symbol side shares price transaction_value reason position_shares cost_basis realized_gain"
-    return _ledger(spark, tables, f"{columns} outcome").where("outcome = 'accepted'").drop("outcome")
+    return _ledger(spark, tables, ledger_table, f"{columns} outcome").where("outcome = 'accepted'").drop("outcome")
 
 
-def rejected_requests(spark: SparkSession, tables: str) -> DataFrame:
+def rejected_requests(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
     """List the rejected requests with the cash and holding that caused each rejection."""
     columns = "seq holder symbol side shares transaction_value reason message cash position_shares"
-    return _ledger(spark, tables, f"{columns} outcome").where("outcome = 'rejected'").drop("outcome")
+    return _ledger(spark, tables, ledger_table, f"{columns} outcome").where("outcome = 'rejected'").drop("outcome")
 
 
-def settlement_summary(spark: SparkSession, tables: str) -> DataFrame:
+def settlement_summary(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
     """Give a run's control totals: records, shares and value per outcome and reason."""
     return summarize(
-        _ledger(spark, tables, "outcome reason shares transaction_value realized_gain"),
+        _ledger(spark, tables, ledger_table, "outcome reason shares transaction_value realized_gain"),
         ["outcome", "reason"],
         "count(*) AS records",
         "coalesce(sum(shares), 0) AS shares",
@@ -159,8 +168,8 @@ def settlement_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def account_snapshot_log(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the whole account after every accepted request as JSON, and return that log decoded."""
-    ledger = _ledger(spark, tables, "seq ts outcome holder cash account_value account_gain positions")
-    accounts = ledger.where("outcome = 'accepted'")
+    columns = ["seq", "ts", "outcome", "holder", "cash", "account_value", "account_gain", "positions"]
+    accounts = settle(_log(spark, tables), _fresh_accounts(spark, tables), columns).where("outcome = 'accepted'")
     records = snapshot_log(accounts.selectExpr("* EXCEPT (positions)", f"{VALUED_POSITIONS} AS positions"))
     saved = save(output_folder(spark, "account_snapshot_log", out), snapshots=records)
     return decode_snapshots(saved["snapshots"]).selectExpr(
@@ -178,25 +187,26 @@ def value_mismatch_requests(spark: SparkSession, tables: str) -> DataFrame:
     return value_mismatches(_requests(spark, tables))
 
 
-def realized_gains(spark: SparkSession, tables: str) -> DataFrame:
+def realized_gains(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
     """Report each holder's realized gain per symbol at weighted-average cost."""
     columns = "holder symbol reason shares price transaction_value realized_gain"
-    return statements.gains_by_symbol(_ledger(spark, tables, columns))
+    return statements.gains_by_symbol(_ledger(spark, tables, ledger_table, columns))
 
 
-def position_episodes(spark: SparkSession, tables: str) -> DataFrame:
+def position_episodes(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
     """Trace every position from the buy that opened it to the sell that closed it."""
     columns = "seq ts holder symbol side transaction_value outcome reason opened_seq position_shares"
-    return statements.episodes(_ledger(spark, tables, columns))
+    return statements.episodes(_ledger(spark, tables, ledger_table, columns))
 
 
-def daily_account_statements(spark: SparkSession, tables: str) -> DataFrame:
+def daily_account_statements(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
     """Produce each holder's daily statement of verdicts, cash movements and closing balances."""
     columns = "seq holder side transaction_value outcome booked_at cash account_value"
-    return statements.daily_statements(_ledger(spark, tables, columns))
+    return statements.daily_statements(_ledger(spark, tables, ledger_table, columns))
 
 
 def required_deposit(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the log with unlimited cash to find the deposit that would have covered every buy."""
-    ledger = _ledger(spark, tables, "holder side outcome cash", overdraft=True)
+    columns = ["holder", "side", "outcome", "cash"]
+    ledger = settle(_log(spark, tables), _fresh_accounts(spark, tables), columns, overdraft=True)
     return statements.deposit_needs(ledger, current_openings(read_table(spark, tables, "account_openings")))

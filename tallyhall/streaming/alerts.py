@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.functions.expressions import MONEY, stack, summarize
+from tallyhall.functions.expressions import MONEY, summarize, unite
 from tallyhall.functions.times import shifted
 from tallyhall.operators.surveillance import price_jumps
 from tallyhall.operators.timeline import Timeline, last
@@ -53,14 +53,14 @@ def start_unconfirmed_trades(
     batch is merged by time with the stored snapshot times and open trades near its own span.
     """
     trades = outcomes.where("accepted").select("seq", "ts", "holder", "symbol", "transaction_value")
-    events = stack(trades.selectExpr("*", "true AS is_new"), snapshots.select("seq", "ts", "holder"))
+    events = unite(trades.selectExpr("*", "true AS is_new"), snapshots.select("seq", "ts", "holder"))
     is_snapshot = "(symbol IS NULL)"
 
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
         span = "false" if view.is_empty else time_span(batch, seconds)
-        times = stack(batch.where(is_snapshot), view.read(_SNAPSHOT_TIMES).where(span)).distinct()
-        nearby = stack(batch.where("is_new"), view.read(UNCONFIRMED).where(span).drop("confirmed"), times)
+        times = unite(batch.where(is_snapshot), view.read(_SNAPSHOT_TIMES).where(span)).distinct()
+        nearby = unite(batch.where("is_new"), view.read(UNCONFIRMED).where(span).drop("confirmed"), times)
         timeline = Timeline.of(batch, ["holder"], ["unix_micros(ts)", f"bigint{is_snapshot}", "seq"])
         followed = timeline.running(nearby, backward=True, next_snapshot=last(f"IF({is_snapshot}, ts, NULL)"))
         decided = followed.where(f"NOT {is_snapshot}").selectExpr(
@@ -110,7 +110,7 @@ def start_price_jumps(outcomes: DataFrame, *, out: str, every: str | None = None
     def step(batch: DataFrame, view: Journal) -> None:
         carried = view.newest(_LAST_PRICES)
         alerts = log_records(price_jumps(batch, carried), JUMP_LOG.name, "symbol", JUMP.json)
-        last_prices = summarize(stack(batch, carried), ["symbol"], "max(seq) AS seq", "max_by(price, seq) AS price")
+        last_prices = summarize(unite(batch, carried), ["symbol"], "max(seq) AS seq", "max_by(price, seq) AS price")
         view.commit({JUMP_LOG: alerts, _LAST_PRICES: last_prices})
 
     return start_steps(trades, step, out, every)

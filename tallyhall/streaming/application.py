@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.functions.expressions import stack, summarize
+from tallyhall.functions.expressions import summarize, unite
 from tallyhall.operators import books
 from tallyhall.operators.audits import BALANCE_OK, DEPOSIT_OK
 from tallyhall.operators.verdicts import ACCEPTED_LABEL
@@ -70,7 +70,7 @@ def audit_views(spark: SparkSession, out: str) -> dict[str, DataFrame]:
 
     counter = views.read_totals_view(spark, f"{out}/views/totals").where(f"label = '{ACCEPTED_LABEL}'")
     sides = summarize(
-        stack(counter, views.read_volume_view(spark, f"{out}/views/volume")),
+        unite(counter, views.read_volume_view(spark, f"{out}/views/volume")),
         [],
         "coalesce(sum(total), 0) AS counter_total",
         "coalesce(sum(purchases + sales), 0) AS volume_total",

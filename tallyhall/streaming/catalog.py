@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.functions.expressions import MONEY, stack
+from tallyhall.functions.expressions import MONEY, unite
 from tallyhall.operators.catalogs import current_catalog
 from tallyhall.operators.quotes import classify_quotes, last_decisions
 from tallyhall.sources.journal import Journal, Table
@@ -33,7 +33,7 @@ def start_price_updates(
     def step(batch: DataFrame, store: Journal) -> None:
         changes = catalog.drop("price").join(last_decisions(batch), "symbol")
         undecided = batch.where("action IN ('retry', 'error')")
-        store.commit({PRICED_CATALOG: stack(changes, catalog) if store.is_empty else changes, UNDECIDED: undecided})
+        store.commit({PRICED_CATALOG: unite(changes, catalog) if store.is_empty else changes, UNDECIDED: undecided})
 
     return start_steps(classify_quotes(responses), step, out, every)
 

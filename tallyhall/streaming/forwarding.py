@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.functions.expressions import stack
+from tallyhall.functions.expressions import unite
 from tallyhall.operators import books
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.logs import ACCOUNT_JSON, log_records
@@ -31,7 +31,7 @@ def published_records(spark: SparkSession, out: str) -> DataFrame:
         follow("views/totals", *views.COUNTER_LOGS.values()),
         follow("views/ratio", views.RATIO_LOG),
     )
-    return stack(*(log.selectExpr("log_name AS topic", "seq", "ts", "key", "binary(value) AS value") for log in logs))
+    return unite(*(log.selectExpr("log_name AS topic", "seq", "ts", "key", "binary(value) AS value") for log in logs))
 
 
 def start_forwarding(

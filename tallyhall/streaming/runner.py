@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -93,12 +94,12 @@ def _listed(queries: Queries) -> list[StreamingQuery]:
     return [queries] if isinstance(queries, StreamingQuery) else list(queries)
 
 
-def wait_for(queries: Queries) -> None:
-    """Block until all ``queries`` have ended. A failure or an interrupt stops them all."""
+def wait_for(queries: Queries, stop: Event | None = None) -> None:
+    """Block until all ``queries`` have ended. A failure of one, or the event ``stop``, ends them all."""
     queries = _listed(queries)
     try:
         active = queries
-        while active:
+        while active and not (stop and stop.is_set()):
             active = [query for query in active if not query.awaitTermination(1)]
     finally:
         for query in queries:

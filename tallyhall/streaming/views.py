@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.functions.expressions import MONEY, WIDE_MONEY, money_sum, stack, summarize
+from tallyhall.functions.expressions import MONEY, WIDE_MONEY, money_sum, summarize, unite
 from tallyhall.functions.times import shifted
 from tallyhall.operators import verdicts, volume
 from tallyhall.operators.accounts import HOLDINGS_VALUE
@@ -97,7 +97,7 @@ def start_window_view(
 
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        rows = stack(batch.selectExpr("*", "true AS is_new"), view.newest(_OPEN_WINDOWS))
+        rows = unite(batch.selectExpr("*", "true AS is_new"), view.newest(_OPEN_WINDOWS))
         windows = summarize(
             volume.with_lateness(rows, seconds).where(f"NOT {volume.is_late(grace)}"),
             ["symbol", "window_start", "window_end"],
@@ -142,7 +142,7 @@ def start_totals_view(outcomes: DataFrame, *, out: str, every: str | None = None
 def read_totals_view(spark: SparkSession, out: str) -> DataFrame:
     """Each counter's ``label`` and ``total``, and its published bytes in hexadecimal."""
     view = Journal(spark, out)
-    counters = stack(*map(view.read, COUNTER_LOGS.values()))
+    counters = unite(*map(view.read, COUNTER_LOGS.values()))
     total = f"{logs.counter_value('value')} AS total"
     return counters.selectExpr("log_name", "seq", "key AS label", total, "hex(value) AS encoded")
 
@@ -155,7 +155,7 @@ def start_ratio_view(outcomes: DataFrame, *, out: str, every: str | None = None)
         carried = view.read(_HOLDER_COUNTS, among=batch.select("holder"))
         ratios = verdicts.ratio_updates(verdicts.running_holder_counts(batch, carried))
         sums = ("max(seq) AS seq", "sum(valid) AS valid", "sum(invalid) AS invalid")
-        counts = summarize(stack(verdicts.count_steps(batch), carried), ["holder"], *sums)
+        counts = summarize(unite(verdicts.count_steps(batch), carried), ["holder"], *sums)
         view.commit({RATIO_LOG: log_records(ratios, RATIO_LOG.name, "holder", logs.RATIO.json), _HOLDER_COUNTS: counts})
 
     return start_steps(outcomes.select("seq", "ts", "holder", "accepted"), step, out, every)
@@ -199,7 +199,7 @@ def read_views(spark: SparkSession, out: str) -> DataFrame:
 
     windows = read_window_view(spark, f"{out}/window")
     last_ratios = latest(read_ratio_view(spark, f"{out}/ratio"), ["holder"], "seq")
-    return stack(
+    return unite(
         brief(read_accounts_view(spark, f"{out}/accounts"), "'accounts'", "holder", "position_count", "account_value"),
         brief(read_volume_view(spark, f"{out}/volume"), "'volume'", "symbol", "share_volume", "avg_price"),
         brief(windows, "'window'", "symbol", "share_volume", "avg_price", "window_start"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.functions.expressions import IS_BUY, WIDE_MONEY, money_sum, quotient, stack, summarize
+from tallyhall.functions.expressions import IS_BUY, WIDE_MONEY, money_sum, quotient, summarize, unite
 from tallyhall.functions.times import MICROS, micros_between, period
 from tallyhall.operators.volume import WINDOW_SECONDS
 from tallyhall.sources.journal import Journal, Table
@@ -105,7 +105,7 @@ def session_changes(outcomes: DataFrame, sessions: DataFrame, gap: int = SESSION
     )
     in_order = "PARTITION BY holder ORDER BY first_ts"
     reach = f"max(last_ts) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = stack(spans, sessions).selectExpr("*", f"{micros_between(reach, 'first_ts')} <= {gap * MICROS} AS goes_on")
+    marked = unite(spans, sessions).selectExpr("*", f"{micros_between(reach, 'first_ts')} <= {gap * MICROS} AS goes_on")
     merged = summarize(
         marked.selectExpr("*", f"max(IF(goes_on, NULL, first_ts)) OVER ({in_order}) AS start"),
         ["holder", "start"],

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
+        # The tables are tiny, so a small memory footprint makes the tests faster.
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -68,6 +70,8 @@ def setting(spark):
         try:
             yield
         finally:
-            spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+            spark.conf.unset(key)
+            if before is not None:
+                spark.conf.set(key, before)
 
     return changed

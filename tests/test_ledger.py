@@ -131,6 +131,12 @@ def test_the_batch_job_writes_every_output_and_a_rerun_adds_nothing(spark, table
     }
 
 
+def test_reports_can_read_a_stored_ledger(spark, datasets, out):
+    settlement.settle_requests(spark, datasets["awkward"], out)
+    for report in (settlement.realized_gains, settlement.position_episodes, settlement.daily_account_statements):
+        assert_same_rows(report(spark, "", ledger_table=f"{out}/ledger"), report(spark, datasets["awkward"]))
+
+
 @pytest.mark.parametrize("leg_rows", [100, 10_000])
 def test_cutting_busy_holders_into_slices_changes_nothing(spark, datasets, setting, leg_rows):
     columns = [*STATE, "holder", "booked_at", "opened_seq", "positions", "account"]

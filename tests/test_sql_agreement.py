@@ -22,11 +22,13 @@ STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 def results(request, spark, datasets):
     """The selected jobs' results. Small jobs mostly wait, so several run at a time."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
 
     def run(job, dataset):
-        return JOBS[job](spark, datasets[dataset]).toArrow()
+        return JOBS[job](session, datasets[dataset]).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(5)
     yield {(case["job"], case["dataset"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
