@@ -14,6 +14,9 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,3})?\z"
 # Prices and transaction values must be smaller than this.
 AMOUNT_LIMIT = 10**13
 
+# Holds any such amount with enough places to check and round it.
+EXACT_NUMBER = "decimal(38,24)"
+
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add the variant ``doc``: column ``text`` parsed, or null unless it is exactly one JSON value.
@@ -41,20 +44,16 @@ def members_at(doc: str, path: str) -> str:
     return f"map_values(try_variant_get({doc}, '{path}', 'map<string,variant>'))"
 
 
-def number_at(doc: str, path: str, as_type: str = "decimal(38,24)") -> str:
+def number_at(doc: str, path: str, as_type: str = EXACT_NUMBER) -> str:
     """The number or numeric string at ``path``; null if it is neither or doesn't fit the type."""
     digits = f"regexp_substr(try_variant_get({doc}, '{path}', 'string'), r'{NUMBER_PATTERN}')"
     return f"try_cast({digits} AS {as_type})"
 
 
-def whole(number: str) -> str:
-    """The decimal ``number`` as a bigint, null if it has a fraction."""
-    return f"IF({number} = floor({number}), try_cast({number} AS bigint), NULL)"
-
-
 def whole_at(doc: str, path: str) -> str:
     """The whole number at ``path`` as a bigint; ``7``, ``7.0`` and ``"7"`` all count."""
-    return whole(number_at(doc, path, "decimal(38,18)"))
+    number = number_at(doc, path, "decimal(38,18)")
+    return f"IF({number} = floor({number}), try_cast({number} AS bigint), NULL)"
 
 
 def as_money(number: str) -> str:

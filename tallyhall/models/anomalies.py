@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import summarize
 from tallyhall.functions.times import DAY, MICROS, micros_between, period, utc_hour
-from tallyhall.operators.joins import lookup_table
 from tallyhall.operators.market import with_latest_quote
+from tallyhall.relational.joins import lookup_table
 
 REVIEW_SCORE = 4.0
 

@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import summarize
-from tallyhall.operators.joins import parallelism
+from tallyhall.relational.joins import parallelism
 from tallyhall.workspace import materialize
 
 SUGGESTIONS = 10

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import IS_BUY, summarize, unite
 from tallyhall.functions.times import DAY, period
-from tallyhall.operators.joins import lookup_table
+from tallyhall.relational.joins import lookup_table
 from tallyhall.sources.outputs import save
 from tallyhall.workspace import cached
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import MONEY, money_sum, money_units, quotient, summarize, unite, wide
 from tallyhall.functions.times import utc_date
-from tallyhall.operators.joins import lookup_table
-from tallyhall.operators.latest import latest
-from tallyhall.operators.timeline import Timeline, peak, total
+from tallyhall.relational.joins import lookup_table
+from tallyhall.relational.latest import latest
+from tallyhall.relational.timeline import Timeline, peak, total
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.tables import SNAPSHOT_POSITION
 from tallyhall.workspace import materialize

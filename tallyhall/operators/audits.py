@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from tallyhall.functions.expressions import IS_BUY, evaluate_once, money_sum, summarize, unite, wide
 from tallyhall.functions.json_fields import balance_at, members_at, number_at, string_at, whole_at, with_document
 from tallyhall.operators.accounts import HOLDINGS_VALUE, latest_snapshots
-from tallyhall.operators.joins import lookup_table
-from tallyhall.operators.latest import latest
+from tallyhall.relational.joins import lookup_table
+from tallyhall.relational.latest import latest
 
 # An amount may be off by one part in this many.
 TOLERANCE_PARTS = 1000

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import evaluate_once, summarize
 from tallyhall.functions.json_fields import array_at, as_money, number_at, string_at, with_document
-from tallyhall.operators.joins import lookup_table
-from tallyhall.operators.latest import latest
-from tallyhall.operators.timeline import Timeline, last
+from tallyhall.relational.joins import lookup_table
+from tallyhall.relational.latest import latest
+from tallyhall.relational.timeline import Timeline, last
 from tallyhall.sources.logs import REQUEST
 
 CATALOG_COLUMNS = ("symbol", "company_name", "instrument_type", "price")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import summarize
 from tallyhall.functions.times import HOUR, period
-from tallyhall.operators.joins import lookup_table, parallelism
 from tallyhall.operators.market import log_return
+from tallyhall.relational.joins import lookup_table, parallelism
 from tallyhall.workspace import materialize
 
 MIN_HOURS = 5

@@ -23,9 +23,9 @@ from pyspark.sql.types import StructType
 
 from tallyhall.functions.expressions import IS_BUY, MONEY, WIDE_MONEY, unite, wide
 from tallyhall.operators.account_fold import REQUEST, UNCUT, pack_slices, relay_accounts, settle_slices
-from tallyhall.operators.latest import latest
 from tallyhall.operators.requests import decode_requests
-from tallyhall.operators.timeline import Timeline, sample_for_slices, slice_count
+from tallyhall.relational.latest import latest
+from tallyhall.relational.timeline import Timeline, sample_for_slices, slice_count
 from tallyhall.settings import LEDGER_LEG_ROWS, LEDGER_SLICE_ROWS
 from tallyhall.sources.outputs import write_table
 from tallyhall.workspace import output_folder

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import IS_BUY, money_sum, summarize, wide
 from tallyhall.functions.times import DAY, HOUR, MICROS, micros_between, period
-from tallyhall.operators.joins import lookup_table
-from tallyhall.operators.timeline import Timeline, last, total
+from tallyhall.relational.joins import lookup_table
+from tallyhall.relational.timeline import Timeline, last, total
 from tallyhall.workspace import materialize
 
 # Daily growth factors beyond this one or its inverse are not reported.

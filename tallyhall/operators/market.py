@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import IS_BUY, money_sum, money_units, quotient, summarize, unite, wide
 from tallyhall.functions.times import MICROS, micros_between, period_start, utc_date
-from tallyhall.operators.joins import lookup_table
 from tallyhall.operators.quotes import classify_quotes
-from tallyhall.operators.timeline import Timeline, last, total
 from tallyhall.operators.volume import AVG_PRICE
+from tallyhall.relational.joins import lookup_table
+from tallyhall.relational.timeline import Timeline, last, total
 from tallyhall.workspace import materialize
 
 TOP_SYMBOLS = 10

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import quotient, summarize, unite
 from tallyhall.operators.accounts import latest_snapshots
-from tallyhall.operators.joins import lookup_table, parallelism, tiled_join
+from tallyhall.relational.joins import lookup_table, parallelism, tiled_join
 from tallyhall.workspace import materialize
 
 MIN_CO_HOLDERS = 2

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import MONEY, evaluate_once, summarize, unite
-from tallyhall.functions.json_fields import as_money, number_at, with_document
+from tallyhall.functions.json_fields import EXACT_NUMBER, as_money, number_at, with_document
 from tallyhall.functions.times import micros_between
-from tallyhall.operators.timeline import Timeline, last
+from tallyhall.relational.timeline import Timeline, last
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.workspace import cached
 
@@ -13,6 +13,9 @@ from tallyhall.workspace import cached
 THROTTLED_STATUS = 429
 REFUSED_CODE = 400
 
+# The usual answer, which is read without the cost of the JSON parser.
+_PLAIN_PRICE = r'^[{]"price":("?)([1-9][0-9]{0,12}(?:[.][0-9]{1,12})?)\1[}]\z'
+
 # Closed intervals never change and are appended. Each batch rewrites the open ones, one per symbol:
 # its price is null while the symbol is refused, and ``last_seq`` tells how far it has been merged.
 PRICE_HISTORY = Table(
@@ -28,8 +31,12 @@ OPEN_INTERVALS = Table(
 
 def classify_quotes(responses: DataFrame) -> DataFrame:
     """``responses`` with an ``action`` (keep, retry, drop or error) and the ``price`` to keep."""
-    fields = with_document(responses, "body").selectExpr(
-        *responses.columns, f"{number_at('doc', '$.price')} AS price", f"{number_at('doc', '$.code')} AS code"
+    plain = responses.selectExpr("*", f"nullif(regexp_extract(body, r'{_PLAIN_PRICE}', 2), '') AS plain")
+    routed = plain.selectExpr("*", "IF(plain IS NULL, body, NULL) AS irregular")
+    fields = with_document(routed, "irregular").selectExpr(
+        *responses.columns,
+        f"coalesce(CAST(plain AS {EXACT_NUMBER}), {number_at('doc', '$.price')}) AS price",
+        f"{number_at('doc', '$.code')} AS code",
     )
     priced = fields.selectExpr(*responses.columns, "code", f"{as_money('price')} AS price")
     action = f"""CASE WHEN price IS NOT NULL THEN 'keep' WHEN http_status = {THROTTLED_STATUS} THEN 'retry'

@@ -2,21 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import evaluate_once, money_sum, summarize, wide
+from tallyhall.functions.expressions import MONEY, evaluate_once, money_sum, summarize, wide
 from tallyhall.functions.json_fields import AMOUNT_LIMIT, as_money, number_at, string_at, with_document
+from tallyhall.sources.logs import REQUEST, Field
 
 MAX_SHARES = 2**31 - 1
 
-REQUEST_FIELDS = (
-    "holder",
-    "symbol",
-    "company_name",
-    "instrument_type",
-    "side",
-    "shares",
-    "price",
-    "transaction_value",
-)
+REQUEST_FIELDS = tuple(field.column for field in REQUEST.fields)
+
+# Values that need no unescaping, range check or rounding.
+_PLAIN_VALUES = {
+    "string": r'[^"\\\x00-\x1f]++',
+    "bigint": "[1-9][0-9]{0,8}+",
+    MONEY: "(?:0|[1-9][0-9]{0,12}+)(?:[.][0-9]{1,4}+)?",
+}
 
 
 def decode_requests(log: DataFrame) -> DataFrame:
@@ -24,37 +23,51 @@ def decode_requests(log: DataFrame) -> DataFrame:
 
     A well-formed payload is one JSON object with a holder, a symbol and a side as strings, a
     positive whole number of shares, and a price and a value that are not negative.
+
+    Decoding is the main cost of every job on the log. Nearly all payloads are plain and are read
+    by one regular expression; only the rest go through the JSON parser.
     """
-    fields = with_document(log, "payload").selectExpr(
-        *log.columns,
-        f"{string_at('doc', '$.name')} AS holder",
-        f"{string_at('doc', '$.symbol')} AS symbol",
-        f"{string_at('doc', '$.companyName')} AS company_name",
-        f"{string_at('doc', '$.type')} AS instrument_type",
-        f"{string_at('doc', '$.transactionType')} AS side",
-        f"{number_at('doc', '$.shares')} AS shares",
-        f"{number_at('doc', '$.price')} AS price",
-        f"{number_at('doc', '$.transactionValue')} AS transaction_value",
-    )
-    decided = fields.selectExpr(
+    split = log.selectExpr("*", f"{_plain_parts('payload')} AS parts")
+    routed = split.selectExpr("*", "IF(array_contains(parts, ''), payload, NULL) AS irregular")
+    parsed = with_document(routed, "irregular").selectExpr(*routed.columns, *map(_parsed_value, REQUEST.fields))
+    checked = parsed.selectExpr(
         "*",
-        f"""coalesce(
-            holder IS NOT NULL AND symbol IS NOT NULL AND side IS NOT NULL
+        f"""holder IS NOT NULL AND symbol IS NOT NULL AND side IS NOT NULL
             AND shares >= 1 AND shares <= {MAX_SHARES} AND shares = bigint(shares)
             AND price >= 0 AND price < {AMOUNT_LIMIT}BD
-            AND transaction_value >= 0 AND transaction_value < {AMOUNT_LIMIT}BD, false) AS well_formed""",
-    )
-    typed = {
-        "shares": "bigint(shares)",
-        "price": as_money("price"),
-        "transaction_value": as_money("transaction_value"),
-    }
-    decoded = decided.selectExpr(
-        *log.columns,
-        "well_formed",
-        *(f"IF(well_formed, {typed.get(name, name)}, NULL) AS {name}" for name in REQUEST_FIELDS),
+            AND transaction_value >= 0 AND transaction_value < {AMOUNT_LIMIT}BD AS passes""",
     )
-    return evaluate_once(decoded, "well_formed", *REQUEST_FIELDS)
+    fields = checked.selectExpr(*log.columns, *map(_final_value, REQUEST.fields))
+    decoded = evaluate_once(fields, *REQUEST_FIELDS)
+    return decoded.selectExpr(*log.columns, "holder IS NOT NULL AS well_formed", *REQUEST_FIELDS)
+
+
+def _plain_member(field: Field) -> str:
+    quote = '"' if field.type == "string" or field.quoted else ""
+    return f'{field.name}":{quote}({_PLAIN_VALUES[field.type]}){quote}'
+
+
+def _plain_parts(payload: str) -> str:
+    """The fields of a plain payload and its closing brace; for any other, some part is empty.
+
+    A plain payload has exactly the request's fields, in any order, with plain values and no spaces.
+    """
+    members = "|".join(map(_plain_member, REQUEST.fields))
+    member = f'"(?:{members})' + '(?:,(?=")|(?=[}]))'
+    whole = "[{]" + f"(?:{member}){{{len(REQUEST_FIELDS)}}}" + r"([}])\z"
+    groups = r"\t".join(f"${number + 1}" for number in range(len(REQUEST_FIELDS) + 1))
+    return rf"split(regexp_replace({payload}, r'(?s)^(?:{whole}|.*)', '{groups}'), '\t')"
+
+
+def _parsed_value(field: Field) -> str:
+    read = string_at if field.type == "string" else number_at
+    return f"{read('doc', f'$.{field.name}')} AS {field.column}"
+
+
+def _final_value(field: Field) -> str:
+    plain = f"CAST(parts[{REQUEST.fields.index(field)}] AS {field.type})"
+    parsed = as_money(field.column) if field.type == MONEY else f"CAST({field.column} AS {field.type})"
+    return f"CASE WHEN irregular IS NULL THEN {plain} WHEN passes THEN {parsed} END AS {field.column}"
 
 
 def well_formed_requests(log: DataFrame) -> DataFrame:

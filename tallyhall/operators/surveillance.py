@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import IS_BUY, summarize, unite
 from tallyhall.functions.times import MICROS, period, utc_date
-from tallyhall.operators.graphs import connected_components, page_rank
-from tallyhall.operators.joins import lookup_table, tiled_join
-from tallyhall.operators.timeline import Timeline, last
+from tallyhall.relational.graphs import connected_components, page_rank
+from tallyhall.relational.joins import lookup_table, tiled_join
+from tallyhall.relational.timeline import Timeline, last
 from tallyhall.workspace import materialize
 
 # A pattern day trader makes this many day trades within this many trading days.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import IS_BUY, quotient, summarize, unite
 from tallyhall.functions.times import micros_between
-from tallyhall.operators.timeline import Timeline, last, total
+from tallyhall.relational.timeline import Timeline, last, total
 
 # The keys under which the two overall counters are published.
 ACCEPTED_LABEL = "validCount"

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import IS_BUY, money_sum, quotient, summarize, wide
 from tallyhall.functions.times import MICROS, micros_between, period_start, shifted
-from tallyhall.operators.timeline import Timeline, peak, total
+from tallyhall.relational.timeline import Timeline, peak, total
 
+# The length of the live view's windows, and the grace periods in seconds whose cost is reported.
 WINDOW_SECONDS = 5
 GRACE_CHOICES = (0, 1, 5, 30, 300, 3600)
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import summarize, unite
-from tallyhall.operators.joins import lookup_table
+from tallyhall.relational.joins import lookup_table
 from tallyhall.settings import SMALL_GRAPH_EDGES
 from tallyhall.workspace import materialize
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.functions.expressions import summarize, unite
-from tallyhall.operators.joins import parallelism
+from tallyhall.relational.joins import parallelism
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 8_192

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.operators.latest import latest
+from tallyhall.relational.latest import latest
 from tallyhall.sources import folders
 from tallyhall.sources.outputs import concurrently
 

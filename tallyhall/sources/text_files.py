@@ -6,7 +6,7 @@ and are taken whole: no header, no splitting, no trimming. A path is a file, a f
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.operators.timeline import Timeline, total
+from tallyhall.relational.timeline import Timeline, total
 from tallyhall.workspace import materialize
 
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhall.functions.expressions import MONEY, summarize, unite
 from tallyhall.functions.times import shifted
 from tallyhall.operators.surveillance import price_jumps
-from tallyhall.operators.timeline import Timeline, last
 from tallyhall.operators.verdicts import rejection_streaks
+from tallyhall.relational.timeline import Timeline, last
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.logs import LOG_SCHEMA, Field, Message, log_records
 from tallyhall.streaming.runner import replay, rereading, start_steps, time_span

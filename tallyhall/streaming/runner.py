@@ -7,7 +7,6 @@ has arrived and stops. Started again on the same ``out``, it goes on where it le
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,23 +115,31 @@ def replay(
 ) -> None:
     """Feed the archived tables ``names`` in seq order to the job ``start(*streams, out=out)``.
 
-    They are delivered to ``out/inbox`` in consecutive parts. After each part the job is started,
-    catches up and stops. An interrupted replay can be run again; it delivers no part twice. With a
-    single delivery nothing is copied, and the job streams the tables where they are.
+    The rows not yet in ``out/inbox`` are delivered there in consecutive parts. After each part the
+    job is started, catches up and stops. With a single delivery nothing is copied, and the job
+    streams the tables where they are.
     """
     if deliveries == 1:
         # A pattern, because the file source takes a plain path only if it is a folder.
         wait_for(start(*(stream_table(spark, f"{tables}/{{{name}.parquet}}", name) for name in names), out=out))
         return
-    parts = {name: seq_ranges(read_table(spark, tables, name), deliveries) for name in names}
-
-    def deliver(number: int, name: str) -> None:
-        inbox = f"{out}/inbox/{name}"
-        if not folders.exists(spark, f"{inbox}/{number}"):
-            staging = f"{inbox}/_staging-{uuid.uuid4().hex}"
-            parts[name][number].write.parquet(staging)
-            folders.rename(spark, staging, f"{inbox}/{number}")
-
-    for number in range(deliveries):
-        concurrently(spark, partial(deliver, number), names)
-        wait_for(start(*(stream_table(spark, f"{out}/inbox/{name}/[0-9]*", name) for name in names), out=out))
+    inboxes = {name: f"{out}/inbox/{name}" for name in names}
+    parts = {name: seq_ranges(_not_in(inboxes[name], read_table(spark, tables, name)), deliveries) for name in names}
+
+    def deliver(name: str) -> None:
+        staging = f"{inboxes[name]}/_staging-{uuid.uuid4().hex}"
+        parts[name].pop(0).write.parquet(staging)
+        folders.rename(spark, staging, f"{inboxes[name]}/{len(folders.children(spark, inboxes[name]))}")
+
+    for _ in range(deliveries):
+        concurrently(spark, deliver, names)
+        wait_for(start(*(stream_table(spark, f"{inboxes[name]}/[0-9]*", name) for name in names), out=out))
+
+
+def _not_in(inbox: str, log: DataFrame) -> DataFrame:
+    """The rows of ``log`` after the last one delivered to ``inbox``."""
+    spark = log.sparkSession
+    if not folders.children(spark, inbox):
+        return log
+    through = spark.read.schema("seq bigint").parquet(f"{inbox}/[0-9]*").selectExpr("max(seq)").collect()[0][0]
+    return log if through is None else log.where(f"seq > {through}L")

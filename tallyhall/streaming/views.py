@@ -16,7 +16,7 @@ from tallyhall.functions.expressions import MONEY, WIDE_MONEY, money_sum, summar
 from tallyhall.functions.times import shifted
 from tallyhall.operators import verdicts, volume
 from tallyhall.operators.accounts import HOLDINGS_VALUE
-from tallyhall.operators.latest import latest
+from tallyhall.relational.latest import latest
 from tallyhall.sources import logs
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.logs import LOG_SCHEMA, log_records

@@ -2,10 +2,11 @@
 
 import json
 
-from tallyhall.operators.requests import decode_requests
+from tallyhall.operators.quotes import classify_quotes
+from tallyhall.operators.requests import REQUEST_FIELDS, decode_requests
 from tallyhall.plans import settlement
 from tallyhall.sources.logs import request_log_from_topic
-from tests.support import at, money, record, rows_of
+from tests.support import at, money, quote, record, rows_of
 
 
 def payload(**changes) -> str:
@@ -51,6 +52,33 @@ def test_strings_are_unescaped_and_otherwise_untouched(frame):
     assert found == [(' Zoë "Z" ', "", None, "Fund")]
 
 
+def mutations(text: str) -> list[str]:
+    """``text`` with each of its characters in turn dropped, or preceded or replaced by a troublemaker."""
+    extras = ['"', "\\", "\t", "\n", ",", ".", "0", "9" * 10, "-", "e", "}", "$1", "é", '"shares":1,']
+    edits = [(extra, skip) for extra in ["", *extras] for skip in (0, 1)]
+    return [text[:place] + extra + text[place + skip :] for place in range(len(text) + 1) for extra, skip in edits]
+
+
+def test_the_shortcut_for_plain_requests_agrees_with_the_parser(frame):
+    fields = json.loads(payload(companyName="A, B", type="Fund", price=0.5, transactionValue="10.0001"))
+    orders = (fields, dict(sorted(fields.items())))
+    texts = [text for members in orders for text in mutations(json.dumps(members, separators=(",", ":")))]
+    texts.append(texts[0].replace('"type"', '"name"'))
+    found = decoded(frame, texts, "well_formed", *REQUEST_FIELDS)
+    assert found == decoded(frame, [f" {text}" for text in texts], "well_formed", *REQUEST_FIELDS)
+    assert 0.1 < sum(well_formed for well_formed, *_ in found) / len(found) < 0.9
+
+
+def test_the_shortcut_for_plain_quotes_agrees_with_the_parser(frame):
+    texts = mutations('{"price":"10.00005"}') + mutations('{"price":1234.5}')
+
+    def classified(prefix):
+        responses = frame("quote_responses", [quote(seq, "AAA", prefix + text) for seq, text in enumerate(texts)])
+        return rows_of(classify_quotes(responses), "seq", "action", "price")
+
+    assert classified("") == classified(" ")
+
+
 def test_the_job_keeps_malformed_payloads_as_they_came(spark, tables, out):
     folder = tables(request_log=[record(1, payload()), record(2, " {oops"), record(3, None)])
     settlement.request_decode(spark, folder, out)

@@ -166,7 +166,7 @@ def test_planted_anomalies_come_out_on_top_with_their_cause(spark, tables):
 def test_prices_far_from_both_neighbouring_trades_are_flagged(spark, datasets):
     scores = learning.trade_anomaly_scores(spark, datasets["large"]).where("price > 0")
     trades = scores.selectExpr("seq", "ts", "symbol", "ln(price) AS level", "needs_review").toArrow().to_pandas()
-    levels = trades.sort_values(["ts", "seq"]).groupby("symbol").level
+    levels = trades.sort_values(["ts", "seq"]).groupby("symbol")["level"]
     before, after = levels.diff(), levels.diff(-1)
     is_spike = (before.abs() > 0.06) & (after.abs() > 0.06) & (before * after > 0)
     assert trades.needs_review[is_spike].mean() >= 0.8 and trades.needs_review.mean() < 0.005

@@ -5,9 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from tallyhall.operators.graphs import DAMPING, connected_components, page_rank
-from tallyhall.operators.joins import lookup_table, tiled_join
-from tallyhall.operators.timeline import Timeline, last, peak, total
+from tallyhall.relational.graphs import DAMPING, connected_components, page_rank
+from tallyhall.relational.joins import lookup_table, tiled_join
+from tallyhall.relational.timeline import Timeline, last, peak, total
 from tallyhall.settings import BROADCAST_BYTES, SMALL_GRAPH_EDGES
 from tests.support import assert_same_rows, rows_of
 

@@ -105,6 +105,12 @@ def test_views_are_rebuilt_from_the_logs_when_their_state_is_gone(spark, dataset
     assert_same_rows(views.read_ratio_view(spark, f"{wiped}/ratio"), run_sql(views_sql.ACCEPTANCE_RATIO_STREAM, folder))
 
 
+def test_replaying_a_log_that_has_grown_adds_only_its_new_rows(spark, tables, out):
+    for length in (3, 5):
+        totals = views.request_totals_stream(spark, tables(trade_outcomes=[*map(outcome, range(length))]), out)
+        assert rows_of(totals, "total") == [(length,)]
+
+
 def test_the_whole_brokerage_runs_live_and_passes_its_audits(spark, frame, inbox, out):
     log = inbox("request_log")
     openings = frame("account_openings", [opening(1, "ann", 100)])
