@@ -49,8 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--requests", help="folder to which Parquet files of the request log are added")
     source.add_argument("--topic", help="Kafka topic of requests; needs Spark's Kafka connector")
     live.add_argument("--sink-format", help="a Spark streaming sink, such as kafka or json, that also gets the logs")
-    for flag in ("--source-option", "--sink-option"):
-        live.add_argument(flag, action="append", default=[], type=lambda text: text.split("=", 1), metavar="KEY=VALUE")
+    for flag, form in (("--source-option", "KEY=VALUE"), ("--sink-option", "KEY=VALUE"), ("--sink-topic", "LOG=TOPIC")):
+        live.add_argument(flag, action="append", default=[], type=lambda text: text.split("=", 1), metavar=form)
     live.add_argument("--every", help="trigger interval such as '5 seconds'; without it, catch up and stop")
     live.add_argument("--stage", choices=("all", "settlement", "views"), default="all")
 
@@ -91,7 +91,8 @@ def _run_live(spark: SparkSession, options: argparse.Namespace) -> list[DataFram
     if options.stage != "settlement":
         stages.append(partial(start_views_of_books, spark, out, every))
     if options.sink_format:
-        stages.append(partial(start_forwarding, spark, out, options.sink_format, dict(options.sink_option), every))
+        sink = (options.sink_format, dict(options.sink_option), dict(options.sink_topic))
+        stages.append(partial(start_forwarding, spark, out, *sink, every))
     if every:
         stop = Event()
         for number in (signal.SIGINT, signal.SIGTERM):

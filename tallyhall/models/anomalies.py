@@ -26,14 +26,9 @@ _QUARTILE_SPAN = 1.349
 
 def anomaly_scores(trades: DataFrame, responses: DataFrame) -> DataFrame:
     """Each trade's three part scores, their Euclidean norm, and the part that stands out most."""
+    terms = ("seq", "ts", "holder", "symbol", "side", "shares", "price")
     described = trades.selectExpr(
-        "seq",
-        "ts",
-        "holder",
-        "symbol",
-        "side",
-        "shares",
-        "price",
+        *terms,
         "ln(price) AS level",
         "log1p(abs(double(transaction_value))) AS size",
         f"{period('ts', DAY)} AS day",
@@ -63,7 +58,7 @@ def anomaly_scores(trades: DataFrame, responses: DataFrame) -> DataFrame:
     for_holder = _size_score("trades", "size_mean", "size_variance", *usual_size)
     for_symbol = _size_score("day_trades", "day_size_mean", "day_size_variance", *usual_size)
     parts = known.selectExpr(
-        *described.columns[:7],
+        *terms,
         f"{_price_score()} AS price_score",
         f"sqrt({for_holder} * {for_symbol}) AS size_score",
         f"{_timing_score(market.hours)} AS timing_score",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhall.functions.expressions import IS_BUY, MONEY, money_units, summarize
 from tallyhall.functions.times import utc_date
 
-# 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
-HOLDER_SKETCH_BITS = 14
+# A theta sketch keeps the 2^13 smallest hashes: exact below that, then a standard error of 1.1% in
+# at most 64 KB. Unlike HyperLogLog's, its estimate doesn't depend on the order of the rows.
+HOLDER_SKETCH_BITS = 13
 
 # A KLL sketch of this size is off by less than 0.1% in rank.
 QUANTILE_SKETCH_SIZE = 4096
@@ -28,14 +29,14 @@ MERGE_GROUPS = 64
 def daily_holder_sketches(trades: DataFrame) -> DataFrame:
     """Per symbol and date, the number of trades and a sketch of who made them."""
     # Names are hashed first because the sketch would ignore the empty name.
-    sketch = f"hll_sketch_agg(xxhash64(holder), {HOLDER_SKETCH_BITS}) AS sketch"
+    sketch = f"theta_sketch_agg(xxhash64(holder), {HOLDER_SKETCH_BITS}) AS sketch"
     return summarize(trades, ["symbol", f"{utc_date('ts')} AS trade_date"], "count(*) AS trades", sketch)
 
 
 def active_holders(sketches: DataFrame) -> DataFrame:
     """Trades and estimated holders per symbol and date, per symbol, per date and overall."""
-    merged = ("sum(trades) AS trades", "hll_sketch_estimate(hll_union_agg(sketch)) AS holders")
-    return sketches.cube("symbol", "trade_date").agg(*map(F.expr, merged))
+    holders = f"theta_sketch_estimate(theta_union_agg(sketch, {HOLDER_SKETCH_BITS})) AS holders"
+    return sketches.cube("symbol", "trade_date").agg(F.expr("sum(trades) AS trades"), F.expr(holders))
 
 
 def value_quantiles(trades: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ class Table:
     """A table of a journal: an append-only log, or with ``keys`` a table of upserts.
 
     Of the rows with equal keys the one with the greatest ``version`` counts, by default the one
-    from the newest batch. If that row meets ``removed``, the key is absent.
+    from the newest batch. If that row meets ``removed``, the key is absent. A table whose keys
+    keep growing and are seldom updated is not ``compacted``; that would copy its whole past.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Table:
     keys: tuple[str, ...] = ()
     version: str = "_batch"
     removed: str = "false"
+    compacted: bool = True
 
 
 class Journal:
@@ -72,7 +74,7 @@ class Journal:
             path = f"{staging}/{table.name}"
             rows = changes[table].to(self._scan(table, []).drop("_batch").schema)
             rows.selectExpr("*", f"{number}L AS _batch").write.parquet(path)
-            if table.keys and len(earlier := self._current_paths(table)) >= COMPACT_AFTER:
+            if table.keys and table.compacted and len(earlier := self._current_paths(table)) >= COMPACT_AFTER:
                 whole = latest(self._scan(table, [*earlier, path]), table.keys, table.version)
                 # Where the data carries the version, a removal must outlast older rows yet to come.
                 needed = f"NOT ({table.removed})" if table.version == "_batch" else "true"
@@ -83,11 +85,14 @@ class Journal:
         folders.rename(self.spark, staging, f"{self._folder}/{name}")
         self._names.append(name)
 
-    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
-        """The table's present rows; ``among`` narrows a keyed table to the given key values."""
+    def read(self, table: Table, *, among: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The table's present rows; ``among`` narrows a keyed table to the given key values.
+
+        ``where`` filters the scan itself, so a row that meets it must only give way to rows that do.
+        """
         if not table.keys:
-            return self.changes(table)
-        rows = self._scan(table, self._current_paths(table))
+            return self.changes(table).where(where)
+        rows = self._scan(table, self._current_paths(table)).where(where)
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi")
         return latest(rows, table.keys, table.version).where(f"NOT ({table.removed})").drop("_batch")

@@ -157,7 +157,8 @@ def request_log_from_topic(messages: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as a request log.
 
     The resulting ``seq`` is unique and keeps the order within each topic partition, and so within
-    each holder, which is all that settlement needs.
+    each holder, which is all that settlement needs. The windowed view needs one order across all
+    holders, and so a topic with a single partition.
     """
     return messages.selectExpr(
         f"offset * {MAX_TOPIC_PARTITIONS} + partition AS seq",

@@ -27,7 +27,7 @@ _SNAPSHOT_TIMES = Table("snapshot_times", "seq bigint, ts timestamp, holder stri
 _STREAK_SCHEMA = (
     "first_seq bigint, holder string, last_seq bigint, rejections bigint, rejected_buys bigint, ended boolean"
 )
-STREAKS = Table("streaks", _STREAK_SCHEMA, keys=("first_seq",))
+STREAKS = Table("streaks", _STREAK_SCHEMA, keys=("first_seq",), compacted=False)
 _UNFINISHED_STREAKS = Table("unfinished_streaks", _STREAK_SCHEMA, keys=("holder", "first_seq"), removed="ended")
 
 JUMP = Message(
@@ -59,8 +59,8 @@ def start_unconfirmed_trades(
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
         span = "false" if view.is_empty else time_span(batch, seconds)
-        times = unite(batch.where(is_snapshot), view.read(_SNAPSHOT_TIMES).where(span)).distinct()
-        nearby = unite(batch.where("is_new"), view.read(UNCONFIRMED).where(span).drop("confirmed"), times)
+        times = unite(batch.where(is_snapshot), view.read(_SNAPSHOT_TIMES, where=span)).distinct()
+        nearby = unite(batch.where("is_new"), view.read(UNCONFIRMED, where=span).drop("confirmed"), times)
         timeline = Timeline.of(batch, ["holder"], ["unix_micros(ts)", f"bigint{is_snapshot}", "seq"])
         followed = timeline.running(nearby, backward=True, next_snapshot=last(f"IF({is_snapshot}, ts, NULL)"))
         decided = followed.where(f"NOT {is_snapshot}").selectExpr(

@@ -35,8 +35,17 @@ def published_records(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_forwarding(
-    spark: SparkSession, out: str, sink_format: str, options: Mapping[str, str], every: str | None = None
+    spark: SparkSession,
+    out: str,
+    sink_format: str,
+    options: Mapping[str, str],
+    topics: Mapping[str, str] | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Send the published records to a sink. Within a micro-batch they come in no particular order."""
-    writer = published_records(spark, out).writeStream.format(sink_format)
+    """Send the published records to a sink, renaming logs by ``topics``.
+
+    Within a micro-batch they come in no particular order; ``seq`` tells which is newer.
+    """
+    records = published_records(spark, out)
+    writer = (records.replace(dict(topics), subset="topic") if topics else records).writeStream.format(sink_format)
     return triggered(writer.option("checkpointLocation", f"{out}/forwarding").options(**options), every).start()

@@ -63,8 +63,8 @@ def start_steps(
     return triggered(writer.foreachBatch(handle), every).start()
 
 
-def time_span(batch: DataFrame, margin_seconds: int = 0) -> str:
-    """The condition that a ts lies within ``margin_seconds`` of the span of ts in ``batch``.
+def time_span(batch: DataFrame, margin_seconds: int = 0, start: str = "ts", end: str = "ts") -> str:
+    """The condition that a row from ``start`` to ``end`` comes within a margin of the times in ``batch``.
 
     Its bounds are literals, so a scan of stored rows skips the files of other times.
     """
@@ -72,7 +72,7 @@ def time_span(batch: DataFrame, margin_seconds: int = 0) -> str:
     if first is None:
         return "false"
     margin = margin_seconds * MICROS
-    return f"ts >= timestamp_micros({first - margin}L) AND ts <= timestamp_micros({last + margin}L)"
+    return f"{end} >= timestamp_micros({first - margin}L) AND {start} <= timestamp_micros({last + margin}L)"
 
 
 def start_all(*starts: Callable[[], Queries], in_turn: bool = False) -> list[StreamingQuery]:

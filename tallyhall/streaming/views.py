@@ -34,7 +34,10 @@ LATEST_ACCOUNTS = Table(
 )
 VOLUME_LOG = Table("volume", LOG_SCHEMA, keys=("key",))
 WINDOW_LOG = Table(
-    "window_volume", f"{LOG_SCHEMA}, window_start timestamp, window_end timestamp", keys=("key", "window_start")
+    "window_volume",
+    f"{LOG_SCHEMA}, window_start timestamp, window_end timestamp",
+    keys=("key", "window_start"),
+    compacted=False,
 )
 COUNTER_LOGS = {
     label: Table(name, "seq bigint, ts timestamp, log_name string, key string, value binary", keys=("key",))

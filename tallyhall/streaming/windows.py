@@ -7,7 +7,7 @@ from tallyhall.functions.expressions import IS_BUY, WIDE_MONEY, money_sum, quoti
 from tallyhall.functions.times import MICROS, micros_between, period
 from tallyhall.operators.volume import WINDOW_SECONDS
 from tallyhall.sources.journal import Journal, Table
-from tallyhall.streaming.runner import replay, start_steps, triggered
+from tallyhall.streaming.runner import replay, rereading, start_steps, time_span, triggered
 from tallyhall.workspace import output_folder
 
 CLOSING_GRACE_SECONDS = 10
@@ -21,6 +21,7 @@ SLIDING_VOLUME = Table(
     "symbol string, window_start timestamp, trades bigint, bought_shares bigint, sold_shares bigint, "
     "imbalance double, avg_price double",
     keys=("symbol", "window_start"),
+    compacted=False,
 )
 SESSIONS = Table(
     "sessions",
@@ -126,8 +127,11 @@ def start_sessions(outcomes: DataFrame, *, out: str, every: str | None = None) -
     Spark's session windows either drop late rows or rewrite all sessions in every batch.
     """
 
+    @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        view.commit({SESSIONS: session_changes(batch, view.read(SESSIONS, among=batch.select("holder")))})
+        in_reach = "false" if view.is_empty else time_span(batch, SESSION_GAP_SECONDS, "first_ts", "last_ts")
+        stored = view.read(SESSIONS, among=batch.select("holder"), where=in_reach)
+        view.commit({SESSIONS: session_changes(batch, stored)})
 
     return start_steps(outcomes.select("holder", "ts", "accepted", "transaction_value"), step, out, every)
 

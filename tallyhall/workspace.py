@@ -3,12 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Without this a cached result keeps every shuffle partition, and a small batch writes a file for each.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,9 +46,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The cache is filled first, so that actions running at the same time don't each compute it.
     """
-    if rows.sparkSession.conf.get(_COALESCE_CACHED, None) is None:
-        rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
-    rows.persist()
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK, ExitStack() as restore:
+        if settings.get(_COALESCE_CACHED, None) is None:
+            settings.set(_COALESCE_CACHED, "true")
+            restore.callback(settings.unset, _COALESCE_CACHED)
+        rows.persist()
     try:
         rows.selectExpr("1").write.format("noop").mode("append").save()
         yield rows

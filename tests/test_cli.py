@@ -27,11 +27,11 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, tables, out):
 def test_live_catches_up_forwards_its_logs_and_audits(spark, tables, out):
     folder = tables(account_openings=[opening(1, "ann", 100)], request_log=[request(1, "ann", "AAA", "BUY", 1, 10)])
     source = ["--tables", folder, "--requests", f"{folder}/request_log*"]
-    sink = ["--sink-format", "parquet", "--sink-option", f"path={out}/copy"]
+    sink = ["--sink-format", "parquet", "--sink-option", f"path={out}/copy", "--sink-topic", "accepted=cleared"]
     assert main(["live", *source, *sink, "--out", out], spark) == 0
     assert rows_of(spark.read.parquet(f"{out}/audits/trade_count")) == [(1, 1, True)]
     assert dict(rows_of(spark.read.parquet(f"{out}/copy"), "topic", "key")) == {
-        "accepted": "ann",
+        "cleared": "ann",
         "snapshots": "ann",
         "accounts": "ann",
         "volume": "AAA",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators import estimates
 from tallyhall.plans import estimates as jobs
 from tallyhall.plans import estimates_sql
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -37,12 +37,14 @@ def test_active_holders(spark, datasets, dataset):
     assert_holder_estimates(rows_of(jobs.approx_active_holders(spark, datasets[dataset])), rows_of(exact))
 
 
-def test_holder_sketches_stay_small_in_a_crowd(crowd):
+def test_holder_sketches_stay_small_in_a_crowd_and_ignore_repeats(crowd):
     sketches = estimates.daily_holder_sketches(crowd)
     dated = crowd.selectExpr("*", "date_from_unix_date(int(unix_seconds(ts) div 86400)) AS trade_date")
     exact = dated.cube("symbol", "trade_date").agg(F.count("*"), F.count_distinct("holder"))
     assert_holder_estimates(rows_of(estimates.active_holders(sketches)), rows_of(exact))
-    assert max(len(sketch) for (sketch,) in rows_of(sketches, "sketch")) < 17_000
+    assert max(len(sketch) for (sketch,) in rows_of(sketches, "sketch")) < 66_000
+    repeated = estimates.daily_holder_sketches(crowd.union(crowd).repartition(3))
+    assert_same_rows(*(estimates.active_holders(daily).drop("trades") for daily in (repeated, sketches)))
 
 
 def assert_quantiles(found, values):

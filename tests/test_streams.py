@@ -45,6 +45,12 @@ class Inbox:
         (self.folder / f"_{name}").rename(self.folder / name)
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(setting):
+    with setting("spark.sql.shuffle.partitions", 2):
+        yield
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return partial(Inbox, spark, tmp_path)
