@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     source = live.add_mutually_exclusive_group()
     source.add_argument("--requests", help="folder to which Parquet files of the request log are added")
     source.add_argument("--topic", help="Kafka topic of requests; needs Spark's Kafka connector")
-    live.add_argument("--sink-format", help="a Spark streaming sink, such as kafka or json, that also gets the logs")
+    live.add_argument("--sink-format", help="a Spark streaming sink, such as kafka, that also gets all logs")
     for flag, form in (("--source-option", "KEY=VALUE"), ("--sink-option", "KEY=VALUE"), ("--sink-topic", "LOG=TOPIC")):
         live.add_argument(flag, action="append", default=[], type=lambda text: text.split("=", 1), metavar=form)
     live.add_argument("--every", help="trigger interval such as '5 seconds'; without it, catch up and stop")

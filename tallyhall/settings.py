@@ -25,5 +25,8 @@ LEDGER_SLICE_ROWS = Setting("spark.tallyhall.ledgerSliceRows", 100_000)
 # The requests through which one task relays a busy account before the state is stored.
 LEDGER_LEG_ROWS = Setting("spark.tallyhall.ledgerLegRows", 20_000_000)
 
+# The most Parquet bytes per core that a replay hands to a streaming job at once.
+REPLAY_BYTES_PER_CORE = Setting("spark.tallyhall.replayBytesPerCore", 128 * 1024 * 1024)
+
 # A graph with at most this many edges is solved in one task.
 SMALL_GRAPH_EDGES = Setting("spark.tallyhall.smallGraphEdges", 1_000_000)

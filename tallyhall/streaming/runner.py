@@ -4,6 +4,7 @@ Every job takes ``every``, a trigger interval such as ``"5 seconds"``. Without o
 has arrived and stops. Started again on the same ``out``, it goes on where it left off.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhall.functions.times import MICROS
+from tallyhall.settings import REPLAY_BYTES_PER_CORE
 from tallyhall.sources import folders
 from tallyhall.sources.journal import Journal
 from tallyhall.sources.outputs import concurrently
@@ -115,14 +117,17 @@ def replay(
 ) -> None:
     """Feed the archived tables ``names`` in seq order to the job ``start(*streams, out=out)``.
 
-    The rows not yet in ``out/inbox`` are delivered there in consecutive parts. After each part the
-    job is started, catches up and stops. With a single delivery nothing is copied, and the job
-    streams the tables where they are.
+    The rows not yet in ``out/inbox`` are delivered there in at least ``deliveries`` consecutive
+    parts, and in more if that keeps the micro-batches bounded. After each part the job is started,
+    catches up and stops. With a single delivery the job streams the tables where they are.
     """
     if deliveries == 1:
         # A pattern, because the file source takes a plain path only if it is a folder.
         wait_for(start(*(stream_table(spark, f"{tables}/{{{name}.parquet}}", name) for name in names), out=out))
         return
+    size = sum(folders.size_in_bytes(spark, f"{tables}/{name}.parquet") for name in names)
+    part_bytes = REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    deliveries = max(deliveries, math.ceil(size / part_bytes))
     inboxes = {name: f"{out}/inbox/{name}" for name in names}
     parts = {name: seq_ranges(_not_in(inboxes[name], read_table(spark, tables, name)), deliveries) for name in names}
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhall.operators import books
 from tallyhall.operators.catalogs import current_catalog
+from tallyhall.settings import REPLAY_BYTES_PER_CORE
 from tallyhall.sources.journal import Journal
 from tallyhall.sources.tables import stream_table
 from tallyhall.streaming import alerts, application, catalog, settlement, views, views_sql, windows, windows_sql
@@ -117,6 +118,15 @@ def test_replaying_a_log_that_has_grown_adds_only_its_new_rows(spark, tables, ou
         assert rows_of(totals, "total") == [(length,)]
 
 
+def test_a_long_log_is_replayed_in_more_batches(spark, tables, out, setting):
+    folder = tables(trade_outcomes=[outcome(2**power) for power in range(40)])
+    size = Path(folder, "trade_outcomes.parquet").stat().st_size
+    with setting(REPLAY_BYTES_PER_CORE.key, size // (4 * spark.sparkContext.defaultParallelism) + 1):
+        views.request_totals_stream(spark, folder, out)
+    published = rows_of(Journal(spark, out).changes(views.COUNTER_LOGS["validCount"]), "value")
+    assert [int.from_bytes(value) for (value,) in published] == [10, 20, 30, 40]
+
+
 def test_the_whole_brokerage_runs_live_and_passes_its_audits(spark, frame, inbox, out):
     log = inbox("request_log")
     openings = frame("account_openings", [opening(1, "ann", 100)])
