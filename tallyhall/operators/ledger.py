@@ -5,7 +5,7 @@ Positions are carried at weighted-average cost and valued at their holder's last
 
 Requests and accounts meet in one shuffle by holder, with no join. Cash is shared by all of a
 holder's symbols, so the verdicts of one holder form a chain that salting would break. A holder
-with more than a task's share of the log is cut into consecutive slices instead:
+with far more than a task's share of the log is cut into consecutive slices instead:
 
 1. The slices are sorted and packed, all at once.
 2. The bare account state is relayed through them, in legs of bounded length that are stored as
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from tallyhall.functions.expressions import IS_BUY, MONEY, WIDE_MONEY, unite, wide
 from tallyhall.operators.account_fold import REQUEST, UNCUT, pack_slices, relay_accounts, settle_slices
 from tallyhall.operators.requests import decode_requests
+from tallyhall.relational.joins import parallelism
 from tallyhall.relational.latest import latest
 from tallyhall.relational.timeline import Timeline, sample_for_slices, slice_count
 from tallyhall.settings import LEDGER_LEG_ROWS, LEDGER_SLICE_ROWS
@@ -33,6 +34,9 @@ from tallyhall.workspace import output_folder
 # The text that consumers of the rejected log get with a refused buy.
 NO_FUNDS_MESSAGE = "Insufficient funds"
 
+# Cutting costs a second pass over the log, which pays for a holder with this many tasks' fair shares.
+_BUSY_TASK_SHARES = 2
+
 _FEWEST_RECORDS_PER_TASK = 2_000
 _RECORDS_PER_SPLIT = 100_000
 
@@ -148,7 +152,7 @@ def settle(log: DataFrame, accounts: DataFrame, columns: Sequence[str], *, overd
         folded = _fold(requests, states, columns, overdraft)
     else:
         slices_per_leg = max(1, LEDGER_LEG_ROWS.get(log.sparkSession) // slice_rows)
-        requests, opening, closing = _relay(requests, states, timeline.slices, slices_per_leg, overdraft)
+        opening, closing = _relay(requests, states, timeline.slices, slices_per_leg, overdraft)
         folded = _fold(requests, unite(states, opening), columns, overdraft)
         if "account" in columns:
             folded = unite(folded, closing)
@@ -187,7 +191,8 @@ def _busy_holders(log: DataFrame, records: int) -> tuple[Timeline, int]:
     if slices < 2:
         return Timeline(["holder"], ["seq"]), records
     sample = decode_requests(sample_for_slices(log, records, slices)).where("well_formed")
-    return Timeline.from_sample(sample, ["holder"], ["seq"]), records // slices
+    min_share = _BUSY_TASK_SHARES / parallelism(log.sparkSession)
+    return Timeline.from_sample(sample, ["holder"], ["seq"], min_share), records // slices
 
 
 def _after_states(rows: DataFrame, states: DataFrame) -> DataFrame:
@@ -211,10 +216,9 @@ def _fold(requests: DataFrame, states: DataFrame, columns: Sequence[str], overdr
 
 def _relay(
     requests: DataFrame, states: DataFrame, slices: int, slices_per_leg: int, overdraft: bool
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``requests`` as stored, the state with which each slice opens, and the cut accounts' last states."""
+) -> tuple[DataFrame, DataFrame]:
+    """The state with which each slice opens, and the cut accounts' last states."""
     folder = output_folder(requests.sparkSession, "ledger-slices")
-    requests = write_table(requests, f"{folder}/requests")
     cut = requests.where(f"holder IS NOT NULL AND slice != {UNCUT}").selectExpr("holder", "slice", *REQUEST)
     packs = _walk(cut, ["holder", "slice"], pack_slices, "holder string, slice bigint, seq bigint, packed binary")
     packs = write_table(packs.selectExpr("*", f"slice div {slices_per_leg} AS leg"), f"{folder}/packs", "leg")
@@ -225,4 +229,4 @@ def _relay(
         relayed = _walk(_after_states(packs.where(f"leg = {leg}"), reached), ["holder"], relay, schema)
         reached = write_table(relayed, f"{folder}/states/{leg}").where("slice IS NULL")
     opened = requests.sparkSession.read.schema(schema).parquet(f"{folder}/states/*").where("slice IS NOT NULL")
-    return requests, opened, reached
+    return opened, reached

@@ -77,11 +77,14 @@ class Timeline:
         return cls.from_sample(sample_for_slices(rows, rows.count(), slice_count(rows.sparkSession)), keys, order)
 
     @classmethod
-    def from_sample(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Cut the keys that fill at least one slice of ``sample``."""
+    def from_sample(
+        cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str], min_share: float = 0
+    ) -> Timeline:
+        """Cut the keys that have more than one slice, and more than ``min_share``, of ``sample``."""
         key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
         drawn = sample.selectExpr(key_hash, *order).collect()
-        busy = {key for key, count in Counter(row[0] for row in drawn).items() if count > SAMPLES_PER_SLICE}
+        most = max(SAMPLES_PER_SLICE, min_share * len(drawn))
+        busy = {key for key, count in Counter(row[0] for row in drawn).items() if count > most}
         places = sorted(row[1:] for row in drawn if row[0] in busy)
         cuts = sorted(set(places[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]))
         if not cuts:

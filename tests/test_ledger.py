@@ -137,16 +137,19 @@ def test_reports_can_read_a_stored_ledger(spark, datasets, out):
         assert_same_rows(report(spark, "", ledger_table=f"{out}/ledger"), report(spark, datasets["awkward"]))
 
 
-@pytest.mark.parametrize("leg_rows", [100, 10_000])
-def test_cutting_busy_holders_into_slices_changes_nothing(spark, datasets, setting, leg_rows):
+@pytest.mark.parametrize(("tasks", "leg_rows"), [(8, 100), (32, 10_000)])
+def test_cutting_busy_holders_into_slices_changes_nothing(spark, datasets, setting, tasks, leg_rows):
     columns = [*STATE, "holder", "booked_at", "opened_seq", "positions", "account"]
     whole = [part.toArrow() for part in split_accounts(ledger_of(spark, datasets["awkward"], columns))]
     with (
         setting(LEDGER_SLICE_ROWS.key, 10),
         setting(LEDGER_LEG_ROWS.key, leg_rows),
+        setting("spark.sql.shuffle.partitions", tasks),
         setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7),
     ):
-        for sliced, expected in zip(split_accounts(ledger_of(spark, datasets["awkward"], columns)), whole):
+        settled = ledger_of(spark, datasets["awkward"], columns)
+        assert any("ledger-slices" in file for file in settled.inputFiles())
+        for sliced, expected in zip(split_accounts(settled), whole):
             assert_same_rows(sliced, expected)
 
 
@@ -158,6 +161,13 @@ def test_a_busy_holder_and_malformed_records_are_spread_over_tasks(spark, tables
         assert max(load for (load,) in rows_of(loads, "count")) < 800
 
 
+def test_a_busy_name_without_an_account_is_quarantined_whole(spark, tables, setting):
+    log = [request(seq, "stranger", "AAA", "BUY", 1, 1) for seq in range(300)]
+    with setting(LEDGER_SLICE_ROWS.key, 10):
+        ledger = settlement.settle_requests(spark, tables(account_openings=OPENINGS, request_log=log))
+    assert rows_of(ledger, "seq", "reason") == [(seq, "unknown_holder") for seq in range(300)]
+
+
 @given(st.integers(0, 10**30), st.integers(1, 10**12) | st.integers(1, 8))
 def test_division_agrees_with_exact_half_even(dividend, divisor):
     assert divide_half_even(dividend, divisor) == round(Fraction(dividend, divisor))
