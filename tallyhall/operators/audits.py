@@ -96,17 +96,18 @@ def last_volume_lines(count_lines: DataFrame) -> DataFrame:
 def trade_count_checks(count_lines: DataFrame, runs: DataFrame) -> DataFrame:
     """For each of ``runs``, whether its last counter equals the trades in its volume view.
 
-    Missing dumps agree at 0, so ``complete`` tells whether the run had both.
+    Missing dumps agree at 0, so ``complete`` tells whether the run had both. Counts too large to
+    report fail their run and no other.
     """
     last_lines = summarize(
         count_lines.where("usable"),
         ["run_id", "dump_kind", "symbol"],
-        "max_by(coalesce(counter, purchases + sales), line_id) AS trades",
+        "max_by(coalesce(counter, CAST(purchases AS decimal(20)) + sales), line_id) AS trades",
     )
     sides = summarize(
         unite(last_lines, runs),
         ["run_id"],
-        "max(trades) FILTER (WHERE dump_kind = 'counter') AS counter",
+        "bigint(max(trades) FILTER (WHERE dump_kind = 'counter')) AS counter",
         "count_if(dump_kind = 'volume') AS symbols",
         "coalesce(sum(trades) FILTER (WHERE dump_kind = 'volume'), 0) AS volume_total",
     )
@@ -114,7 +115,7 @@ def trade_count_checks(count_lines: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id",
         "coalesce(counter, 0) AS counter_total",
         "symbols",
-        "volume_total",
+        "try_cast(volume_total AS bigint) AS volume_total",
         "coalesce(counter, 0) = volume_total AS ok",
         "counter IS NOT NULL AND symbols > 0 AS complete",
     )

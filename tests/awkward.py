@@ -18,6 +18,7 @@ BROKEN = [None, "", " ", "null", "7", '"text"', "[]", "{}", '{"price":', "<html>
 NUMBERS = ["12.50", ".50", "7.", "+3", "1e2", 12.5, 7, "0", "-4", "0.00005", "0.00015", "9999999999999.9999"]
 NOT_NUMBERS = [None, True, "", "1,2", "NaN", "n/a", "12d", [1], {"price": 1}, "1e13", "-1e13"]
 NAMES = ["Alpha, Inc.", 'The "B" Fund', "", "Ünïcode\t\n", None, 5, {"en": "x"}]
+COMPACT = {"separators": (",", ":"), "ensure_ascii": False}
 
 
 class _Maker:
@@ -76,6 +77,8 @@ class _Maker:
                 fields = json.loads(row["payload"]) | {"price": self.number(), "transactionValue": self.number()}
                 fields["shares"] = self.pick([1, "2", 3.0, "1e1", 2**31 - 1, 2**31, 0, -1, 1.5, None])
                 row["payload"] = self.text(self.document(**fields, companyName=self.pick(NAMES), route={"shares": 0}))
+            elif self.chance(0.5):
+                row["payload"] = json.dumps(json.loads(row["payload"]) | {"price": 10.5, "companyName": "A"}, **COMPACT)
             if self.chance(0.04):
                 row = record(seq, self.pick(BROKEN), ts)
             rows.append(self.pick(rows) | {"seq": seq} if rows and self.chance(0.08) else row)

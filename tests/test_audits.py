@@ -55,6 +55,7 @@ def test_account_audit(spark, audit, out, last_line, verdicts):
         ([volume("A", 9, 9), volume("A", 2, 1), volume("B", 1, 0)], (4, 2, 4, True, True)),
         ([volume("A", 2, 1)], (4, 1, 3, False, True)),
         ([], (4, 0, 0, False, False)),
+        ([volume("A", 2**63 - 1, 1)], (4, 1, None, False, True)),
     ],
 )
 def test_trade_count_audit(spark, audit, out, volumes, expected):
