@@ -158,6 +158,20 @@ def test_a_closed_window_stays_closed_after_a_restart(spark, inbox, out, grace,
     assert found == [("A", at(0), first_window), ("A", at(5), 2), ("B", at(5), 1)]
 
 
+@pytest.mark.parametrize(("lateness", "counted"), [(None, 2), ("1 hour", 1)])
+def test_sliding_windows_drop_late_trades_only_if_asked_to(spark, inbox, out, lateness, counted):
+    start = partial(windows.start_sliding_volume, lateness=lateness)
+    feed(inbox("trade_outcomes"), start, out, [outcome(1), outcome(2, ts=at(days=1))], [outcome(3)])
+    trades = dict(rows_of(Journal(spark, out).read(windows.SLIDING_VOLUME), "window_start", "trades"))
+    assert [trades[at(-back)] for back in (0, 15, 30, 45)] == [counted] * 4
+
+
+def test_a_price_jump_across_a_restart_is_raised_once(spark, inbox, out):
+    deliveries = [[outcome(1, price=100)], [outcome(2, price=105), outcome(3, price=120)], [outcome(4, price=121)]]
+    feed(inbox("trade_outcomes"), alerts.start_price_jumps, out, *deliveries, [outcome(5, price=100)])
+    assert rows_of(Journal(spark, out).read(alerts.JUMP_LOG), "seq", "key") == [(3, "AAA"), (5, "AAA")]
+
+
 def test_an_older_snapshot_never_replaces_a_newer_one(spark, inbox, out):
     feed(inbox("account_snapshots"), views.start_accounts_view, out, [snapshot(5, value=50)], [snapshot(2, value=20)])
     assert rows_of(views.read_accounts_view(spark, out), "seq", "account_value", "first_value") == [(5, 50, 20)]
