@@ -4,6 +4,8 @@ Both iterate with joins and checkpoint every pass. The graphs here are summaries
 often tiny, so one whose edges have been counted and found few is solved in a single task instead.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,22 +25,44 @@ SCORE_TOLERANCE = 1e-11
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links (``low``, ``high``) with the least node of its ``component``.
 
-    Large graphs alternate the large-star and small-star steps of Kiveris et al. (2014), which
-    need a logarithmic number of passes even on a long chain.
+    It alternates the large-star and small-star steps of Kiveris et al. (2014), which need a
+    logarithmic number of passes even on a long chain. Before each pass every task combines the
+    edges it holds into stars, which saves most passes. A link from a node to itself is ignored.
     """
-    if links.count() <= SMALL_GRAPH_EDGES.get(links.sparkSession):
-        return links.select("low", "high").groupBy().applyInArrow(_label_components, "node string, component string")
-    edges = links.select("low", "high")
+    edges = _combined(links.select("low", "high"))
     while not _is_forest_of_stars(edges):
         both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, other)")
         large = _with_least_neighbour(both_ways).where("other > node").selectExpr("other AS node", "least AS other")
         hooked = _with_least_neighbour(materialize(large))
-        small = hooked.selectExpr("least AS low", "IF(other = least, node, other) AS high")
-        edges = materialize(small.distinct())
+        edges = _combined(hooked.selectExpr("least AS low", "IF(other = least, node, other) AS high"))
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return unite(edges.selectExpr("high AS node", "low AS component"), centres)
 
 
+def least_linked(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Merge classes along links between places. A label is the least place of its class."""
+    labels = labels.copy()
+    while (apart := labels[one] != labels[other]).any():
+        one, other = labels[one[apart]], labels[other[apart]]
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+    return labels
+
+
+def _combined(edges: DataFrame) -> DataFrame:
+    """Distinct edges with the same components, each Arrow batch having been reduced to stars."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = pa.concat_arrays(batch.columns).unique().sort()
+            places = np.arange(len(nodes))
+            centres = least_linked(places, *(pc.index_in(end, nodes).to_numpy() for end in batch.columns))
+            yield pa.record_batch({"low": nodes.take(centres), "high": nodes}).filter(centres != places)
+
+    return materialize(edges.hint("rebalance", "high").mapInArrow(to_stars, edges.schema.toNullable()).distinct())
+
+
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     return edges.join(lookup_table(summarize(edges, ["node"], "least(node, min(other)) AS least")), "node")
 
@@ -49,22 +73,6 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return summarize(ends, ["node"], "bool_or(is_leaf) AND count(*) > 1 AS unsettled").where("unsettled").isEmpty()
 
 
-def _label_components(links: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for ends in zip(links["low"].to_pylist(), links["high"].to_pylist()):
-        low, high = sorted(map(root, ends))
-        parents[high] = low
-    nodes = list(parents)
-    return pa.table({"node": nodes, "component": [root(node) for node in nodes]})
-
-
 def page_rank(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``score``, from distinct edges (``source``, ``node``, ``weight``).
 

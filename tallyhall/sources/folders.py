@@ -14,6 +14,12 @@ def _paths(spark: SparkSession, statuses) -> list[str]:
     return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and root that Spark takes it to have."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
