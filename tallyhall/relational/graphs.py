@@ -1,9 +1,10 @@
 """Connected components and PageRank on edge lists.
 
-Both iterate with joins and checkpoint every pass. The graphs here are summaries of the trades and
-often tiny, so one whose edges have been counted and found few is solved in a single task instead.
+Both iterate with joins and store every pass. Within a pass each task first does all that it can
+with the edges it holds, as a combiner does, which saves passes. The result doesn't depend on that.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import summarize, unite
 from tallyhall.relational.joins import lookup_table
-from tallyhall.settings import SMALL_GRAPH_EDGES
-from tallyhall.workspace import materialize
+from tallyhall.settings import EDGES_PER_TASK
+from tallyhall.workspace import materialize, stored
 
 DAMPING = 0.85
 
@@ -26,17 +27,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links (``low``, ``high``) with the least node of its ``component``.
 
     It alternates the large-star and small-star steps of Kiveris et al. (2014), which need a
-    logarithmic number of passes even on a long chain. Before each pass every task combines the
-    edges it holds into stars, which saves most passes. A link from a node to itself is ignored.
+    logarithmic number of passes even on a long chain. A link from a node to itself is ignored.
     """
-    edges = _combined(links.select("low", "high"))
-    while not _is_forest_of_stars(edges):
-        both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, other)")
-        large = _with_least_neighbour(both_ways).where("other > node").selectExpr("other AS node", "least AS other")
-        hooked = _with_least_neighbour(materialize(large))
-        edges = _combined(hooked.selectExpr("least AS low", "IF(other = least, node, other) AS high"))
-    centres = edges.selectExpr("low AS node", "low AS component").distinct()
-    return unite(edges.selectExpr("high AS node", "low AS component"), centres)
+    edges = links.select("low", "high")
+    while True:
+        edges = _combined(stored(edges))
+        ends = edges.selectExpr("explode(array(low, high)) AS node", "low")
+        nodes = stored(summarize(ends, ["node"], "min(low) AS least", "min(low) = max(low) AS in_one_star"))
+        if nodes.where("NOT in_one_star").isEmpty():
+            return nodes.selectExpr("node", "least AS component")
+        large = edges.join(lookup_table(nodes.selectExpr("node AS low", "least")), "low").select("high", "least")
+        large = stored(large)
+        small = large.join(lookup_table(summarize(large, ["high"], "min(least) AS low")), "high")
+        edges = small.selectExpr("low", "IF(least = low, high, least) AS high").distinct()
 
 
 def least_linked(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -50,64 +53,68 @@ def least_linked(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.n
     return labels
 
 
+def page_rank(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``score``, from distinct edges (``source``, ``node``, ``weight``).
+
+    Every node must occur in ``node``; a row with a null source only says that its node exists.
+    A walker on a node without outgoing edges jumps to any node. The nodes are dealt into blocks. A
+    pass sums the flow between blocks by a join, and lets the flow within each block settle.
+    """
+    blocks = _tasks(edges)
+
+    def block(node: str) -> str:
+        return f"pmod(xxhash64({node}), {blocks})"
+
+    outgoing = lookup_table(summarize(edges.where("source IS NOT NULL"), ["source"], "sum(weight) AS outgoing"))
+    moves = materialize(edges.join(outgoing, "source").selectExpr("source", "node", "weight / outgoing AS chance"))
+    within, between = (moves.where(f"{block('source')} {same} {block('node')}") for same in ("=", "!="))
+    ends = unite(edges.select("node"), moves.selectExpr("source AS node", "true AS leads_on"))
+    scores = materialize(summarize(ends, ["node"], "count(leads_on) > 0 AS leads_on", "1D AS score", "1D AS moved"))
+    while True:
+        sums = ("count(*)", "sum(score)", "sum(IF(leads_on, score, 0))", "sum(moved)")
+        count, total, led_on, moved = scores.selectExpr(*sums).first()
+        scores = scores.selectExpr("node", "leads_on", f"score / {total or 1}D AS score")
+        if not count or moved < SCORE_TOLERANCE:
+            return scores.drop("leads_on")
+        flows = between.join(scores.selectExpr("node AS source", "score"), "source")
+        arrivals = summarize(
+            unite(flows.selectExpr("node", "score * chance AS inflow"), scores),
+            ["node"],
+            f"{(1 - DAMPING * led_on / total) / count}D + {DAMPING}D * coalesce(sum(inflow), 0) AS arriving",
+            "max(score) AS score",
+            "max(leads_on) AS leads_on",
+        )
+        grouped = unite(arrivals, within).selectExpr("*", f"{block('node')} AS block").groupBy("block")
+        scores = materialize(grouped.applyInArrow(_settled, "node string, leads_on boolean, score double, moved double"))
+
+
+def _tasks(edges: DataFrame) -> int:
+    return max(math.ceil(edges.count() / EDGES_PER_TASK.get(edges.sparkSession)), 1)
+
+
 def _combined(edges: DataFrame) -> DataFrame:
-    """Distinct edges with the same components, each Arrow batch having been reduced to stars."""
+    """Edges with the same components, those of each task having been reduced to stars."""
+    most = 2 * EDGES_PER_TASK.get(edges.sparkSession)
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = pa.concat_arrays(batch.columns).unique().sort()
+        for held in batches:
+            while len(held) < most and (more := next(batches, None)) is not None:
+                held = pa.concat_batches([held, more])
+            nodes = pa.concat_arrays(held.columns).unique().sort()
             places = np.arange(len(nodes))
-            centres = least_linked(places, *(pc.index_in(end, nodes).to_numpy() for end in batch.columns))
+            centres = least_linked(places, *(pc.index_in(end, nodes).to_numpy() for end in held.columns))
             yield pa.record_batch({"low": nodes.take(centres), "high": nodes}).filter(centres != places)
 
-    return materialize(edges.hint("rebalance", "high").mapInArrow(to_stars, edges.schema.toNullable()).distinct())
-
+    return stored(edges.coalesce(_tasks(edges)).mapInArrow(to_stars, edges.schema))
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(lookup_table(summarize(edges, ["node"], "least(node, min(other)) AS least")), "node")
 
-
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has that one edge only."""
-    ends = edges.selectExpr("stack(2, low, false, high, true) AS (node, is_leaf)")
-    return summarize(ends, ["node"], "bool_or(is_leaf) AND count(*) > 1 AS unsettled").where("unsettled").isEmpty()
-
-
-def page_rank(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``score``, from distinct edges (``source``, ``node``, ``weight``).
-
-    Every node must occur in ``node``; a row with a null source only says that its node exists.
-    A walker on a node without outgoing edges jumps to any node.
-    """
-    if edges.count() <= SMALL_GRAPH_EDGES.get(edges.sparkSession):
-        return edges.groupBy().applyInArrow(_rank_nodes, "node string, score double")
-    moves = edges.where("source IS NOT NULL")
-    outgoing = lookup_table(summarize(moves, ["source"], "sum(weight) AS outgoing"))
-    moves = materialize(moves.join(outgoing, "source").selectExpr("source", "node", "weight / outgoing AS chance"))
-    nodes = materialize(edges.select("node").distinct())
-    count = nodes.count()
-    scores = nodes.selectExpr("node", f"1D / {count} AS score")
-    moved = 1.0
-    while moved >= SCORE_TOLERANCE:
-        flows = moves.join(scores.toDF("source", "score"), "source").selectExpr("node", "score * chance AS inflow")
-        followed = f"{DAMPING}D * coalesce(sum(inflow), 0) AS followed"
-        step = materialize(summarize(unite(flows, scores), ["node"], followed, "max(score) AS previous"))
-        jumped = (1 - step.selectExpr("sum(followed)").collect()[0][0]) / count
-        scores = step.selectExpr("node", f"followed + {jumped}D AS score")
-        moved = step.selectExpr(f"sum(abs(followed + {jumped}D - previous))").collect()[0][0]
-    return scores
-
-
-def _rank_nodes(edges: pa.Table) -> pa.Table:
-    nodes = edges["node"].unique()
-    moves = edges.drop_null()
-    source, target = (pc.index_in(moves[end], nodes).to_numpy() for end in ("source", "node"))
-    weight = moves["weight"].to_numpy()
-    chance = weight / np.bincount(source, weight, len(nodes))[source]
-    scores = np.full(len(nodes), 1 / len(nodes))
-    moved = 1.0
-    while moved >= SCORE_TOLERANCE:
-        followed = DAMPING * np.bincount(target, scores[source] * chance, len(nodes))
-        previous, scores = scores, followed + (1 - followed.sum()) / len(nodes)
+def _settled(block: pa.Table) -> pa.Table:
+    """The scores of a block's nodes if what is ``arriving`` from outside stays as it is."""
+    nodes, moves = block.filter(block["source"].is_null()), block.filter(block["source"].is_valid())
+    source, target = (pc.index_in(moves[end], nodes["node"].combine_chunks()).to_numpy() for end in ("source", "node"))
+    chance, arriving, before = moves["chance"].to_numpy(), nodes["arriving"].to_numpy(), nodes["score"].to_numpy()
+    scores, moved = before, 1.0
+    while moved >= SCORE_TOLERANCE * scores.sum() / 10:
+        previous, scores = scores, arriving + DAMPING * np.bincount(target, scores[source] * chance, len(nodes))
         moved = np.abs(scores - previous).sum()
-    return pa.table({"node": nodes, "score": scores})
+    return pa.table({"node": nodes["node"], "leads_on": nodes["leads_on"], "score": scores, "moved": abs(scores - before)})

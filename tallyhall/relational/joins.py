@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyhall.functions.expressions import summarize, unite
+from tallyhall.session import SPLIT_HOT_KEYS, set_defaults
 from tallyhall.settings import BROADCAST_BYTES
 from tallyhall.workspace import materialize
 
@@ -18,8 +20,26 @@ def parallelism(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to be copied to every executor."""
-    limit = BROADCAST_BYTES.get(table.sparkSession)
-    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0] <= limit
+    size = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
+    measured = _a_task_per_core(table).selectExpr(f"coalesce(sum({size}), 0)").collect()[0][0]
+    return measured <= BROADCAST_BYTES.get(table.sparkSession)
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """About the memory that ``value`` takes in a row of a hash table."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return f"{_bytes_of(f'map_keys({value})', keys)} + {_bytes_of(f'map_values({value})', values)}"
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 16L, (size, item) -> size + {_bytes_of('item', kind.elementType)}), 8)"
+    return f"16L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "16L"
+
+
+def _a_task_per_core(table: DataFrame) -> DataFrame:
+    """A checkpoint keeps all partitions of its shuffle, however empty; a quick pass needs no task for each."""
+    return table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -30,7 +50,10 @@ def lookup_table(table: DataFrame) -> DataFrame:
     cannot when a side comes straight out of an aggregation on the join key.
     """
     table = materialize(table)
-    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+    if fits_broadcast(table):
+        return _a_task_per_core(table).hint("broadcast")
+    set_defaults(table.sparkSession, SPLIT_HOT_KEYS)
+    return table.hint("merge")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

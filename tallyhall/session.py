@@ -4,19 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The jobs turn on these two groups in any session that doesn't set them, because their scaling rests on them.
+
+# Without this, a hot key's partition is not split if the join feeds an aggregation on the same key.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# The views keep state for every holder and window, more than fits on the executors' heaps.
+STATE_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
+    **STATE_OFF_HEAP,
     # Parquet keeps minimum and maximum statistics for this encoding, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The views keep state for every holder and window, more than fits on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Writing a few partitions at once saves sorting the rows by partition.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A micro-batch of the whole application compiles more classes than the default cache holds.
@@ -29,3 +38,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch the session; ``master`` is left to spark-submit unless given."""
     builder = SparkSession.builder.appName("tallyhall").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of ``settings`` that its owner has not chosen."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

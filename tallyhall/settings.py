@@ -28,5 +28,5 @@ LEDGER_LEG_ROWS = Setting("spark.tallyhall.ledgerLegRows", 20_000_000)
 # The most Parquet bytes per core that a replay hands to a streaming job at once.
 REPLAY_BYTES_PER_CORE = Setting("spark.tallyhall.replayBytesPerCore", 128 * 1024 * 1024)
 
-# A graph with at most this many edges is solved in one task.
-SMALL_GRAPH_EDGES = Setting("spark.tallyhall.smallGraphEdges", 1_000_000)
+# The edges of a graph that one task works on in a pass.
+EDGES_PER_TASK = Setting("spark.tallyhall.edgesPerTask", 250_000)

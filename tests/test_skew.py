@@ -8,7 +8,7 @@ import pytest
 from tallyhall.relational.graphs import DAMPING, connected_components, page_rank
 from tallyhall.relational.joins import lookup_table, tiled_join
 from tallyhall.relational.timeline import Timeline, last, peak, total
-from tallyhall.settings import BROADCAST_BYTES, SMALL_GRAPH_EDGES
+from tallyhall.settings import BROADCAST_BYTES, EDGES_PER_TASK
 from tests.support import assert_same_rows, rows_of
 
 ROWS = 9_000
@@ -83,25 +83,25 @@ def test_tiled_join_equals_a_plain_join_and_spreads_a_crowded_key(spark):
     assert max(loads)[0] < 200 * 150 / 3
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 1000])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, setting, small_graph_edges):
+@pytest.mark.parametrize("edges_per_task", [1, 20, 1000])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, setting, edges_per_task):
     names = [f"n{number:03d}" for number in range(90)]
     random.Random(3).shuffle(names)
     chain, star, cycle = names[:50], names[50:80], names[80:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), *zip(cycle, [*cycle[1:], cycle[0]])]
     links = spark.createDataFrame([sorted(edge) for edge in edges], "low string, high string")
-    with setting(SMALL_GRAPH_EDGES.key, small_graph_edges):
+    with setting(EDGES_PER_TASK.key, edges_per_task), setting("spark.sql.execution.arrow.maxRecordsPerBatch", 1):
         found = rows_of(connected_components(links))
     assert found == sorted((name, min(group)) for group in (chain, star, cycle) for name in group)
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 1000])
-def test_page_rank_solves_the_walk_exactly(spark, setting, small_graph_edges):
+@pytest.mark.parametrize("edges_per_task", [30, 1000])
+def test_page_rank_solves_the_walk_exactly(spark, setting, edges_per_task):
     weights = np.random.default_rng(5).integers(0, 4, (12, 12))
     weights[:3] = weights[:, 0] = 0
     edges = [(f"{one:02d}", f"{other:02d}", int(weights[one, other])) for one, other in zip(*weights.nonzero())]
     edges += [(None, f"{node:02d}", 1) for node in range(12)]
-    with setting(SMALL_GRAPH_EDGES.key, small_graph_edges):
+    with setting(EDGES_PER_TASK.key, edges_per_task):
         ranks = rows_of(page_rank(spark.createDataFrame(edges, "source string, node string, weight bigint")))
     moves = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
     visits = np.linalg.solve(np.eye(12) - DAMPING * moves.T, np.ones(12))
