@@ -21,17 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import summarize, unite
-from tallyhall.llm.corpus import KEY, keyed_texts, with_results
+from tallyhall.llm.corpus import KEY, TEXT, keyed_texts, with_results
 from tallyhall.llm.sequences import allowed_edits, labelled, order_sketch, shingles, within_edits
 from tallyhall.llm.task_side import cut_at, portions, word_hashes
 from tallyhall.llm.tiles import deal_into_tiles, per_tile
 from tallyhall.relational.graphs import connected_components
 from tallyhall.relational.joins import lookup_table
-from tallyhall.workspace import materialize, stored
+from tallyhall.workspace import stored
 
 # The shingles on either side of a tile.
 TILE_SHINGLES = 500_000
 
+_DIGEST = f"unhex(md5({TEXT}))"
+_FIRST_KEY = "min_by(key, struct(key.doc_id IS NULL, key))"
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -121,86 +124,72 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
     a hash of their texts. Every row stays, and rows that repeat an id and text get the same result.
     Columns with the two names are replaced.
     """
-    defaults = {"class_id": F.col("doc_id").cast("bigint"), "kept": F.lit(True)}
-    return with_results(documents, _verdicts(documents, method), defaults)
+    classed = with_results(documents, _keepers(documents, method).toDF("key", "kept"), {"kept": F.expr(KEY)}, _DIGEST)
+    return classed.withColumns({"class_id": F.expr("kept.doc_id"), "kept": F.expr(f"kept = {KEY}")})
 
 
 def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Exactly one row of each class of ``near_duplicate_classes``, even if that row is repeated."""
-    verdicts = stored(_verdicts(documents, method))
-    rows = documents.selectExpr(f"{KEY} AS key", "struct(*) AS record")
-    single = rows.join(lookup_table(verdicts.where("NOT kept OR repeats > 1").select("key")), "key", "left_anti")
-    repeated = verdicts.where("kept AND repeats > 1").select("key")
-    if not repeated.isEmpty():
-        single = unite(single, rows.join(lookup_table(repeated), "key", "left_semi").dropDuplicates(["key"]))
-    return single.select("record.*")
+    keepers = lookup_table(_keepers(documents, method))
+    rows = documents.selectExpr(f"{_DIGEST} AS digest", f"{KEY} AS key", "struct(*) AS record")
+    kept = rows.join(keepers, "key", "left_semi").dropDuplicates(["key"])
+    return unite(rows.join(keepers, "digest", "left_anti"), kept).select("record.*")
 
 
-def _verdicts(documents: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ``key``, ``class_id``, ``kept`` and ``repeats`` of the documents in classes of several rows."""
+def _keepers(documents: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The ``digest`` of each text in a class of several rows, and the ``key`` of that class's first document."""
     texts = keyed_texts(documents)
-    sketched = stored(
-        texts.select(
-            "key",
-            F.unhex(F.md5("text")).alias("digest"),
-            F.monotonically_increasing_id().alias("row"),
-            method.buckets(F.col("text")).alias("buckets"),
-        )
-    )
-    first = ["min(row) AS node", "min_by(key, row) AS key", "any_value(buckets) AS buckets", "count(*) AS copies"]
-    nodes = stored(summarize(sketched, ["digest"], *first))
-
-    members = nodes.selectExpr("node", "explode(buckets) AS bucket")
+    sketched = texts.select("key", F.expr(f"{_DIGEST} AS digest"), method.buckets(F.col("text")).alias("buckets"))
+    nodes = summarize(sketched, ["digest"], f"{_FIRST_KEY} AS key", "any_value(buckets) AS buckets", "count(*) AS copies")
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+    members = nodes.selectExpr("node", "key", "explode(buckets) AS bucket")
     shared = summarize(members, ["bucket"], "min(node) AS leader", "count(*) AS size").where("size > 1")
     members = stored(members.join(lookup_table(shared), "bucket"))
-    wanted = lookup_table(nodes.join(members.select("node").distinct(), "node").select("key", "node"))
-    contenders = texts.join(wanted, "key").select("node", _packed_words(F.col("text")).alias("words"))
+    wanted = lookup_table(summarize(members, ["key", "node"], "array_remove(collect_set(leader), node) AS leaders"))
+    contenders = texts.join(wanted, "key").select("node", "leaders", _packed_words(F.col("text")).alias("words"))
     components = _components(members, stored(contenders.dropDuplicates(["node"])), method)
 
     grouped = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    grouped = lookup_table(grouped.selectExpr("digest", "coalesce(component, node) AS component"))
-    classed = stored(summarize(sketched.join(grouped, "digest"), ["key", "component"], "count(*) AS repeats"))
-    keepers = summarize(classed, ["component"], "min_by(key, struct(key.doc_id IS NULL, key)) AS keeper")
-    verdicts = classed.join(lookup_table(keepers), "component")
-    return verdicts.selectExpr("key", "keeper.doc_id AS class_id", "key = keeper AS kept", "repeats")
+    grouped = stored(grouped.selectExpr("digest", "key", "coalesce(component, node) AS component"))
+    firsts = lookup_table(summarize(grouped, ["component"], f"{_FIRST_KEY} AS key"))
+    return grouped.drop("key").join(firsts, "component").select("digest", "key")
 
 
 def _components(members: DataFrame, contenders: DataFrame, method: OrderMinHash) -> DataFrame:
-    pairs = members.where("node != leader").select("leader", "node").distinct()
-    # The leader's side comes last and is a plain shuffled join, in which Spark splits a popular leader's rows.
-    pairs = pairs.join(contenders, "node").join(contenders.toDF("leader", "leader_words").hint("merge"), "leader")
+    words = contenders.select("node", "words")
+    followers = contenders.selectExpr("node", "words", "explode(leaders) AS leader")
+    # A plain shuffled join, in which Spark splits a popular leader's rows.
+    pairs = followers.join(words.toDF("leader", "leader_words").hint("merge"), "leader")
     links = pairs.where(method.aligns(F.col("words"), F.col("leader_words")))
-    components = materialize(connected_components(links.selectExpr("leader AS low", "node AS high")))
+    components = connected_components(links.selectExpr("leader AS low", "node AS high"))
 
     crowds = members.where("size > 2").join(components, "node", "left")
-    undecided = _in_mixed_buckets(crowds.selectExpr("bucket", "node", "coalesce(component, node) AS component"))
-    if not undecided.isEmpty():
-        undecided = _in_mixed_buckets(undecided.join(_could_cross(undecided, contenders, method), "node"))
-    if undecided.isEmpty():
+    crowds = stored(crowds.selectExpr("bucket", "node", "coalesce(component, node) AS component"))
+    crowds = stored(crowds.join(_could_cross(crowds, words, method), "node"))
+    if crowds.isEmpty():
         return components
-    sides = undecided.withColumn("is_left", F.expr("explode(IF(component = main, array(false), array(false, true)))"))
-    tiled = deal_into_tiles(sides, "length", TILE_SHINGLES, TILE_SHINGLES).join(contenders, "node")
+    shares = summarize(crowds, ["bucket", "component"], "count(*) AS share")
+    crowds = crowds.join(lookup_table(summarize(shares, ["bucket"], "max_by(component, share) AS main")), "bucket")
+    # Only the strays from a bucket's main component are on the left, so that its own members never meet.
+    sides = crowds.withColumn("is_left", F.expr("explode(IF(component = main, array(false), array(false, true)))"))
+    tiled = deal_into_tiles(sides, "length", TILE_SHINGLES, TILE_SHINGLES).join(words, "node")
     further = per_tile(tiled, lambda tile: method.link_tile(tile), "low bigint, high bigint")
     return connected_components(unite(further, components.selectExpr("component AS low", "node AS high")))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the ``main`` one, which has most members."""
-    members = materialize(members.drop("main"))
-    shares = summarize(members, ["bucket", "component"], "count(*) AS share")
-    buckets = summarize(shares, ["bucket"], "max_by(component, share) AS main", "count(*) AS components")
-    return stored(members.join(lookup_table(buckets.where("components > 1").drop("components")), "bucket"))
+def _could_cross(crowds: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The ``node`` and ``length`` of texts in mixed buckets that share enough with all other components together."""
 
+    def mixed(rows: DataFrame, key: str) -> DataFrame:
+        spans = summarize(rows, [key], "min(component) < max(component) AS is_mixed")
+        return rows.join(lookup_table(spans.where("is_mixed").select(key)), key, "left_semi")
 
-def _could_cross(members: DataFrame, contenders: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ``node`` and ``length`` of texts that share enough shingles with all other components together."""
-    texts = members.select("node", "component").distinct().join(contenders, "node")
+    texts = stored(mixed(crowds, "bucket").select("node", "component").dropDuplicates(["node"]).join(words, "node"))
     length = F.expr(f"greatest(length(words) DIV 4 - {method.shingle_words} + 1, 1) AS length")
     elements = texts.select("node", "component", length, F.explode(method.elements(F.col("words"))).alias("element"))
-    crossing = summarize(elements, ["element"], "min(component) < max(component) AS crosses").where("crosses")
-    shared = elements.join(lookup_table(crossing.select("element")), "element", "left_semi")
-    enough = f"count(*) >= round({method.similarity}D * length, 6) AS enough"
-    return summarize(shared, ["node", "length"], enough).where("enough").drop("enough")
+    enough = f"count(*) >= round({method.similarity}D * max(length), 6) AS enough"
+    return summarize(mixed(elements, "element"), ["node"], "max(length) AS length", enough).where("enough").drop("enough")
 
 
 def _packed_words(text: Column) -> Column:
