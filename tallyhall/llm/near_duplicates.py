@@ -140,8 +140,8 @@ def _keepers(documents: DataFrame, method: OrderMinHash) -> DataFrame:
     """The ``digest`` of each text in a class of several rows, and the ``key`` of that class's first document."""
     texts = keyed_texts(documents)
     sketched = texts.select("key", F.expr(f"{_DIGEST} AS digest"), method.buckets(F.col("text")).alias("buckets"))
-    nodes = summarize(sketched, ["digest"], f"{_FIRST_KEY} AS key", "any_value(buckets) AS buckets", "count(*) AS copies")
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
+    first = (f"{_FIRST_KEY} AS key", "any_value(buckets) AS buckets", "count(*) AS copies")
+    nodes = stored(summarize(sketched, ["digest"], *first).withColumn("node", F.monotonically_increasing_id()))
 
     members = nodes.selectExpr("node", "key", "explode(buckets) AS bucket")
     shared = summarize(members, ["bucket"], "min(node) AS leader", "count(*) AS size").where("size > 1")
@@ -189,7 +189,8 @@ def _could_cross(crowds: DataFrame, words: DataFrame, method: OrderMinHash) -> D
     length = F.expr(f"greatest(length(words) DIV 4 - {method.shingle_words} + 1, 1) AS length")
     elements = texts.select("node", "component", length, F.explode(method.elements(F.col("words"))).alias("element"))
     enough = f"count(*) >= round({method.similarity}D * max(length), 6) AS enough"
-    return summarize(mixed(elements, "element"), ["node"], "max(length) AS length", enough).where("enough").drop("enough")
+    shared = summarize(mixed(elements, "element"), ["node"], "max(length) AS length", enough)
+    return shared.where("enough").drop("enough")
 
 
 def _packed_words(text: Column) -> Column:

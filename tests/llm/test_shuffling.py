@@ -62,6 +62,7 @@ def test_written_shards_lie_in_slot_order(table, out):
 
 def test_fewer_rows_than_shards_and_none_at_all(spark, corpus):
     rows = shuffled_shards(spark, corpus(documents=[(1, "é"), (2, None)])).collect()
-    assert sorted(row[:4] + row[5:] for row in rows) == [(1, 18, 235179326, "rows", 0, None), (2, 16, 0, "rows", 0, None)]
+    described = sorted(row[:4] + row[5:] for row in rows)
+    assert described == [(1, 18, 235179326, "rows", 0, None), (2, 16, 0, "rows", 0, None)]
     assert_even_and_gapless(rows, 40)
     assert shuffled_shards(spark, corpus()).collect() == []

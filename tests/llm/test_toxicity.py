@@ -35,7 +35,7 @@ def model(table):
 
 
 def test_chances_follow_the_discounting_and_backoff_formula():
-    words = pd.DataFrame({"word": [1, 2], "kinds0": [0, 6], "kinds1": [2, 1], "shared": [2, 6], "telling": [True, False]})
+    words = pd.DataFrame({"word": [1, 2], "kinds0": [0, 6], "kinds1": [2, 1], "shared": [2, 6], "telling": [1, 0]})
     bigrams = pd.DataFrame({"bigram": [2 << 32 | 1], "uses0": [0], "uses1": [3], "context0": [9], "context1": [5]})
     models = ClassModels(words, Row(kinds0=8, kinds1=4, shared=10), bigrams)
     shared = (2 - 0.75) / 10
