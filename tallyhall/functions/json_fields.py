@@ -17,13 +17,21 @@ AMOUNT_LIMIT = 10**13
 # Holds any such amount with enough places to check and round it.
 EXACT_NUMBER = "decimal(38,24)"
 
+# The 20th significant digit, if anything but zeros starts there. Made a 5, it keeps the digits that
+# the cast discards from moving an amount onto or across a limit, a tie or a whole number.
+_STICKY_DIGIT = r"^([^1-9eE]*+(?:[0-9][.]?+){19})(?=[0.]*+[1-9])[0-9]"
+_NOT_NEGATIVE = r"(?!-[0.]*+[1-9])"
+
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add the variant ``doc``: column ``text`` parsed, or null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     an array's first element, and is complete only if its own hash turns up as the second.
+
+    Of a repeated key the last value counts. Spark has only a session setting for that, which is turned on.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = rows.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS _sealed")
     complete = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
     return sealed.selectExpr("*", f"IF({complete}, variant_get(_sealed, '$[0]'), NULL) AS doc").drop("_sealed")
@@ -44,9 +52,15 @@ def members_at(doc: str, path: str) -> str:
     return f"map_values(try_variant_get({doc}, '{path}', 'map<string,variant>'))"
 
 
-def number_at(doc: str, path: str, as_type: str = EXACT_NUMBER) -> str:
-    """The number or numeric string at ``path``; null if it is neither or doesn't fit the type."""
-    digits = f"regexp_substr(try_variant_get({doc}, '{path}', 'string'), r'{NUMBER_PATTERN}')"
+def number_at(doc: str, path: str, as_type: str = EXACT_NUMBER, *, signed: bool = True) -> str:
+    """The number or numeric string at ``path``; null if it is neither or doesn't fit the type.
+
+    Unless ``signed``, a number below zero by however little is null too.
+    """
+    pattern = NUMBER_PATTERN if signed else _NOT_NEGATIVE + NUMBER_PATTERN
+    digits = f"regexp_extract(try_variant_get({doc}, '{path}', 'string'), r'{pattern}', 0)"
+    if as_type == EXACT_NUMBER:
+        digits = rf"regexp_replace({digits}, r'{_STICKY_DIGIT}', r'$1\5')"
     return f"try_cast({digits} AS {as_type})"
 
 

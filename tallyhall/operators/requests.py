@@ -1,5 +1,7 @@
 """Decoding the raw request log, and the reports that need no settlement."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import MONEY, evaluate_once, money_sum, summarize, wide
@@ -24,7 +26,7 @@ def decode_requests(log: DataFrame) -> DataFrame:
     A well-formed payload is one JSON object with a holder, a symbol and a side as strings, a
     positive whole number of shares, and a price and a value that are not negative.
 
-    Decoding is the main cost of every job on the log. Nearly all payloads are plain and are read
+    Decoding is the main cost of every job on the log. Nearly all payloads are ``plain`` and are read
     by one regular expression; only the rest go through the JSON parser.
     """
     split = log.selectExpr("*", f"{_plain_parts('payload')} AS parts")
@@ -37,9 +39,9 @@ def decode_requests(log: DataFrame) -> DataFrame:
             AND price >= 0 AND price < {AMOUNT_LIMIT}BD
             AND transaction_value >= 0 AND transaction_value < {AMOUNT_LIMIT}BD AS passes""",
     )
-    fields = checked.selectExpr(*log.columns, *map(_final_value, REQUEST.fields))
+    fields = checked.selectExpr(*log.columns, "irregular IS NULL AS plain", *map(_final_value, REQUEST.fields))
     decoded = evaluate_once(fields, *REQUEST_FIELDS)
-    return decoded.selectExpr(*log.columns, "holder IS NOT NULL AS well_formed", *REQUEST_FIELDS)
+    return decoded.selectExpr(*log.columns, "holder IS NOT NULL AS well_formed", *REQUEST_FIELDS, "plain")
 
 
 def _plain_member(field: Field) -> str:
@@ -60,7 +62,7 @@ def _plain_parts(payload: str) -> str:
 
 
 def _parsed_value(field: Field) -> str:
-    read = string_at if field.type == "string" else number_at
+    read = string_at if field.type == "string" else partial(number_at, signed=False)
     return f"{read('doc', f'$.{field.name}')} AS {field.column}"
 
 

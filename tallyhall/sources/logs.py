@@ -11,12 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import MONEY, WIDE_MONEY
+from tallyhall.functions.json_fields import with_document
 
 LOG_SCHEMA = "seq bigint, ts timestamp, log_name string, key string, value string"
 
 # Room for this many partitions is left between the sequence numbers made from a topic's offsets.
 MAX_TOPIC_PARTITIONS = 65_536
 
+_OFFSETS_PER_MILLISECOND = 2**21
+
 
 class Field(NamedTuple):
     """A member of a JSON value and the column it holds; ``quoted`` numbers travel as strings."""
@@ -108,10 +111,19 @@ def log_records(rows: DataFrame, log_name: str, key: str, value: str, *kept: str
 
 
 def verdict_logs(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted log and the rejected log, keyed by holder."""
+    """The accepted log and the rejected log, keyed by holder.
+
+    Where a row has the request's ``payload``, that payload's further fields are published too.
+    """
+    value = VERDICT.json
+    if "payload" in outcomes.columns:
+        known = ", ".join(f"'{field.name}'" for field in VERDICT.fields)
+        others = f"map_filter(try_variant_get(doc, '$', 'map<string,variant>'), (name, item) -> name NOT IN ({known}))"
+        outcomes = with_document(outcomes, "payload").selectExpr("*", f"{value} AS own", f"to_json({others}) AS others")
+        value = "IF(others != '{}', concat(left(own, length(own) - 1), ',', substr(others, 2)), own)"
     return (
-        log_records(outcomes.where("accepted"), "accepted", "holder", VERDICT.json),
-        log_records(outcomes.where("NOT accepted"), "rejected", "holder", VERDICT.json),
+        log_records(outcomes.where("accepted"), "accepted", "holder", value),
+        log_records(outcomes.where("NOT accepted"), "rejected", "holder", value),
     )
 
 
@@ -153,16 +165,29 @@ def counter_value(encoded: str) -> str:
     return f"bigint(conv(hex({encoded}), 16, -10))"
 
 
-def request_log_from_topic(messages: DataFrame) -> DataFrame:
+def request_log_from_topic(messages: DataFrame, *, partitioned: bool = False) -> DataFrame:
     """Rows of Spark's Kafka source as a request log.
 
     The resulting ``seq`` is unique and keeps the order within each topic partition, and so within
-    each holder, which is all that settlement needs. The windowed view needs one order across all
-    holders, and so a topic with a single partition.
+    each holder, which is all that settlement needs. It is no order across partitions, and the
+    windowed view would take on-time trades for late. So a message from any partition but the first
+    is an error, unless the caller says that the topic is ``partitioned`` and goes without that view.
     """
+    refusal = "raise_error('The topic has several partitions, which give the 5-second view no common order')"
+    partition = "partition" if partitioned else f"IF(partition = 0, 0, {refusal})"
     return messages.selectExpr(
-        f"offset * {MAX_TOPIC_PARTITIONS} + partition AS seq",
+        f"offset * {MAX_TOPIC_PARTITIONS} + {partition} AS seq",
         "timestamp AS ts",
         "string(key) AS record_key",
         "string(value) AS payload",
     )
+
+
+def records_from_topics(messages: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source, with headers, as ``topic``, ``seq``, ``ts``, ``key`` and ``value``.
+
+    Records without a ``seq`` header are ordered by their timestamps, and within a millisecond by offset.
+    """
+    stated = "try_cast(string(get(filter(headers, header -> header.key = 'seq'), 0).value) AS bigint)"
+    implied = f"unix_millis(timestamp) * {_OFFSETS_PER_MILLISECOND} + offset % {_OFFSETS_PER_MILLISECOND}"
+    return messages.selectExpr("topic", f"coalesce({stated}, {implied}) AS seq", "timestamp AS ts", "key", "value")

@@ -2,9 +2,12 @@
 
 import json
 
+import pytest
+from pyspark.errors import PySparkException
+
 from tallyhall.operators.quotes import classify_quotes
 from tallyhall.operators.requests import REQUEST_FIELDS, decode_requests
-from tallyhall.plans import settlement
+from tallyhall.plans import audits, catalog, settlement
 from tallyhall.sources.logs import request_log_from_topic
 from tests.support import at, money, quote, record, rows_of
 
@@ -23,6 +26,8 @@ def decoded(frame, payloads, *columns):
 def test_numbers_may_be_quoted_and_are_rounded_half_even(frame):
     values = {"12.50": "12.5", 12.5: "12.5", ".50": "0.5", "7": "7", "1e2": "100", "-0": "0", "0.00005": "0"}
     values |= {"0.00015": "0.0002", "0.000050000001": "0.0001", "9999999999999.9999": "9999999999999.9999"}
+    values |= {"1.00005000000000000000000000001": "1.0001", "1.00014999999999999999999999999": "1.0001", "1e-30": "0"}
+    values |= {"100005000000000000000000000000001e-32": "1.0001", "1.00005000000000000000000000000": "1"}
     got = decoded(frame, [payload(transactionValue=value) for value in values], "transaction_value")
     assert got == [(money(expected),) for expected in values.values()]
 
@@ -36,6 +41,7 @@ def test_malformed_payloads_have_no_fields(frame):
     not_amounts = ["1,2", "NaN", "Infinity", "", " 1", "1e13", "-0.00001", "1e-999999999", "١٢", None, True, [1]]
     payloads = [
         *(payload(price=value) for value in not_amounts),
+        *(payload(price="-1e-30"), payload(price=-1e-30), payload(shares="1.0000000000000000000000000001")),
         *(payload(shares=value) for value in (0, -1, 7.9, "many", 2**31, 10**30)),
         *(payload(**{name: value}) for name in ("name", "symbol", "transactionType") for value in (None, 7, {})),
         *(payload() + tail for tail in ("x", "}", "]", ",1", ",1]", payload())),
@@ -52,6 +58,37 @@ def test_strings_are_unescaped_and_otherwise_untouched(frame):
     assert found == [(' Zoë "Z" ', "", None, "Fund")]
 
 
+def test_repeated_keys_void_no_document_and_the_last_value_counts(plain_session, tables):
+    def doubled(members: dict) -> str:
+        return f'{{"{next(iter(members))}":"first","meta":{{"k":1,"k":2}},{json.dumps(members)[1:]}'
+
+    def lookup(seq, endpoint, entry):
+        return quote(seq, "AAA", f'{{"data":[{doubled(entry)}]}}') | {"endpoint": endpoint}
+
+    account = {"holder": "ann", "cash": 5, "accountValue": 5, "accountGain": 0, "positions": {}}
+    dumps = [("accounts", account), ("volume", {"stock": "AAA", "purchases": 1, "sales": 2})]
+    folder = tables(
+        request_log=[record(1, doubled(json.loads(payload())))],
+        quote_responses=[quote(1, "AAA", doubled({"price": "5"}))],
+        lookup_responses=[lookup(1, "listing", {"symbol": "AAA"}), lookup(2, "search", {"instrument_name": "A Inc"})],
+        catalog_files=[{"file_id": 1, "catalog_name": "all", "body": f"[{doubled({'symbol': 'AAA'})}]"}],
+        dump_lines=[
+            {"line_id": line, "run_id": 1, "dump_kind": kind, "line_text": doubled(members)}
+            for line, (kind, members) in enumerate(dumps)
+        ],
+    )
+    for job, column, value in [
+        (settlement.request_decode, "holder", "ann"),
+        (catalog.quote_ingest, "price", 5),
+        (catalog.listing_ingest, "symbol", "AAA"),
+        (catalog.symbol_search_ingest, "company_name", "A Inc"),
+        (catalog.catalog_load, "symbol", "AAA"),
+        (audits.audit_account_dumps, "holder", "ann"),
+        (audits.volume_dump_latest, "symbol", "AAA"),
+    ]:
+        assert rows_of(job(plain_session, folder), column) == [(value,)]
+
+
 def mutations(text: str) -> list[str]:
     """``text`` with each of its characters in turn dropped, or preceded or replaced by a troublemaker."""
     extras = ['"', "\\", "\t", "\n", ",", ".", "0", "9" * 10, "-", "e", "}", "$1", "é", '"shares":1,']
@@ -86,11 +123,14 @@ def test_the_job_keeps_malformed_payloads_as_they_came(spark, tables, out):
     assert rows_of(spark.read.parquet(f"{out}/decoded/part=quarantine"), "seq", "payload") == [(2, " {oops"), (3, None)]
 
 
-def test_topic_messages_get_unique_numbers_in_partition_order(spark):
+def test_topic_messages_get_unique_numbers_in_partition_order_if_partitions_are_allowed(spark):
     messages = spark.createDataFrame(
         [(b"ann", b"third", 1, 8, at()), (b"bob", b"first", 0, 7, at()), (b"ann", b"second", 1, 7, at())],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
     )
-    log = rows_of(request_log_from_topic(messages), "seq", "record_key", "payload")
+    with pytest.raises(PySparkException, match="several partitions"):
+        request_log_from_topic(messages).collect()
+    assert rows_of(request_log_from_topic(messages.where("partition = 0")), "payload") == [("first",)]
+    log = rows_of(request_log_from_topic(messages, partitioned=True), "seq", "record_key", "payload")
     assert [row[1:] for row in log] == [("bob", "first"), ("ann", "second"), ("ann", "third")]
     assert len({row[0] for row in log}) == 3
