@@ -26,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` and those above it, as far as they are missing."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"Cannot create {path}")
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in folder ``path``, without hidden ones; none if it doesn't exist."""
     system, location = _locate(spark, path)

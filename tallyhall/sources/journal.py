@@ -4,21 +4,31 @@ A batch writes its outputs and its carried state to a hidden folder and then ren
 ``ROOT/batches/NUMBER-LABEL``. Readers therefore see all of a batch or none of it, and an
 interrupted job leaves the previous contents usable. As with Spark's own streaming checkpoints,
 this needs a file system with atomic renames and one writer at a time. Nothing is ever removed.
+
+A table with buckets lies in ``ROOT/tables/NAME``, partitioned by bucket and by the batch's NUMBER,
+so that a batch reads and compacts only the buckets it touches. A NUMBER is unique to an attempt,
+and its partitions count once the batch's folder has been renamed.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.relational.latest import latest
+from tallyhall.settings import HOLDER_BUCKETS
 from tallyhall.sources import folders
 from tallyhall.sources.outputs import concurrently
 
-# A keyed table is written whole again once reading it takes this many batches.
+# A keyed table, or a bucket of one, is written whole again once reading it takes this many batches.
 COMPACT_AFTER = 16
 
+BY_HOLDER = "pmod(xxhash64(holder), {holder_buckets})"
+
 _AFRESH = ".afresh"
 _WHOLE = ".whole"
 
@@ -30,6 +40,7 @@ class Table:
     Of the rows with equal keys the one with the greatest ``version`` counts, by default the one
     from the newest batch. If that row meets ``removed``, the key is absent. A table whose keys
     keep growing and are seldom updated is not ``compacted``; that would copy its whole past.
+    ``bucket`` is an integer expression that is the same for all rows of a key.
     """
 
     name: str
@@ -38,6 +49,7 @@ class Table:
     version: str = "_batch"
     removed: str = "false"
     compacted: bool = True
+    bucket: str | None = None
 
 
 class Journal:
@@ -49,6 +61,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, root: str, *, label: str = "run", afresh: bool = False):
         self.spark = spark
+        self._root = root
         self._folder = f"{root}/batches"
         self._label = label
         self._names = folders.children(spark, self._folder)
@@ -67,41 +80,50 @@ class Journal:
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
         """Add the rows of several tables as one batch."""
-        number = int(self._names[-1].partition("-")[0]) + 1 if self._names else 0
-        staging = f"{self._folder}/_staging-{uuid.uuid4().hex}"
+        count = int(self._names[-1][:10]) + 1 if self._names else 0
+        number = f"{count:010d}.{uuid.uuid4().hex[:12]}"
+        staging = f"{self._folder}/_staging-{number}"
+        folders.create(self.spark, staging)
 
         def write(table: Table) -> None:
-            path = f"{staging}/{table.name}"
             rows = changes[table].to(self._scan(table, []).drop("_batch").schema)
-            rows.selectExpr("*", f"{number}L AS _batch").write.parquet(path)
-            if table.keys and table.compacted and len(earlier := self._current_paths(table)) >= COMPACT_AFTER:
-                whole = latest(self._scan(table, [*earlier, path]), table.keys, table.version)
+            self._write(table, rows.selectExpr("*", f"{count}L AS _batch"), number)
+            if paths := self._due_for_compaction(table, number):
+                whole = latest(self._scan(table, paths), table.keys, table.version)
                 # Where the data carries the version, a removal must outlast older rows yet to come.
-                needed = f"NOT ({table.removed})" if table.version == "_batch" else "true"
-                whole.where(needed).write.parquet(path + _WHOLE)
+                needed = f"NOT ({table.removed}) OR _batch = {count}" if table.version == "_batch" else "true"
+                self._write(table, whole.where(needed), number, _WHOLE)
 
         concurrently(self.spark, write, changes)
-        name = f"{number:010d}-{self._label}{_AFRESH if self.is_empty else ''}"
+        name = f"{number}-{self._label}{_AFRESH if self.is_empty else ''}"
         folders.rename(self.spark, staging, f"{self._folder}/{name}")
         self._names.append(name)
 
-    def read(self, table: Table, *, among: DataFrame | None = None, where: str = "true") -> DataFrame:
-        """The table's present rows; ``among`` narrows a keyed table to the given key values.
+    def read(
+        self, table: Table, *, among: DataFrame | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table's present rows in ``buckets``; ``among`` narrows a keyed table to the given key values.
 
-        ``where`` filters the scan itself, so a row that meets it must only give way to rows that do.
+        By default the buckets are those of ``among``, or else all.
         """
+        if table.bucket and buckets is None and among is not None and not self.is_empty:
+            buckets = [bucket for (bucket,) in among.selectExpr(self._bucket(table)).distinct().collect()]
         if not table.keys:
-            return self.changes(table).where(where)
-        rows = self._scan(table, self._current_paths(table)).where(where)
+            return self.changes(table, buckets)
+        rows = self._scan(table, self._current_paths(table, buckets))
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi")
         return latest(rows, table.keys, table.version).where(f"NOT ({table.removed})").drop("_batch")
 
-    def changes(self, table: Table) -> DataFrame:
+    def changes(self, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
         """Every row committed to the table, superseded ones included."""
-        current = set(self._names[self._first :])
-        paths = folders.matches(self.spark, f"{self._folder}/[0-9]*/{table.name}")
-        return self._scan(table, [path for path in paths if path.split("/")[-2] in current]).drop("_batch")
+        if table.bucket:
+            paths = list(chain.from_iterable(self._bucket_paths(table, buckets, wholes=False).values()))
+        else:
+            current = set(self._names[self._first :])
+            written = folders.matches(self.spark, f"{self._folder}/[0-9]*/{table.name}")
+            paths = [path for path in written if path.split("/")[-2] in current]
+        return self._scan(table, paths).drop("_batch")
 
     def newest(self, table: Table) -> DataFrame:
         """The rows of the last batch that wrote to the table."""
@@ -110,8 +132,9 @@ class Journal:
         return self._scan(table, [path] if path else []).drop("_batch")
 
     def size_in_bytes(self, table: Table) -> int:
-        """The size of the files that reading a keyed table takes."""
-        return sum(folders.size_in_bytes(self.spark, path) for path in self._current_paths(table))
+        """About the size of the files that reading a per-holder table takes, judged by one bucket."""
+        paths = self._current_paths(table, buckets=[0])
+        return self._holder_buckets * sum(folders.size_in_bytes(self.spark, path) for path in paths)
 
     def follow(self, *tables: Table) -> DataFrame:
         """Tables of one schema as a single stream, whose micro-batches hold whole batches."""
@@ -121,8 +144,55 @@ class Journal:
     def _batches(self) -> list[str]:
         return [f"{self._folder}/{name}" for name in self._names[self._first :]]
 
-    def _current_paths(self, table: Table) -> list[str]:
+    @cached_property
+    def _holder_buckets(self) -> int:
+        """The number is kept as the name of an empty folder."""
+        marker = f"{self._root}/tables/_holder_buckets"
+        if not folders.children(self.spark, marker):
+            folders.create(self.spark, f"{marker}/{HOLDER_BUCKETS.get(self.spark)}")
+        return int(folders.children(self.spark, marker)[0])
+
+    def _bucket(self, table: Table) -> str:
+        return BY_HOLDER.format(holder_buckets=self._holder_buckets) if table.bucket == BY_HOLDER else table.bucket
+
+    def _write(self, table: Table, rows: DataFrame, number: str, suffix: str = "") -> None:
+        if not table.bucket:
+            rows.write.parquet(f"{self._folder}/_staging-{number}/{table.name}{suffix}")
+            return
+        dealt = rows.selectExpr("*", f"{self._bucket(table)} AS bucket", f"'{number}{suffix}' AS batch")
+        writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket", "batch")
+        writer.parquet(f"{self._root}/tables/{table.name}", mode="append")
+
+    def _due_for_compaction(self, table: Table, number: str) -> list[str]:
+        """The files, those of batch ``number`` included, of what that batch has made too long to read."""
+        if not (table.keys and table.compacted) or len(self._names) - self._first < COMPACT_AFTER:
+            return []
+        if table.bucket:
+            written = folders.matches(self.spark, f"{self._root}/tables/{table.name}/bucket=*/batch={number}")
+            histories = self._bucket_paths(table, [_bucket_of(path) for path in written], number).values()
+        else:
+            histories = [[*self._current_paths(table), f"{self._folder}/_staging-{number}/{table.name}"]]
+        return [path for paths in histories if len(paths) > COMPACT_AFTER for path in paths]
+
+    def _bucket_paths(
+        self, table: Table, buckets: Collection[int] | None, *pending: str, wholes: bool = True
+    ) -> dict[int, list[str]]:
+        """Each bucket's committed and ``pending`` partitions, with ``wholes`` from its newest whole copy on."""
+        counted, paths = {name.partition("-")[0] for name in self._names[self._first :]} | {*pending}, defaultdict(list)
+        if counted and (buckets is None or buckets):
+            wanted = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
+            for path in folders.matches(self.spark, f"{self._root}/tables/{table.name}/bucket={wanted}/batch=*"):
+                number = path.rpartition("=")[2]
+                if number in counted:
+                    paths[_bucket_of(path)].append(path)
+                elif wholes and number.removesuffix(_WHOLE) in counted:
+                    paths[_bucket_of(path)] = [path]
+        return paths
+
+    def _current_paths(self, table: Table, buckets: Collection[int] | None = None) -> list[str]:
         """The table's newest whole copy and the changes since."""
+        if table.bucket:
+            return list(chain.from_iterable(self._bucket_paths(table, buckets).values()))
         paths = []
         for batch in reversed(self._batches()):
             path = f"{batch}/{table.name}"
@@ -137,3 +207,7 @@ class Journal:
         if not paths:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>))").where("false")
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _bucket_of(path: str) -> int:
+    return int(path.split("/")[-2].removeprefix("bucket="))

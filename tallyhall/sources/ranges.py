@@ -5,12 +5,17 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 
-def seq_ranges(log: DataFrame, parts: int) -> list[DataFrame]:
-    """``parts`` consecutive seq ranges of about equal size that together hold every row of ``log``."""
+def seq_conditions(log: DataFrame, parts: int) -> list[str]:
+    """Conditions for ``parts`` consecutive seq ranges of about equal size that together hold every row."""
     if parts == 1:
-        return [log]
+        return ["true"]
     fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
     quantiles = log.selectExpr(f"percentile_approx(seq, array({fractions}), {20 * parts})").collect()[0][0]
     cuts = quantiles or [0] * (parts - 1)
     middle = [f"seq > {low}L AND seq <= {high}L" for low, high in pairwise(cuts)]
-    return [log.where(within) for within in (f"seq <= {cuts[0]}L", *middle, f"seq > {cuts[-1]}L")]
+    return [f"seq <= {cuts[0]}L", *middle, f"seq > {cuts[-1]}L"]
+
+
+def seq_ranges(log: DataFrame, parts: int) -> list[DataFrame]:
+    """The rows of ``log`` under each of the ``seq_conditions``."""
+    return [log.where(within) for within in seq_conditions(log, parts)]

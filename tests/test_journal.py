@@ -1,13 +1,16 @@
 """Batches are committed whole or not at all, and stores can be merged into again and again."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyhall.operators import accounts, books, quotes
 from tallyhall.operators.ledger import current_openings
 from tallyhall.plans import catalog_sql, holdings_sql, settlement, settlement_sql
+from tallyhall.settings import HOLDER_BUCKETS
 from tallyhall.sources import journal
-from tallyhall.sources.journal import Journal, Table
+from tallyhall.sources.journal import BY_HOLDER, Journal, Table
 from tallyhall.sources.ranges import seq_ranges
 from tallyhall.sources.tables import read_table
 from tests.support import assert_same_rows, opening, request, rows_of, run_sql
@@ -43,6 +46,26 @@ def test_compaction_bounds_the_files_read_and_keeps_removals(spark, out, monkeyp
     assert store.changes(STOCK).count() == 6
 
 
+def test_one_holder_touches_one_bucket_and_a_failed_batch_none(spark, out, monkeypatch, setting):
+    def amounts(count, amount):
+        return spark.range(count).selectExpr("string(id) AS holder", f"{amount} AS amount")
+
+    monkeypatch.setattr(journal, "COMPACT_AFTER", 2)
+    table = Table("amounts", "holder string, amount bigint", keys=("holder",), bucket=BY_HOLDER)
+    with setting(HOLDER_BUCKETS.key, 5):
+        Journal(spark, out).commit({table: amounts(100, 1)})
+    for amount in (2, 3, 4):
+        Journal(spark, out).commit({table: amounts(1, amount)})
+    with pytest.raises(PySparkException):
+        Journal(spark, out).commit({table: amounts(1, 9), NOTES: spark.sql("SELECT raise_error('lost') AS name")})
+
+    own = Journal(spark, out).read(table, among=amounts(1, 0).select("holder"))
+    assert rows_of(own) == [("0", 4)] and len(own.inputFiles()) == 2
+    assert len({path.parent for path in Path(out).rglob("*.whole")}) == 1
+    assert rows_of(Journal(spark, out).read(table).groupBy("amount").count()) == [(1, 99), (4, 1)]
+    assert Journal(spark, out).changes(table).count() == 103
+
+
 def test_opening_again_never_resets_an_account_in_use(spark, tables, out):
     roster = [opening(1, "ann", 100), opening(2, "idle", 5)]
     first = tables(account_openings=roster, request_log=[request(1, "ann", "AAA", "BUY", 1, 10)])
