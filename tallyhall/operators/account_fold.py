@@ -8,10 +8,12 @@ seq comes first and gives the state to start from. Amounts are integers of ten-t
 
 import json
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyhall.functions.arrow_values import to_batch, to_values
 
@@ -30,6 +32,9 @@ MALFORMED, UNKNOWN_HOLDER, OUT_OF_ORDER = (
 # The slice number of a holder who is not cut into slices.
 UNCUT = -1
 
+# The serial pass marks requests with these bytes, and all others with 1.
+_OUT_OF_ORDER, _UNFUNDED = 0, 2
+
 # Rows handled at a time; each may become an entry with a whole list of positions.
 BATCH_ROWS = 2_500
 
@@ -50,13 +55,18 @@ def read_state(text: str) -> tuple:
 
 
 class Account:
-    """A holder's cash and positions. With ``overdraft`` no buy is refused."""
+    """A holder's cash and positions."""
+
+    def __init__(self, holder: str, state: tuple):
+        self.holder, self.state = holder, state
 
-    def __init__(self, holder: str, state: tuple, overdraft: bool):
-        self.holder, self.state, self.overdraft = holder, state, overdraft
+    def settle(
+        self, requests: Iterable[tuple], snapshots: bool = False, unfunded: Container[int] | None = None
+    ) -> Iterator[tuple]:
+        """Decide and apply ``requests`` in turn, giving a ledger entry for each; then update ``state``.
 
-    def settle(self, requests: Iterable[tuple], snapshots: bool = False) -> Iterator[tuple]:
-        """Decide and apply ``requests`` in turn, giving a ledger entry for each; then update ``state``."""
+        If the seqs of the ``unfunded`` buys are already known, they decide in place of the cash.
+        """
         *opening, accepted_seq, last_seq, booked_at, accepted, rejected, cash, value, gain, listed = self.state
         positions = {position[0]: position for position in listed}
 
@@ -70,7 +80,7 @@ class Account:
 
             position = positions.get(symbol, NO_POSITION)
             _, name, kind, opened_seq, held, old_price, old_basis = position
-            if not ((cash > amount or self.overdraft) if is_buy else held >= shares):
+            if not ((cash > amount if unfunded is None else seq not in unfunded) if is_buy else held >= shares):
                 rejected += 1
                 reason = "insufficient_funds" if is_buy else "insufficient_shares"
                 yield reason, booked_at, cash, value, gain, 0, position, ()
@@ -100,7 +110,7 @@ class Account:
         self.state = (*opening, accepted_seq, last_seq, booked_at, accepted, rejected, cash, value, gain, listed)
 
 
-def settle_slices(batches: Batches, schema: pa.Schema, overdraft: bool) -> Batches:
+def settle_slices(batches: Batches, schema: pa.Schema) -> Batches:
     """A ledger entry per request. If ``schema`` has ``account``, also the uncut accounts' closing states."""
     snapshots, closing = "positions" in schema.names, "account" in schema.names
     group = opening = account = None
@@ -118,7 +128,7 @@ def settle_slices(batches: Batches, schema: pa.Schema, overdraft: bool) -> Batch
                 entries += [MALFORMED if holder is None else UNKNOWN_HOLDER for _ in islice(requests, count)]
             else:
                 if account is None:
-                    account = Account(holder, read_state(opening), overdraft)
+                    account = Account(holder, read_state(opening))
                     if closing and piece == UNCUT:
                         unreported.append(account)
                 entries += account.settle(islice(requests, count), snapshots)
@@ -133,32 +143,108 @@ def settle_slices(batches: Batches, schema: pa.Schema, overdraft: bool) -> Batch
 
 
 def pack_slices(batches: Batches, schema: pa.Schema) -> Batches:
-    """Runs of sorted requests as single rows, which Spark can shuffle without touching each request."""
+    """Runs of sorted requests as single rows, which Spark can shuffle without touching each request.
+
+    ``packed`` holds the whole requests, and ``terms`` only the integers that decide their verdicts.
+    """
     for batch in batches:
         start = 0
         for (holder, piece), count in _runs(batch["holder"], batch["slice"]):
-            run, sink = batch.select(REQUEST).slice(start, count), pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_batch(run)
-            packed = sink.getvalue().to_pybytes()
-            yield to_batch(schema, {"holder": [holder], "slice": [piece], "seq": run["seq"][:1], "packed": [packed]})
+            run = batch.select([*REQUEST, "lane"]).slice(start, count)
+            terms = {
+                "seq": run["seq"],
+                "symbol": run["symbol"].dictionary_encode(),
+                "change": pc.if_else(run["is_buy"], run["shares"], pc.negate(run["shares"])),
+                "amount": to_values(run["transaction_value"]),
+            }
+            packs = {"terms": [_packed(pa.record_batch(terms))], "packed": [_packed(run)]}
+            yield to_batch(schema, {"holder": [holder], "slice": [piece], "seq": run["seq"][:1], **packs})
             start += count
 
 
-def relay_accounts(batches: Batches, schema: pa.Schema, overdraft: bool) -> Batches:
-    """From packed requests, each account's state before every slice and, with no slice, after the last."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for holder, own in groupby(rows, lambda row: row["holder"]):
+def relay_cash(batches: Batches, schema: pa.Schema) -> Batches:
+    """The serial pass: a byte of ``verdicts`` for each request of every pack, from cash and share counts alone."""
+    for _, own in groupby(_rows(batches), lambda row: row["holder"]):
         if (opening := next(own)["account"]) is None:
             continue
-        account = Account(holder, read_state(opening), overdraft)
+        *_, last_seq, _, _, _, cash, _, _, listed = read_state(opening)
+        holdings = {symbol: shares for symbol, _, _, _, shares, _, _ in listed}
+        for pack in own:
+            seqs, symbols, changes, amounts = _unpacked(pack["terms"]).columns
+            seqs, names = seqs.to_numpy(), to_values(symbols.dictionary)
+            in_order = np.append(True, seqs[1:] > seqs[:-1]) & (last_seq is None or seqs > last_seq)
+            last_seq = seqs[-1] if in_order.any() else last_seq
+            held, verdicts = [holdings.get(name, 0) for name in names], bytearray(in_order)
+            columns = (np.arange(len(seqs)), symbols.indices, changes, amounts)
+            for place, symbol, change, amount in zip(*(np.asarray(column)[in_order].tolist() for column in columns)):
+                if change < 0:
+                    if held[symbol] + change >= 0:
+                        cash += amount
+                        held[symbol] += change
+                elif cash > amount:
+                    cash -= amount
+                    held[symbol] += change
+                else:
+                    verdicts[place] = _UNFUNDED
+            holdings.update(zip(names, held))
+            yield to_batch(schema, {"row": [pack["row"]], "verdicts": [bytes(verdicts)]})
+
+
+def split_packs(batches: Batches, schema: pa.Schema, lanes: int) -> Batches:
+    """Each decided pack as one pack per lane, even an empty one, with the ``unfunded`` buys marked."""
+    for pack in _rows(batches):
+        verdicts = np.frombuffer(pack["verdicts"], np.uint8)
+        run = _unpacked(pack["packed"]).append_column("unfunded", pa.array(verdicts == _UNFUNDED))
+        own_lanes = np.where(verdicts == _OUT_OF_ORDER, -1, run["lane"].to_numpy())
+        parts = [_packed(run.filter(own_lanes == lane)) for lane in range(lanes)]
+        place = {name: [pack[name]] * lanes for name in ("holder", "slice", "seq", "row")}
+        yield to_batch(schema, place | {"lane": range(lanes), "packed": parts})
+
+
+def relay_lanes(batches: Batches, schema: pa.Schema) -> Batches:
+    """Each lane's part of its account before every slice and, with no slice, after the last."""
+    for (holder, _), own in groupby(_rows(batches), lambda row: (row["holder"], row["lane"])):
+        account = Account(holder, read_state(next(own)["account"]))
         for piece, packs in groupby(own, lambda row: row["slice"]):
             yield to_batch(schema, {"holder": [holder], "slice": [piece], "account": [account.state]})
-            for pack in packs:
-                deque(account.settle(_requests(pa.ipc.open_stream(pack["packed"]).read_next_batch())), maxlen=0)
+            for run in (_unpacked(pack["packed"]) for pack in packs):
+                unfunded = set(to_values(run["seq"].filter(run["unfunded"])))
+                deque(account.settle(_requests(run) if len(run) else (), unfunded=unfunded), maxlen=0)
         yield _account_rows([account], schema)
 
 
+def cover_sales(batches: Batches) -> Batches:
+    """Add ``accepted`` to requests sorted by holder, symbol and seq, as if no buy lacked funds.
+
+    ``change`` is the shares bought, or less the shares sold.
+    """
+    current, held = None, 0
+    for batch in batches:
+        accepted = []
+        holders, symbols, changes = (to_values(batch[name]) for name in ("holder", "symbol", "change"))
+        for position, change in zip(zip(holders, symbols), changes):
+            if position != current:
+                current, held = position, 0
+            accepted.append(held + change >= 0)
+            held += change * accepted[-1]
+        yield batch.append_column("accepted", pa.array(accepted, pa.bool_()))
+
+
+def _packed(run: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(run)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed).read_next_batch()
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def _rebatched(batches: Batches) -> Batches:
     return (batch.slice(start, BATCH_ROWS) for batch in batches for start in range(0, batch.num_rows, BATCH_ROWS))
 

@@ -7,10 +7,14 @@ Requests and accounts meet in one shuffle by holder, with no join. Cash is share
 holder's symbols, so the verdicts of one holder form a chain that salting would break. A holder
 with far more than a task's share of the log is cut into consecutive slices instead:
 
-1. The slices are sorted and packed, all at once.
-2. The bare account state is relayed through them, in legs of bounded length that are stored as
-   they finish. This is the only serial work, and it produces one row per slice.
-3. All slices are settled side by side, each from its own opening state.
+1. The decoded requests are stored, and the slices are sorted and packed, all at once.
+2. Cash and share counts are relayed through the packs to find the buys that lack funds. This is
+   the only serial work.
+3. With those known, symbols no longer depend on each other. Lanes of symbols work out their
+   positions side by side, and add up to the account with which each slice opens.
+4. All slices are settled side by side, each from its own opening state.
+
+Steps 2 and 3 run in legs of bounded length that are stored as they finish.
 """
 
 import math
@@ -21,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhall.functions.expressions import IS_BUY, MONEY, WIDE_MONEY, unite, wide
-from tallyhall.operators.account_fold import REQUEST, UNCUT, pack_slices, relay_accounts, settle_slices
+from tallyhall.functions.expressions import IS_BUY, MONEY, WIDE_MONEY, summarize, unite, wide
+from tallyhall.operators import account_fold
+from tallyhall.operators.account_fold import REQUEST, UNCUT
 from tallyhall.operators.requests import decode_requests
 from tallyhall.relational.joins import parallelism
 from tallyhall.relational.latest import latest
@@ -34,9 +39,12 @@ from tallyhall.workspace import output_folder
 # The text that consumers of the rejected log get with a refused buy.
 NO_FUNDS_MESSAGE = "Insufficient funds"
 
-# Cutting costs a second pass over the log, which pays for a holder with this many tasks' fair shares.
+# Cutting costs further passes over the decoded log, which pays for a holder with this many tasks' fair shares.
 _BUSY_TASK_SHARES = 2
 
+# More lanes would gain little, since the busiest symbol has to stay in one.
+_MOST_LANES = 16
+
 _FEWEST_RECORDS_PER_TASK = 2_000
 _RECORDS_PER_SPLIT = 100_000
 
@@ -59,6 +67,7 @@ _STATE = {
     "account_gain": WIDE_MONEY,
     "positions": POSITIONS,
 }
+_ADDITIVE = ("accepted", "rejected", "cash", "account_value", "account_gain")
 ACCOUNT_SCHEMA = ", ".join(["holder string", *(f"{name} {kind}" for name, kind in _STATE.items())])
 
 _ACCOUNT = f"struct<{', '.join(f'{name} {kind}' for name, kind in _STATE.items())}>"
@@ -124,7 +133,7 @@ def new_accounts(openings: DataFrame) -> DataFrame:
     return current_openings(openings).selectExpr("holder", *columns)
 
 
-def settle(log: DataFrame, accounts: DataFrame, columns: Sequence[str], *, overdraft: bool = False) -> DataFrame:
+def settle(log: DataFrame, accounts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ledger: one row per record of the raw request ``log``, settled from ``accounts``.
 
     Spark cannot prune columns through Python, so the caller names the ``columns`` it needs:
@@ -139,7 +148,7 @@ def settle(log: DataFrame, accounts: DataFrame, columns: Sequence[str], *, overd
     - ``account``, which adds rows with the closing state for ``split_accounts``.
 
     A record is quarantined if it is malformed, if its holder has no account, or if the account
-    has already decided that seq or a later one. With ``overdraft`` every buy is accepted.
+    has already decided that seq or a later one.
     """
     records = log.count()
     timeline, slice_rows = _busy_holders(log, records)
@@ -149,11 +158,13 @@ def settle(log: DataFrame, accounts: DataFrame, columns: Sequence[str], *, overd
     )
     states = accounts.selectExpr("holder", f"{UNCUT}L AS slice", f"struct({', '.join(_STATE)}) AS account")
     if timeline.slices == 1:
-        folded = _fold(requests, states, columns, overdraft)
+        folded = _fold(requests, states, columns)
     else:
+        folder = output_folder(log.sparkSession, "ledger-slices")
+        requests = write_table(requests.selectExpr("*", "monotonically_increasing_id() AS row"), f"{folder}/requests")
         slices_per_leg = max(1, LEDGER_LEG_ROWS.get(log.sparkSession) // slice_rows)
-        opening, closing = _relay(requests, states, timeline.slices, slices_per_leg, overdraft)
-        folded = _fold(requests, unite(states, opening), columns, overdraft)
+        opening, closing = _relay(requests, states, timeline.slices, slices_per_leg, folder)
+        folded = _fold(requests, unite(states, opening), columns)
         if "account" in columns:
             folded = unite(folded, closing)
     return folded.selectExpr(*(f"{_DERIVED_COLUMNS.get(name, name)} AS {name}" for name in columns))
@@ -196,37 +207,77 @@ def _busy_holders(log: DataFrame, records: int) -> tuple[Timeline, int]:
 
 
 def _after_states(rows: DataFrame, states: DataFrame) -> DataFrame:
-    return unite(rows, states.selectExpr("holder", "slice", f"{_ACCOUNT_JSON} AS account"))
+    return unite(rows, states.selectExpr("* EXCEPT (account)", f"{_ACCOUNT_JSON} AS account"))
+
+
+def _through(rows: DataFrame, walker: Callable, schema: str) -> DataFrame:
+    return rows.mapInArrow(partial(walker, schema=to_arrow_schema(StructType.fromDDL(schema))), schema)
 
 
 def _walk(rows: DataFrame, keys: Sequence[str], walker: Callable, schema: str) -> DataFrame:
-    """Partition ``rows`` by ``keys``, sort them, and pass each partition through ``walker``."""
-    ordered = rows.repartition(*keys).sortWithinPartitions("holder", "slice", "seq")
-    return ordered.mapInArrow(partial(walker, schema=to_arrow_schema(StructType.fromDDL(schema))), schema)
+    """Partition ``rows`` by ``keys``, sort them, and pass each partition through ``walker``.
 
+    Rows that are walked more than once have a ``row`` number, which orders equal seqs alike each time.
+    """
+    order = [*keys, *(name for name in ("slice", "seq", "row") if name in rows.columns and name not in keys)]
+    return _through(rows.repartition(*keys).sortWithinPartitions(*order), walker, schema)
 
-def _fold(requests: DataFrame, states: DataFrame, columns: Sequence[str], overdraft: bool) -> DataFrame:
+
+def _fold(requests: DataFrame, states: DataFrame, columns: Sequence[str]) -> DataFrame:
     added = {name: kind for name, (kind, _) in _ENTRY_COLUMNS.items()} | {"reason": "string", "account": _ACCOUNT}
     kinds = dict(requests.dtypes) | added
     needed = dict.fromkeys(name for name in (*columns, "reason", "position_shares") if name in kinds)
     schema = ", ".join(f"{name} {kinds[name]}" for name in needed)
-    walker = partial(settle_slices, overdraft=overdraft)
-    return _walk(_after_states(requests, states), ["holder", "slice"], walker, schema)
+    return _walk(_after_states(requests, states), ["holder", "slice"], account_fold.settle_slices, schema)
 
 
 def _relay(
-    requests: DataFrame, states: DataFrame, slices: int, slices_per_leg: int, overdraft: bool
+    requests: DataFrame, states: DataFrame, slices: int, slices_per_leg: int, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """The state with which each slice opens, and the cut accounts' last states."""
-    folder = output_folder(requests.sparkSession, "ledger-slices")
-    cut = requests.where(f"holder IS NOT NULL AND slice != {UNCUT}").selectExpr("holder", "slice", *REQUEST)
-    packs = _walk(cut, ["holder", "slice"], pack_slices, "holder string, slice bigint, seq bigint, packed binary")
-    packs = write_table(packs.selectExpr("*", f"slice div {slices_per_leg} AS leg"), f"{folder}/packs", "leg")
-
-    relay, schema = partial(relay_accounts, overdraft=overdraft), f"holder string, slice bigint, account {_ACCOUNT}"
+    lanes = min(parallelism(requests.sparkSession), _MOST_LANES)
+    place, schema = "holder string, slice bigint, seq bigint", f"holder string, slice bigint, account {_ACCOUNT}"
+    cut = requests.where(f"holder IS NOT NULL AND slice != {UNCUT}")
+    cut = cut.selectExpr("holder", "slice", *REQUEST, "row", f"{_lane('symbol', lanes)} AS lane")
+    packs = _walk(cut, ["holder", "slice"], account_fold.pack_slices, f"{place}, terms binary, packed binary")
+    packs = packs.selectExpr("*", "monotonically_increasing_id() AS row", f"slice div {slices_per_leg} AS leg")
+    packs = write_table(packs, f"{folder}/packs", "leg")
+
+    split = partial(account_fold.split_packs, lanes=lanes)
     reached = states.join(packs.select("holder").distinct(), "holder", "left_semi")
     for leg in range(math.ceil(slices / slices_per_leg)):
-        relayed = _walk(_after_states(packs.where(f"leg = {leg}"), reached), ["holder"], relay, schema)
+        own = packs.where(f"leg = {leg}")
+        terms = _after_states(own.drop("packed"), reached)
+        verdicts = _walk(terms, ["holder"], account_fold.relay_cash, "row bigint, verdicts binary")
+        decided = own.drop("terms").join(verdicts.hint("merge"), "row")
+        laned = _through(decided, split, f"{place}, row bigint, lane bigint, packed binary")
+        laned = _after_states(laned, _into_lanes(reached, lanes))
+        relayed = _from_lanes(_walk(laned, ["holder", "lane"], account_fold.relay_lanes, schema))
         reached = write_table(relayed, f"{folder}/states/{leg}").where("slice IS NULL")
     opened = requests.sparkSession.read.schema(schema).parquet(f"{folder}/states/*").where("slice IS NOT NULL")
     return opened, reached
+
+
+def _lane(symbol: str, lanes: int) -> str:
+    return f"pmod(xxhash64({symbol}), {lanes})"
+
+
+def _into_lanes(states: DataFrame, lanes: int) -> DataFrame:
+    """Each account in parts that add up to it: a lane has its own positions, and the first all balances."""
+    own = {name: f"account.{name}" for name in _STATE}
+    own |= {name: f"IF(lane = 0, account.{name}, 0)" for name in _ADDITIVE}
+    own["positions"] = f"filter(account.positions, p -> {_lane('p.symbol', lanes)} = lane)"
+    spread = states.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")
+    return spread.selectExpr("holder", "slice", "lane", _account_of(own))
+
+
+def _from_lanes(parts: DataFrame) -> DataFrame:
+    whole = {name: f"{'sum' if name in _ADDITIVE else 'max'}(account.{name})" for name in _STATE}
+    whole["seq"] = "max_by(account.seq, struct(account.accepted > 0, account.seq))"
+    whole["positions"] = "sort_array(flatten(collect_list(account.positions)))"
+    return summarize(parts, ["holder", "slice"], _account_of(whole))
+
+
+def _account_of(members: dict[str, str]) -> str:
+    typed = (f"CAST({members[name]} AS {kind}) AS {name}" for name, kind in _STATE.items())
+    return f"struct({', '.join(typed)}) AS account"

@@ -54,26 +54,3 @@ def daily_statements(ledger: DataFrame) -> DataFrame:
         f"{closing_cash} AS closing_cash",
         "max_by(account_value, seq) AS closing_value",
     )
-
-
-def deposit_needs(overdrawn_ledger: DataFrame, deposits: DataFrame) -> DataFrame:
-    """Each buyer's greatest net outlay, from a ledger in which no buy was refused."""
-    lows = summarize(
-        overdrawn_ledger.where("outcome != 'quarantined'"),
-        ["holder"],
-        f"count_if({IS_BUY}) AS buys",
-        "count_if(outcome = 'rejected') AS rejected_sells",
-        f"min(cash) FILTER (WHERE {IS_BUY}) AS lowest_cash",
-    )
-    return (
-        lows.where("buys > 0")
-        .join(deposits, "holder")
-        .selectExpr(
-            "holder",
-            "buys",
-            "rejected_sells",
-            f"{wide('deposit - lowest_cash')} AS peak_outlay",
-            "deposit",
-            "lowest_cash > 0 AS sufficient",
-        )
-    )

@@ -1,6 +1,6 @@
 """Jobs on the roster and the raw request log: opening accounts, settling, and ledger reports.
 
-A report settles the whole log for itself unless ``ledger_table`` names the ledger of an earlier run.
+A report settles the whole log for itself unless ``books_folder`` names the output of an earlier run.
 """
 
 from decimal import Decimal
@@ -8,8 +8,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.expressions import money_sum, summarize, unite
+from tallyhall.functions.expressions import money_sum, summarize
 from tallyhall.operators import books, catalogs, statements
+from tallyhall.operators.deposits import deposit_needs
 from tallyhall.operators.ledger import BRIEF_POSITIONS, VALUED_POSITIONS, current_openings, new_accounts, settle
 from tallyhall.operators.requests import (
     REQUEST_FIELDS,
@@ -41,9 +42,9 @@ def _fresh_accounts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, tables: str, stored: str | None, columns: str) -> DataFrame:
-    """The space-separated ``columns`` of the ledger at ``stored``, or else of the log settled now."""
+    """The space-separated ``columns`` of the ledger in ``stored``, or else of the log settled now."""
     if stored:
-        return spark.read.schema(books.LEDGER.schema).parquet(stored).selectExpr(*columns.split())
+        return Journal(spark, stored).read(books.LEDGER).selectExpr(*columns.split())
     return settle(_log(spark, tables), _fresh_accounts(spark, tables), columns.split())
 
 
@@ -93,16 +94,13 @@ def request_decode(spark: SparkSession, tables: str, out: str | None = None) ->
 def settle_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Settle the whole log from the opening deposits, and return the ledger.
 
-    Writes the ledger, the quarantine, the accepted, rejected and snapshot logs and all accounts.
+    Commits the ledger, the quarantine, the accepted, rejected and snapshot logs and all accounts as
+    one batch, which supersedes what the books in ``out`` held. Incremental runs can go on from it.
     """
-    opened = _fresh_accounts(spark, tables)
-    with books.postings(_log(spark, tables), opened) as changes:
-        changed = changes[books.ACCOUNTS]
-        changes[books.ACCOUNTS] = unite(changed, opened.join(changed.select("holder"), "holder", "left_anti"))
-        outputs = {table.name: rows for table, rows in changes.items()}
-        saved = save(output_folder(spark, "settle_requests", out), **outputs)
+    store = Journal(spark, output_folder(spark, "settle_requests", out), afresh=True)
+    books.post_from_openings(store, _log(spark, tables), read_table(spark, tables, "account_openings"))
     state = ("cash", "account_value", "account_gain", "position_shares", "cost_basis")
-    return saved["ledger"].selectExpr(
+    return store.read(books.LEDGER).selectExpr(
         "seq",
         "outcome",
         "reason",
@@ -125,10 +123,10 @@ def settle_requests_incremental(spark: SparkSession, tables: str, out: str | Non
 
 
 def cleared_symbol_volume(
-    spark: SparkSession, tables: str, out: str | None = None, ledger_table: str | None = None
+    spark: SparkSession, tables: str, out: str | None = None, books_folder: str | None = None
 ) -> DataFrame:
     """Write the volume and weighted average price per symbol of the requests that cleared."""
-    ledger = _ledger(spark, tables, ledger_table, "outcome symbol side shares transaction_value")
+    ledger = _ledger(spark, tables, books_folder, "outcome symbol side shares transaction_value")
     volume = symbol_volume(ledger.where("outcome = 'accepted'"))
     return save(output_folder(spark, "cleared_symbol_volume", out), volume=volume)["volume"]
 
@@ -142,22 +140,22 @@ def settle_order_tickets(spark: SparkSession, tables: str) -> DataFrame:
     return settle(log, _fresh_accounts(spark, tables), columns.split()).withColumnRenamed("seq", "ticket_id")
 
 
-def accepted_requests(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
+def accepted_requests(spark: SparkSession, tables: str, books_folder: str | None = None) -> DataFrame:
     """List the accepted requests, each with what it did to its position."""
     columns = "seq ts holder symbol side shares price transaction_value reason position_shares cost_basis realized_gain"
-    return _ledger(spark, tables, ledger_table, f"{columns} outcome").where("outcome = 'accepted'").drop("outcome")
+    return _ledger(spark, tables, books_folder, f"{columns} outcome").where("outcome = 'accepted'").drop("outcome")
 
 
-def rejected_requests(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
+def rejected_requests(spark: SparkSession, tables: str, books_folder: str | None = None) -> DataFrame:
     """List the rejected requests with the cash and holding that caused each rejection."""
     columns = "seq holder symbol side shares transaction_value reason message cash position_shares"
-    return _ledger(spark, tables, ledger_table, f"{columns} outcome").where("outcome = 'rejected'").drop("outcome")
+    return _ledger(spark, tables, books_folder, f"{columns} outcome").where("outcome = 'rejected'").drop("outcome")
 
 
-def settlement_summary(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
+def settlement_summary(spark: SparkSession, tables: str, books_folder: str | None = None) -> DataFrame:
     """Give a run's control totals: records, shares and value per outcome and reason."""
     return summarize(
-        _ledger(spark, tables, ledger_table, "outcome reason shares transaction_value realized_gain"),
+        _ledger(spark, tables, books_folder, "outcome reason shares transaction_value realized_gain"),
         ["outcome", "reason"],
         "count(*) AS records",
         "coalesce(sum(shares), 0) AS shares",
@@ -187,26 +185,24 @@ def value_mismatch_requests(spark: SparkSession, tables: str) -> DataFrame:
     return value_mismatches(_requests(spark, tables))
 
 
-def realized_gains(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
+def realized_gains(spark: SparkSession, tables: str, books_folder: str | None = None) -> DataFrame:
     """Report each holder's realized gain per symbol at weighted-average cost."""
     columns = "holder symbol reason shares price transaction_value realized_gain"
-    return statements.gains_by_symbol(_ledger(spark, tables, ledger_table, columns))
+    return statements.gains_by_symbol(_ledger(spark, tables, books_folder, columns))
 
 
-def position_episodes(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
+def position_episodes(spark: SparkSession, tables: str, books_folder: str | None = None) -> DataFrame:
     """Trace every position from the buy that opened it to the sell that closed it."""
     columns = "seq ts holder symbol side transaction_value outcome reason opened_seq position_shares"
-    return statements.episodes(_ledger(spark, tables, ledger_table, columns))
+    return statements.episodes(_ledger(spark, tables, books_folder, columns))
 
 
-def daily_account_statements(spark: SparkSession, tables: str, ledger_table: str | None = None) -> DataFrame:
+def daily_account_statements(spark: SparkSession, tables: str, books_folder: str | None = None) -> DataFrame:
     """Produce each holder's daily statement of verdicts, cash movements and closing balances."""
     columns = "seq holder side transaction_value outcome booked_at cash account_value"
-    return statements.daily_statements(_ledger(spark, tables, ledger_table, columns))
+    return statements.daily_statements(_ledger(spark, tables, books_folder, columns))
 
 
 def required_deposit(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the log with unlimited cash to find the deposit that would have covered every buy."""
-    columns = ["holder", "side", "outcome", "cash"]
-    ledger = settle(_log(spark, tables), _fresh_accounts(spark, tables), columns, overdraft=True)
-    return statements.deposit_needs(ledger, current_openings(read_table(spark, tables, "account_openings")))
+    return deposit_needs(_requests(spark, tables), current_openings(read_table(spark, tables, "account_openings")))

@@ -8,10 +8,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhall.operators import books
 from tallyhall.operators.account_fold import Account, divide_half_even
 from tallyhall.operators.ledger import new_accounts, settle, split_accounts
 from tallyhall.plans import settlement
 from tallyhall.settings import LEDGER_LEG_ROWS, LEDGER_SLICE_ROWS
+from tallyhall.sources.journal import Journal
 from tallyhall.sources.tables import read_table
 from tests.support import assert_same_rows, at, money, opening, record, request, rows_of
 
@@ -96,25 +98,25 @@ def test_the_batch_job_writes_every_output_and_a_rerun_adds_nothing(spark, table
     settlement.settle_requests(spark, folder, out)
     assert settlement.settle_requests(spark, folder, out).count() == len(REQUESTS)
 
-    def written(name, *columns):
-        return rows_of(spark.read.parquet(f"{out}/{name}"), *columns)
+    def written(table, *columns):
+        return rows_of(Journal(spark, out).read(table), *columns)
 
-    assert written("quarantine", "seq", "reason", "payload") == [
+    assert written(books.QUARANTINE, "seq", "reason", "payload") == [
         (12, "unknown_holder", REQUESTS[11]["payload"]),
         (13, "malformed", REQUESTS[12]["payload"]),
     ]
-    assert written("accounts", "holder", "seq", "cash") == [
+    assert written(books.ACCOUNTS, "holder", "seq", "cash") == [
         ("h1", 8, 987),
         ("h2", 9, 270),
         ("h3", -1, 100),
         ("h4", 11, 275),
         ("h5", -1, 200),
     ]
-    assert written("accepted", "seq", "key") == written("snapshots", "seq", "key")
-    assert [seq for seq, _ in written("accepted", "seq", "key")] == [2, 3, 5, 6, 8, 9, 11]
-    messages = {seq: json.loads(value).get("message") for seq, value in written("rejected", "seq", "value")}
+    assert written(books.ACCEPTED_LOG, "seq", "key") == written(books.SNAPSHOT_LOG, "seq", "key")
+    assert [seq for seq, _ in written(books.ACCEPTED_LOG, "seq", "key")] == [2, 3, 5, 6, 8, 9, 11]
+    messages = {seq: json.loads(value).get("message") for seq, value in written(books.REJECTED_LOG, "seq", "value")}
     assert messages == {1: None, 4: "Insufficient funds", 7: None, 10: "Insufficient funds"}
-    assert json.loads(dict(written("snapshots", "seq", "value"))[3]) == {
+    assert json.loads(dict(written(books.SNAPSHOT_LOG, "seq", "value"))[3]) == {
         "holder": "h1",
         "cash": 840,
         "accountValue": 1020,
@@ -131,10 +133,39 @@ def test_the_batch_job_writes_every_output_and_a_rerun_adds_nothing(spark, table
     }
 
 
+def test_an_incremental_run_goes_on_from_the_batch_job(spark, tables, out):
+    settlement.settle_requests(spark, tables(account_openings=OPENINGS, request_log=REQUESTS[:5]), out)
+    grown = tables(account_openings=OPENINGS, request_log=REQUESTS)
+    positions = settlement.settle_requests_incremental(spark, grown, out, runs=1)
+    assert rows_of(positions, "holder", "shares") == [("h2", 5), ("h4", 2)]
+    assert rows_of(Journal(spark, out).newest(books.LEDGER), "seq") == [(seq,) for seq in range(6, 14)]
+    assert Journal(spark, out).read(books.LEDGER).count() == len(REQUESTS)
+
+
+def test_further_fields_of_a_request_are_published_with_its_verdict(spark, tables, out):
+    further = {"orderId": "é-7", "route": {"desk": [1, None]}}
+    log = [request(seq, "h1", "AAA", "BUY", shares, 10, **further) for seq, shares in enumerate([1, 1000])]
+    settlement.settle_requests(spark, tables(account_openings=OPENINGS, request_log=log), out)
+    for table, shares in ((books.ACCEPTED_LOG, 1), (books.REJECTED_LOG, 1000)):
+        [(value,)] = rows_of(Journal(spark, out).read(table), "value")
+        assert json.loads(value).items() >= (further | {"shares": shares}).items() and value.count('"shares"') == 1
+
+
+def test_slices_go_on_from_stored_positions_and_skip_redeliveries(spark, datasets, setting):
+    log, openings = (read_table(spark, datasets["awkward"], name) for name in ("request_log", "account_openings"))
+    _, accounts = split_accounts(settle(log.where("seq < 500"), new_accounts(openings), ["holder", "account"]))
+    redelivered = log.where("seq > 300").union(log.where("seq % 7 = 0"))
+    again = (redelivered, accounts.checkpoint(), [*STATE, "holder", "account"])
+    whole = [part.toArrow() for part in split_accounts(settle(*again))]
+    with setting(LEDGER_SLICE_ROWS.key, 10):
+        for sliced, expected in zip(split_accounts(settle(*again)), whole):
+            assert_same_rows(sliced, expected)
+
+
 def test_reports_can_read_a_stored_ledger(spark, datasets, out):
     settlement.settle_requests(spark, datasets["awkward"], out)
     for report in (settlement.realized_gains, settlement.position_episodes, settlement.daily_account_statements):
-        assert_same_rows(report(spark, "", ledger_table=f"{out}/ledger"), report(spark, datasets["awkward"]))
+        assert_same_rows(report(spark, "", books_folder=out), report(spark, datasets["awkward"]))
 
 
 @pytest.mark.parametrize(("tasks", "leg_rows"), [(8, 100), (32, 10_000)])
@@ -149,6 +180,7 @@ def test_cutting_busy_holders_into_slices_changes_nothing(spark, datasets, setti
     ):
         settled = ledger_of(spark, datasets["awkward"], columns)
         assert any("ledger-slices" in file for file in settled.inputFiles())
+        assert not any("request_log" in file for file in settled.inputFiles())
         for sliced, expected in zip(split_accounts(settled), whole):
             assert_same_rows(sliced, expected)
 
@@ -179,7 +211,7 @@ ORDERS = st.tuples(st.sampled_from("AB"), st.booleans(), st.integers(1, 4), st.i
 @given(st.integers(0, 300), st.lists(ORDERS, max_size=40), st.integers(0, 40))
 def test_account_agrees_with_a_plain_replay_wherever_it_is_paused(deposit, orders, pause):
     requests = [(seq, 0, symbol, None, None, *terms) for seq, (symbol, *terms) in enumerate(orders)]
-    account = Account("ann", (1, 0, -1, None, None, 0, 0, deposit, deposit, 0, []), overdraft=False)
+    account = Account("ann", (1, 0, -1, None, None, 0, 0, deposit, deposit, 0, []))
     entries = [*account.settle(requests[:pause]), *account.settle(requests[pause:])]
 
     cash, realized, held, basis, last = deposit, 0, {"A": 0, "B": 0}, {"A": 0, "B": 0}, {"A": 0, "B": 0}

@@ -28,7 +28,8 @@ def test_a_job_finishes_from_its_checkpoints(spark, datasets, job):
 
 def test_settlement_gives_the_same_rows_when_it_is_computed_again(spark, datasets, setting):
     log, openings = (read_table(spark, datasets["awkward"], name) for name in ("request_log", "account_openings"))
-    with setting(LEDGER_SLICE_ROWS.key, 10), books.postings(log, new_accounts(openings)) as changes:
+    with setting(LEDGER_SLICE_ROWS.key, 10):
+        changes = books.postings(log, new_accounts(openings))
         before = {table: rows.select("*").toArrow() for table, rows in changes.items()}
         lose_executor_data(spark)
         for table, rows in changes.items():
