@@ -21,10 +21,11 @@ from tallyhall.session import build_session
 from tallyhall.sources.logs import request_log_from_topic
 from tallyhall.sources.outputs import save
 from tallyhall.sources.tables import read_table, stream_table
-from tallyhall.streaming.application import audit_views, start_views_of_books
-from tallyhall.streaming.forwarding import start_forwarding
+from tallyhall.streaming import application
+from tallyhall.streaming.forwarding import follow_records, start_forwarding
 from tallyhall.streaming.runner import start_all, wait_for
 from tallyhall.streaming.settlement import start_settlement
+from tallyhall.workspace import output_folder
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -48,9 +49,12 @@ def _parser() -> argparse.ArgumentParser:
     source = live.add_mutually_exclusive_group()
     source.add_argument("--requests", help="folder to which Parquet files of the request log are added")
     source.add_argument("--topic", help="Kafka topic of requests; needs Spark's Kafka connector")
-    live.add_argument("--sink-format", help="a Spark streaming sink, such as kafka, that also gets all logs")
-    for flag, form in (("--source-option", "KEY=VALUE"), ("--sink-option", "KEY=VALUE"), ("--sink-topic", "LOG=TOPIC")):
-        live.add_argument(flag, action="append", default=[], type=lambda text: text.split("=", 1), metavar=form)
+    source.add_argument("--log-format", help="with --stage views: the Spark source of another producer's logs")
+    live.add_argument("--partitioned", action="store_true", help="allow topic partitions; omits the 5-second view")
+    live.add_argument("--sink-format", help="a Spark sink, such as kafka, that also gets all logs")
+    for end in ("source", "sink"):
+        for flag, form in ((f"--{end}-option", "KEY=VALUE"), (f"--{end}-topic", "LOG=TOPIC")):
+            live.add_argument(flag, action="append", default=[], type=lambda text: text.split("=", 1), metavar=form)
     live.add_argument("--every", help="trigger interval such as '5 seconds'; without it, catch up and stop")
     live.add_argument("--stage", choices=("all", "settlement", "views"), default="all")
 
@@ -67,10 +71,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     job = JOBS[options.command]
-    result = job(spark, **{name: getattr(options, name) for name in list(inspect.signature(job).parameters)[1:]})
+    arguments = {name: getattr(options, name) for name in list(inspect.signature(job).parameters)[1:]}
+    if "out" in arguments:
+        arguments["out"] = output_folder(spark, options.command, options.out)
+    result = job(spark, **arguments)
     if options.out:
-        return [save(options.out, result=result)["result"]]
-    result.show()
+        result = save(options.out, result=result)["result"]
+    else:
+        result.show()
+    if job is application.brokerage_end_to_end_stream:
+        return application.read_audits(spark, arguments["out"])
     return [result]
 
 
@@ -79,17 +89,22 @@ def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.topic:
         return stream_table(spark, options.requests, "request_log", **settings)
     topic = spark.readStream.format("kafka").options(subscribe=options.topic, startingOffsets="earliest")
-    return request_log_from_topic(topic.options(**settings).load())
+    return request_log_from_topic(topic.options(**settings).load(), partitioned=options.partitioned)
 
 
 def _run_live(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     out, every, books = options.out, options.every, f"{options.out}/books"
     stages = []
+    if options.partitioned:
+        application.mark_partitioned(spark, out)
     if options.stage != "views":
         openings = read_table(spark, options.tables, "account_openings")
         stages.append(partial(start_settlement, _requests(spark, options), openings=openings, out=books, every=every))
-    if options.stage != "settlement":
-        stages.append(partial(start_views_of_books, spark, out, every))
+    if options.log_format:
+        logs = (follow_records(spark, options.log_format, dict(options.source_option)), out, dict(options.source_topic))
+        stages.append(partial(application.start_views_of_logs, *logs, every, windowed=not options.partitioned))
+    elif options.stage != "settlement":
+        stages.append(partial(application.start_views_of_books, spark, out, every))
     if options.sink_format:
         sink = (options.sink_format, dict(options.sink_option), dict(options.sink_topic))
         stages.append(partial(start_forwarding, spark, out, *sink, every))
@@ -100,7 +115,7 @@ def _run_live(spark: SparkSession, options: argparse.Namespace) -> list[DataFram
         wait_for(start_all(*stages), stop)
         return []
     wait_for(start_all(*stages, in_turn=True))
-    return [] if options.stage == "settlement" else list(audit_views(spark, out).values())
+    return [] if options.stage == "settlement" else list(application.audit_views(spark, out).values())
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -51,13 +51,13 @@ def window_volume(trades: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame
     return summarize(with_window(trades, seconds), keys, "count(*) AS trades", *_SUMS, _SUMMED_AVG_PRICE)
 
 
-def with_lateness(trades: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+def with_lateness(trades: DataFrame, seconds: int = WINDOW_SECONDS, arrival: Sequence[str] = ("seq",)) -> DataFrame:
     """Add each trade's window, the ``stream_time`` at its arrival, and ``late_us``.
 
     Stream time is the greatest ts of all earlier trades, of any symbol. ``late_us`` is how far it
     had passed the window's end: negative while the window is open, null for the first trade.
     """
-    clocked = Timeline.of(trades, []).running(trades, stream_time=peak("ts", before=True))
+    clocked = Timeline.of(trades, [], arrival).running(trades, stream_time=peak("ts", before=True))
     return with_window(clocked, seconds).selectExpr("*", f"{micros_between('window_end', 'stream_time')} AS late_us")
 
 

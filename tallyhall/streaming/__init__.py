@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
 A ``start_*`` function takes streaming DataFrames and an output folder and returns the running
-query. The function named ``*_stream`` beside it replays archived tables through that job, with a
-stop and a restart on the way, and returns the job's final output.
+query. The function named ``*_stream`` beside it runs archived tables through that job and returns
+its final output. Where order plays no role the tables are streamed in place; otherwise they are
+replayed in seq order, with a stop and a restart on the way.
 """

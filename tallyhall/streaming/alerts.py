@@ -8,9 +8,9 @@ from tallyhall.functions.times import shifted
 from tallyhall.operators.surveillance import price_jumps
 from tallyhall.operators.verdicts import rejection_streaks
 from tallyhall.relational.timeline import Timeline, last
-from tallyhall.sources.journal import Journal, Table
+from tallyhall.sources.journal import BY_HOLDER, Journal, Table
 from tallyhall.sources.logs import LOG_SCHEMA, Field, Message, log_records
-from tallyhall.streaming.runner import replay, rereading, start_steps, time_span
+from tallyhall.streaming.runner import BY_HOUR, catch_up, hours_near, replay, rereading, start_steps
 from tallyhall.workspace import cached, output_folder
 
 CONFIRM_SECONDS = 5
@@ -21,14 +21,17 @@ UNCONFIRMED = Table(
     f"seq bigint, ts timestamp, holder string, symbol string, transaction_value {MONEY}, confirmed boolean",
     keys=("seq",),
     removed="confirmed",
+    bucket=BY_HOUR,
 )
-_SNAPSHOT_TIMES = Table("snapshot_times", "seq bigint, ts timestamp, holder string")
+_SNAPSHOT_TIMES = Table("snapshot_times", "seq bigint, ts timestamp, holder string", bucket=BY_HOUR)
 
 _STREAK_SCHEMA = (
     "first_seq bigint, holder string, last_seq bigint, rejections bigint, rejected_buys bigint, ended boolean"
 )
 STREAKS = Table("streaks", _STREAK_SCHEMA, keys=("first_seq",), compacted=False)
-_UNFINISHED_STREAKS = Table("unfinished_streaks", _STREAK_SCHEMA, keys=("holder", "first_seq"), removed="ended")
+_UNFINISHED_STREAKS = Table(
+    "unfinished_streaks", _STREAK_SCHEMA, keys=("holder", "first_seq"), removed="ended", bucket=BY_HOLDER
+)
 
 JUMP = Message(
     [
@@ -50,7 +53,7 @@ def start_unconfirmed_trades(
     """Keep a table of the trades that no snapshot of their holder followed within ``seconds``.
 
     Either side may be late by any amount, which rules out a watermarked stream-stream join. Each
-    batch is merged by time with the stored snapshot times and open trades near its own span.
+    batch is merged by time with the stored snapshot times and open trades of its own hours.
     """
     trades = outcomes.where("accepted").select("seq", "ts", "holder", "symbol", "transaction_value")
     events = unite(trades.selectExpr("*", "true AS is_new"), snapshots.select("seq", "ts", "holder"))
@@ -58,9 +61,9 @@ def start_unconfirmed_trades(
 
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        span = "false" if view.is_empty else time_span(batch, seconds)
-        times = unite(batch.where(is_snapshot), view.read(_SNAPSHOT_TIMES, where=span)).distinct()
-        nearby = unite(batch.where("is_new"), view.read(UNCONFIRMED, where=span).drop("confirmed"), times)
+        hours = hours_near(batch, view, seconds)
+        times = unite(batch.where(is_snapshot), view.read(_SNAPSHOT_TIMES, buckets=hours)).distinct()
+        nearby = unite(batch.where("is_new"), view.read(UNCONFIRMED, buckets=hours).drop("confirmed"), times)
         timeline = Timeline.of(batch, ["holder"], ["unix_micros(ts)", f"bigint{is_snapshot}", "seq"])
         followed = timeline.running(nearby, backward=True, next_snapshot=last(f"IF({is_snapshot}, ts, NULL)"))
         decided = followed.where(f"NOT {is_snapshot}").selectExpr(
@@ -72,10 +75,10 @@ def start_unconfirmed_trades(
     return start_steps(events, step, out, every)
 
 
-def unsettled_trades_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
+def unsettled_trades_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Detect trades that were accepted but not followed by an account snapshot within five seconds."""
     out = output_folder(spark, "unsettled_trades_stream", out)
-    replay(spark, tables, ["trade_outcomes", "account_snapshots"], start_unconfirmed_trades, out, deliveries)
+    catch_up(spark, tables, ["trade_outcomes", "account_snapshots"], start_unconfirmed_trades, out)
     return Journal(spark, out).read(UNCONFIRMED).drop("confirmed")
 
 

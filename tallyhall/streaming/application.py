@@ -1,5 +1,6 @@
 """The whole brokerage as chained streams: requests into the books, their logs into the views."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tallyhall.functions.expressions import summarize, unite
 from tallyhall.operators import books
 from tallyhall.operators.audits import BALANCE_OK, DEPOSIT_OK
 from tallyhall.operators.verdicts import ACCEPTED_LABEL
+from tallyhall.sources import folders
 from tallyhall.sources.journal import Journal
 from tallyhall.sources.logs import decode_verdicts
 from tallyhall.sources.outputs import save
@@ -29,9 +31,30 @@ def follow_books(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return verdicts, journal.follow(books.SNAPSHOT_LOG)
 
 
+def mark_partitioned(spark: SparkSession, out: str) -> None:
+    """Note for good that seq orders the books in ``out`` only within each holder."""
+    folders.create(spark, f"{out}/books/_partitioned")
+
+
 def start_views_of_books(spark: SparkSession, out: str, every: str | None = None) -> list[StreamingQuery]:
-    """Start the six views in ``out/views`` on the logs in ``out/books``."""
-    return views.start_views(*follow_books(spark, f"{out}/books"), out=f"{out}/views", every=every)
+    """Start the six views in ``out/views`` on the logs in ``out/books``; partitioned books get no windowed view."""
+    windowed = not folders.exists(spark, f"{out}/books/_partitioned")
+    return views.start_views(*follow_books(spark, f"{out}/books"), out=f"{out}/views", every=every, windowed=windowed)
+
+
+def start_views_of_logs(
+    records: DataFrame, out: str, topics: Mapping[str, str] | None = None, every: str | None = None, *, windowed: bool
+) -> list[StreamingQuery]:
+    """Start the views in ``out/views`` on another producer's ``topic``, ``seq``, ``ts``, ``key`` and ``value``.
+
+    ``topics`` says under which topics the logs accepted, rejected and snapshots come, if not under those names.
+    """
+    named = records.selectExpr("seq", "ts", "topic AS log_name", "string(key) AS key", "string(value) AS value")
+    if topics:
+        named = named.replace({topic: log for log, topic in topics.items()}, subset="log_name")
+    verdicts = decode_verdicts(named.where(f"log_name IN ('{books.ACCEPTED_LOG.name}', '{books.REJECTED_LOG.name}')"))
+    snapshots = named.where(f"log_name = '{books.SNAPSHOT_LOG.name}'")
+    return views.start_views(verdicts, snapshots, out=f"{out}/views", every=every, windowed=windowed)
 
 
 def start_brokerage(log: DataFrame, *, openings: DataFrame, out: str, every: str | None = None) -> list[StreamingQuery]:
@@ -79,11 +102,16 @@ def audit_views(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     return save(f"{out}/audits", accounts=account_report, trade_count=count_report)
 
 
+def read_audits(spark: SparkSession, out: str) -> list[DataFrame]:
+    """The reports that ``audit_views`` last wrote."""
+    return [spark.read.parquet(f"{out}/audits/{name}") for name in folders.children(spark, f"{out}/audits")]
+
+
 def brokerage_end_to_end_stream(
     spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2
 ) -> DataFrame:
     """Run requests through settlement, the six views and the audits; return the audit of accounts."""
     out = output_folder(spark, "brokerage_end_to_end_stream", out)
     start = partial(start_brokerage, openings=read_table(spark, tables, "account_openings"))
-    replay(spark, tables, ["request_log"], start, out, deliveries)
+    replay(spark, tables, ["request_log"], start, out, deliveries, checks_order=True)
     return audit_views(spark, out)["accounts"]

@@ -10,7 +10,7 @@ from tallyhall.operators.catalogs import current_catalog
 from tallyhall.operators.quotes import classify_quotes, last_decisions
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.tables import SCHEMAS, read_table
-from tallyhall.streaming.runner import replay, rereading, start_steps
+from tallyhall.streaming.runner import catch_up, rereading, start_steps
 from tallyhall.workspace import output_folder
 
 # The highest-seq response decides, whenever it arrives; an entry without one has the lowest version.
@@ -38,11 +38,9 @@ def start_price_updates(
     return start_steps(classify_quotes(responses), step, out, every)
 
 
-def catalog_price_upsert_stream(
-    spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2
-) -> DataFrame:
+def catalog_price_upsert_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep the catalog's prices current from the stream of vendor responses, and return it."""
     out = output_folder(spark, "catalog_price_upsert_stream", out)
     start = partial(start_price_updates, catalog=current_catalog(read_table(spark, tables, "instruments")))
-    replay(spark, tables, ["quote_responses"], start, out, deliveries)
+    catch_up(spark, tables, ["quote_responses"], start, out)
     return Journal(spark, out).read(PRICED_CATALOG)

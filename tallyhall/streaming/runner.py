@@ -13,12 +13,13 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhall.functions.times import MICROS
+from tallyhall.functions.times import HOUR, period, shifted
+from tallyhall.session import STATE_OFF_HEAP, set_defaults
 from tallyhall.settings import REPLAY_BYTES_PER_CORE
 from tallyhall.sources import folders
-from tallyhall.sources.journal import Journal
+from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.outputs import concurrently
-from tallyhall.sources.ranges import seq_ranges
+from tallyhall.sources.ranges import seq_conditions
 from tallyhall.sources.tables import read_table, stream_table
 from tallyhall.workspace import cached
 
@@ -26,6 +27,11 @@ from tallyhall.workspace import cached
 Step = Callable[[DataFrame, Journal], None]
 Queries = StreamingQuery | Sequence[StreamingQuery]
 
+# The bucket of tables in which a batch looks up the times near its own.
+BY_HOUR = period("ts", HOUR)
+
+_INPUT_FILES = Table("files", "path string, length bigint, modificationTime timestamp")
+
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """``writer`` running at the interval ``every``, or until it has caught up."""
@@ -51,7 +57,8 @@ def start_steps(
     If the checkpoint in ``out/state`` is wiped, the source is read again from its start. The
     outputs are then built afresh, or without ``rebuild`` carried on.
     """
-    reading = next(iter(folders.children(stream.sparkSession, f"{out}/state")), uuid.uuid4().hex)
+    set_defaults(stream.sparkSession, STATE_OFF_HEAP)
+    reading = max(folders.children(stream.sparkSession, f"{out}/state"), default=_reading_name(0))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         journal = Journal(batch.sparkSession, out, label=f"{reading}-{batch_id}", afresh=rebuild and batch_id == 0)
@@ -65,16 +72,12 @@ def start_steps(
     return triggered(writer.foreachBatch(handle), every).start()
 
 
-def time_span(batch: DataFrame, margin_seconds: int = 0, start: str = "ts", end: str = "ts") -> str:
-    """The condition that a row from ``start`` to ``end`` comes within a margin of the times in ``batch``.
-
-    Its bounds are literals, so a scan of stored rows skips the files of other times.
-    """
-    first, last = batch.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").collect()[0]
-    if first is None:
-        return "false"
-    margin = margin_seconds * MICROS
-    return f"{end} >= timestamp_micros({first - margin}L) AND {start} <= timestamp_micros({last + margin}L)"
+def hours_near(batch: DataFrame, journal: Journal, margin_seconds: int = 0) -> list[int]:
+    """The hours within a margin of some ts in ``batch``; none if the journal has nothing to look up."""
+    if journal.is_empty:
+        return []
+    first, last = (period(shifted("ts", seconds), HOUR) for seconds in (-margin_seconds, margin_seconds))
+    return [hour for (hour,) in batch.selectExpr(f"explode(sequence({first}, {last}))").distinct().collect()]
 
 
 def start_all(*starts: Callable[[], Queries], in_turn: bool = False) -> list[StreamingQuery]:
@@ -107,6 +110,23 @@ def wait_for(queries: Queries, stop: Event | None = None) -> None:
             query.stop()
 
 
+def catch_up(spark: SparkSession, tables: str, names: Sequence[str], start: Callable[..., Queries], out: str) -> None:
+    """Stream the tables ``names``, where they are, through a job for which order plays no role.
+
+    A rerun takes only the files that are new. If a file it had read has changed or gone, nothing
+    tells which rows are new, and the job starts over.
+    """
+    listing = spark.read.format("binaryFile").load([f"{tables}/{name}.parquet" for name in names]).drop("content")
+    inputs = Journal(spark, f"{out}/inputs")
+    if not inputs.is_empty and not inputs.newest(_INPUT_FILES).select(listing.columns).subtract(listing).isEmpty():
+        _start_over(spark, out)
+    inputs.commit({_INPUT_FILES: listing})
+    limit = str(_batch_bytes(spark))
+    # A pattern, because the file source takes a plain path only if it is a folder.
+    streams = [stream_table(spark, f"{tables}/{{{name}.parquet}}", name, maxBytesPerTrigger=limit) for name in names]
+    wait_for(start(*streams, out=out))
+
+
 def replay(
     spark: SparkSession,
     tables: str,
@@ -114,37 +134,64 @@ def replay(
     start: Callable[..., Queries],
     out: str,
     deliveries: int,
+    *,
+    checks_order: bool = False,
 ) -> None:
     """Feed the archived tables ``names`` in seq order to the job ``start(*streams, out=out)``.
 
-    The rows not yet in ``out/inbox`` are delivered there in at least ``deliveries`` consecutive
-    parts, and in more if that keeps the micro-batches bounded. After each part the job is started,
-    catches up and stops. With a single delivery the job streams the tables where they are.
+    One pass lays out the rows whose seq is not yet in ``out/inbox`` as at least ``deliveries``
+    consecutive parts, and as more if that keeps the micro-batches bounded. After each part is moved
+    to the inbox the job is started, catches up and stops.
+
+    If a new row belongs before one that an earlier run delivered, the job starts over with all
+    rows, unless it ``checks_order`` itself and quarantines what comes too late.
     """
-    if deliveries == 1:
-        # A pattern, because the file source takes a plain path only if it is a folder.
-        wait_for(start(*(stream_table(spark, f"{tables}/{{{name}.parquet}}", name) for name in names), out=out))
-        return
+    generation = max(map(int, folders.children(spark, f"{out}/inbox")), default=0)
+    logs = {name: read_table(spark, tables, name) for name in names}
+    delivered = {name: _delivered(spark, f"{out}/inbox/{generation}/{name}") for name in names}
+    pending = {name: logs[name].join(seqs, "seq", "left_anti") for name, seqs in delivered.items() if seqs is not None}
+    if not checks_order and any(_overlap(delivered[name], rows) for name, rows in pending.items()):
+        _start_over(spark, out)
+        generation, pending = generation + 1, {}
+
     size = sum(folders.size_in_bytes(spark, f"{tables}/{name}.parquet") for name in names)
-    part_bytes = REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    deliveries = max(deliveries, math.ceil(size / part_bytes))
-    inboxes = {name: f"{out}/inbox/{name}" for name in names}
-    parts = {name: seq_ranges(_not_in(inboxes[name], read_table(spark, tables, name)), deliveries) for name in names}
-
-    def deliver(name: str) -> None:
-        staging = f"{inboxes[name]}/_staging-{uuid.uuid4().hex}"
-        parts[name].pop(0).write.parquet(staging)
-        folders.rename(spark, staging, f"{inboxes[name]}/{len(folders.children(spark, inboxes[name]))}")
-
-    for _ in range(deliveries):
-        concurrently(spark, deliver, names)
-        wait_for(start(*(stream_table(spark, f"{inboxes[name]}/[0-9]*", name) for name in names), out=out))
-
-
-def _not_in(inbox: str, log: DataFrame) -> DataFrame:
-    """The rows of ``log`` after the last one delivered to ``inbox``."""
-    spark = log.sparkSession
-    if not folders.children(spark, inbox):
-        return log
-    through = spark.read.schema("seq bigint").parquet(f"{inbox}/[0-9]*").selectExpr("max(seq)").collect()[0][0]
-    return log if through is None else log.where(f"seq > {through}L")
+    deliveries = max(deliveries, math.ceil(size / _batch_bytes(spark)))
+    inbox = f"{out}/inbox/{generation}"
+    staging = f"{inbox}/_staging-{uuid.uuid4().hex}"
+
+    def lay_out(name: str) -> None:
+        rows = pending.get(name, logs[name])
+        cases = (f"WHEN {within} THEN {part}" for part, within in enumerate(seq_conditions(rows, deliveries)))
+        parted = rows.selectExpr("*", f"CASE {' '.join(cases)} END AS part")
+        parted.write.parquet(f"{staging}/{name}", partitionBy="part")
+
+    concurrently(spark, lay_out, names)
+    for part in range(deliveries):
+        for name in names:
+            if folders.exists(spark, ready := f"{staging}/{name}/part={part}"):
+                folders.create(spark, f"{inbox}/{name}")
+                folders.rename(spark, ready, f"{inbox}/{name}/{len(folders.children(spark, f'{inbox}/{name}'))}")
+        wait_for(start(*(stream_table(spark, f"{inbox}/{name}/[0-9]*", name) for name in names), out=out))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+
+
+def _delivered(spark: SparkSession, inbox: str) -> DataFrame | None:
+    return spark.read.schema("seq bigint").parquet(f"{inbox}/[0-9]*") if folders.children(spark, inbox) else None
+
+
+def _overlap(delivered: DataFrame, pending: DataFrame) -> bool:
+    return not pending.where(f"seq < {delivered.selectExpr('max(seq)').first()[0]}L").isEmpty()
+
+
+def _reading_name(earlier_readings: int) -> str:
+    return f"{earlier_readings:06d}{uuid.uuid4().hex}"
+
+
+def _start_over(spark: SparkSession, out: str) -> None:
+    """Give the job in ``out``, or each job just under it, an empty checkpoint in place of its present one."""
+    for state in (f"{out}/state", *folders.matches(spark, f"{out}/*/state")):
+        if readings := folders.children(spark, state):
+            folders.create(spark, f"{state}/{_reading_name(len(readings))}")

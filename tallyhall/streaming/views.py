@@ -7,6 +7,7 @@ batch operators on top of a small carried table. Their input must arrive in seq
 The ``read_*`` functions return a view's present rows from its published updates.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from tallyhall.operators import verdicts, volume
 from tallyhall.operators.accounts import HOLDINGS_VALUE
 from tallyhall.relational.latest import latest
 from tallyhall.sources import logs
-from tallyhall.sources.journal import Journal, Table
+from tallyhall.sources.journal import BY_HOLDER, Journal, Table
 from tallyhall.sources.logs import LOG_SCHEMA, log_records
-from tallyhall.streaming.runner import replay, rereading, start_all, start_steps
+from tallyhall.streaming.runner import catch_up, replay, rereading, start_all, start_steps
 from tallyhall.workspace import cached, output_folder
 
 # ``first_value`` is the account's value in its first snapshot, which the deposit audit needs.
@@ -49,7 +50,9 @@ _OPEN_WINDOWS = Table(
     "open_windows",
     f"symbol string, seq bigint, ts timestamp, trades bigint, share_volume bigint, traded_value {WIDE_MONEY}",
 )
-_HOLDER_COUNTS = Table("holder_counts", "holder string, seq bigint, valid bigint, invalid bigint", keys=("holder",))
+_HOLDER_COUNTS = Table(
+    "holder_counts", "holder string, seq bigint, valid bigint, invalid bigint", keys=("holder",), bucket=BY_HOLDER
+)
 
 _CAUSE = ("max(seq) AS seq", "max_by(ts, seq) AS ts")
 
@@ -86,13 +89,19 @@ def read_volume_view(spark: SparkSession, out: str) -> DataFrame:
     return logs.VOLUME.decode(Journal(spark, out).read(VOLUME_LOG).select("seq", "value"))
 
 
-def start_window_view(
-    outcomes: DataFrame, *, out: str, every: str | None = None, seconds: int = volume.WINDOW_SECONDS, grace: int = 0
+def start_windows(
+    outcomes: DataFrame,
+    publish: Callable[[DataFrame], dict[Table, DataFrame]],
+    out: str,
+    every: str | None,
+    seconds: int,
+    grace: int,
 ) -> StreamingQuery:
-    """Publish volume per symbol and window, dropping trades whose window has closed.
+    """Sum up trades per symbol and window, dropping those whose window has closed.
 
     A window closes at the very trade that takes stream time ``grace`` seconds past its end. The
     open windows are carried as rows in front of the next batch, and so carry stream time too.
+    ``publish`` gets each batch's windows, with whether they have ``changed`` and are ``still_open``.
     """
     trades = outcomes.where("accepted").selectExpr(
         "symbol", "seq", "ts", "1L AS trades", "shares AS share_volume", "transaction_value AS traded_value"
@@ -100,28 +109,38 @@ def start_window_view(
 
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        rows = unite(batch.selectExpr("*", "true AS is_new"), view.newest(_OPEN_WINDOWS))
+        rows = unite(batch.selectExpr("*", "1L AS is_new"), view.newest(_OPEN_WINDOWS).selectExpr("*", "0L AS is_new"))
         windows = summarize(
-            volume.with_lateness(rows, seconds).where(f"NOT {volume.is_late(grace)}"),
+            volume.with_lateness(rows, seconds, ("is_new", "seq")).where(f"NOT {volume.is_late(grace)}"),
             ["symbol", "window_start", "window_end"],
             "max(seq) AS seq",
             "max(ts) AS ts",
             "sum(trades) AS trades",
             "sum(share_volume) AS share_volume",
             f"{money_sum('traded_value')} AS traded_value",
-            "bool_or(is_new) AS changed",
+            "max(is_new) = 1 AS changed",
         )
         with cached(windows.selectExpr("*", volume.AVG_PRICE)) as windows:
             clock = windows.selectExpr("coalesce(unix_micros(max(ts)), 0)").collect()[0][0]
-            updates = log_records(
-                windows.where("changed"), WINDOW_LOG.name, "symbol", logs.WINDOW.json, "window_start", "window_end"
-            )
-            still_open = windows.where(f"{shifted('window_end', grace)} > timestamp_micros({clock}L)")
-            view.commit({WINDOW_LOG: updates, _OPEN_WINDOWS: still_open})
+            still_open = f"{shifted('window_end', grace)} > timestamp_micros({clock}L) AS still_open"
+            marked = windows.selectExpr("*", still_open)
+            view.commit({**publish(marked), _OPEN_WINDOWS: marked.where("still_open")})
 
     return start_steps(trades, step, out, every)
 
 
+def start_window_view(
+    outcomes: DataFrame, *, out: str, every: str | None = None, seconds: int = volume.WINDOW_SECONDS, grace: int = 0
+) -> StreamingQuery:
+    """Publish the volume of each symbol's window whenever it changes, until the window closes."""
+
+    def updates(windows: DataFrame) -> dict[Table, DataFrame]:
+        changed, bounds = windows.where("changed"), ("window_start", "window_end")
+        return {WINDOW_LOG: log_records(changed, WINDOW_LOG.name, "symbol", logs.WINDOW.json, *bounds)}
+
+    return start_windows(outcomes, updates, out, every, seconds, grace)
+
+
 def read_window_view(spark: SparkSession, out: str) -> DataFrame:
     """The totals of every symbol and window."""
     updates = Journal(spark, out).read(WINDOW_LOG)
@@ -175,15 +194,18 @@ def read_holder_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_views(
-    outcomes: DataFrame, snapshots: DataFrame, *, out: str, every: str | None = None
+    outcomes: DataFrame, snapshots: DataFrame, *, out: str, every: str | None = None, windowed: bool = True
 ) -> list[StreamingQuery]:
-    """Start all six views, each in its own folder under ``out``."""
+    """Start all six views, each in its own folder under ``out``.
+
+    Only the ``windowed`` one needs seq to be an order across holders.
+    """
+    starts = {"ratio": start_ratio_view, "volume": start_volume_view, "totals": start_totals_view}
+    if windowed:
+        starts["window"] = start_window_view
     return start_all(
         partial(start_accounts_view, snapshots, out=f"{out}/accounts", every=every),
-        partial(start_window_view, outcomes, out=f"{out}/window", every=every),
-        partial(start_ratio_view, outcomes, out=f"{out}/ratio", every=every),
-        partial(start_volume_view, outcomes, out=f"{out}/volume", every=every),
-        partial(start_totals_view, outcomes, out=f"{out}/totals", every=every),
+        *(partial(start, outcomes, out=f"{out}/{name}", every=every) for name, start in starts.items()),
     )
 
 
@@ -211,19 +233,19 @@ def read_views(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def latest_accounts_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
+def latest_accounts_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Turn the stream of snapshots into a table of each holder's latest account."""
     out = output_folder(spark, "latest_accounts_stream", out)
-    replay(spark, tables, ["account_snapshots"], start_accounts_view, out, deliveries)
+    catch_up(spark, tables, ["account_snapshots"], start_accounts_view, out)
     balances = (f"CAST({name} AS {MONEY}) AS {name}" for name in ("cash", "account_value", "account_gain"))
     accounts = read_accounts_view(spark, out)
     return accounts.selectExpr("holder", "seq", "ts", *balances, "position_count", "holdings_value")
 
 
-def symbol_volume_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
+def symbol_volume_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep each symbol's shares, value, average price and buy and sell counts current."""
     out = output_folder(spark, "symbol_volume_stream", out)
-    replay(spark, tables, ["trade_outcomes"], start_volume_view, out, deliveries)
+    catch_up(spark, tables, ["trade_outcomes"], start_volume_view, out)
     return read_volume_view(spark, out).drop("seq")
 
 
@@ -235,10 +257,10 @@ def window_volume_stream(spark: SparkSession, tables: str, out: str | None = Non
     return read_window_view(spark, out).selectExpr(*columns)
 
 
-def request_totals_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
+def request_totals_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep the overall counts of accepted and rejected requests as binary counters."""
     out = output_folder(spark, "request_totals_stream", out)
-    replay(spark, tables, ["trade_outcomes"], start_totals_view, out, deliveries)
+    catch_up(spark, tables, ["trade_outcomes"], start_totals_view, out)
     return read_totals_view(spark, out).select("label", "total", "encoded")
 
 

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.expressions import IS_BUY, WIDE_MONEY, money_sum, quotient, summarize, unite
-from tallyhall.functions.times import MICROS, micros_between, period
+from tallyhall.functions.times import HOUR, MICROS, micros_between, period
 from tallyhall.operators.volume import WINDOW_SECONDS
 from tallyhall.sources.journal import Journal, Table
-from tallyhall.streaming.runner import replay, rereading, start_steps, time_span, triggered
-from tallyhall.workspace import output_folder
+from tallyhall.streaming.runner import catch_up, hours_near, replay, rereading, start_steps
+from tallyhall.streaming.views import start_windows
+from tallyhall.workspace import cached, output_folder
 
 CLOSING_GRACE_SECONDS = 10
 SLIDING_SECONDS = 60
 SLIDE_SECONDS = 15
 SESSION_GAP_SECONDS = 30 * 60
 
-CLOSED_WINDOW_SCHEMA = "symbol string, window_start timestamp, window_end timestamp, trades bigint, share_volume bigint"
+CLOSED_WINDOWS = Table(
+    "windows", "symbol string, window_start timestamp, window_end timestamp, trades bigint, share_volume bigint"
+)
 SLIDING_VOLUME = Table(
     "sliding_volume",
     "symbol string, window_start timestamp, trades bigint, bought_shares bigint, sold_shares bigint, "
@@ -29,31 +32,34 @@ SESSIONS = Table(
     f"traded_value {WIDE_MONEY}, absorbed boolean",
     keys=("holder", "first_ts"),
     removed="absorbed",
+    compacted=False,
+)
+
+# A copy of each session for every hour that it reaches into, so that a request finds it by its own time.
+_SESSIONS_BY_HOUR = Table(
+    "sessions_by_hour", f"{SESSIONS.schema}, hour bigint", (*SESSIONS.keys, "hour"), removed="absorbed", bucket="hour"
 )
 
 
 def start_closed_windows(
     outcomes: DataFrame, *, out: str, every: str | None = None, grace: int = CLOSING_GRACE_SECONDS
 ) -> StreamingQuery:
-    """Append each symbol's window to ``out/windows`` once the watermark has passed it, and forget it."""
-    trades = outcomes.where("accepted AND shares > 0").withWatermark("ts", f"{grace} seconds")
-    windows = summarize(
-        trades,
-        ["symbol", f"window(ts, '{WINDOW_SECONDS} seconds')"],
-        "count(*) AS trades",
-        "sum(shares) AS share_volume",
-    )
-    bounds = ("window.start AS window_start", "window.end AS window_end")
-    rows = windows.selectExpr("symbol", *bounds, "trades", "share_volume")
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{out}/state")
-    return triggered(writer, every).start(f"{out}/windows")
+    """Append each symbol's window once stream time is ``grace`` seconds past its end, and forget it.
+
+    Whether a trade is overdue is decided per record, so batch boundaries change nothing.
+    """
+
+    def closed(windows: DataFrame) -> dict[Table, DataFrame]:
+        return {CLOSED_WINDOWS: windows.where("NOT still_open")}
+
+    return start_windows(outcomes.where("shares > 0"), closed, out, every, WINDOW_SECONDS, grace)
 
 
 def closed_windows_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
     """Emit each symbol's 5-second window exactly once, after a 10-second grace period."""
     out = output_folder(spark, "closed_windows_stream", out)
     replay(spark, tables, ["trade_outcomes"], start_closed_windows, out, deliveries)
-    return spark.read.schema(CLOSED_WINDOW_SCHEMA).parquet(f"{out}/windows")
+    return Journal(spark, out).read(CLOSED_WINDOWS)
 
 
 def start_sliding_volume(
@@ -82,10 +88,10 @@ def start_sliding_volume(
     return start_steps(updates, lambda batch, view: view.commit({SLIDING_VOLUME: batch}), out, every, mode="update")
 
 
-def sliding_volume_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
+def sliding_volume_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Keep volume and imbalance per symbol over one-minute windows that advance every 15 seconds."""
     out = output_folder(spark, "sliding_volume_stream", out)
-    replay(spark, tables, ["trade_outcomes"], start_sliding_volume, out, deliveries)
+    catch_up(spark, tables, ["trade_outcomes"], start_sliding_volume, out)
     return Journal(spark, out).read(SLIDING_VOLUME)
 
 
@@ -129,15 +135,17 @@ def start_sessions(outcomes: DataFrame, *, out: str, every: str | None = None) -
 
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        in_reach = "false" if view.is_empty else time_span(batch, SESSION_GAP_SECONDS, "first_ts", "last_ts")
-        stored = view.read(SESSIONS, among=batch.select("holder"), where=in_reach)
-        view.commit({SESSIONS: session_changes(batch, stored)})
+        hours = hours_near(batch, view, SESSION_GAP_SECONDS)
+        in_reach = view.read(_SESSIONS_BY_HOUR, among=batch.select("holder"), buckets=hours).drop("hour").distinct()
+        spanned = f"explode(sequence({period('first_ts', HOUR)}, {period('last_ts', HOUR)})) AS hour"
+        with cached(session_changes(batch, in_reach)) as changes:
+            view.commit({SESSIONS: changes, _SESSIONS_BY_HOUR: changes.selectExpr("*", spanned)})
 
     return start_steps(outcomes.select("holder", "ts", "accepted", "transaction_value"), step, out, every)
 
 
-def holder_sessions_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
+def holder_sessions_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Group each holder's requests into trading sessions that end after 30 idle minutes."""
     out = output_folder(spark, "holder_sessions_stream", out)
-    replay(spark, tables, ["trade_outcomes"], start_sessions, out, deliveries)
+    catch_up(spark, tables, ["trade_outcomes"], start_sessions, out)
     return Journal(spark, out).read(SESSIONS).drop("absorbed")

@@ -13,6 +13,10 @@ CLOSED_WINDOW_BOUNDS = statement(
     GROUP BY symbol, window_start, window_end""",
 )
 
+CLOSED_WINDOWS_STREAM = f"""SELECT symbol, window_start, window_start + INTERVAL 5 SECOND AS window_end,
+    least_trades AS trades, least_shares AS share_volume
+FROM ({CLOSED_WINDOW_BOUNDS}) WHERE closed_for_us >= 0 AND least_trades > 0"""
+
 SLIDING_VOLUME_STREAM = statement(
     TRADES,
     f"""SELECT symbol, {period_start("ts", 15)} - to_seconds(back) AS window_start, count(*) AS trades,

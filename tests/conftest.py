@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhall.session import build_session
+from tallyhall.session import SETTINGS, build_session
 from tests.awkward import awkward_rows
 from tests.support import arrow_table, write_tables
 
@@ -29,6 +29,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session as a caller might bring it, without this library's settings."""
+    session = spark.newSession()
+    for key in SETTINGS:
+        if session.conf.isModifiable(key):
+            session.conf.unset(key)
+    return session
+
+
 @pytest.fixture(scope="session")
 def datasets(spark, tmp_path_factory):
     """Folders of input tables by name."""

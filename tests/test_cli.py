@@ -7,8 +7,11 @@ import pytest
 
 from tallyhall.cli import main
 from tallyhall.jobs import JOBS
+from tallyhall.sources import logs
+from tallyhall.streaming import views
+from tallyhall.streaming.forwarding import as_messages
 from tallyhall.workspace import output_folder, shared_folder
-from tests.support import opening, outcome, request, rows_of
+from tests.support import assert_same_rows, opening, outcome, request, rows_of
 
 
 def test_help_lists_every_job(capsys):
@@ -39,10 +42,43 @@ def test_live_catches_up_forwards_its_logs_and_audits(spark, tables, out):
         "accepted_total": "validCount",
     }
 
+    foreign = ["--log-format", "parquet", "--source-option", f"path={out}/copy", "--source-topic", "accepted=cleared"]
+    assert main(["live", "--tables", folder, "--stage", "views", *foreign, "--out", f"{out}-elsewhere"], spark) == 0
+    assert_same_rows(views.read_views(spark, f"{out}-elsewhere/views"), views.read_views(spark, f"{out}/views"))
 
-def test_a_stream_job_can_read_its_table_in_place(spark, tables, out):
+
+def test_partitioned_books_never_get_the_windowed_view(spark, tables, out):
+    folder = tables(account_openings=[opening(1, "ann", 100)], request_log=[request(1, "ann", "AAA", "BUY", 1, 10)])
+    common = ["live", "--tables", folder, "--out", out]
+    assert main([*common, "--requests", f"{folder}/request_log*", "--partitioned", "--stage", "settlement"], spark) == 0
+    assert main([*common, "--stage", "views", "--sink-format", "noop"], spark) == 0
+    assert {path.name for path in Path(out, "views").iterdir()} == {"accounts", "ratio", "totals", "volume"}
+
+
+def test_messages_go_out_in_order_per_key_and_carry_their_seq(spark):
+    records = spark.range(500, numPartitions=4).selectExpr(
+        "'snapshots' AS topic", "id * 7 % 500 AS seq", "string(id % 3) AS key", "binary(string(seq)) AS value"
+    )
+    delivered = as_messages(records).selectExpr("*", "timestamp_millis(5) AS timestamp", "3L AS offset")
+    received = logs.records_from_topics(delivered).collect()
+    assert len(received) == 500 and all(row.seq == int(row.value) for row in received)
+    for key in "012":
+        seqs = [row.seq for row in received if row.key == key]
+        assert seqs == sorted(seqs)
+    bare = delivered.selectExpr("* EXCEPT (headers)", "slice(headers, 1, 0) AS headers")
+    assert logs.records_from_topics(bare).first().seq == 5 * 2**21 + 3
+
+
+def test_a_wrong_counter_fails_the_end_to_end_job(spark, tables, monkeypatch):
+    folder = tables(account_openings=[opening(1, "ann", 100)], request_log=[request(1, "ann", "AAA", "BUY", 1, 10)])
+    # A fault made up for the test: the counter is published one too high.
+    monkeypatch.setattr(logs, "counter_bytes", lambda count, encode=logs.counter_bytes: encode(f"{count} + 1"))
+    assert main(["brokerage_end_to_end_stream", "--tables", folder, "--deliveries", "1"], spark) == 1
+
+
+def test_an_order_free_stream_job_reads_its_table_in_place(spark, tables, out):
     folder = tables(trade_outcomes=[outcome(1), outcome(2)])
-    assert main(["request_totals_stream", "--tables", folder, "--deliveries", "1", "--out", out], spark) == 0
+    assert main(["request_totals_stream", "--tables", folder, "--out", out], spark) == 0
     assert rows_of(spark.read.parquet(f"{out}/result")) == [("validCount", 2, "0000000000000002")]
     assert not Path(out, "inbox").exists()
 

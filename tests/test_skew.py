@@ -5,10 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from tallyhall.operators.audits import snapshot_checks
 from tallyhall.relational.graphs import DAMPING, connected_components, page_rank
 from tallyhall.relational.joins import lookup_table, tiled_join
 from tallyhall.relational.timeline import Timeline, last, peak, total
 from tallyhall.settings import BROADCAST_BYTES, EDGES_PER_TASK
+from tallyhall.sources.tables import read_snapshots
 from tests.support import assert_same_rows, rows_of
 
 ROWS = 9_000
@@ -74,6 +76,16 @@ def test_a_large_lookup_table_is_shuffled_with_the_hot_key_split(skewed, setting
     assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
 
 
+def test_the_snapshot_audit_splits_its_hot_holder_in_a_plain_session(plain_session, datasets):
+    plain_session.conf.set(BROADCAST_BYTES.key, 100)
+    plain_session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    plain_session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    plain_session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    snapshots = read_snapshots(plain_session, datasets["medium"]).repartition(6)
+    hot = snapshots.selectExpr("* EXCEPT (holder)", "IF(xxhash64(seq) % 3 = 0, 'hot', holder) AS holder")
+    assert "SortMergeJoin(skew=true)" in executed_plan(snapshot_checks(hot))
+
+
 def test_tiled_join_equals_a_plain_join_and_spreads_a_crowded_key(spark):
     left = spark.range(300).selectExpr("IF(id < 200, 0, id) AS name", "id AS one")
     right = spark.range(260).selectExpr("IF(id < 150, 0, id) AS name", "id AS other")

@@ -13,9 +13,22 @@ from tallyhall.operators import books
 from tallyhall.operators.catalogs import current_catalog
 from tallyhall.settings import REPLAY_BYTES_PER_CORE
 from tallyhall.sources.journal import Journal
+from tallyhall.sources.outputs import concurrently
 from tallyhall.sources.tables import stream_table
-from tallyhall.streaming import alerts, application, catalog, settlement, views, views_sql, windows, windows_sql
-from tallyhall.streaming.runner import wait_for
+from tallyhall.streaming import (
+    alerts,
+    alerts_sql,
+    application,
+    catalog,
+    catalog_sql,
+    settlement,
+    views,
+    views_sql,
+    windows,
+    windows_sql,
+)
+from tallyhall.streaming.runner import replay, wait_for
+from tests.awkward import awkward_rows
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -29,6 +42,7 @@ from tests.support import (
     rows_of,
     run_sql,
     snapshot,
+    write_tables,
 )
 
 
@@ -122,11 +136,89 @@ def test_a_long_log_is_replayed_in_more_batches(spark, tables, out, setting):
     folder = tables(trade_outcomes=[outcome(2**power) for power in range(40)])
     size = Path(folder, "trade_outcomes.parquet").stat().st_size
     with setting(REPLAY_BYTES_PER_CORE.key, size // (4 * spark.sparkContext.defaultParallelism) + 1):
-        views.request_totals_stream(spark, folder, out)
+        replay(spark, folder, ["trade_outcomes"], views.start_totals_view, out, deliveries=2)
     published = rows_of(Journal(spark, out).changes(views.COUNTER_LOGS["validCount"]), "value")
     assert [int.from_bytes(value) for (value,) in published] == [10, 20, 30, 40]
 
 
+def test_order_free_jobs_stream_in_place_and_a_rerun_counts_new_files_of_lower_seqs(spark, tmp_path, setting):
+    def add_files(later: bool):
+        for name, log in logs.items():
+            (folder / f"{name}.parquet").mkdir(exist_ok=True)
+            part = [row for row in log if (row["seq"] % 3 == 0) == later]
+            pq.write_table(arrow_table(name, part), folder / f"{name}.parquet" / f"{later}.parquet")
+
+    def run(job):
+        return job(spark, str(folder), str(tmp_path / job.__name__)).toArrow()
+
+    rows, folder = awkward_rows(seed=1), tmp_path / "tables"
+    logs = {name: rows[name] for name in ("trade_outcomes", "account_snapshots", "quote_responses")}
+    copytree(write_tables(tmp_path / "whole", **rows), folder, ignore=ignore_patterns(*(f"{name}*" for name in logs)))
+    jobs = {
+        views.latest_accounts_stream: views_sql.LATEST_ACCOUNTS_STREAM,
+        views.symbol_volume_stream: views_sql.SYMBOL_VOLUME_STREAM,
+        views.request_totals_stream: views_sql.REQUEST_TOTALS_STREAM,
+        windows.sliding_volume_stream: windows_sql.SLIDING_VOLUME_STREAM,
+        windows.holder_sessions_stream: windows_sql.HOLDER_SESSIONS_STREAM,
+        alerts.unsettled_trades_stream: alerts_sql.UNSETTLED_TRADES_STREAM,
+        catalog.catalog_price_upsert_stream: catalog_sql.CATALOG_PRICE_UPSERT_STREAM,
+    }
+    for later in (False, True):
+        add_files(later)
+        results = concurrently(spark, run, jobs)
+    for result, statement in zip(results, jobs.values()):
+        assert_same_rows(result, run_sql(statement, str(folder)))
+    assert not list(tmp_path.glob("*/inbox")) and len(list(tmp_path.glob("*/state/*/commits/1"))) == len(jobs)
+
+
+@pytest.mark.parametrize("job", [views.symbol_volume_stream, views.window_volume_stream])
+def test_a_rerun_counts_a_row_that_was_inserted_into_the_log(spark, tmp_path, out, job):
+    trades = [outcome(10, shares=1), outcome(20, shares=2), outcome(15, shares=100), outcome(30, shares=4)]
+    for length, shares in ((2, 3), (4, 107)):
+        folder = write_tables(tmp_path / "tables", trade_outcomes=trades[:length])
+        assert rows_of(job(spark, folder, out), "share_volume") == [(shares,)]
+
+
+def test_a_rerun_settles_or_quarantines_requests_of_lower_seqs(spark, tables, out):
+    log = [request(seq, holder, "AAA", "BUY", 1, 1) for seq, holder in ((20, "ann"), (10, "ann"), (15, "bob"))]
+    for length in (1, 3):
+        folder = tables(account_openings=[opening(1, "ann", 9), opening(2, "bob", 9)], request_log=log[:length])
+        settlement.settle_requests_stream(spark, folder, out, deliveries=1)
+    reasons = rows_of(Journal(spark, out).read(books.LEDGER), "seq", "reason")
+    assert reasons == [(10, "out_of_order"), (15, "open"), (20, "open")]
+
+
+@pytest.mark.parametrize("job", ["resends", "sessions", "confirmations"])
+def test_a_day_late_row_reads_only_its_own_hour(spark, inbox, out, monkeypatch, job):
+    source, start, row = {
+        "resends": ("request_log", settlement.start_resend_filter, partial(record, payload="x")),
+        "sessions": ("trade_outcomes", windows.start_sessions, outcome),
+        "confirmations": (
+            "trade_outcomes",
+            partial(alerts.start_unconfirmed_trades, snapshots=inbox("account_snapshots").stream),
+            outcome,
+        ),
+    }[job]
+    read, files = Journal.read, []
+
+    def read_and_note(*arguments, **options):
+        rows = read(*arguments, **options)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Journal, "read", read_and_note)
+    history = [row(hour, ts=at(3600 * hour)) for hour in range(0, 24, 4)]
+    feed(inbox(source), start, out, history, [row(30, ts=at(days=1)), row(31, ts=at(1))])
+    assert [Path(file).parts[-3] for file in files] == [f"bucket={int(at().timestamp()) // 3600}"]
+
+
+def test_state_stays_off_the_heap_in_a_plain_session(plain_session, tmp_path, out):
+    outcomes = Inbox(plain_session, tmp_path, "trade_outcomes")
+    outcomes.add(outcome(1))
+    wait_for(query := windows.start_sliding_volume(outcomes.stream, out=out))
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_the_whole_brokerage_runs_live_and_passes_its_audits(spark, frame, inbox, out):
     log = inbox("request_log")
     openings = frame("account_openings", [opening(1, "ann", 100)])
@@ -243,3 +335,10 @@ def test_final_windows_come_once_and_within_their_bounds(spark, datasets, datase
             assert bounds["least_trades"] <= trades <= bounds["most_trades"]
             assert bounds["least_shares"] <= shares <= bounds["most_shares"]
     assert not emitted
+
+
+def test_final_windows_do_not_depend_on_the_batches(spark, datasets):
+    def replayed(deliveries):
+        return windows.closed_windows_stream(spark, datasets["medium"], deliveries=deliveries)
+
+    assert_same_rows(*concurrently(spark, replayed, (2, 8)))
