@@ -9,7 +9,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import summarize
-from tallyhall.relational.joins import parallelism
+from tallyhall.relational.joins import lookup_table, parallelism
+from tallyhall.relational.timeline import Timeline, total
 from tallyhall.workspace import materialize
 
 SUGGESTIONS = 10
@@ -32,13 +33,14 @@ def recommend(buys: DataFrame, tile_holders: int = TILE_HOLDERS, tile_symbols: i
     if purchase_count == 0:
         return purchases.selectExpr("holder", "1L AS place", "symbol", "0D AS score")
 
-    # Names are hashed to the integer ids that ALS needs. Two that collide only share their factors.
+    holders = _numbered(summarize(purchases, ["holder"], "collect_list(symbol) AS bought"), "holder")
+    symbols = _numbered(purchases.select("symbol").distinct(), "symbol")
+    ratings = holders.selectExpr("id AS user", "explode(bought) AS symbol").join(lookup_table(symbols), "symbol")
+
     tasks = parallelism(buys.sparkSession)
     blocks = min(tasks, math.ceil(purchase_count / BLOCK_PURCHASES))
     als = ALS(rank=16, maxIter=8, regParam=1.0, implicitPrefs=True, alpha=20.0, seed=0).setNumBlocks(blocks)
-    model = als.fit(purchases.selectExpr("hash(holder) AS user", "hash(symbol) AS item", "1F AS rating"))
-    holders = summarize(purchases, ["holder"], "hash(holder) AS id", "collect_list(symbol) AS bought")
-    symbols = summarize(purchases, ["symbol"], "hash(symbol) AS id")
+    model = als.fit(ratings.selectExpr("user", "id AS item", "1F AS rating"))
 
     rows, columns = math.ceil(holder_count / tile_holders), math.ceil(symbol_count / tile_symbols)
     holder_tiles = holders.join(model.userFactors, "id").selectExpr(
@@ -53,6 +55,13 @@ def recommend(buys: DataFrame, tile_holders: int = TILE_HOLDERS, tile_symbols: i
     return best.selectExpr("holder", place, "symbol", "score").where(f"place <= {SUGGESTIONS}")
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the 32-bit ``id`` that ALS needs, counted from 1 so that no two share one."""
+    rows = materialize(rows)
+    counted = Timeline.of(rows, [], [f"xxhash64({name})"]).running(rows, id=total("1"))
+    return materialize(counted.selectExpr(*rows.columns, "int(id) AS id"))
+
+
 def _best_of_tile(holders: pa.Table, symbols: pa.Table) -> pa.Table:
     if holders.num_rows == 0 or symbols.num_rows == 0:
         return pa.table({"holder": holders["holder"][:0], "symbol": symbols["symbol"][:0], "score": np.zeros(0)})

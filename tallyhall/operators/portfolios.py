@@ -14,13 +14,6 @@ PIECE_SYMBOLS = 64
 MIN_SYMBOLS = 4
 _ALIKE = "5 * common_symbols >= 4 * all_symbols"
 
-# Alike portfolios that differ in more than one symbol share at least this many.
-_LARGE_OVERLAP = 8
-
-# With these MinHash bands a pair at the similarity limit is missed with probability 0.003.
-BANDS = 32
-HASHES_PER_BAND = 8
-
 
 def portfolios(snapshots: DataFrame) -> DataFrame:
     """``holder`` and the sorted ``symbols`` with shares above 0, for holders who have any."""
@@ -88,8 +81,7 @@ def alike_holders(held: DataFrame) -> DataFrame:
     alike, so a crowd of copies costs no more than the rows it adds to the result.
     """
     members = materialize(held.where(f"size(symbols) >= {MIN_SYMBOLS}"))
-    distinct = members.select("symbols").distinct()
-    near = unite(_one_symbol_apart(distinct), _large_and_alike(distinct))
+    near = _alike_portfolios(members.select("symbols").distinct())
     seekers = unite(members.selectExpr("*", "symbols AS others"), members.join(lookup_table(near), "symbols"))
     pairs = tiled_join(
         _with_overlap(seekers).selectExpr("holder", "common_symbols", "all_symbols", "others"),
@@ -109,21 +101,22 @@ def _with_overlap(pairs: DataFrame) -> DataFrame:
     return shared.selectExpr("*", "size(symbols) + size(others) - common_symbols AS all_symbols")
 
 
-def _one_symbol_apart(distinct: DataFrame) -> DataFrame:
-    """Small portfolios are alike only if one is the other less a symbol, which a lookup finds."""
-    larger = distinct.where(f"size(symbols) > {MIN_SYMBOLS} AND size(symbols) <= {_LARGE_OVERLAP}")
-    reduced = larger.selectExpr("symbols", "explode(transform(symbols, name -> array_remove(symbols, name))) AS others")
-    return reduced.join(distinct.toDF("others"), "others", "left_semi")
+def _alike_portfolios(distinct: DataFrame) -> DataFrame:
+    """Every pair of alike portfolios, by prefix filtering.
 
-
-def _large_and_alike(distinct: DataFrame) -> DataFrame:
-    """Large portfolios are compared if they agree in a band of MinHash values."""
-    lowest = "array_min(transform(symbols, name -> xxhash64(band, turn, name)))"
-    banded = (
-        distinct.where(f"size(symbols) >= {_LARGE_OVERLAP}")
-        .selectExpr("symbols", f"explode(sequence(1, {BANDS})) AS band")
-        .selectExpr("symbols", f"xxhash64(transform(sequence(1, {HASHES_PER_BAND}), turn -> {lowest})) AS bucket")
+    A portfolio has at most a fifth of its symbols to itself. So with all symbols ordered by rarity,
+    the first two that it shares lie within that fifth and two more, and only those pairs are keys.
+    """
+    baskets = materialize(distinct.selectExpr("unhex(md5(to_json(symbols))) AS basket", "symbols"))
+    members = baskets.selectExpr("basket", "explode(symbols) AS symbol")
+    rarity = lookup_table(summarize(members, ["symbol"], "count(*) AS baskets"))
+    rarest = "slice(sort_array(collect_list(struct(baskets, symbol))).symbol, 1, int(count(*) DIV 5) + 2) AS rarest"
+    prefixes = summarize(members.join(rarity, "symbol"), ["basket"], "count(*) AS width", rarest)
+    pairs = prefixes.selectExpr("basket", "width", "explode(rarest) AS first", "explode(rarest) AS second")
+    keys = materialize(pairs.where("first < second"))
+    candidates = tiled_join(keys, keys.toDF("other", "other_width", "first", "second"), ["first", "second"]).where(
+        "basket < other AND 5 * least(width, other_width) >= 4 * greatest(width, other_width)"
     )
-    banded = materialize(banded)
-    candidates = tiled_join(banded, banded.toDF("others", "bucket"), ["bucket"]).where("symbols < others")
-    return _with_overlap(candidates).where(_ALIKE).select("symbols", "others").distinct()
+    contents = lookup_table(baskets)
+    candidates = materialize(candidates.select("basket", "other").distinct()).join(contents, "basket")
+    return _with_overlap(candidates.join(contents.toDF("other", "others"), "other")).where(_ALIKE)["symbols", "others"]

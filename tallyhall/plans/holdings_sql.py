@@ -101,8 +101,7 @@ CO_HELD_SYMBOL_PAIRS = statement(
     GROUP BY a.symbol, b.symbol, a.holders, b.holders HAVING count(*) >= 2""",
 )
 
-# Every qualifying pair. The job may miss a few that differ and share eight or more symbols.
-ALL_SIMILAR_PORTFOLIOS = statement(
+SIMILAR_PORTFOLIOS = statement(
     ACCOUNTS,
     _HELD,
     "sized AS (SELECT holder, symbol, count(*) OVER (PARTITION BY holder) AS size FROM held QUALIFY size >= 4)",

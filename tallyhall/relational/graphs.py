@@ -22,6 +22,8 @@ DAMPING = 0.85
 # PageRank stops once a pass moves less than this much of the total score.
 SCORE_TOLERANCE = 1e-11
 
+_SETTLED_SCHEMA = "node string, leads_on boolean, score double, moved double"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links (``low``, ``high``) with the least node of its ``component``.
@@ -85,7 +87,7 @@ def page_rank(edges: DataFrame) -> DataFrame:
             "max(leads_on) AS leads_on",
         )
         grouped = unite(arrivals, within).selectExpr("*", f"{block('node')} AS block").groupBy("block")
-        scores = materialize(grouped.applyInArrow(_settled, "node string, leads_on boolean, score double, moved double"))
+        scores = materialize(grouped.applyInArrow(_settled, _SETTLED_SCHEMA))
 
 
 def _tasks(edges: DataFrame) -> int:
@@ -117,4 +119,5 @@ def _settled(block: pa.Table) -> pa.Table:
     while moved >= SCORE_TOLERANCE * scores.sum() / 10:
         previous, scores = scores, arriving + DAMPING * np.bincount(target, scores[source] * chance, len(nodes))
         moved = np.abs(scores - previous).sum()
-    return pa.table({"node": nodes["node"], "leads_on": nodes["leads_on"], "score": scores, "moved": abs(scores - before)})
+    changes = np.abs(scores - before)
+    return pa.table({"node": nodes["node"], "leads_on": nodes["leads_on"], "score": scores, "moved": changes})

@@ -25,12 +25,9 @@ def look_alikes(tables):
 
 
 def assert_similar_portfolios(spark, folder):
-    found = rows_of(holdings.similar_portfolios(spark, folder))
-    qualifying = set(rows_of(run_sql(holdings_sql.ALL_SIMILAR_PORTFOLIOS, folder)))
-    missed = qualifying - set(found)
-    assert found and len(found) == len(set(found)) and set(found) <= qualifying
-    assert all(common >= 8 and similarity < 1 for _, _, common, similarity in missed)
-    assert len(missed) <= 0.02 * sum(similarity < 1 for *_, similarity in qualifying)
+    qualifying = run_sql(holdings_sql.SIMILAR_PORTFOLIOS, folder)
+    assert qualifying.num_rows
+    assert_same_rows(holdings.similar_portfolios(spark, folder), qualifying)
 
 
 def test_similar_portfolios_of_every_size(spark, look_alikes):

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyhall.functions.expressions import summarize
 from tallyhall.models.recommendations import recommend
 from tallyhall.models.segments import HABITS
 from tallyhall.plans import learning
@@ -107,6 +108,15 @@ def test_recommendations_beat_the_most_bought_symbols(spark, datasets):
     assert hits >= 1.2 * baseline > 0
 
 
+def test_holders_with_equal_32_bit_hashes_get_their_own_suggestions(spark):
+    names = spark.range(300_000).selectExpr("md5(string(id)) AS name")
+    twins = summarize(names, ["hash(name)"], "collect_list(name) AS names").where("size(names) = 2").first().names
+    buys = [(f"{taste}{fan}", f"{taste}{symbol}") for taste in "AB" for fan in range(20) for symbol in range(6)]
+    buys += [(twin, f"{taste}{symbol}") for twin, taste in zip(twins, "AB") for symbol in range(1, 6)]
+    firsts = recommend(spark.createDataFrame(buys, ["holder", "symbol"])).where("place = 1")
+    assert set(zip(twins, ["A0", "B0"])) <= set(rows_of(firsts, "holder", "symbol"))
+
+
 def test_recommendations_do_not_depend_on_the_tiling(spark, datasets):
     trades = read_trades(spark, datasets["small"])
     assert_same_rows(recommend(trades, tile_holders=5, tile_symbols=7), recommend(trades))
