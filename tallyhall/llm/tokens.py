@@ -28,15 +28,18 @@ _WORDS_PER_RUN = 100
 # The last but one UTF-8 byte of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
-_PROBE = "It's the  end of the 1990s.\n\nNew line,\n\tindented \u0301 café ΟΔΟΣ 中文 a\u00a0 \n1 000 (x) ... !\n "
+_PROBE = (
+    "It's the  end of the 1990s.\n\nNew line,\n\tindented \u0301 café ΟΔΟΣ 中文 a\u00a0 \n1 000 (x) ... !\n "
+    'A Title of well-known and/or "quoted" words! R&D'
+)
 
 
 class Encoder:
     """Encodes each distinct word once, which is many times faster than encoding running text.
 
-    A word here includes the white space before it, but not a comma or full stop after it. Most
-    tokenizers never merge across such cuts; one that gives other ids for a probe text when it is
-    cut is given whole texts instead.
+    A word here includes the white space before it, but not the punctuation after it. Most tokenizers
+    never merge across such cuts; one that gives other ids for a probe text when it is cut is given
+    whole texts instead. The probe also tells whether words can be ``_levelled``, which leaves fewer.
     """
 
     def __init__(self, definition: str):
@@ -45,7 +48,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self.id_bytes = 2 if max(self._tokenizer.get_vocab().values()) < 2**16 else 4
         self._forget()
-        probe = pa.array([_PROBE, *(f"a {token} b" for token in self._tokenizer.get_added_tokens_decoder().values())])
+        added = [str(token) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *(f"a {token} b {token.title()} c" for token in added)])
+        data, offsets = flat_bytes(probe)
+        self.levels = self._encode_whole(cut_at(_levelled(data), offsets)) == self._encode_whole(probe)
         self.by_word = self._encode_by_word(probe) == self._encode_whole(probe)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
@@ -63,6 +69,7 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
+        data = _levelled(data) if self.levels else data
         is_cut = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -114,14 +121,25 @@ class Encoder:
             yield self._tokenizer.encode(text.as_py(), add_special_tokens=False)
 
 
+def _levelled(data: np.ndarray) -> np.ndarray:
+    """Line feeds as spaces, and A-Z after a space as a-z unless an accent may follow."""
+    data = data.copy()
+    data[data == ord("\n")] = ord(" ")
+    before, at, after = data[:-2], data[1:-1], data[2:]
+    at[(before == ord(" ")) & (at >= ord("A")) & (at <= ord("Z")) & (after < 0x80)] += ord("a") - ord("A")
+    return data
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark each space or line feed that surely follows no white space, and each comma or full stop after a-z."""
+    """Mark each space or line feed that surely follows no white space, and common punctuation after a letter."""
     before, at = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((at == ord(" ")) | (at == ord("\n"))) & (before > ord(" "))
     doubtful = np.flatnonzero(is_cut[1:-1] & (before > 0x7F)) + 1
     is_cut[doubtful[np.isin(data[doubtful - 2], _WIDE_SPACE_BYTES)]] = False
-    is_cut[1:-1] |= ((at == ord(",")) | (at == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    folded = before | 0x20
+    is_punctuation = (at >= ord("!")) & (at <= ord("/")) & (at != ord("'"))
+    is_cut[1:-1] |= is_punctuation & (folded >= ord("a")) & (folded <= ord("z"))
     return is_cut
 
 

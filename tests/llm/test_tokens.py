@@ -11,7 +11,10 @@ from tallyhall.llm.task_side import word_hashes
 from tallyhall.llm.tokens import Encoder
 from tests.llm.support import odd_documents, tokenizer, words_of
 
-FRAGMENTS = [*"ab Z1,.'\n\t\r\x00\x1c\x85\xa0́ 　éÀΣİ中😀", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [
+    *"ab Z1,.'!-/\n\t\r\x00\x1c\x85\xa0\u0301\u030c\u2003\u3000éÀΣİ中😀",
+    *("  ", "'s", "'S", "'ll", " the", " The", " J", "\nJ", "<|endoftext|>", " <|Endoftext|>"),
+]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8)
 
 
