@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.expressions import summarize, unite
 from tallyhall.llm.corpus import KEY, TEXT, keyed_texts, with_results
 from tallyhall.llm.sequences import allowed_edits, labelled, order_sketch, shingles, within_edits
-from tallyhall.llm.task_side import cut_at, portions, word_hashes
+from tallyhall.llm.task_side import cut_at, portions, prefer_small_batches, word_hashes
 from tallyhall.llm.tiles import deal_into_tiles, per_tile
 from tallyhall.relational.graphs import connected_components
 from tallyhall.relational.joins import lookup_table
@@ -138,6 +138,7 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHa
 
 def _keepers(documents: DataFrame, method: OrderMinHash) -> DataFrame:
     """The ``digest`` of each text in a class of several rows, and the ``key`` of that class's first document."""
+    prefer_small_batches(documents.sparkSession)
     texts = keyed_texts(documents)
     sketched = texts.select("key", F.expr(f"{_DIGEST} AS digest"), method.buckets(F.col("text")).alias("buckets"))
     first = (f"{_FIRST_KEY} AS key", "any_value(buckets) AS buckets", "count(*) AS copies")

@@ -11,6 +11,8 @@ import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from tallyhall.session import set_defaults
+
 Model = TypeVar("Model")
 
 # Texts are worked on in portions of about this size, which bounds a task's working arrays.
@@ -20,8 +22,14 @@ LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python a few portions at a time; idle workers keep their peak memory."""
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES)})
+
+
 def ship(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size. The function returned unpacks it once per Python worker."""
+    prefer_small_batches(spark)
     parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(model)})
 
     def unpacked() -> Model:
