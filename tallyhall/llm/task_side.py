@@ -1,5 +1,6 @@
 """Helpers for code that runs inside tasks: models shipped once, and texts as flat byte buffers."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -23,8 +24,18 @@ _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, hand Python a few portions at a time; idle workers keep their peak memory."""
-    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES)})
+    """Unless the session says otherwise, read and hand Python few texts at a time; the defaults suit short rows."""
+    sizes = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES),
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
+    }
+    set_defaults(spark, sizes)
+
+
+def _release_memory() -> None:
+    """Workers live on from task to task, and their allocators would keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def ship(spark: SparkSession, model: Model) -> Callable[[], Model]:
@@ -35,7 +46,9 @@ def ship(spark: SparkSession, model: Model) -> Callable[[], Model]:
     def unpacked() -> Model:
         contents = parcel.value
         if "model" not in contents:
+            gc.collect()
             contents["model"] = pickle.loads(contents["packed"])
+            _release_memory()
         return contents["model"]
 
     return unpacked
@@ -58,7 +71,8 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each of at most ``PORTION_BYTES`` and one more text."""
     _, offsets = flat_bytes(texts)
     cuts = np.flatnonzero(np.diff(offsets[:-1] // PORTION_BYTES)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
+    _release_memory()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
