@@ -10,6 +10,7 @@ from tallyhall.functions.json_fields import balance_at, members_at, number_at, s
 from tallyhall.operators.accounts import HOLDINGS_VALUE, latest_snapshots
 from tallyhall.relational.joins import lookup_table
 from tallyhall.relational.latest import latest
+from tallyhall.relational.timeline import Timeline, total
 
 # An amount may be off by one part in this many.
 TOLERANCE_PARTS = 1000
@@ -169,3 +170,22 @@ def cash_checks(deposits: DataFrame, trades: DataFrame, snapshots: DataFrame) ->
         f"{wide('deposit - coalesce(bought, 0) + coalesce(sold, 0)')} AS expected_cash",
         "coalesce(cash, deposit) AS reported_cash",
     ).selectExpr("*", "coalesce(expected_cash = reported_cash, false) AS ok")
+
+
+def verdict_checks(deposits: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each verdict against the cash and shares left by the holder's earlier trades, rightly accepted or not.
+
+    The log says which requests were accepted, so unlike in settlement both balances are running sums.
+    """
+    terms = outcomes.select("seq", "holder", "symbol", "accepted", "side", "shares", "transaction_value")
+    bought = f"int(accepted) * IF({IS_BUY}, 1, -1)"
+    held, spent = (total(f"{bought} * {amount}", before=True) for amount in ("bigint(shares)", "transaction_value"))
+    running = Timeline.of(terms, ["holder", "symbol"]).running(terms, held=held)
+    running = Timeline.of(terms, ["holder"]).running(running, spent=spent)
+    balances = running.join(lookup_table(deposits.select("holder", "deposit")), "holder", "left").selectExpr(
+        "*", f"{wide('deposit - coalesce(spent, 0)')} AS cash_before", "coalesce(held, 0) AS shares_before"
+    )
+    finding = f"""CASE WHEN deposit IS NULL THEN 'no_account'
+        WHEN accepted = IF({IS_BUY}, cash_before > transaction_value, shares_before >= shares) THEN 'ok'
+        WHEN NOT accepted THEN 'wrongly_rejected' WHEN {IS_BUY} THEN 'overdraft' ELSE 'oversold' END AS finding"""
+    return balances.selectExpr("seq", "holder", "symbol", "accepted", "cash_before", "shares_before", finding)

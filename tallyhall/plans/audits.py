@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhall.operators import audits
 from tallyhall.operators.ledger import current_openings
 from tallyhall.sources.outputs import save
-from tallyhall.sources.tables import read_for_parsing, read_snapshots, read_table, read_trades
+from tallyhall.sources.tables import read_for_parsing, read_outcomes, read_snapshots, read_table, read_trades
 from tallyhall.sources.text_files import read_dumps
 from tallyhall.workspace import cached, materialize, output_folder
 
 
 def failed_checks(report: DataFrame) -> int:
-    """The number of rows with a false verdict; verdicts are the columns ``ok`` and ``*_ok``."""
+    """The number of rows with a false ``ok`` or ``*_ok``, or with a ``finding`` other than ok."""
     verdicts = [name for name in report.columns if name == "ok" or name.endswith("_ok")]
+    if "finding" in report.columns:
+        verdicts.append("finding = 'ok'")
     return report.where(f"NOT ({' AND '.join(verdicts)})").count() if verdicts else 0
 
 
@@ -59,3 +61,9 @@ def reconcile_cash_to_trades(spark: SparkSession, tables: str) -> DataFrame:
     """Compare each account's reported cash with its real deposit and the value of its trades."""
     deposits = current_openings(read_table(spark, tables, "account_openings"))
     return audits.cash_checks(deposits, read_trades(spark, tables), read_snapshots(spark, tables))
+
+
+def verdict_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Check every logged verdict, to find overdrafts, uncovered sales and wrong rejections."""
+    deposits = current_openings(read_table(spark, tables, "account_openings"))
+    return audits.verdict_checks(deposits, read_outcomes(spark, tables))

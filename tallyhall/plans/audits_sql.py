@@ -99,3 +99,23 @@ RECONCILE_CASH_TO_TRADES = statement(
     FROM holders LEFT JOIN deposits USING (holder) LEFT JOIN accounts USING (holder) LEFT JOIN trades USING (holder)
     GROUP BY holder, deposit, cash""",
 )
+
+VERDICT_AUDIT = statement(
+    DEPOSITS,
+    """balances AS (
+        SELECT *, (deposit + coalesce(sum(IF(side = 'BUY', -transaction_value, transaction_value)) FILTER (accepted)
+                OVER (PARTITION BY holder ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                0))::DECIMAL(38,4) AS cash_before,
+            coalesce(sum(IF(side = 'BUY', shares, -shares::BIGINT)) FILTER (accepted)
+                OVER (PARTITION BY holder, symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                0)::BIGINT AS shares_before
+        FROM trade_outcomes LEFT JOIN deposits USING (holder))""",
+    """judged AS (
+        SELECT *, IF(side = 'BUY', cash_before > transaction_value, shares_before >= shares) AS covered
+        FROM balances)""",
+    """SELECT seq, holder, symbol, accepted, cash_before, shares_before,
+        CASE WHEN deposit IS NULL THEN 'no_account' WHEN accepted AND NOT covered AND side = 'BUY' THEN 'overdraft'
+            WHEN accepted AND NOT covered THEN 'oversold' WHEN covered AND NOT accepted THEN 'wrongly_rejected'
+            ELSE 'ok' END AS finding
+    FROM judged""",
+)
