@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import money_sum, summarize
-from tallyhall.operators import books, catalogs, statements
+from tallyhall.operators import books, catalogs, restatement, statements
 from tallyhall.operators.deposits import deposit_needs
 from tallyhall.operators.ledger import BRIEF_POSITIONS, VALUED_POSITIONS, current_openings, new_accounts, settle
 from tallyhall.operators.requests import (
@@ -122,6 +122,19 @@ def settle_requests_incremental(spark: SparkSession, tables: str, out: str | Non
     return store.read(books.ACCOUNTS).selectExpr("holder", f"inline({VALUED_POSITIONS})")
 
 
+def ledger_restatement(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Void the resends that were settled twice, restate their holders' accounts, and return the corrections.
+
+    The books in ``out`` are first brought up to the end of the log. Their original ledger stays readable.
+    """
+    store = Journal(spark, output_folder(spark, "ledger_restatement", out))
+    log, openings = _log(spark, tables), read_table(spark, tables, "account_openings")
+    books.open_accounts(store, openings)
+    books.post_new_records(store, log)
+    restatement.restate(store, log, openings)
+    return restatement.read_corrections(store)
+
+
 def cleared_symbol_volume(
     spark: SparkSession, tables: str, out: str | None = None, books_folder: str | None = None
 ) -> DataFrame:

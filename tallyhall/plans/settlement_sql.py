@@ -135,3 +135,17 @@ REQUIRED_DEPOSIT = statement(
         max(outlay) FILTER (side = 'BUY') AS peak_outlay, deposit, deposit > peak_outlay AS sufficient
     FROM outlays JOIN deposits USING (holder) GROUP BY holder, deposit HAVING buys > 0""",
 )
+
+_FIRST_COPIES = f"""requests AS (
+    WITH {REQUESTS} SELECT * FROM requests WHERE seq IN (SELECT min(seq) FROM request_log GROUP BY ts, payload))"""
+_MOVEMENTS = """SELECT seq, holder, symbol, IF(accepted, 'accepted', 'rejected') AS outcome,
+        IF(accepted, IF(side = 'BUY', -transaction_value, transaction_value), 0) AS cash,
+        IF(accepted, IF(side = 'BUY', shares, -shares), 0) AS shares
+    FROM ledger"""
+
+LEDGER_RESTATEMENT = f"""
+    SELECT seq, o.holder, o.symbol, o.outcome AS old_outcome, coalesce(r.outcome, 'void') AS new_outcome,
+        (coalesce(r.cash, 0) - o.cash)::DECIMAL(38,4) AS cash_adjustment,
+        coalesce(r.shares, 0) - o.shares AS share_adjustment
+    FROM ({statement(ledger(), _MOVEMENTS)}) o LEFT JOIN ({statement(ledger(_FIRST_COPIES), _MOVEMENTS)}) r USING (seq)
+    WHERE o.outcome IS DISTINCT FROM r.outcome"""
