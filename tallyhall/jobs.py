@@ -6,13 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhall.plans import audits, catalog, estimates, holdings, learning, market, settlement, surveillance, views
-from tallyhall.streaming import alerts, application, windows
+from tallyhall.streaming import alerts, application, delivery, windows
 from tallyhall.streaming import catalog as live_catalog
 from tallyhall.streaming import settlement as live_settlement
 from tallyhall.streaming import views as live_views
 
 _BATCH = (settlement, views, audits, catalog, holdings, market, surveillance, estimates, learning)
-_STREAMING = (live_settlement, live_views, application, windows, alerts, live_catalog)
+_STREAMING = (live_settlement, live_views, application, delivery, windows, alerts, live_catalog)
 
 # A job is a public function of these modules whose first parameters are ``spark`` and ``tables``.
 JOBS: dict[str, Callable[..., DataFrame]] = {

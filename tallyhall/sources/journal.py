@@ -125,6 +125,12 @@ class Journal:
             paths = [path for path in written if path.split("/")[-2] in current]
         return self._scan(table, paths).drop("_batch")
 
+    def as_written(self, table: Table) -> DataFrame:
+        """The rows of a log without buckets, with the numbers of the ``_batch``, ``_file`` and ``_row`` they lie in."""
+        paths = self._current_paths(table)
+        places = ("bigint(split_part(_metadata.file_name, '-', 2))", "_metadata.row_index") if paths else ("0L", "0L")
+        return self._scan(table, paths).selectExpr("*", f"{places[0]} AS _file", f"{places[1]} AS _row")
+
     def newest(self, table: Table) -> DataFrame:
         """The rows of the last batch that wrote to the table."""
         paths = (f"{batch}/{table.name}" for batch in reversed(self._batches()))

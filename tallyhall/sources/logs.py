@@ -20,6 +20,10 @@ MAX_TOPIC_PARTITIONS = 65_536
 
 _OFFSETS_PER_MILLISECOND = 2**21
 
+# A broker's messages have no column for seq, so it travels as a header.
+SEQ_HEADERS = "array(named_struct('key', 'seq', 'value', binary(string(seq))))"
+SEQ_FROM_HEADERS = "try_cast(string(get(filter(headers, header -> header.key = 'seq'), 0).value) AS bigint)"
+
 
 class Field(NamedTuple):
     """A member of a JSON value and the column it holds; ``quoted`` numbers travel as strings."""
@@ -127,6 +131,25 @@ def verdict_logs(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def whole_request_log(outcomes: DataFrame) -> DataFrame:
+    """The records of the accepted and rejected logs with each ``payload`` as the client wrote it.
+
+    A ``message`` is appended to the text. Only a payload whose own message must give way is encoded anew.
+    """
+    told = "to_json(struct(message))"
+    others = "to_json(map_filter(variant_get(doc, '$', 'map<string,variant>'), (name, item) -> name != 'message'))"
+    clashing = "IF(message IS NOT NULL AND array_contains(json_object_keys(payload), 'message'), payload, NULL)"
+    parsed = with_document(outcomes.selectExpr("*", f"{clashing} AS clashing"), "clashing")
+    unclosed = rf"regexp_replace(coalesce({others}, payload), r'[}}]\s*+\z', '')"
+    return parsed.selectExpr(
+        "seq",
+        "ts",
+        "IF(accepted, 'accepted', 'rejected') AS log_name",
+        "holder AS key",
+        f"IF(message IS NULL, payload, concat({unclosed}, ',', substr({told}, 2))) AS value",
+    )
+
+
 def decode_verdicts(records: DataFrame) -> DataFrame:
     """Records of the accepted and rejected logs as outcome rows."""
     return VERDICT.decode(records).selectExpr("*", "log_name = 'accepted' AS accepted")
@@ -188,6 +211,6 @@ def records_from_topics(messages: DataFrame) -> DataFrame:
 
     Records without a ``seq`` header are ordered by their timestamps, and within a millisecond by offset.
     """
-    stated = "try_cast(string(get(filter(headers, header -> header.key = 'seq'), 0).value) AS bigint)"
     implied = f"unix_millis(timestamp) * {_OFFSETS_PER_MILLISECOND} + offset % {_OFFSETS_PER_MILLISECOND}"
-    return messages.selectExpr("topic", f"coalesce({stated}, {implied}) AS seq", "timestamp AS ts", "key", "value")
+    seq = f"coalesce({SEQ_FROM_HEADERS}, {implied}) AS seq"
+    return messages.selectExpr("topic", seq, "timestamp AS ts", "key", "value")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhall.functions.expressions import unite
 from tallyhall.operators import books
 from tallyhall.sources.journal import Journal, Table
-from tallyhall.sources.logs import ACCOUNT_JSON, log_records, records_from_topics
+from tallyhall.sources.logs import ACCOUNT_JSON, SEQ_HEADERS, log_records, records_from_topics
 from tallyhall.streaming import views
 from tallyhall.streaming.runner import triggered
 
@@ -44,8 +44,7 @@ def as_messages(records: DataFrame) -> DataFrame:
     Keeping a key's order means that one task sends all of that key's records.
     """
     ordered = records.repartition("topic", "key").sortWithinPartitions("seq")
-    headers = "array(named_struct('key', 'seq', 'value', binary(string(seq)))) AS headers"
-    return ordered.selectExpr("topic", "key", "value", headers)
+    return ordered.selectExpr("topic", "key", "value", f"{SEQ_HEADERS} AS headers")
 
 
 def follow_records(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
