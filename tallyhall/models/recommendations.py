@@ -1,84 +1,66 @@
-"""Symbols that a holder may want next, by implicit-feedback matrix factorization."""
+"""Symbols that a holder may want next, from what other buyers of their symbols have bought.
 
-import math
+The work grows with the number of purchases: no holder is scored against every symbol, and no
+portfolio is expanded into all its pairs.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
-from tallyhall.functions.expressions import summarize
-from tallyhall.relational.joins import lookup_table, parallelism
+from tallyhall.functions.expressions import summarize, unite
+from tallyhall.relational.joins import lookup_table
 from tallyhall.relational.timeline import Timeline, total
-from tallyhall.workspace import materialize
+from tallyhall.workspace import stored
 
 SUGGESTIONS = 10
 
-# Purchases per block of the factorization, and the size of one task's tile of the score matrix.
-BLOCK_PURCHASES = 200_000
-TILE_HOLDERS = 2_048
-TILE_SYMBOLS = 2_048
+# Weights are whole millionths, so that their sums don't depend on the order of adding.
+_WHOLE = 1_000_000
 
 
-def recommend(buys: DataFrame, tile_holders: int = TILE_HOLDERS, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
+def recommend(buys: DataFrame, companions: int = 8, neighbours: int = 30) -> DataFrame:
     """For each buyer the best-scoring symbols that others have bought and they have not.
 
-    Every candidate is scored, tile by tile. Spark's own top-k cannot leave out what a holder has
-    bought, and would need a k as large as the widest portfolio for everyone.
+    Each symbol bought votes for the ``neighbours`` most often bought with it. A list that gets too
+    few votes is filled up with the most widely bought symbols, at score 0.
     """
-    purchases = materialize(buys.select("holder", "symbol").distinct())
-    sizes = purchases.selectExpr("count(*)", "approx_count_distinct(holder)", "approx_count_distinct(symbol)")
-    purchase_count, holder_count, symbol_count = sizes.collect()[0]
-    if purchase_count == 0:
-        return purchases.selectExpr("holder", "1L AS place", "symbol", "0D AS score")
-
-    holders = _numbered(summarize(purchases, ["holder"], "collect_list(symbol) AS bought"), "holder")
-    symbols = _numbered(purchases.select("symbol").distinct(), "symbol")
-    ratings = holders.selectExpr("id AS user", "explode(bought) AS symbol").join(lookup_table(symbols), "symbol")
-
-    tasks = parallelism(buys.sparkSession)
-    blocks = min(tasks, math.ceil(purchase_count / BLOCK_PURCHASES))
-    als = ALS(rank=16, maxIter=8, regParam=1.0, implicitPrefs=True, alpha=20.0, seed=0).setNumBlocks(blocks)
-    model = als.fit(ratings.selectExpr("user", "id AS item", "1F AS rating"))
-
-    rows, columns = math.ceil(holder_count / tile_holders), math.ceil(symbol_count / tile_symbols)
-    holder_tiles = holders.join(model.userFactors, "id").selectExpr(
-        "holder", "bought", "features", f"pmod(id, {rows}) AS row", f"explode(sequence(0, {columns - 1})) AS col"
-    )
-    symbol_tiles = symbols.join(model.itemFactors, "id").selectExpr(
-        "symbol", "features", f"explode(sequence(0, {rows - 1})) AS row", f"pmod(id, {columns}) AS col"
+    purchases = stored(buys.select("holder", "symbol").distinct())
+    related = lookup_table(related_symbols(purchases, companions, neighbours))
+    votes = purchases.join(related, "symbol").selectExpr("holder", "inline(related)")
+    candidates = summarize(
+        unite(votes, _most_bought(purchases), purchases.selectExpr("*", "true AS is_owned")),
+        ["holder", "symbol"],
+        f"coalesce(sum(weight), 0) / {_WHOLE} AS score",
+        "min(rank) AS rank",
+        "count(is_owned) = 0 AS is_new",
     )
-    left, right = (side.repartition(tasks, "row", "col").groupBy("row", "col") for side in (holder_tiles, symbol_tiles))
-    best = left.cogroup(right).applyInArrow(_best_of_tile, "holder string, symbol string, score double")
-    place = "bigint(row_number() OVER (PARTITION BY holder ORDER BY score DESC, symbol)) AS place"
-    return best.selectExpr("holder", place, "symbol", "score").where(f"place <= {SUGGESTIONS}")
+    place = "bigint(row_number() OVER (PARTITION BY holder ORDER BY score DESC, rank NULLS LAST, symbol)) AS place"
+    return candidates.where("is_new").selectExpr("holder", place, "symbol", "score").where(f"place <= {SUGGESTIONS}")
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the 32-bit ``id`` that ALS needs, counted from 1 so that no two share one."""
-    rows = materialize(rows)
-    counted = Timeline.of(rows, [], [f"xxhash64({name})"]).running(rows, id=total("1"))
-    return materialize(counted.selectExpr(*rows.columns, "int(id) AS id"))
+def related_symbols(purchases: DataFrame, companions: int, neighbours: int) -> DataFrame:
+    """Per symbol the ``related`` ones, each weighted by its share of that symbol's pairings.
 
-
-def _best_of_tile(holders: pa.Table, symbols: pa.Table) -> pa.Table:
-    if holders.num_rows == 0 or symbols.num_rows == 0:
-        return pa.table({"holder": holders["holder"][:0], "symbol": symbols["symbol"][:0], "score": np.zeros(0)})
-    symbols = symbols.sort_by("symbol")
-    tastes, traits = (
-        pc.list_flatten(side["features"]).to_numpy().astype(float).reshape(side.num_rows, -1)
-        for side in (holders, symbols)
+    A holder's symbols are put in a random order, and each is paired with the next ``companions``.
+    So a very wide portfolio says no more about a symbol than a moderate one does.
+    """
+    shuffled = "PARTITION BY holder ORDER BY xxhash64(holder, symbol), symbol"
+    following = ", ".join(f"lead(symbol, {step}) OVER ({shuffled})" for step in range(1, companions + 1))
+    pairs = purchases.selectExpr("symbol", f"array({following}) AS others").selectExpr("*", "explode(others) AS other")
+    both_ways = pairs.where("other IS NOT NULL").selectExpr("stack(2, symbol, other, other, symbol) AS (symbol, other)")
+    shares = summarize(both_ways, ["symbol", "other"], "count(*) AS pairings").selectExpr(
+        "symbol",
+        "other",
+        f"pairings * {_WHOLE} DIV sum(pairings) OVER (PARTITION BY symbol) AS weight",
+        "row_number() OVER (PARTITION BY symbol ORDER BY pairings DESC, other) AS closeness",
     )
-    scores = (tastes @ traits.T).round(6)
+    related = "collect_list(struct(other AS symbol, weight)) AS related"
+    return summarize(shares.where(f"closeness <= {neighbours}"), ["symbol"], related)
 
-    bought = holders["bought"].combine_chunks()
-    places = pc.index_in(bought.flatten(), symbols["symbol"].combine_chunks())
-    scores[bought.value_parent_indices().filter(places.is_valid()).to_numpy(), places.drop_null().to_numpy()] = -np.inf
 
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :SUGGESTIONS]
-    rows, ranks = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-    picks = best[rows, ranks]
-    return pa.table(
-        {"holder": holders["holder"].take(rows), "symbol": symbols["symbol"].take(picks), "score": scores[rows, picks]}
-    )
+def _most_bought(purchases: DataFrame) -> DataFrame:
+    """For each holder so many symbols, by ``rank`` of their buyers' number, that enough are new to them."""
+    symbols = stored(summarize(purchases, ["symbol"], "count(*) AS buyers"))
+    ranked = Timeline.of(symbols, [], ["-buyers", "xxhash64(symbol)"]).running(symbols, rank=total("1L"))
+    holders = summarize(purchases, ["holder"], f"count(*) + {SUGGESTIONS} AS needed")
+    wanted = holders.selectExpr("holder", "explode(sequence(1L, needed)) AS rank")
+    return wanted.join(lookup_table(ranked.drop("buyers")), "rank")

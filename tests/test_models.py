@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyhall.functions.expressions import summarize
-from tallyhall.models.recommendations import recommend
+from tallyhall.models.recommendations import recommend, related_symbols
 from tallyhall.models.segments import HABITS
 from tallyhall.plans import learning
 from tallyhall.sources.tables import read_trades
@@ -105,7 +105,7 @@ def test_recommendations_beat_the_most_bought_symbols(spark, datasets):
         bool(new.intersection([symbol for symbol in popular if symbol not in owned][:10]))
         for owned, new in zip(bought[holders], later[holders])
     )
-    assert hits >= 1.2 * baseline > 0
+    assert hits >= 1.5 * baseline > 0
 
 
 def test_holders_with_equal_32_bit_hashes_get_their_own_suggestions(spark):
@@ -117,9 +117,24 @@ def test_holders_with_equal_32_bit_hashes_get_their_own_suggestions(spark):
     assert set(zip(twins, ["A0", "B0"])) <= set(rows_of(firsts, "holder", "symbol"))
 
 
-def test_recommendations_do_not_depend_on_the_tiling(spark, datasets):
+def test_recommendations_do_not_depend_on_the_partitioning(spark, datasets, setting):
     trades = read_trades(spark, datasets["small"])
-    assert_same_rows(recommend(trades, tile_holders=5, tile_symbols=7), recommend(trades))
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        scattered = recommend(trades.repartition(7)).toArrow()
+    assert_same_rows(scattered, recommend(trades))
+
+
+def test_votes_add_up_and_widely_bought_symbols_fill_the_list(spark):
+    portfolios = {"ann": "AB", "bob": "ABC", "cy": "AD", "di": "F", "ed": "F", "flo": "E"}
+    buys = [(holder, symbol) for holder, symbols in portfolios.items() for symbol in symbols]
+    lists = recommend(spark.createDataFrame(buys, ["holder", "symbol"])).where("holder = 'ann'")
+    assert rows_of(lists, "place", "symbol", "score") == [(1, "C", 0.583333), (2, "D", 0.25), (3, "F", 0), (4, "E", 0)]
+
+
+def test_a_wide_portfolio_is_not_expanded_into_all_pairs(spark):
+    purchases = spark.range(1000).selectExpr("'wide' AS holder", "string(id) AS symbol")
+    related = related_symbols(purchases, companions=3, neighbours=1000)
+    assert tuple(related.selectExpr("count(*)", "max(size(related))").first()) == (1000, 6)
 
 
 def test_recommendations_with_few_candidates_ignore_the_held_out_days(spark, tables):
