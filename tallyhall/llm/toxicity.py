@@ -10,6 +10,7 @@ Arrays with a row per class have the ordinary class first. A bigram is two word
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -26,7 +27,7 @@ from tallyhall.workspace import materialize, stored
 
 DISCOUNT = 0.75
 
-# Rates differ clearly if one is this many times the other and a G-test gives p < 0.001.
+# Rates differ clearly only if one is this many times the other and a G-test gives p < 0.001.
 _RATE_RATIO = 3
 _SIGNIFICANT = 10.83
 
@@ -161,12 +162,14 @@ def _class_models(examples: DataFrame, max_entries: int) -> ClassModels:
     bigrams = stored(summarize(counted, ["bigram"], *uses)).withColumn("context", F.shiftrightunsigned("bigram", 32))
     kinds = ["count_if(uses0 > 0) AS kinds0", "count_if(uses1 > 0) AS kinds1", "count(*) AS shared"]
     words = stored(summarize(bigrams, [f"bigram & {_WORD_BITS} AS word"], *uses, *kinds))
-    totals = words.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in words.columns[1:])).first()
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in words.columns[1:])
+    totals = words.selectExpr(*sums, "count(*) AS words").first()
 
     # Many copies of one text inflate its words' uses, but not the kinds of words that they follow.
-    words = words.withColumn("telling", _differs_clearly("uses", totals) & _differs_clearly("kinds", totals))
+    by_uses, by_kinds = (_differs_clearly(count, totals, totals.words) for count in ("uses", "kinds"))
+    words = words.withColumn("telling", by_uses & by_kinds)
     known = words.orderBy(F.desc("telling"), F.desc("shared"), "word").limit(max_entries)
-    telling = bigrams.where(_differs_clearly("uses", totals))
+    telling = bigrams.where(_differs_clearly("uses", totals, totals.shared))
     telling = materialize(telling.orderBy(F.desc(F.expr("uses0 + uses1")), "bigram").limit(max_entries))
     following = bigrams.join(F.broadcast(telling.select("context").distinct()), "context", "left_semi")
     contexts = summarize(following, ["context"], "sum(uses0) AS context0", "sum(uses1) AS context1")
@@ -174,7 +177,12 @@ def _class_models(examples: DataFrame, max_entries: int) -> ClassModels:
     return ClassModels(known.toArrow().to_pandas(), totals, telling.to_pandas())
 
 
-def _differs_clearly(count: str, totals: Row) -> Column:
+def _significant(tested: int) -> float:
+    """The G that chance alone seldom gives any of ``tested`` expressions (Foster and George, 1994)."""
+    return max(_SIGNIFICANT, 2 * math.log(max(tested, 1)))
+
+
+def _differs_clearly(count: str, totals: Row, tested: int) -> Column:
     ordinary, toxic = F.col(f"{count}0"), F.col(f"{count}1")
     all_ordinary, all_toxic = float(totals[f"{count}0"]), float(totals[f"{count}1"])
     if not (all_ordinary and all_toxic):
@@ -182,7 +190,7 @@ def _differs_clearly(count: str, totals: Row) -> Column:
     rates = [ordinary / all_ordinary, toxic / all_toxic]
     pooled = (ordinary + toxic) / (all_ordinary + all_toxic)
     surprise = sum(F.coalesce(own * F.ln(rate / pooled), F.lit(0.0)) for own, rate in zip((ordinary, toxic), rates))
-    return (2 * surprise >= _SIGNIFICANT) & (F.greatest(*rates) >= _RATE_RATIO * F.least(*rates))
+    return (2 * surprise >= _significant(tested)) & (F.greatest(*rates) >= _RATE_RATIO * F.least(*rates))
 
 
 def _calibration(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

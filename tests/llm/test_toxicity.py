@@ -90,6 +90,13 @@ def test_held_out_sample_documents_are_caught_and_clean_ones_left(spark, samples
     assert flagged[1] >= 0.9 and flagged[0] <= 0.01
 
 
+def test_few_labels_do_not_make_chance_phrases_toxic(spark, samples):
+    labels = spark.read.parquet(f"{samples(0.01)}/labels.parquet")
+    held_out = toxicity_scores(spark, samples(0.01)).where("held_out").join(labels, "doc_id")
+    flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.6 and flagged[0] <= 0.02
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(9006, 0)], 0), ([(9006, 1)], 1)])
 def test_with_one_class_or_none_all_texts_score_alike(spark, corpus, labels, predicted):
     scores = toxicity_scores(spark, corpus(documents=odd_documents(), labels=labels)).where("margin IS NOT NULL")
