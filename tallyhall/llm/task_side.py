@@ -2,12 +2,13 @@
 
 import gc
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -75,8 +76,8 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     _release_memory()
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit hash for every word of the texts, and the offsets around each text's words.
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Every word of the texts, as bytes, and the offsets around each text's words.
 
     A word is a run of ASCII letters and digits and of characters beyond ASCII; A-Z count as a-z.
     """
@@ -86,5 +87,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after_word[offsets] = False
     begins = in_word & ~after_word[:-1]
     words = cut_at(LOWER_CASE[data[in_word]], np.flatnonzero(np.append(begins[in_word], True))).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint32)
-    return hashes[words.indices.to_numpy()], np.searchsorted(np.flatnonzero(begins), offsets)
+    return words, np.searchsorted(np.flatnonzero(begins), offsets)
+
+
+def word_hashes(texts: pa.Array, stems: Sequence[bytes] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """``split_words`` with a 32-bit hash for each word. One that begins with any of ``stems`` counts as that stem."""
+    words, offsets = split_words(texts)
+    forms, known = words.dictionary, pa.array(stems, pa.large_binary())
+    for length in set(map(len, stems)):
+        beginnings = pc.binary_slice(forms, 0, length)
+        forms = pc.if_else(pc.is_in(beginnings, known), beginnings, forms)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, forms.to_numpy(zero_copy_only=False)), np.uint32)
+    return hashes[words.indices.to_numpy()], offsets

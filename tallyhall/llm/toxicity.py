@@ -4,6 +4,7 @@ Each class discounts its own bigram counts, backs off to its own continuation co
 there to continuation counts that both classes share. A class keeps counts of its own only for
 expressions that the classes use at clearly different rates. All others are left to the shared
 counts and so cancel out, instead of burying a few insults under the sampling noise of a long text.
+The forms of an inflected insult are each too rare to tell, so they are counted as their common stem.
 
 Arrays with a row per class have the ordinary class first. A bigram is two word hashes in 64 bits.
 """
@@ -11,8 +12,9 @@ Arrays with a row per class have the ordinary class first. A bigram is two word
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import summarize
 from tallyhall.llm.corpus import TEXT
-from tallyhall.llm.task_side import portions, ship, word_hashes
+from tallyhall.llm.task_side import portions, ship, split_words, word_hashes
 from tallyhall.workspace import materialize, stored
 
 DISCOUNT = 0.75
@@ -31,6 +33,13 @@ DISCOUNT = 0.75
 _RATE_RATIO = 3
 _SIGNIFICANT = 10.83
 
+# A stem also stands for forms that were never seen, so it must be far more toxic than a single word need be.
+_STEM_RATIO = 10
+_SHORTEST_STEM, _LONGEST_STEM = 3, 16
+
+_USES = ("sum(uses0) AS uses0", "sum(uses1) AS uses1")
+_KINDS = ("count_if(uses0 > 0) AS kinds0", "count_if(uses1 > 0) AS kinds1", "count(*) AS shared")
+
 _BEFORE_TEXT = 0
 _WORD_BITS = 0xFFFFFFFF
 
@@ -41,10 +50,12 @@ class ClassModels:
     ``words`` has each known word's continuation counts (``kinds0``, ``kinds1``, ``shared``) and
     whether it is ``telling``; ``totals`` has their sums over all words, known or not. ``bigrams`` has
     the counts of the telling bigrams (``uses0``, ``uses1``) and of their first words (``context0``,
-    ``context1``). All unknown words are one word, which takes the last place in the tables.
+    ``context1``). All unknown words are one word, which takes the last place in the tables, and so
+    are all words that begin with the same one of ``stems``.
     """
 
-    def __init__(self, words: pd.DataFrame, totals: Row, bigrams: pd.DataFrame):
+    def __init__(self, words: pd.DataFrame, totals: Row, bigrams: pd.DataFrame, stems: Sequence[bytes] = ()):
+        self.stems = stems
         self.words, self._bigrams = pd.Index(words["word"]), pd.Index(bigrams["bigram"])
         shared = (words["shared"].to_numpy() - DISCOUNT) / max(totals.shared, 1)
         shared = np.append(shared, 1 - shared.sum())
@@ -75,7 +86,7 @@ class ClassModels:
         """Each text's toxic less its ordinary log-likelihood, per word; NaN if it has no word."""
         margins = np.full(len(texts), np.nan)
         for portion in portions(texts):
-            bigrams, offsets = _bigrams(texts[portion])
+            bigrams, offsets = _bigrams(texts[portion], self.stems)
             ordinary, toxic = self.chances(bigrams)
             worded = np.flatnonzero(np.diff(offsets))
             sums = np.add.reduceat(np.log(toxic / ordinary), offsets[worded])
@@ -109,7 +120,7 @@ def fit_toxicity(
 
     At most ``max_labels`` labels are used, chosen by a hash of the id. Their texts are counted whole,
     on the cluster; copies of a text count once, and so do repeats of a bigram within a text. The
-    model holds at most ``max_entries`` words and as many bigrams.
+    model holds at most ``max_entries`` words, and as many bigrams and stems.
 
     Null ids and null labels are ignored; an id labelled both ways is toxic. If only one class
     occurs, every text gets that class's smoothed share as its score; without labels that is under 0.5.
@@ -137,33 +148,71 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumns({"margin": margin, "score": score, "predicted": (score >= 0.5).cast("int")})
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, offsets = word_hashes(texts)
+def _bigrams(texts: pa.Array, stems: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    words, offsets = word_hashes(texts, stems)
     previous = np.append(_BEFORE_TEXT, words).astype(np.int64)
     previous[offsets] = _BEFORE_TEXT
     return previous[:-1] << 32 | words, offsets
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uses(places: np.ndarray, offsets: np.ndarray, toxic: pa.Array, distinct: int) -> dict[str, np.ndarray]:
+    """How many texts of each class have each of ``distinct`` expressions, given their ``places`` in text order."""
+    rows = np.repeat(np.arange(len(toxic)), np.diff(offsets))
+    rows, places = np.divmod(pd.unique(rows << 32 | places), 2**32)
+    label = toxic.to_numpy()[rows]
+    return {f"uses{own}": np.bincount(places[label == own], minlength=distinct) for own in (0, 1)}
+
+
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for portion in portions(batch["text"]):
+            words, offsets = split_words(batch["text"][portion])
+            uses = _uses(words.indices.to_numpy(), offsets, batch["toxic"][portion], len(words.dictionary))
+            yield pa.record_batch({"form": words.dictionary.cast(pa.binary()), **uses})
+
+
+def _count_bigrams(stems: Sequence[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in portions(batch["text"]):
-            bigrams, offsets = _bigrams(batch["text"][portion])
+            bigrams, offsets = _bigrams(batch["text"][portion], stems)
             places, seen = pd.factorize(bigrams)
-            rows = np.repeat(np.arange(portion.start, portion.stop), np.diff(offsets))
-            rows, places = np.divmod(pd.unique(rows << 32 | places), 2**32)
-            label = batch["toxic"].to_numpy()[rows]
-            ordinary, toxic = (np.bincount(places[label == own], minlength=len(seen)) for own in (0, 1))
-            yield pa.record_batch({"bigram": seen, "uses0": ordinary, "uses1": toxic})
+            yield pa.record_batch({"bigram": seen, **_uses(places, offsets, batch["toxic"][portion], len(seen))})
 
 
-def _class_models(examples: DataFrame, max_entries: int) -> ClassModels:
-    uses = ["sum(uses0) AS uses0", "sum(uses1) AS uses1"]
-    counted = examples.mapInArrow(_count_bigrams, "bigram bigint, uses0 bigint, uses1 bigint")
-    bigrams = stored(summarize(counted, ["bigram"], *uses)).withColumn("context", F.shiftrightunsigned("bigram", 32))
-    kinds = ["count_if(uses0 > 0) AS kinds0", "count_if(uses1 > 0) AS kinds1", "count(*) AS shared"]
-    words = stored(summarize(bigrams, [f"bigram & {_WORD_BITS} AS word"], *uses, *kinds))
+def _totals(words: DataFrame) -> Row:
+    """The sums of all columns but the first, and the number of ``words``."""
     sums = (f"coalesce(sum({name}), 0) AS {name}" for name in words.columns[1:])
-    totals = words.selectExpr(*sums, "count(*) AS words").first()
+    return words.selectExpr(*sums, "count(*) AS words").first()
+
+
+def _toxic_stems(examples: DataFrame, max_entries: int) -> list[bytes]:
+    """The beginnings of many toxic word forms and hardly any ordinary ones; of two nested ones, the more telling."""
+    counted = examples.mapInArrow(_count_forms, "form binary, uses0 bigint, uses1 bigint")
+    forms = stored(summarize(counted, ["form"], *_USES))
+    totals = _totals(forms.selectExpr("*", "int(uses0 > 0) AS kinds0", "int(uses1 > 0) AS kinds1"))
+    lengths = f"explode(sequence({_SHORTEST_STEM}, least(length(form), {_LONGEST_STEM}))) AS length"
+    beginnings = forms.where(F.length("form") >= _SHORTEST_STEM).selectExpr("*", lengths)
+    families = summarize(beginnings, ["substring(form, 1, length) AS stem"], *_USES, *_KINDS)
+    by_uses, by_kinds = (_differs_clearly(count, totals, totals.words) for count in ("uses", "kinds"))
+    toxic = F.col("uses1") * float(totals.uses0) >= _STEM_RATIO * F.col("uses0") * float(totals.uses1)
+    order = (_surprise("uses", totals).desc(), F.desc("stem"))
+    ranked = families.where(by_uses & by_kinds & toxic).orderBy(*order).limit(max_entries)
+
+    stems, begun = set(), set()
+    for stem in ranked.select("stem").toArrow()["stem"].to_pylist():
+        own = {stem[:length] for length in range(len(stem) + 1)}
+        if stem not in begun and own.isdisjoint(stems):
+            stems.add(stem)
+            begun |= own
+    return sorted(stems)
+
+
+def _class_models(examples: DataFrame, max_entries: int) -> ClassModels:
+    stems = _toxic_stems(examples, max_entries)
+    counted = examples.mapInArrow(partial(_count_bigrams, stems), "bigram bigint, uses0 bigint, uses1 bigint")
+    bigrams = stored(summarize(counted, ["bigram"], *_USES)).withColumn("context", F.shiftrightunsigned("bigram", 32))
+    words = stored(summarize(bigrams, [f"bigram & {_WORD_BITS} AS word"], *_USES, *_KINDS))
+    totals = _totals(words)
 
     # Many copies of one text inflate its words' uses, but not the kinds of words that they follow.
     by_uses, by_kinds = (_differs_clearly(count, totals, totals.words) for count in ("uses", "kinds"))
@@ -174,7 +223,7 @@ def _class_models(examples: DataFrame, max_entries: int) -> ClassModels:
     following = bigrams.join(F.broadcast(telling.select("context").distinct()), "context", "left_semi")
     contexts = summarize(following, ["context"], "sum(uses0) AS context0", "sum(uses1) AS context1")
     telling = telling.join(contexts, "context").toArrow().sort_by("bigram")
-    return ClassModels(known.toArrow().to_pandas(), totals, telling.to_pandas())
+    return ClassModels(known.toArrow().to_pandas(), totals, telling.to_pandas(), stems)
 
 
 def _significant(tested: int) -> float:
@@ -182,15 +231,22 @@ def _significant(tested: int) -> float:
     return max(_SIGNIFICANT, 2 * math.log(max(tested, 1)))
 
 
+def _rates(count: str, totals: Row) -> list[Column]:
+    """An expression's share of each class's counts, null for a class without any."""
+    return [F.try_divide(F.col(name), F.lit(float(totals[name]))) for name in (f"{count}0", f"{count}1")]
+
+
+def _surprise(count: str, totals: Row) -> Column:
+    """The G statistic against equal rates; 0 unless both classes have counts."""
+    counts = [F.col(f"{count}0"), F.col(f"{count}1")]
+    pooled = sum(counts) / float(totals[f"{count}0"] + totals[f"{count}1"] or 1)
+    terms = (own * F.ln(rate / pooled) for own, rate in zip(counts, _rates(count, totals)))
+    return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
+
+
 def _differs_clearly(count: str, totals: Row, tested: int) -> Column:
-    ordinary, toxic = F.col(f"{count}0"), F.col(f"{count}1")
-    all_ordinary, all_toxic = float(totals[f"{count}0"]), float(totals[f"{count}1"])
-    if not (all_ordinary and all_toxic):
-        return F.lit(False)
-    rates = [ordinary / all_ordinary, toxic / all_toxic]
-    pooled = (ordinary + toxic) / (all_ordinary + all_toxic)
-    surprise = sum(F.coalesce(own * F.ln(rate / pooled), F.lit(0.0)) for own, rate in zip((ordinary, toxic), rates))
-    return (2 * surprise >= _significant(tested)) & (F.greatest(*rates) >= _RATE_RATIO * F.least(*rates))
+    rates = _rates(count, totals)
+    return (_surprise(count, totals) >= _significant(tested)) & (F.greatest(*rates) >= _RATE_RATIO * F.least(*rates))
 
 
 def _calibration(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -1,4 +1,4 @@
-"""The 'toxic' texts here are made up for the test: they are marked by three nonsense words."""
+"""The 'toxic' texts here are made up for the test: they are marked by nonsense words."""
 
 import random
 import zlib
@@ -64,6 +64,18 @@ def test_new_texts_are_judged_by_density_of_words_and_phrases(table, model):
     assert dict(score_toxicity(table(list(enumerate(cases))), model)["text", "predicted"].collect()) == cases
 
 
+def test_an_inflected_insult_is_known_by_its_stem_in_forms_never_seen(table):
+    def inflected(seed: int) -> str:
+        chance = random.Random(seed)
+        return text(seed, 100, tuple("Snörf" + "".join(chance.choices("aeiklmnostu", k=5)) for _ in range(4)))
+
+    rows = [(number, inflected(number) if toxic else text(number, 100) + " snöb") for number, toxic in LABELS]
+    stemmed = fit_toxicity(table(rows), table(LABELS, "labels"))
+    assert stemmed.classes.stems == ["snörf".encode()]
+    cases = {inflected(1000): 1, text(1001, 100, ("snöb", "unsnörf")): 0, text(1002, 100): 0}
+    assert dict(score_toxicity(table(list(enumerate(cases))), stemmed)["text", "predicted"].collect()) == cases
+
+
 def test_odd_rows_all_get_a_score(table, model):
     result = score_toxicity(table(odd_documents(), also=["score", "margin"]), model).collect()
     assert len(result) == len(odd_documents()) and all(row[name] == "extra" for row in result for name in CLASHING)
@@ -94,7 +106,7 @@ def test_few_labels_do_not_make_chance_phrases_toxic(spark, samples):
     labels = spark.read.parquet(f"{samples(0.01)}/labels.parquet")
     held_out = toxicity_scores(spark, samples(0.01)).where("held_out").join(labels, "doc_id")
     flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
-    assert flagged[1] >= 0.6 and flagged[0] <= 0.02
+    assert flagged[1] >= 0.8 and flagged[0] <= 0.02
 
 
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(9006, 0)], 0), ([(9006, 1)], 1)])
