@@ -26,7 +26,7 @@ def labelled(sequence: np.ndarray) -> np.ndarray:
         earlier = np.empty_like(sequence)
         earlier[sequence.argsort(kind="stable")] = np.arange(len(rising)) - np.searchsorted(rising, rising)
         sequence = sequence + earlier
-    return _scrambled(sequence)
+    return scrambled(sequence)
 
 
 def order_sketch(sequence: np.ndarray, multipliers: np.ndarray, minima: int) -> np.ndarray:
@@ -45,7 +45,7 @@ def order_sketch(sequence: np.ndarray, multipliers: np.ndarray, minima: int) ->
             ranks[np.arange(len(ranks)), lowest] = 2**64 - 1
     signatures = multipliers
     for column in sequence[np.sort(chosen)].T:
-        signatures = _scrambled(signatures + column)
+        signatures = scrambled(signatures + column)
     return signatures
 
 
@@ -95,7 +95,8 @@ def _slid(one: np.ndarray, other: np.ndarray, band: np.ndarray, rows: np.ndarray
     return rows
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit ``values``, one to one."""
     values = (values ^ values >> 30) * _FIRST
     values = (values ^ values >> 27) * _SECOND
     return values ^ values >> 31

@@ -68,10 +68,10 @@ def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of at most ``PORTION_BYTES`` and one more text."""
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each of at most ``size`` bytes and one more text."""
     _, offsets = flat_bytes(texts)
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // PORTION_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
     yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
     _release_memory()
 
@@ -82,12 +82,19 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     A word is a run of ASCII letters and digits and of characters beyond ASCII; A-Z count as a-z.
     """
     data, offsets = flat_bytes(texts)
-    in_word = _IN_WORD[data]
+    words, starts = lower_case_runs(data, offsets, _IN_WORD[data])
+    return words, np.searchsorted(starts, offsets)
+
+
+def lower_case_runs(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of ``flat_bytes`` that are ``in_word``, with A-Z as a-z, and the byte at which each starts."""
     after_word = np.concatenate([[False], in_word])
     after_word[offsets] = False
     begins = in_word & ~after_word[:-1]
     words = cut_at(LOWER_CASE[data[in_word]], np.flatnonzero(np.append(begins[in_word], True))).dictionary_encode()
-    return words, np.searchsorted(np.flatnonzero(begins), offsets)
+    return words, np.flatnonzero(begins)
 
 
 def word_hashes(texts: pa.Array, stems: Sequence[bytes] = ()) -> tuple[np.ndarray, np.ndarray]:
