@@ -18,6 +18,7 @@ SCHEMAS = {
     "labels": {"doc_id": "int64", "toxic": "int32"},
     "benchmark": {"item_id": "int64", "text": "string"},
     "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float64())},
+    "conversations": {"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"},
 }
 
 # Names that the operators use on the way, and one that needs quoting.
