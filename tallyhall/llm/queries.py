@@ -7,11 +7,13 @@ A query takes a session and the folder of input tables. Files go to a new folder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.llm.collocations import mine_collocations
 from tallyhall.llm.corpus import TEXT, read_corpus_table
 from tallyhall.llm.credentials import KINDS, find_secrets
 from tallyhall.llm.decontamination import find_contamination
 from tallyhall.llm.embedding_duplicates import embedding_classes
 from tallyhall.llm.language import fit_languages, identify_languages
+from tallyhall.llm.licenses import scan_licenses
 from tallyhall.llm.near_duplicates import near_duplicate_classes
 from tallyhall.llm.packing import pack_pieces
 from tallyhall.llm.records import read_records, write_records
@@ -112,6 +114,25 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """List each language's 2000 strongest phrases of two or three words."""
+    return mine_collocations(read_corpus_table(spark, tables, "documents"))
+
+
+def license_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Count each document's mentions of licenses, and label it by those and by the notices that it contains."""
+    return scan_licenses(_texts(spark, tables)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(mentions)) AS n_base",
+        "array_min(mentions.start) AS first_word",
+        "array_max(mentions.start) AS last_word",
+        "array_join(sort_array(array_distinct(mentions.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return read_corpus_table(spark, tables, "documents").select("doc_id", "text")
 
