@@ -5,14 +5,15 @@ bucket would give, but are found with far fewer alignments:
 
 1. Exact copies become one node.
 2. Every member of a bucket is aligned with the bucket's leader. That joins up crowds of near copies.
-3. In buckets that still span several classes, a text is ruled out if too few of its shingles occur
-   in any other class. That clears crowds which only have a passage in common.
-4. The remaining strays meet the rest of their bucket in tiles, where a count of shared shingles
+3. In buckets that still span several classes, a text is ruled out if the shingles that it shares
+   with any other class cover too few of its words. That clears crowds with only a passage in common.
+4. The remaining strays meet the rest of their bucket in tiles, where the same test, pair by pair,
    comes before any alignment.
 """
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,20 +37,32 @@ _DIGEST = f"unhex(md5({TEXT}))"
 _FIRST_KEY = "min_by(key, struct(key.doc_id IS NULL, key))"
 
 
+class _Text(NamedTuple):
+    """The hashes of a text's words and of its occurrence-labelled shingles."""
+
+    words: np.ndarray
+    elements: np.ndarray
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """What makes two texts near duplicates, and how hard they are looked for.
 
-    A text is its sequence of shingles of ``shingle_words`` words, case and punctuation aside. The
-    similarity of two is 1 less their edit distance over the longer length. Each of ``sketches``
-    signatures samples ``minima`` shingles. The defaults find a pair at similarity 0.8 with probability
-    0.999, and one whose shingle sets have a Jaccard similarity of 0.8 all but surely.
+    A text is its sequence of words, case and punctuation aside. The ``similarity`` of two is 1 less
+    their edit distance in words over the longer length. They must also be ``anchored`` to each other:
+    that share of either's words lies in shingles of ``shingle_words`` words that both have, the n-th
+    occurrence of a shingle matching only the n-th. This is what lets crowds be told apart exactly
+    without aligning them, and it holds for randomly scattered edits of up to about an eighth of the words.
+
+    Each of ``sketches`` signatures samples ``minima`` shingles. The defaults find a copy with a tenth
+    of its words edited at random with probability 0.99, and one with a twentieth all but surely.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    minima: int = 3
-    sketches: int = 20
+    anchored: float = 0.7
+    minima: int = 2
+    sketches: int = 26
     seed: int = 0
 
     def buckets(self, text: Column) -> Column:
@@ -73,47 +86,58 @@ class OrderMinHash:
 
         @F.arrow_udf("array<bigint>")
         def labelled_shingles(texts: pa.Array) -> pa.Array:
-            return pa.array([labelled(self._sequence(text)).view(np.int64) for text in texts], pa.list_(pa.int64()))
+            return pa.array([self._read(text).elements.view(np.int64) for text in texts], pa.list_(pa.int64()))
 
         return labelled_shingles(words)
 
     def aligns(self, words: Column, other_words: Column) -> Column:
-        """Whether two texts, given as packed words, are similar enough."""
-
-        def similar(one: np.ndarray, other: np.ndarray) -> bool:
-            longer = max(len(one), len(other))
-            limit = allowed_edits(longer, self.similarity)
-            shared = len(np.intersect1d(labelled(one), labelled(other), assume_unique=True))
-            return bool(longer - shared <= limit) and within_edits(one, other, limit)
+        """Whether two texts, given as packed words, are near duplicates."""
 
         @F.arrow_udf("boolean")
         def banded_alignment(ones: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array(map(similar, map(self._sequence, ones), map(self._sequence, others)), pa.bool_())
+            return pa.array(map(self._similar, map(self._read, ones), map(self._read, others)), pa.bool_())
 
         return banded_alignment(words, other_words)
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Enough links between the tile's classes to join all that hold a similar left and right text."""
-        sequences = [self._sequence(words) for words in tile["words"]]
-        lengths = np.array([len(sequence) for sequence in sequences])
-        starts = lengths.cumsum() - lengths
-        codes, distinct = pd.factorize(np.concatenate([labelled(sequence) for sequence in sequences]))
+        texts = [self._read(words) for words in tile["words"]]
+        lengths, sizes = np.array([(len(text.words), len(text.elements)) for text in texts]).T
+        starts, owners = sizes.cumsum() - sizes, np.repeat(np.arange(len(texts)), sizes)
+        codes, distinct = pd.factorize(np.concatenate([text.elements for text in texts]))
         is_left, classes = tile["is_left"].to_numpy(), tile["component"].to_numpy().copy()
         links = []
         for one in np.flatnonzero(is_left):
             held = np.zeros(len(distinct), bool)
-            held[codes[starts[one] : starts[one] + lengths[one]]] = True
-            longer = np.maximum(lengths, lengths[one])
-            limits = allowed_edits(longer, self.similarity)
-            possible = ~is_left & (longer - np.add.reduceat(held[codes], starts, dtype=int) <= limits)
+            held[codes[starts[one] : starts[one] + sizes[one]]] = True
+            shared = np.flatnonzero(held[codes])
+            covers = self._covers(shared + self.shingle_words * owners[shared])
+            possible = ~is_left & self._is_anchored(np.bincount(owners[shared], covers, len(texts)), lengths)
             for other in np.flatnonzero(possible):
-                if classes[one] != classes[other] and within_edits(sequences[one], sequences[other], limits[other]):
+                if classes[one] != classes[other] and self._similar(texts[one], texts[other]):
                     links.append(sorted(classes[[one, other]]))
                     classes[classes == classes[other]] = classes[one]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["low", "high"])
 
-    def _sequence(self, words: pa.BinaryScalar) -> np.ndarray:
-        return shingles(np.frombuffer(words.as_buffer(), np.uint32), self.shingle_words)
+    def _read(self, packed: pa.BinaryScalar) -> _Text:
+        words = np.frombuffer(packed.as_buffer(), np.uint32)
+        return _Text(words, labelled(shingles(words, self.shingle_words)))
+
+    def _similar(self, one: _Text, other: _Text) -> bool:
+        lengths = np.array([len(one.words), len(other.words)])
+        limit = allowed_edits(lengths.max(), self.similarity)
+        if np.ptp(lengths) > limit:
+            return False
+        _, *shared = np.intersect1d(one.elements, other.elements, assume_unique=True, return_indices=True)
+        covered = np.array([self._covers(np.sort(places)).sum() for places in shared])
+        return bool(self._is_anchored(covered, lengths).all()) and within_edits(one.words, other.words, limit)
+
+    def _covers(self, places: np.ndarray) -> np.ndarray:
+        """How many words each of the shingles at ascending ``places`` covers before the next takes over."""
+        return np.diff(places, append=places[-1:] + self.shingle_words).clip(max=self.shingle_words)
+
+    def _is_anchored(self, covered: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return lengths - covered <= allowed_edits(lengths, self.anchored)
 
 
 def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -122,7 +146,7 @@ def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMin
     Texts are compared whole. Equal texts are always one class, null counting as empty; a text
     without words matches no other. A null id comes after all others, and equal ids are ordered by
     a hash of their texts. Every row stays, and rows that repeat an id and text get the same result.
-    Columns with the two names are replaced.
+    Columns with the two names are replaced, and an empty table gives no rows.
     """
     classed = with_results(documents, _keepers(documents, method).toDF("key", "kept"), {"kept": F.expr(KEY)}, _DIGEST)
     return classed.withColumns({"class_id": F.expr("kept.doc_id"), "kept": F.expr(f"kept = {KEY}")})
@@ -187,11 +211,14 @@ def _could_cross(crowds: DataFrame, words: DataFrame, method: OrderMinHash) -> D
         return rows.join(lookup_table(spans.where("is_mixed").select(key)), key, "left_semi")
 
     texts = stored(mixed(crowds, "bucket").select("node", "component").dropDuplicates(["node"]).join(words, "node"))
-    length = F.expr(f"greatest(length(words) DIV 4 - {method.shingle_words} + 1, 1) AS length")
-    elements = texts.select("node", "component", length, F.explode(method.elements(F.col("words"))).alias("element"))
-    enough = f"count(*) >= round({method.similarity}D * max(length), 6) AS enough"
-    shared = summarize(mixed(elements, "element"), ["node"], "max(length) AS length", enough)
-    return shared.where("enough").drop("enough")
+    placed = F.posexplode(method.elements(F.col("words"))).alias("place", "element")
+    elements = texts.select("node", "component", F.expr("length(words) DIV 4 AS length"), placed)
+    width = method.shingle_words
+    covered = f"""aggregate(sort_array(collect_list(place)), named_struct('words', 0, 'place', -{width}),
+        (past, place) -> named_struct('words', past.words + least(place - past.place, {width}), 'place', place),
+        past -> past.words)"""
+    enough = f"{covered} >= round({method.anchored}D * length, 6) AS enough"
+    return summarize(mixed(elements, "element"), ["node", "length"], enough).where("enough").drop("enough")
 
 
 def _packed_words(text: Column) -> Column:

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -27,14 +28,27 @@ def edit_distance(one, other) -> int:
     return row[-1]
 
 
-def shingles_of(text: str) -> list[int]:
-    words = words_of(text)
-    return [hash(tuple(words[start : start + 5])) for start in range(max(len(words) - 4, 1))]
+@cache
+def shingles_of(text: str) -> dict[tuple, int]:
+    """The place of each occurrence of each shingle."""
+    words, seen, places = words_of(text), Counter(), {}
+    for start in range(max(len(words) - 4, 1)):
+        seen[shingle := tuple(words[start : start + 5])] += 1
+        places[hash(shingle), seen[shingle]] = start
+    return places
 
 
-def are_similar(one: list[int], other: list[int]) -> bool:
-    longer = max(len(one), len(other))
-    return 5 * len(set(one) - set(other)) <= longer and 5 * edit_distance(one, other) <= longer
+def is_anchored(one: str, other: str) -> bool:
+    starts = (shingles_of(one)[shingle] for shingle in shingles_of(one).keys() & shingles_of(other).keys())
+    covered = len({start + step for start in starts for step in range(5)})
+    return covered > 0 and 10 * covered >= 7 * len(words_of(one))
+
+
+def are_similar(one: str, other: str) -> bool:
+    if not (is_anchored(one, other) and is_anchored(other, one)):
+        return False
+    words = [list(map(hash, words_of(text))) for text in (one, other)]
+    return 5 * edit_distance(*words) <= max(map(len, words))
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -79,18 +93,28 @@ def test_the_threshold_is_inclusive_and_links_are_transitive(table):
     assert classes_of(near_duplicate_classes(table(rows))) == [0, 0, 0, 3, 4, 5, 3]
 
 
+@pytest.mark.parametrize(("percent", "least", "most"), [(5, 40, 40), (10, 38, 40), (25, 0, 0)])
+def test_copies_are_found_with_up_to_a_tenth_of_their_words_replaced(table, percent, least, most):
+    rows = []
+    for pair in range(40):
+        words, replaced = prose(pair, 400).split(), set(random.Random(pair).sample(range(400), 4 * percent))
+        copy = (f"new{place}" if place in replaced else word for place, word in enumerate(words))
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(copy))]
+    classes = classes_of(near_duplicate_classes(table(rows)))
+    assert classes[::2] == [*range(0, 80, 2)] and least <= 80 - len(set(classes)) <= most
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
 def test_borderline_crowds_give_the_classes_of_all_pairs_in_buckets(table, setting, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 2000)
     method, texts = OrderMinHash(minima=1, sketches=3), [prose(5, 100)]
     for seed in range(150):
-        texts.append(edited(texts[random.Random(seed).randrange(len(texts))], 3 + seed % 5, seed))
+        texts.append(edited(texts[random.Random(seed).randrange(len(texts))], 11 + 2 * (seed % 6), seed))
     texts += [f"{texts[0]} {prose(seed, 60)}" for seed in range(100, 130)]
     documents = table(list(enumerate(texts)))
     buckets = [set(row[1]) for row in sorted(documents.select("doc_id", method.buckets(F.col("text"))).collect())]
-    sequences = list(map(shingles_of, texts))
     pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if buckets[a] & buckets[b]]
-    expected = least_reachable(len(texts), [(a, b) for a, b in pairs if are_similar(sequences[a], sequences[b])])
+    expected = least_reachable(len(texts), [(a, b) for a, b in pairs if are_similar(texts[a], texts[b])])
     assert 40 < len(set(expected)) < 150
     with setting(BROADCAST_BYTES.key, broadcast_bytes):
         assert classes_of(near_duplicate_classes(documents.repartition(3), method)) == expected
@@ -107,8 +131,8 @@ def test_crowds_of_copies_and_a_common_passage_need_no_tiles(table, monkeypatch)
 
 def test_the_sample_corpus_equals_aligning_all_pairs(spark, samples):
     documents = sorted(spark.read.parquet(f"{samples(0.001)}/documents.parquet").collect())
-    sequences = [shingles_of(row.text) for row in documents]
-    links = [(a, b) for a, b in combinations(range(len(documents)), 2) if are_similar(sequences[a], sequences[b])]
+    texts = [row.text for row in documents]
+    links = [(a, b) for a, b in combinations(range(len(documents)), 2) if are_similar(texts[a], texts[b])]
     expected = [documents[least].doc_id for least in least_reachable(len(documents), links)]
     assert links and classes_of(text_classes(spark, samples(0.001))) == expected
 
