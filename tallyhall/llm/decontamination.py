@@ -2,8 +2,12 @@
 
 A window of a benchmark item is a set of word shingles. A passage that lacks at most k of them must
 have one of any k + 1, so only a window's k + 1 rarest shingles, its prefix, are joined with the
-documents (Chaudhuri et al., 2006). For exact occurrences k is 0. Stock phrases that many windows
-and many documents share are thereby never join keys unless a window has nothing rarer.
+documents (Chaudhuri et al., 2006). For exact occurrences k is 0. Rarity is counted in the benchmark,
+so prefixes are chosen before any document is read, and a template's stock phrases are never join
+keys unless a window has nothing rarer.
+
+A window is joined and verified once, however many items have it. Windows with the same items share
+one set of owners, which is looked up once per document.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.expressions import evaluate_once, summarize
 from tallyhall.llm.corpus import TEXT, keyed_texts, with_results
 from tallyhall.relational.joins import lookup_table
-from tallyhall.workspace import materialize, stored
+from tallyhall.workspace import materialize
 
 _WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -20,7 +24,7 @@ _WORDS = f"regexp_extract_all({_LOWER_CASE}, {_WORD}, 0) AS words"
 
 # The number of words under a document's occurrences, which may overlap.
 _COVERED = """aggregate(
-    sort_array(collect_set(struct(start, start + length AS end))),
+    sort_array(flatten(collect_list(spans))),
     named_struct('words', 0L, 'reached', 0),
     (past, hit) -> named_struct(
         'words', past.words + greatest(hit.end - greatest(hit.start, past.reached), 0),
@@ -50,31 +54,24 @@ def find_contamination(
     null id hits words but is not listed. Every document row stays, also repeated rows and those
     with a null id, and columns with the four names are replaced.
     """
-    hits = occurrences(documents, benchmark, window_words, shingle_words, changed_words)
-    found = summarize(hits, ["key"], f"{_COVERED} AS n_hit", "sort_array(collect_set(item_id)) AS item_ids")
+    windows, owners = _windows(benchmark, window_words)
+    hits = _occurrences(keyed_texts(documents), windows, shingle_words, changed_words)
+    spans = summarize(hits, ["key", "owners"], "collect_set(struct(start, start + length AS end)) AS spans")
+    item_ids = "sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"
+    found = summarize(spans.join(lookup_table(owners), "owners"), ["key"], f"{_COVERED} AS n_hit", item_ids)
     defaults = {"n_hit": F.expr("0L"), "item_ids": F.array().cast(found.schema["item_ids"].dataType)}
     counted = documents.withColumn("n_words", F.expr(f"bigint(regexp_count({TEXT}, {_WORD}))"))
     contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {hit_percent} * n_words")
     return with_results(counted, found, defaults).withColumn("contaminated", contaminated)
 
 
-def occurrences(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = 13, shingle_words: int = 5, changed_words: int = 0
-) -> DataFrame:
-    """Each place where a window occurs: the document's ``key``, ``start`` and ``length`` in words, and ``item_id``."""
-    owners = materialize(_windows(benchmark, window_words))
-    windows = materialize(owners.drop("item_id").dropDuplicates(["window"]))
-    wanted = windows.selectExpr(
-        "window", "size(words) AS length", f"least(size(words), {shingle_words}) AS width", "words"
-    ).selectExpr("window", "length", "width", f"posexplode({_shingles('width')}) AS (offset, shingle)")
-    widths = sorted(row.width for row in wanted.select("width").distinct().collect()) or [shingle_words]
-
-    texts = keyed_texts(documents)
-    shared = _document_shingles(texts, widths).join(lookup_table(wanted.select("shingle").distinct()), "shingle")
-    shared = stored(shared)
-    prefixes = _prefixes(wanted, summarize(shared, ["shingle"], "count(*) AS uses"), changed_words)
+def _occurrences(texts: DataFrame, windows: DataFrame, shingle_words: int, changed_words: int) -> DataFrame:
+    """Each occurrence of a window: the document's ``key``, ``start`` and ``length`` in words, and the ``owners``."""
+    prefixes = lookup_table(_prefixes(windows, shingle_words, changed_words))
+    widths = sorted(row.width for row in prefixes.select("width").distinct().collect()) or [shingle_words]
     candidates = (
-        shared.join(lookup_table(prefixes), "shingle")
+        _document_shingles(texts, widths)
+        .join(prefixes, "shingle")
         .withColumn("start", F.expr("position - offset"))
         .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
     )
@@ -84,16 +81,20 @@ def occurrences(
     cut = "transform(places, place -> struct(place AS place, slice(words, place.start + 1, place.length) AS passage))"
     passages = suspects.selectExpr("key", f"inline({cut})").select("key", "place.*", "passage")
     changes = "size(array_remove(zip_with(passage, words, (one, other) -> one = other), true))"
-    verified = passages.join(lookup_table(owners), "window").where(f"{changes} <= allowed")
-    return verified.select("key", "start", "length", "item_id")
+    verified = passages.join(lookup_table(windows), "window").where(f"{changes} <= allowed")
+    return verified.select("key", "start", "length", "owners")
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+def _windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct windows, each with its number of ``items`` and a name for those ``owners``; and the owners' ids."""
     items = evaluate_once(benchmark.selectExpr("item_id", f"{TEXT} AS text").selectExpr("item_id", _WORDS), "words")
     starts = f"sequence(1, greatest(size(words) - {window_words} + 1, 1))"
     each = f"explode(transform({starts}, start -> slice(words, start, {window_words}))) AS words"
-    windows = items.where("size(words) > 0").selectExpr("item_id", each).distinct()
-    return windows.withColumn("window", F.expr("unhex(md5(array_join(words, ' ')))"))
+    owned = items.where("size(words) > 0").selectExpr("item_id", each)
+    windows = summarize(owned, ["words"], "sort_array(collect_set(item_id)) AS item_ids", "count(*) AS items")
+    names = ("unhex(md5(array_join(words, ' '))) AS window", "unhex(md5(to_json(item_ids))) AS owners")
+    windows = materialize(windows.selectExpr("*", *names))
+    return windows.drop("item_ids"), windows.select("owners", "item_ids").dropDuplicates(["owners"])
 
 
 def _shingles(width: str | int) -> str:
@@ -110,12 +111,20 @@ def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     return hashed.selectExpr("key", "n_words", "posexplode(shingles) AS (position, shingle)")
 
 
-def _prefixes(wanted: DataFrame, uses: DataFrame, changed_words: int) -> DataFrame:
-    """Each window's rarest shingles in the corpus. A changed word spoils at most ``width`` shingles."""
-    ranked = wanted.join(lookup_table(uses), "shingle", "left").selectExpr(
+def _prefixes(windows: DataFrame, shingle_words: int, changed_words: int) -> DataFrame:
+    """Each window's rarest shingles; of equally rare ones the longest, since common words are short.
+
+    A changed word spoils at most ``width`` shingles.
+    """
+    sized = windows.selectExpr("*", "size(words) AS length", f"least(size(words), {shingle_words}) AS width")
+    wanted = sized.selectExpr("*", f"posexplode({_shingles('width')}) AS (offset, shingle)").selectExpr(
+        "* EXCEPT (words, owners)", "length(array_join(slice(words, offset + 1, width), '')) AS letters"
+    )
+    uses = lookup_table(summarize(wanted, ["shingle"], "sum(items) AS uses"))
+    ranked = wanted.join(uses, "shingle").selectExpr(
         "*",
         f"least({changed_words}, (length - width) DIV width) AS allowed",
-        "row_number() OVER (PARTITION BY window ORDER BY uses NULLS FIRST, shingle, offset) AS rarity",
+        "row_number() OVER (PARTITION BY window ORDER BY uses, letters DESC, shingle, offset) AS rarity",
     )
-    prefixes = ranked.where("rarity <= allowed * width + 1 AND uses IS NOT NULL")
-    return prefixes.select("shingle", "window", "offset", "length", "allowed")
+    prefixes = ranked.where("rarity <= allowed * width + 1")
+    return prefixes.select("shingle", "window", "offset", "length", "width", "allowed")

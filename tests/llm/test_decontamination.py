@@ -4,6 +4,7 @@ import random
 import duckdb
 import pytest
 
+from tallyhall.llm import decontamination
 from tallyhall.llm.decontamination import find_contamination
 from tallyhall.llm.queries import benchmark_overlap
 from tallyhall.llm.queries_sql import BENCHMARK_OVERLAP
@@ -72,6 +73,21 @@ def test_a_tiny_vocabulary_equals_comparing_all_windows(table, setting, changed,
         assert (row.n_words, row.n_hit, row.item_ids) == plain_overlap(row.text, items, 7, 2, changed)
 
 
+def test_a_preamble_of_many_items_is_verified_once_per_place(spark, corpus, monkeypatch):
+    preamble, search, verified = prose(0, 30), decontamination._occurrences, []
+    items = [(number, f"{preamble} {prose(number, 8)}") for number in range(1, 301)]
+    documents = [(number, f"{prose(-number, 9)} x {preamble} y") for number in range(1, 21)] + [(99, items[6][1])]
+
+    def counting(*arguments):
+        hits = search(*arguments)
+        verified.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(decontamination, "_occurrences", counting)
+    assert_matches_statement(spark, corpus(documents=documents, benchmark=items))
+    assert verified == [20 * (30 - 12) + (38 - 12)]
+
+
 def test_sample_tables_match_the_statement(spark, samples):
     assert_matches_statement(spark, samples(0.001))
 
