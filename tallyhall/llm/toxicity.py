@@ -1,10 +1,13 @@
 """Toxicity scores from two word-bigram Kneser-Ney models, one of toxic and one of ordinary text.
 
 Each class discounts its own bigram counts, backs off to its own continuation counts, and from
-there to continuation counts that both classes share. A class keeps counts of its own only for
-expressions that the classes use at clearly different rates. All others are left to the shared
-counts and so cancel out, instead of burying a few insults under the sampling noise of a long text.
-The forms of an inflected insult are each too rare to tell, so they are counted as their common stem.
+there to continuation counts that both classes share.
+
+With all its counts a model is the textbook one, but the sampling noise of a long text's many
+harmless words then buries its few insults. So by default a class keeps counts of its own only for
+*telling* expressions, which the classes use at clearly different rates; all others are left to the
+shared counts and cancel out. The forms of an inflected insult are each too rare to tell, so they
+are then counted as their common stem.
 
 Arrays with a row per class have the ordinary class first. A bigram is two word hashes in 64 bits.
 """
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.expressions import summarize
 from tallyhall.llm.corpus import TEXT
 from tallyhall.llm.task_side import portions, ship, split_words, word_hashes
+from tallyhall.relational.joins import lookup_table
 from tallyhall.workspace import materialize, stored
 
 DISCOUNT = 0.75
@@ -48,7 +52,7 @@ class ClassModels:
     """Both classes' word probabilities.
 
     ``words`` has each known word's continuation counts (``kinds0``, ``kinds1``, ``shared``) and
-    whether it is ``telling``; ``totals`` has their sums over all words, known or not. ``bigrams`` has
+    whether it is ``telling``; ``totals`` has the sums of those counts. ``bigrams`` has
     the counts of the telling bigrams (``uses0``, ``uses1``) and of their first words (``context0``,
     ``context1``). All unknown words are one word, which takes the last place in the tables, and so
     are all words that begin with the same one of ``stems``.
@@ -114,22 +118,26 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, *, max_labels: int = 50_000, max_entries: int = 200_000
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    max_labels: int = 50_000,
+    training_bytes: int = 256 * 1024 * 1024,
+    telling_only: bool = True,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` (``doc_id``, ``toxic``) says 0 or 1.
 
-    At most ``max_labels`` labels are used, chosen by a hash of the id. Their texts are counted whole,
-    on the cluster; copies of a text count once, and so do repeats of a bigram within a text. The
-    model holds at most ``max_entries`` words, and as many bigrams and stems.
+    The sample alone bounds the model: at most ``max_labels`` labels, chosen by a hash of the id, and
+    no more of them once their texts have ``training_bytes``. Those texts are counted whole, on the
+    cluster; copies of a text count once, and so do repeats of a bigram within a text. Without
+    ``telling_only`` both classes keep all their counts, which takes several times the sample's size
+    in memory, on the driver and in every worker.
 
     Null ids and null labels are ignored; an id labelled both ways is toxic. If only one class
     occurs, every text gets that class's smoothed share as its score; without labels that is under 0.5.
     """
-    valid = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    chosen = summarize(valid, ["doc_id"], "max(toxic) AS toxic").orderBy(F.xxhash64("doc_id")).limit(max_labels)
-    texts = documents.selectExpr("doc_id", f"{TEXT} AS text")
-    examples = stored(texts.join(F.broadcast(materialize(chosen)), "doc_id").select("text", "toxic").distinct())
-    model = ToxicityModel(_class_models(examples, max_entries))
+    examples = _examples(documents, labels, max_labels, training_bytes)
+    model = ToxicityModel(_class_models(examples, telling_only))
     margin = model.margin(documents.sparkSession, F.col("text")).alias("margin")
     margins = examples.select(margin, "toxic").toArrow().drop_null()
     slope, intercept = _calibration(margins["margin"].to_numpy(), margins["toxic"].to_numpy() == 1)
@@ -140,14 +148,25 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with their ``margin``, a ``score`` from 0 to 1 that rises with it, and ``predicted``.
 
     Only the text is read, all of it, and nothing is shuffled. A null or wordless text has a null
-    margin and score 0. A score of exactly 0.5 predicts 1. Every row stays, and columns with the
-    three names are replaced.
+    margin and score 0. A score of exactly 0.5 predicts 1. Every row stays, an empty table gives
+    none, and columns with the three names are replaced.
     """
     margin = model.margin(documents.sparkSession, F.expr(TEXT))
     score = F.coalesce(1 / (1 + F.exp(-model.slope * margin - model.intercept)), F.lit(0.0))
     return documents.withColumns({"margin": margin, "score": score, "predicted": (score >= 0.5).cast("int")})
 
 
+def _examples(documents: DataFrame, labels: DataFrame, max_labels: int, training_bytes: int) -> DataFrame:
+    valid = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    chosen = summarize(valid, ["doc_id"], "max(toxic) AS toxic").orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    texts = documents.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(materialize(chosen)), "doc_id")
+    examples = summarize(texts, ["text", "toxic"], "min(xxhash64(doc_id, text)) AS ticket")
+    examples = stored(examples.selectExpr("*", "octet_length(text) AS size"))
+    tickets = examples.select("ticket", "size").toArrow().sort_by("ticket")
+    last = np.searchsorted(tickets["size"].to_numpy().cumsum(), training_bytes)
+    return examples.where(f"ticket <= {tickets['ticket'][last]}L" if last < len(tickets) else "true")["text", "toxic"]
+
+
 def _bigrams(texts: pa.Array, stems: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = word_hashes(texts, stems)
     previous = np.append(_BEFORE_TEXT, words).astype(np.int64)
@@ -185,7 +204,7 @@ def _totals(words: DataFrame) -> Row:
     return words.selectExpr(*sums, "count(*) AS words").first()
 
 
-def _toxic_stems(examples: DataFrame, max_entries: int) -> list[bytes]:
+def _toxic_stems(examples: DataFrame) -> list[bytes]:
     """The beginnings of many toxic word forms and hardly any ordinary ones; of two nested ones, the more telling."""
     counted = examples.mapInArrow(_count_forms, "form binary, uses0 bigint, uses1 bigint")
     forms = stored(summarize(counted, ["form"], *_USES))
@@ -195,11 +214,10 @@ def _toxic_stems(examples: DataFrame, max_entries: int) -> list[bytes]:
     families = summarize(beginnings, ["substring(form, 1, length) AS stem"], *_USES, *_KINDS)
     by_uses, by_kinds = (_differs_clearly(count, totals, totals.words) for count in ("uses", "kinds"))
     toxic = F.col("uses1") * float(totals.uses0) >= _STEM_RATIO * F.col("uses0") * float(totals.uses1)
-    order = (_surprise("uses", totals).desc(), F.desc("stem"))
-    ranked = families.where(by_uses & by_kinds & toxic).orderBy(*order).limit(max_entries)
+    found = families.where(by_uses & by_kinds & toxic).select(_surprise("uses", totals), "stem").collect()
 
     stems, begun = set(), set()
-    for stem in ranked.select("stem").toArrow()["stem"].to_pylist():
+    for _, stem in sorted(found, reverse=True):
         own = {stem[:length] for length in range(len(stem) + 1)}
         if stem not in begun and own.isdisjoint(stems):
             stems.add(stem)
@@ -207,8 +225,8 @@ def _toxic_stems(examples: DataFrame, max_entries: int) -> list[bytes]:
     return sorted(stems)
 
 
-def _class_models(examples: DataFrame, max_entries: int) -> ClassModels:
-    stems = _toxic_stems(examples, max_entries)
+def _class_models(examples: DataFrame, telling_only: bool) -> ClassModels:
+    stems = _toxic_stems(examples) if telling_only else []
     counted = examples.mapInArrow(partial(_count_bigrams, stems), "bigram bigint, uses0 bigint, uses1 bigint")
     bigrams = stored(summarize(counted, ["bigram"], *_USES)).withColumn("context", F.shiftrightunsigned("bigram", 32))
     words = stored(summarize(bigrams, [f"bigram & {_WORD_BITS} AS word"], *_USES, *_KINDS))
@@ -216,14 +234,12 @@ def _class_models(examples: DataFrame, max_entries: int) -> ClassModels:
 
     # Many copies of one text inflate its words' uses, but not the kinds of words that they follow.
     by_uses, by_kinds = (_differs_clearly(count, totals, totals.words) for count in ("uses", "kinds"))
-    words = words.withColumn("telling", by_uses & by_kinds)
-    known = words.orderBy(F.desc("telling"), F.desc("shared"), "word").limit(max_entries)
-    telling = bigrams.where(_differs_clearly("uses", totals, totals.shared))
-    telling = materialize(telling.orderBy(F.desc(F.expr("uses0 + uses1")), "bigram").limit(max_entries))
-    following = bigrams.join(F.broadcast(telling.select("context").distinct()), "context", "left_semi")
+    known = words.withColumn("telling", by_uses & by_kinds | (not telling_only)).drop("uses0", "uses1")
+    telling = materialize(bigrams.where(_differs_clearly("uses", totals, totals.shared))) if telling_only else bigrams
+    following = bigrams.join(lookup_table(telling.select("context").distinct()), "context", "left_semi")
     contexts = summarize(following, ["context"], "sum(uses0) AS context0", "sum(uses1) AS context1")
     telling = telling.join(contexts, "context").toArrow().sort_by("bigram")
-    return ClassModels(known.toArrow().to_pandas(), totals, telling.to_pandas(), stems)
+    return ClassModels(known.toArrow().sort_by("word").to_pandas(), totals, telling.to_pandas(), stems)
 
 
 def _significant(tested: int) -> float:

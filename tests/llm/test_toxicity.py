@@ -2,6 +2,9 @@
 
 import random
 import zlib
+from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -10,7 +13,7 @@ from pyspark.sql import Row
 
 from tallyhall.llm.queries import toxicity_scores
 from tallyhall.llm.toxicity import ClassModels, fit_toxicity, score_toxicity
-from tests.llm.support import CLASHING, odd_documents, prose
+from tests.llm.support import CLASHING, odd_documents, prose, words_of
 from tests.support import assert_same_rows
 
 ORDINARY = [*prose(0, 300).split(), "go", "away"]
@@ -83,9 +86,44 @@ def test_odd_rows_all_get_a_score(table, model):
     assert {(row.margin, row.score) for row in result if not row.text} == {(None, 0)}
 
 
-def test_the_model_keeps_within_its_bounds(table):
-    small = fit_toxicity(table(ROWS), table(LABELS, "labels"), max_labels=200, max_entries=20)
-    assert len(small.classes.words) == 20
+def bigrams_of(text: str) -> list[tuple]:
+    return list(pairwise([None, *words_of(text)]))
+
+
+def plain_model(examples: list[tuple[str, int]], label: int):
+    """One class's interpolated Kneser-Ney probabilities, counted straight from the texts."""
+    shared = Counter(word for _, word in {bigram for text, _ in examples for bigram in bigrams_of(text)})
+    uses = Counter(bigram for text, own in set(examples) if own == label for bigram in set(bigrams_of(text)))
+    kinds = Counter(word for _, word in uses)
+
+    def chance(previous: str | None, word: str) -> float:
+        base = (shared[word] - 0.75 if word in shared else 0.75 * len(shared)) / shared.total()
+        unigram = (max(kinds[word] - 0.75, 0) + (0.75 * len(kinds) + 1) * base) / (kinds.total() + 1)
+        after = [count for (first, _), count in uses.items() if first == previous]
+        return (max(uses[previous, word] - 0.75, 0) + 0.75 * len(after) * unigram) / sum(after) if after else unigram
+
+    return chance
+
+
+def test_with_all_counts_the_margins_equal_a_plain_model(table):
+    rows = [*ROWS[:40], (40, ROWS[0][1])]
+    ordinary, toxic = (plain_model([(text, LABELS[number][1]) for number, text in rows], label) for label in (0, 1))
+    texts = [ROWS[0][1], text(1000, 60), text(1001, 60, INSULTS), "never seen, GRRK"]
+    expected = [np.mean([np.log(toxic(*pair) / ordinary(*pair)) for pair in bigrams_of(text)]) for text in texts]
+    model = fit_toxicity(table(rows), table(LABELS, "labels"), telling_only=False)
+    scored = score_toxicity(table(list(enumerate(texts))), model).orderBy("doc_id")
+    assert [row.margin for row in scored.collect()] == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_score_of_exactly_a_half_predicts_toxic(table, model):
+    undecided = replace(model, slope=0.0, intercept=0.0)
+    assert score_toxicity(table(ROWS[:1]), undecided)["score", "predicted"].collect() == [(0.5, 1)]
+
+
+def test_the_sample_bounds_the_model(table):
+    one_text = fit_toxicity(table(ROWS), table(LABELS, "labels"), training_bytes=1)
+    assert 50 < len(one_text.classes.words) <= 100
+    small = fit_toxicity(table(ROWS), table(LABELS, "labels"), max_labels=200)
     predicted = score_toxicity(table(ROWS), small)["doc_id", "predicted"].collect()
     assert len(set(map(tuple, predicted)) & set(LABELS)) >= 390
 
