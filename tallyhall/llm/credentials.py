@@ -61,9 +61,9 @@ def find_secrets(documents: DataFrame, *, reach: int = 200) -> DataFrame:
     Partners are complementary, lie in one scope, don't overlap and are at most ``reach`` apart; of
     two equally near the first counts. A weak candidate inside a strong finding is not listed again.
 
-    Texts are searched whole. A null or empty text has no findings. Every row stays, also repeated
-    rows and those with a null id, and a column named ``findings`` is replaced. Only the positions
-    of candidates are shuffled.
+    Texts are searched whole. A null or empty text has no findings, and an empty table gives no rows.
+    Every row stays, also repeated rows and those with a null id, and a column named ``findings`` is
+    replaced. Only the positions of candidates are shuffled.
     """
     parts = stored(_parts(documents))
     linked = parts.join(_partners(parts, reach), ["key", "rank", "start"], "left")

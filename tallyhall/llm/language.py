@@ -17,12 +17,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import summarize
 from tallyhall.llm.corpus import TEXT
 from tallyhall.llm.task_side import LOWER_CASE, flat_bytes, portions, ship
+from tallyhall.workspace import stored
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -31,6 +32,9 @@ MAX_LANGUAGES = 1000
 BOUNDARY = 0xFF
 ALPHABET = 255
 
+# A text is foreign to a language if it costs this many times what the language's own bytes cost without context.
+FOREIGN_COST = 1.5
+
 _MARGIN = bytes([BOUNDARY]) * 7
 _BLOCK_BYTES = 256 * 1024
 
@@ -69,6 +73,12 @@ class ContextTree:
                 excluded = np.bincount(owner, shorter.counts[_find(shorter.grams, _shortened(own, depth - 1))[0]])
             self._levels.append(_Level(own, own_counts, contexts, np.bincount(owner, own_counts), kinds, excluded))
 
+    @property
+    def entropy(self) -> float:
+        """The bits per byte of the training text if each byte is coded by its frequency alone."""
+        shares = self._levels[0].counts / self.bytes_seen
+        return float(-shares @ np.log2(shares))
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that coding each gram's newest byte takes."""
         chance, pending = np.ones(len(grams)), np.ones(len(grams), bool)
@@ -99,9 +109,20 @@ class LanguageModel:
             for language, rows in counts.groupby("lang")
         }
         self.languages = list(self.trees)
+        self._limits = [FOREIGN_COST * tree.entropy for tree in self.trees.values()]
         self._common = counts.groupby("gram")["count"].sum().nlargest(_READY_LENGTHS // max(len(self.trees), 1)).index
         self._ready = [tree.code_lengths(self._common.to_numpy()) for tree in self.trees.values()]
 
+    def is_familiar(self) -> Column:
+        """Whether a row of ``identify_languages`` reads like its language at all; the score only compares."""
+        limits = F.map_from_arrays(F.lit(self.languages).cast("array<string>"), F.lit(self._limits))
+        return F.col("bits_per_byte") <= limits[F.col("lang_pred")]
+
+    def familiar_texts(self, texts: pa.Array, language: str) -> pa.Array:
+        """Those of ``texts`` that read like ``language``."""
+        own = self.languages.index(language)
+        return texts.filter(self.code_lengths(texts)[:, own] <= self._limits[own] * np.diff(flat_bytes(texts)[1]))
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of every whole text (rows) under every language (columns)."""
         bits = np.zeros((len(texts), len(self.trees)))
@@ -118,25 +139,39 @@ class LanguageModel:
         return bits
 
 
-def fit_languages(documents: DataFrame, *, order: int = 4, training_bytes: int = 16 * 1024 * 1024) -> LanguageModel:
+def fit_languages(
+    documents: DataFrame, *, order: int = 4, training_bytes: int = 16 * 1024 * 1024, screened: bool = False
+) -> LanguageModel:
     """Learn a context tree per ``lang`` from whole texts, with A-Z read as a-z.
 
     ``training_bytes`` bounds the sample and so the model. It is shared equally among the languages,
     each of which gets a random choice of its texts, and at least one. Rows with a null language or
     a null or empty text teach nothing; if there are no others, the model knows no language.
+
+    A context tree learns even a single mislabelled text by heart. If the sample is ``screened``,
+    texts whose mere byte frequencies are foreign to their language are first taken out of it.
     """
     if not 0 <= order < len(_MARGIN):
         raise ValueError(f"The order must be from 0 to {len(_MARGIN) - 1}")
+    labelled = documents.selectExpr("string(lang) AS lang", f"{TEXT} AS text", f"{_TICKET} AS ticket")
+    sample = _sample(labelled.where("lang IS NOT NULL AND text != ''"), training_bytes)
+    if not screened:
+        return _counted(sample, order)
+    sample = stored(sample)
+    return _counted(sample, order, screen=_counted(sample, 0))
+
 
+def _counted(sample: DataFrame, order: int, screen: LanguageModel | None = None) -> LanguageModel:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
-                for grams, _, _ in _gram_blocks(batch["text"].filter(pc.equal(batch["lang"], language)), order):
+                texts = batch["text"].filter(pc.equal(batch["lang"], language))
+                if screen:
+                    texts = screen.familiar_texts(texts, language.as_py())
+                for grams, _, _ in _gram_blocks(texts, order):
                     seen, counts = np.unique(grams[grams.astype(np.uint8) != BOUNDARY], return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "gram": seen, "count": counts})
 
-    labelled = documents.selectExpr("string(lang) AS lang", f"{TEXT} AS text", f"{_TICKET} AS ticket")
-    sample = _sample(labelled.where("lang IS NOT NULL AND text != ''"), training_bytes)
     counted = sample.mapInArrow(count_grams, "lang string, gram bigint, count bigint")
     return LanguageModel(summarize(counted, ["lang", "gram"], "sum(count) AS count").toArrow().to_pandas(), order)
 
@@ -146,7 +181,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is read, all of it. A text that is null or has no letter, and any text if the model
     knows no language, is ``und`` with score 0 and null bits. A tie goes to the first language in
-    alphabetical order. Every row stays, and columns with the three names are replaced.
+    alphabetical order. Every row stays, an empty table gives none, and columns with the three names
+    are replaced.
     """
     shipped = ship(documents.sparkSession, model)
 
