@@ -21,15 +21,16 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in no language more likely than not.
+    """Drop texts that are null, have no letter, read like none of the languages, or like several alike.
 
-    The languages are learned from the documents' own ``lang``, which is left as it is. If no
-    document has one there is nothing to judge by, and every text with a letter stays.
+    The languages, and what a text in each may cost, are learned from the documents' own ``lang``, which
+    is left as it is. If no document has one there is nothing to judge by, and every text with a letter stays.
     """
-    model = fit_languages(docs)
+    model = fit_languages(docs, screened=True)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(_wrapped(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("record.*")
+    judged = identify_languages(_wrapped(docs), model)
+    return judged.where((F.col("score") >= MIN_LANGUAGE_SCORE) & model.is_familiar()).select("record.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +45,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every finding and correct ``n_chars``. No row is dropped, and rows without findings don't change."""
+    """Mask every finding and correct any ``n_chars``. No row is dropped, and rows without findings don't change."""
     text = redacted(F.col("text"), F.col("findings")).alias("text")
     masked = find_secrets(_wrapped(docs)).select("record", text, (F.size("findings") > 0).alias("changed"))
-    n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("record.n_chars"))
-    record = F.col("record").withField("text", F.col("text")).withField("n_chars", n_chars)
+    record = F.col("record").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("record.n_chars"))
+        record = record.withField("n_chars", n_chars)
     return masked.select(record.alias("record")).select("record.*")
 
 
