@@ -1,9 +1,11 @@
+import base64
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from corpus_pipeline import STAGES, keep_known_languages, run
+from corpus_pipeline import STAGES, keep_known_languages, mask_secrets, pack, run
 from tests.llm.support import ids_of, odd_documents, prose
 from tests.support import assert_same_rows
 from tests.test_recovery import lose_executor_data
@@ -35,7 +37,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, out)
 @pytest.mark.parametrize(
     ("stage", "dropped"),
     [
-        ("language_id", [9001, 9002, 9003, 9004, None]),
+        ("language_id", [-5, 9001, 9002, 9003, 9004, None]),
         ("near_dedup", [9002, 9006, None]),
         ("decontamination", [9006, 9006]),
         ("secret_scan", []),
@@ -52,6 +54,34 @@ def test_a_stage_keeps_odd_rows_unchanged_and_survives_lost_executors(spark, cor
     assert_same_rows(result.select("*"), first)
 
 
+def test_packing_takes_odd_rows_and_survives_lost_executors(spark, table):
+    pieces = pack(spark, table(odd_documents(), also=RESULT_NAMES), "")
+    first = pieces.toArrow()
+    assert sum(first["length"].to_pylist()) == sum(len(ids_of(text)) for _, text, *_ in odd_documents())
+    lose_executor_data(spark)
+    assert_same_rows(pieces.select("*"), first)
+
+
+@pytest.mark.parametrize("label", [None, "en"])
+def test_foreign_scripts_and_noise_go_and_known_languages_stay(spark, samples, label):
+    known = spark.read.parquet(f"{samples(0.01)}/documents.parquet").select("doc_id", "text", "lang")
+    foreign = [
+        "今天的天气很好，我们一起去公园散步，然后回家吃饭。" * 3,
+        "Сегодня хорошая погода, и мы идём гулять в парк, а потом домой.",
+        base64.b64encode(random.Random(0).randbytes(300)).decode(),
+        "zzzz qqqq " * 5,
+    ]
+    added = spark.createDataFrame([(-1, text, label) for text in foreign], known.schema)
+    kept = keep_known_languages(spark, known.union(added), "").toArrow()["doc_id"].to_pylist()
+    assert -1 not in kept and len(kept) >= 0.998 * known.count()
+
+
+def test_secrets_are_masked_in_a_table_without_lengths(spark):
+    # The password is made up for the test.
+    documents = spark.createDataFrame([(1, "password=made-up-value")], "doc_id bigint, text string")
+    assert mask_secrets(spark, documents, "").collect() == [(1, "password=[REDACTED]")]
+
+
 def test_without_any_language_every_text_with_a_letter_stays(spark, table):
     kept = keep_known_languages(spark, table([(1, "words"), (2, "123"), (3, None)]), "")
     assert [row.doc_id for row in kept.collect()] == [1]
