@@ -1,12 +1,13 @@
 """Symbols that a holder may want next, from what other buyers of their symbols have bought.
 
-The work grows with the number of purchases: no holder is scored against every symbol, and no
-portfolio is expanded into all its pairs.
+Every co-purchase counts and every related symbol gets its vote. A holder's votes are cast, added up
+and cut down to the best in one task, so that none of them is shuffled.
 """
 
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import summarize, unite
+from tallyhall.operators.portfolios import pair_weights
 from tallyhall.relational.joins import lookup_table
 from tallyhall.relational.timeline import Timeline, total
 from tallyhall.workspace import stored
@@ -17,17 +18,22 @@ SUGGESTIONS = 10
 _WHOLE = 1_000_000
 
 
-def recommend(buys: DataFrame, companions: int = 8, neighbours: int = 30) -> DataFrame:
+def recommend(buys: DataFrame, full_say: int = 16) -> DataFrame:
     """For each buyer the best-scoring symbols that others have bought and they have not.
 
-    Each symbol bought votes for the ``neighbours`` most often bought with it. A list that gets too
-    few votes is filled up with the most widely bought symbols, at score 0.
+    Each symbol bought shares one vote among the symbols bought with it; see ``related_symbols``. A
+    list that gets too few votes is filled up with the most widely bought symbols, at score 0.
     """
     purchases = stored(buys.select("holder", "symbol").distinct())
-    related = lookup_table(related_symbols(purchases, companions, neighbours))
-    votes = purchases.join(related, "symbol").selectExpr("holder", "inline(related)")
+    related = lookup_table(related_symbols(purchases, full_say))
+    # A purchase also names itself, without a weight, to mark its symbol as owned.
+    ballots = "inline(array_append(related, named_struct('symbol', symbol, 'weight', bigint(NULL))))"
+    votes = purchases.repartition("holder").join(related, "symbol").selectExpr("holder", ballots)
+    sums = summarize(votes, ["holder", "symbol"], "sum(weight) AS weight", "count(weight) = count(*) AS is_new")
+    leads = f"rank() OVER (PARTITION BY holder ORDER BY weight DESC) <= {SUGGESTIONS} AS leads"
+    leading = sums.where("is_new").selectExpr("holder", "symbol", "weight", leads).where("leads")
     candidates = summarize(
-        unite(votes, _most_bought(purchases), purchases.selectExpr("*", "true AS is_owned")),
+        unite(leading, _most_bought(purchases), purchases.selectExpr("*", "true AS is_owned")),
         ["holder", "symbol"],
         f"coalesce(sum(weight), 0) / {_WHOLE} AS score",
         "min(rank) AS rank",
@@ -37,24 +43,23 @@ def recommend(buys: DataFrame, companions: int = 8, neighbours: int = 30) -> Dat
     return candidates.where("is_new").selectExpr("holder", place, "symbol", "score").where(f"place <= {SUGGESTIONS}")
 
 
-def related_symbols(purchases: DataFrame, companions: int, neighbours: int) -> DataFrame:
-    """Per symbol the ``related`` ones, each weighted by its share of that symbol's pairings.
+def co_purchases(purchases: DataFrame, full_say: int) -> DataFrame:
+    """The ``weight`` of every pair of symbols that some holder has bought both of, in millionths of a holder.
 
-    A holder's symbols are put in a random order, and each is paired with the next ``companions``.
-    So a very wide portfolio says no more about a symbol than a moderate one does.
+    A holder counts in full if each of their symbols has at most ``full_say`` others. One with more
+    has that much say in all, so a very wide portfolio tells no more about a symbol than a moderate one.
     """
-    shuffled = "PARTITION BY holder ORDER BY xxhash64(holder, symbol), symbol"
-    following = ", ".join(f"lead(symbol, {step}) OVER ({shuffled})" for step in range(1, companions + 1))
-    pairs = purchases.selectExpr("symbol", f"array({following}) AS others").selectExpr("*", "explode(others) AS other")
-    both_ways = pairs.where("other IS NOT NULL").selectExpr("stack(2, symbol, other, other, symbol) AS (symbol, other)")
-    shares = summarize(both_ways, ["symbol", "other"], "count(*) AS pairings").selectExpr(
-        "symbol",
-        "other",
-        f"pairings * {_WHOLE} DIV sum(pairings) OVER (PARTITION BY symbol) AS weight",
-        "row_number() OVER (PARTITION BY symbol ORDER BY pairings DESC, other) AS closeness",
-    )
-    related = "collect_list(struct(other AS symbol, weight)) AS related"
-    return summarize(shares.where(f"closeness <= {neighbours}"), ["symbol"], related)
+    bought = summarize(purchases, ["holder"], "sort_array(collect_list(symbol)) AS symbols").where("size(symbols) > 1")
+    say = f"least({_WHOLE}, ceil({_WHOLE}L * {full_say} / (size(symbols) - 1)))"
+    return pair_weights(stored(summarize(bought, ["symbols"], f"sum({say}) AS weight")))
+
+
+def related_symbols(purchases: DataFrame, full_say: int) -> DataFrame:
+    """Per symbol all ``related`` ones, each weighted by its share of that symbol's ``co_purchases``."""
+    sides = "stack(2, symbol_a, symbol_b, symbol_b, symbol_a) AS (symbol, other)"
+    both_ways = co_purchases(purchases, full_say).selectExpr(sides, "CAST(weight AS decimal(19,0)) AS together")
+    shares = both_ways.selectExpr("*", f"together * {_WHOLE} DIV sum(together) OVER (PARTITION BY symbol) AS weight")
+    return summarize(shares, ["symbol"], "collect_list(struct(other AS symbol, weight)) AS related")
 
 
 def _most_bought(purchases: DataFrame) -> DataFrame:

@@ -25,9 +25,7 @@ def portfolios(snapshots: DataFrame) -> DataFrame:
 def co_holdings(held: DataFrame, piece_symbols: int = PIECE_SYMBOLS) -> DataFrame:
     """How many portfolios hold each pair of symbols, and the lift over chance.
 
-    Equal portfolios are counted once with a weight. The counts are summed inside each task, so
-    the shuffle carries a row per pair of symbols and none per holder. A wide portfolio is first
-    cut into tiles of bounded size, which are dealt out to all tasks.
+    Equal portfolios are counted once with a weight.
     """
     baskets = materialize(summarize(held, ["symbols"], "count(*) AS weight"))
     portfolio_count = baskets.selectExpr("coalesce(sum(weight), 0)").collect()[0][0]
@@ -35,13 +33,7 @@ def co_holdings(held: DataFrame, piece_symbols: int = PIECE_SYMBOLS) -> DataFram
     support = summarize(members, ["symbol"], "sum(weight) AS holders")
     support = lookup_table(support.where(f"holders >= {MIN_CO_HOLDERS}"))
 
-    narrow = baskets.where(f"size(symbols) <= {piece_symbols}")
-    tiles = unite(
-        narrow.selectExpr("weight", "symbols AS firsts", "symbols AS seconds"),
-        _tiles(baskets.where(f"size(symbols) > {piece_symbols}"), support, piece_symbols),
-    )
-    cells = tiles.selectExpr("weight", "explode(firsts) AS symbol_a", "explode(seconds) AS symbol_b")
-    counts = summarize(cells.where("symbol_a < symbol_b"), ["symbol_a", "symbol_b"], "sum(weight) AS holders_both")
+    counts = pair_weights(baskets, support, piece_symbols).withColumnRenamed("weight", "holders_both")
     return (
         counts.where(f"holders_both >= {MIN_CO_HOLDERS}")
         .join(support.toDF("symbol_a", "holders_a"), "symbol_a")
@@ -57,13 +49,29 @@ def co_holdings(held: DataFrame, piece_symbols: int = PIECE_SYMBOLS) -> DataFram
     )
 
 
-def _tiles(baskets: DataFrame, support: DataFrame, piece_symbols: int) -> DataFrame:
-    """Wide baskets as pairs of pieces, without the symbols that too few portfolios hold."""
+def pair_weights(baskets: DataFrame, wanted: DataFrame | None = None, piece_symbols: int = PIECE_SYMBOLS) -> DataFrame:
+    """For each ``symbol_a`` before ``symbol_b``, the summed ``weight`` of the distinct baskets with both ``symbols``.
+
+    The sums are made inside each task, so the shuffle carries a row per pair of symbols and none per
+    basket. A wide basket is first cut into tiles of bounded size, which are dealt out to all tasks.
+    If only some symbols are ``wanted``, the sums of other pairs may be incomplete.
+    """
+    narrow = baskets.where(f"size(symbols) <= {piece_symbols}")
+    tiles = unite(
+        narrow.selectExpr("weight", "symbols AS firsts", "symbols AS seconds"),
+        _tiles(baskets.where(f"size(symbols) > {piece_symbols}"), wanted, piece_symbols),
+    )
+    cells = tiles.selectExpr("weight", "explode(firsts) AS symbol_a", "explode(seconds) AS symbol_b")
+    return summarize(cells.where("symbol_a < symbol_b"), ["symbol_a", "symbol_b"], "sum(weight) AS weight")
+
+
+def _tiles(baskets: DataFrame, wanted: DataFrame | None, piece_symbols: int) -> DataFrame:
+    """Wide baskets as pairs of pieces."""
     members = baskets.selectExpr("weight", "symbols", "sha2(to_json(symbols), 256) AS basket").selectExpr(
         "weight", "basket", "posexplode(symbols) AS (place, symbol)"
     )
     pieces = summarize(
-        members.join(support, "symbol", "left_semi"),
+        members if wanted is None else members.join(wanted, "symbol", "left_semi"),
         ["basket", "weight", f"place div {piece_symbols} AS piece"],
         "collect_list(symbol) AS symbols",
     )

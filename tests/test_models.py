@@ -1,13 +1,14 @@
 """The models beat simple baselines on held-out days, and those days don't leak into them."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tallyhall.functions.expressions import summarize
-from tallyhall.models.recommendations import recommend, related_symbols
+from tallyhall.models.recommendations import co_purchases, recommend
 from tallyhall.models.segments import HABITS
 from tallyhall.plans import learning
 from tallyhall.sources.tables import read_trades
@@ -131,10 +132,12 @@ def test_votes_add_up_and_widely_bought_symbols_fill_the_list(spark):
     assert rows_of(lists, "place", "symbol", "score") == [(1, "C", 0.583333), (2, "D", 0.25), (3, "F", 0), (4, "E", 0)]
 
 
-def test_a_wide_portfolio_is_not_expanded_into_all_pairs(spark):
-    purchases = spark.range(1000).selectExpr("'wide' AS holder", "string(id) AS symbol")
-    related = related_symbols(purchases, companions=3, neighbours=1000)
-    assert tuple(related.selectExpr("count(*)", "max(size(related))").first()) == (1000, 6)
+def test_every_pair_of_a_wide_portfolio_counts_with_a_lower_weight(spark):
+    portfolios = {"wide": range(201), "twin": range(201), "narrow": range(5), "single": [7]}
+    purchases = [(holder, f"S{number:03d}") for holder, numbers in portfolios.items() for number in numbers]
+    weights = rows_of(co_purchases(spark.createDataFrame(purchases, ["holder", "symbol"]), full_say=16))
+    pairs = combinations(range(201), 2)
+    assert weights == [(f"S{one:03d}", f"S{other:03d}", 2 * 80_000 + 1_000_000 * (other < 5)) for one, other in pairs]
 
 
 def test_recommendations_with_few_candidates_ignore_the_held_out_days(spark, tables):
