@@ -6,10 +6,11 @@ The exit status is 1 if an audit finds a failed check.
 import argparse
 import datetime
 import inspect
+import json
 import signal
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from threading import Event
 
@@ -27,6 +28,8 @@ from tallyhall.streaming.runner import start_all, wait_for
 from tallyhall.streaming.settlement import start_settlement
 from tallyhall.workspace import output_folder
 
+_PARSERS = {datetime.date: datetime.date.fromisoformat, Mapping: json.loads}
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
@@ -35,7 +38,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default, help=hint)
     else:
-        parse = datetime.date.fromisoformat if kind is datetime.date else kind
+        parse = _PARSERS.get(typing.get_origin(kind) or kind, kind)
         command.add_argument(flag, type=parse, default=parameter.default, help=hint)
 
 
@@ -50,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--requests", help="folder to which Parquet files of the request log are added")
     source.add_argument("--topic", help="Kafka topic of requests; needs Spark's Kafka connector")
     source.add_argument("--log-format", help="with --stage views: the Spark source of another producer's logs")
-    live.add_argument("--partitioned", action="store_true", help="allow topic partitions; omits the 5-second view")
+    live.add_argument("--partitioned", action="store_true", help="allow topic partitions, each with its own clock")
     live.add_argument("--sink-format", help="a Spark sink, such as kafka, that also gets all logs")
     for end in ("source", "sink"):
         for flag, form in ((f"--{end}-option", "KEY=VALUE"), (f"--{end}-topic", "LOG=TOPIC")):

@@ -7,9 +7,10 @@ parse to a variant instead and then ask each field for its type. Paths are JSONP
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import MONEY, WIDE_MONEY
+from tallyhall.session import set_defaults
 
 # A decimal number, bare or quoted. The exponent is short because a huge one overflows the cast.
-NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,3})?\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?0*[0-9]{1,3})?\z"
 
 # Prices and transaction values must be smaller than this.
 AMOUNT_LIMIT = 10**13
@@ -22,6 +23,13 @@ EXACT_NUMBER = "decimal(38,24)"
 _STICKY_DIGIT = r"^([^1-9eE]*+(?:[0-9][.]?+){19})(?=[0.]*+[1-9])[0-9]"
 _NOT_NEGATIVE = r"(?!-[0.]*+[1-9])"
 
+# Spark's parser makes a double of a bare number with an exponent or with more digits than a decimal has. Such a
+# number is first wrapped, as text, in an object whose only key is this one.
+_SOURCE_KEY = "source_text_7f3c9a1e"
+_MAY_LOSE_DIGITS = r"[0-9](?:[eE]|[0-9.]{36})"
+_SAFE_TOKENS = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|[-0-9.]{1,37}+(?![0-9.eE]))*+'
+_BARE_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add the variant ``doc``: column ``text`` parsed, or null unless it is exactly one JSON value.
@@ -29,14 +37,22 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     an array's first element, and is complete only if its own hash turns up as the second.
 
-    Of a repeated key the last value counts. Spark has only a session setting for that, which is turned on.
+    Of a repeated key the last value counts. Spark has only a session setting for that, which is
+    turned on unless the caller has set it.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = rows.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS _sealed")
+    set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    wrapped = rf"""regexp_replace({text}, r'\G({_SAFE_TOKENS})({_BARE_NUMBER})', '$1{{"{_SOURCE_KEY}":"$2"}}')"""
+    exact = f"IF({text} RLIKE r'{_MAY_LOSE_DIGITS}', {wrapped}, {text})"
+    sealed = rows.selectExpr("*", f"try_parse_json(concat('[', {exact}, ',', xxhash64({text}), ']')) AS _sealed")
     complete = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
     return sealed.selectExpr("*", f"IF({complete}, variant_get(_sealed, '$[0]'), NULL) AS doc").drop("_sealed")
 
 
+def as_written(json: str) -> str:
+    """The ``json`` text of parts of a document, with each wrapped number as it stood in the source."""
+    return f"""regexp_replace({json}, r'[{{]"{_SOURCE_KEY}":"([-+.0-9eE]++)"[}}]', '$1')"""
+
+
 def string_at(doc: str, path: str) -> str:
     """The string at ``path``; null for any other type, as only strings convert to binary."""
     return f"string(try_variant_get({doc}, '{path}', 'binary'))"
@@ -49,7 +65,8 @@ def array_at(doc: str, path: str) -> str:
 
 def members_at(doc: str, path: str) -> str:
     """The member values of the object at ``path``, as variants; null if it is no object."""
-    return f"map_values(try_variant_get({doc}, '{path}', 'map<string,variant>'))"
+    members = f"map_values(try_variant_get({doc}, '{path}', 'map<string,variant>'))"
+    return f"IF({string_at(doc, f'{path}.{_SOURCE_KEY}')} IS NULL, {members}, NULL)"
 
 
 def number_at(doc: str, path: str, as_type: str = EXACT_NUMBER, *, signed: bool = True) -> str:
@@ -58,7 +75,8 @@ def number_at(doc: str, path: str, as_type: str = EXACT_NUMBER, *, signed: bool
     Unless ``signed``, a number below zero by however little is null too.
     """
     pattern = NUMBER_PATTERN if signed else _NOT_NEGATIVE + NUMBER_PATTERN
-    digits = f"regexp_extract(try_variant_get({doc}, '{path}', 'string'), r'{pattern}', 0)"
+    text = as_written(f"try_variant_get({doc}, '{path}', 'string')")
+    digits = f"regexp_extract({text}, r'{pattern}', 0)"
     if as_type == EXACT_NUMBER:
         digits = rf"regexp_replace({digits}, r'{_STICKY_DIGIT}', r'$1\5')"
     return f"try_cast({digits} AS {as_type})"

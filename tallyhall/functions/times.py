@@ -1,10 +1,17 @@
 """Time arithmetic on epoch microseconds, so that the session's time zone plays no role."""
 
+from datetime import UTC, datetime, timedelta
+
 MICROS = 1_000_000
 HOUR = 3_600
 DAY = 86_400
 
 
+def epoch_micros(instant: datetime) -> int:
+    """The microseconds since the epoch of an ``instant`` that has a time zone."""
+    return (instant - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 def _start_micros(ts: str, seconds: int) -> str:
     return f"(unix_micros({ts}) - pmod(unix_micros({ts}), {seconds * MICROS}L))"
 

@@ -72,6 +72,18 @@ def _final_value(field: Field) -> str:
     return f"CASE WHEN irregular IS NULL THEN {plain} WHEN passes THEN {parsed} END AS {field.column}"
 
 
+def possible_senders(log: DataFrame) -> DataFrame:
+    """The ``holder`` of every well-formed record and perhaps other names, at a fraction of the cost of decoding.
+
+    Without escapes a name stands in the payload as it is, so only payloads with a backslash are parsed.
+    """
+    name = REQUEST.fields[REQUEST_FIELDS.index("holder")].name
+    routed = log.selectExpr("payload", r"IF(contains(payload, '\\'), payload, NULL) AS escaped")
+    spelled = rf"""regexp_extract_all(payload, r'"{name}"\s*+:\s*+"([^"]*+)"')"""
+    names = f"IF(escaped IS NULL, {spelled}, array({string_at('doc', f'$.{name}')}))"
+    return with_document(routed, "escaped").selectExpr(f"explode({names}) AS holder")
+
+
 def well_formed_requests(log: DataFrame) -> DataFrame:
     """The well-formed records of ``log`` as typed requests."""
     return decode_requests(log).where("well_formed").selectExpr("seq", "ts", *REQUEST_FIELDS)

@@ -41,14 +41,21 @@ def count_steps(outcomes: DataFrame) -> DataFrame:
     return outcomes.selectExpr("*", "bigint(accepted) AS valid", "bigint(NOT accepted) AS invalid")
 
 
-def running_holder_counts(outcomes: DataFrame, carried: DataFrame | None = None) -> DataFrame:
-    """The holder's ``valid`` and ``invalid`` counts after every request.
+def running_holder_counts(outcomes: DataFrame) -> DataFrame:
+    """The holder's ``valid`` and ``invalid`` counts after every request."""
+    timeline = Timeline.of(outcomes, ["holder"])
+    return timeline.running(count_steps(outcomes), valid=total("valid"), invalid=total("invalid"))
+
+
+def counts_leading_to(outcomes: DataFrame, closing: DataFrame) -> DataFrame:
+    """``running_holder_counts`` for the last part of a log, by counting back from the ``closing`` counts.
 
-    ``carried`` gives counts to go on from, as ``holder``, ``seq``, ``valid`` and ``invalid``.
+    Those have the ``holder``, the ``seq`` of their last request, ``valid`` and ``invalid``.
     """
-    steps = count_steps(outcomes) if carried is None else unite(count_steps(outcomes), carried)
-    running = Timeline.of(outcomes, ["holder"]).running(steps, valid=total("valid"), invalid=total("invalid"))
-    return running.where("accepted IS NOT NULL")
+    undoing = outcomes.selectExpr("*", "-bigint(accepted) AS valid", "-bigint(NOT accepted) AS invalid")
+    timeline = Timeline.of(outcomes, ["holder"], ["seq", "bigint(accepted IS NULL)"])
+    later = {name: total(name, before=True) for name in ("valid", "invalid")}
+    return timeline.running(unite(undoing, closing), backward=True, **later).where("accepted IS NOT NULL")
 
 
 def ratio_updates(running_counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The jobs turn on these two groups in any session that doesn't set them, because their scaling rests on them.
+# The jobs turn on these three groups in any session that doesn't set them, because their scaling rests on them.
 
 # Without this, a hot key's partition is not split if the join feeds an aggregation on the same key.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -17,6 +17,9 @@ STATE_OFF_HEAP = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Without this a job that follows a journal would stop after one micro-batch when told to catch up.
+CATCH_UP_FULLY = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +27,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     **SPLIT_HOT_KEYS,
     **STATE_OFF_HEAP,
+    **CATCH_UP_FULLY,
     # Parquet keeps minimum and maximum statistics for this encoding, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Writing a few partitions at once saves sorting the rows by partition.

@@ -28,8 +28,8 @@ LEDGER_LEG_ROWS = Setting("spark.tallyhall.ledgerLegRows", 20_000_000)
 # The most Parquet bytes per core that a replay hands to a streaming job at once.
 REPLAY_BYTES_PER_CORE = Setting("spark.tallyhall.replayBytesPerCore", 128 * 1024 * 1024)
 
-# Into how many buckets a new store deals its per-holder tables. A store keeps the number it began with.
-HOLDER_BUCKETS = Setting("spark.tallyhall.holderBuckets", 8)
+# The size of one file of a table that is looked up by key.
+KEYED_FILE_BYTES = Setting("spark.tallyhall.keyedFileBytes", 8 * 1024 * 1024)
 
 # The edges of a graph that one task works on in a pass.
 EDGES_PER_TASK = Setting("spark.tallyhall.edgesPerTask", 250_000)

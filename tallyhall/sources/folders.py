@@ -1,6 +1,11 @@
 """The few folder operations the jobs need, on whichever file system a path names."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,6 +25,15 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def final_uri(spark: SparkSession, path: str) -> str:
+    """Like ``full_uri``, but past any mount table, so that other readers than Spark's can find it."""
+    system, location = _locate(spark, path)
+    location, missing = system.makeQualified(location), ""
+    while not system.exists(location):
+        location, missing = location.getParent(), f"/{location.getName()}{missing}"
+    return system.resolvePath(location).toUri().toASCIIString().rstrip("/") + quote(missing)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -48,6 +62,12 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(_paths(spark, system.globStatus(location)))
 
 
+def file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The full name of every ``file`` at ``path``. Unlike a scan this sees empty files, and it opens none."""
+    names, strings = spark._jsc.binaryFiles(path).keys(), getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names.rdd(), strings).toDF(), spark).toDF("file")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of the file at ``path``, or of all files under it."""
     system, location = _locate(spark, path)
@@ -60,3 +80,29 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     _, target = _locate(spark, new_path)
     if system.exists(target) or not system.rename(location, target):
         raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file that doesn't exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent``, which is removed with its contents at the end of the block."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    create(spark, path)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)

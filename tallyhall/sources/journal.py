@@ -1,35 +1,36 @@
 """Parquet outputs of jobs that run batch after batch, committed one whole batch at a time.
 
-A batch writes its outputs and its carried state to a hidden folder and then renames it to
-``ROOT/batches/NUMBER-LABEL``. Readers therefore see all of a batch or none of it, and an
-interrupted job leaves the previous contents usable. As with Spark's own streaming checkpoints,
-this needs a file system with atomic renames and one writer at a time. Nothing is ever removed.
-
-A table with buckets lies in ``ROOT/tables/NAME``, partitioned by bucket and by the batch's NUMBER,
-so that a batch reads and compacts only the buckets it touches. A NUMBER is unique to an attempt,
-and its partitions count once the batch's folder has been renamed.
+A batch writes its outputs to ``ROOT/staging/ATTEMPT`` and then renames that to ``ROOT/batches/NUMBER``.
+Readers therefore see all of a batch or none of it, and an interrupted job leaves the previous contents
+usable. As with Spark's own streaming checkpoints, this needs a file system with atomic renames and
+one writer at a time. Nothing is ever removed.
+
+``ROOT/last`` points to the newest batch, whose manifest says where each table's present rows are.
+So the cost of opening a journal, reading those rows and committing doesn't grow with its age.
+
+A table with buckets lies in ``ROOT/tables/NAME``, partitioned by bucket and attempt, so that a
+reader touches only the buckets it asks for. An attempt's partitions count once it is committed.
 """
 
+import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhall.relational.latest import latest
-from tallyhall.settings import HOLDER_BUCKETS
-from tallyhall.sources import folders
+from tallyhall.sources import folders, keyed_files
+from tallyhall.sources.keyed_files import Run
+from tallyhall.sources.ordered_streams import batch_folder, stream_batches
 from tallyhall.sources.outputs import concurrently
 
-# A keyed table, or a bucket of one, is written whole again once reading it takes this many batches.
+# A bucket of a keyed table is written whole again once reading it takes this many batches.
 COMPACT_AFTER = 16
 
-BY_HOLDER = "pmod(xxhash64(holder), {holder_buckets})"
-
-_AFRESH = ".afresh"
 _WHOLE = ".whole"
 
 
@@ -40,7 +41,9 @@ class Table:
     Of the rows with equal keys the one with the greatest ``version`` counts, by default the one
     from the newest batch. If that row meets ``removed``, the key is absent. A table whose keys
     keep growing and are seldom updated is not ``compacted``; that would copy its whole past.
-    ``bucket`` is an integer expression that is the same for all rows of a key.
+
+    Two things spare a reader most of a table: the string key that it is ``looked_up_by``, or a
+    ``bucket``, an integer expression such as an hour that is the same for all rows of a key.
     """
 
     name: str
@@ -49,9 +52,21 @@ class Table:
     version: str = "_batch"
     removed: str = "false"
     compacted: bool = True
+    looked_up_by: str | None = None
     bucket: str | None = None
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """The journal after batch ``last``. Batches before ``first`` are superseded, and ``abandoned`` attempts failed."""
+
+    first: int = 0
+    last: int = -1
+    abandoned: Sequence[str] = ()
+    last_changes: Mapping[str, int] = field(default_factory=dict)
+    runs: Mapping[str, Sequence[Sequence]] = field(default_factory=dict)
+
+
 class Journal:
     """The batches committed under ``root`` so far.
 
@@ -59,45 +74,59 @@ class Journal:
     ``afresh`` the journal starts empty, and its next batch supersedes all earlier ones.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, label: str = "run", afresh: bool = False):
+    def __init__(self, spark: SparkSession, root: str, *, label: str | None = None, afresh: bool = False):
         self.spark = spark
+        self.label = label
         self._root = root
-        self._folder = f"{root}/batches"
-        self._label = label
-        self._names = folders.children(spark, self._folder)
-        starts = [place for place, name in enumerate(self._names) if name.endswith(_AFRESH)]
-        self._first = len(self._names) if afresh else max(starts, default=0)
+        self._pointer = max(folders.children(spark, f"{root}/last"), default=None)
+        head = self._newest_manifest()
+        self._head = _Manifest(head.last + 1, head.last, head.abandoned) if afresh else head
+
+    @property
+    def batches(self) -> range:
+        """The numbers of the batches that count; the next one gets the number at which they stop."""
+        return range(self._head.first, self._head.last + 1)
 
     @property
     def is_empty(self) -> bool:
         """Whether there is no batch to read."""
-        return self._first == len(self._names)
+        return not self.batches
 
     @property
     def is_repeat(self) -> bool:
         """Whether a batch with this journal's label has been committed before."""
-        return any(name.removesuffix(_AFRESH).partition("-")[2] == self._label for name in self._names)
+        attempts = folders.children(self.spark, f"{self._root}/labels/{self.label}") if self.label else []
+        return any(self._is_among(attempt, range(self.batches.stop)) for attempt in attempts)
+
+    def last_change(self, table: Table) -> int | None:
+        """The number of the last batch that wrote to the table."""
+        return self._head.last_changes.get(table.name)
 
     def commit(self, changes: Mapping[Table, DataFrame]) -> None:
         """Add the rows of several tables as one batch."""
-        count = int(self._names[-1][:10]) + 1 if self._names else 0
-        number = f"{count:010d}.{uuid.uuid4().hex[:12]}"
-        staging = f"{self._folder}/_staging-{number}"
-        folders.create(self.spark, staging)
-
-        def write(table: Table) -> None:
-            rows = changes[table].to(self._scan(table, []).drop("_batch").schema)
-            self._write(table, rows.selectExpr("*", f"{count}L AS _batch"), number)
-            if paths := self._due_for_compaction(table, number):
-                whole = latest(self._scan(table, paths), table.keys, table.version)
-                # Where the data carries the version, a removal must outlast older rows yet to come.
-                needed = f"NOT ({table.removed}) OR _batch = {count}" if table.version == "_batch" else "true"
-                self._write(table, whole.where(needed), number, _WHOLE)
-
-        concurrently(self.spark, write, changes)
-        name = f"{number}-{self._label}{_AFRESH if self.is_empty else ''}"
-        folders.rename(self.spark, staging, f"{self._folder}/{name}")
-        self._names.append(name)
+        spark, head, number = self.spark, self._head, self.batches.stop
+        abandoned = {*head.abandoned, *folders.children(spark, f"{self._root}/staging")}
+        attempt = f"{number:010d}.{uuid.uuid4().hex[:12]}"
+        staging = f"{self._root}/staging/{attempt}"
+        folders.create(spark, staging)
+        if self.label:
+            folders.create(spark, f"{self._root}/labels/{self.label}/{attempt}")
+
+        def write(table: Table) -> list[Run]:
+            rows = changes[table].to(StructType.fromDDL(table.schema)).selectExpr("*", f"{number}L AS _batch")
+            if table.bucket:
+                self._add_to_buckets(table, rows, attempt)
+                return []
+            rows.write.parquet(f"{staging}/{table.name}")
+            return self._runs_after(table, staging) if _has_runs(table) else []
+
+        runs = {table.name: own for table, own in zip(changes, concurrently(spark, write, changes))}
+        last_changes = {**head.last_changes, **dict.fromkeys(runs, number)}
+        head = _Manifest(head.first, number, sorted(abandoned), last_changes, {**head.runs, **runs})
+        folders.write_text(spark, f"{staging}/_manifest.json", json.dumps(asdict(head)))
+        folders.rename(spark, staging, batch_folder(self._root, number))
+        self._head = head
+        self._point_to(f"{number:010d}")
 
     def read(
         self, table: Table, *, among: DataFrame | None = None, buckets: Collection[int] | None = None
@@ -107,10 +136,19 @@ class Journal:
         By default the buckets are those of ``among``, or else all.
         """
         if table.bucket and buckets is None and among is not None and not self.is_empty:
-            buckets = [bucket for (bucket,) in among.selectExpr(self._bucket(table)).distinct().collect()]
+            buckets = [bucket for (bucket,) in among.selectExpr(table.bucket).distinct().collect()]
         if not table.keys:
             return self.changes(table, buckets)
-        rows = self._scan(table, self._current_paths(table, buckets))
+        condition = "true"
+        if table.bucket:
+            paths = chain.from_iterable(self._bucket_paths(table, buckets).values())
+        elif not _has_runs(table):
+            paths = self._batch_paths(table)
+        else:
+            paths = self._located(self._runs(table))
+            if among is not None and table.looked_up_by in among.columns:
+                paths, condition = keyed_files.narrow(paths, table.looked_up_by, among)
+        rows = self._scan(table, paths).where(condition)
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi")
         return latest(rows, table.keys, table.version).where(f"NOT ({table.removed})").drop("_batch")
@@ -118,101 +156,119 @@ class Journal:
     def changes(self, table: Table, buckets: Collection[int] | None = None) -> DataFrame:
         """Every row committed to the table, superseded ones included."""
         if table.bucket:
-            paths = list(chain.from_iterable(self._bucket_paths(table, buckets, wholes=False).values()))
+            paths = chain.from_iterable(self._bucket_paths(table, buckets, wholes=False).values())
         else:
-            current = set(self._names[self._first :])
-            written = folders.matches(self.spark, f"{self._folder}/[0-9]*/{table.name}")
-            paths = [path for path in written if path.split("/")[-2] in current]
+            paths = self._batch_paths(table)
         return self._scan(table, paths).drop("_batch")
 
     def as_written(self, table: Table) -> DataFrame:
         """The rows of a log without buckets, with the numbers of the ``_batch``, ``_file`` and ``_row`` they lie in."""
-        paths = self._current_paths(table)
+        paths = self._batch_paths(table)
         places = ("bigint(split_part(_metadata.file_name, '-', 2))", "_metadata.row_index") if paths else ("0L", "0L")
         return self._scan(table, paths).selectExpr("*", f"{places[0]} AS _file", f"{places[1]} AS _row")
 
     def newest(self, table: Table) -> DataFrame:
         """The rows of the last batch that wrote to the table."""
-        paths = (f"{batch}/{table.name}" for batch in reversed(self._batches()))
-        path = next((path for path in paths if folders.exists(self.spark, path)), None)
-        return self._scan(table, [path] if path else []).drop("_batch")
-
-    def size_in_bytes(self, table: Table) -> int:
-        """About the size of the files that reading a per-holder table takes, judged by one bucket."""
-        paths = self._current_paths(table, buckets=[0])
-        return self._holder_buckets * sum(folders.size_in_bytes(self.spark, path) for path in paths)
-
-    def follow(self, *tables: Table) -> DataFrame:
-        """Tables of one schema as a single stream, whose micro-batches hold whole batches."""
-        names = ",".join(table.name for table in tables)
-        return self.spark.readStream.schema(tables[0].schema).parquet(f"{self._folder}/[0-9]*/{{{names}}}")
-
-    def _batches(self) -> list[str]:
-        return [f"{self._folder}/{name}" for name in self._names[self._first :]]
-
-    @cached_property
-    def _holder_buckets(self) -> int:
-        """The number is kept as the name of an empty folder."""
-        marker = f"{self._root}/tables/_holder_buckets"
-        if not folders.children(self.spark, marker):
-            folders.create(self.spark, f"{marker}/{HOLDER_BUCKETS.get(self.spark)}")
-        return int(folders.children(self.spark, marker)[0])
-
-    def _bucket(self, table: Table) -> str:
-        return BY_HOLDER.format(holder_buckets=self._holder_buckets) if table.bucket == BY_HOLDER else table.bucket
-
-    def _write(self, table: Table, rows: DataFrame, number: str, suffix: str = "") -> None:
-        if not table.bucket:
-            rows.write.parquet(f"{self._folder}/_staging-{number}/{table.name}{suffix}")
-            return
-        dealt = rows.selectExpr("*", f"{self._bucket(table)} AS bucket", f"'{number}{suffix}' AS batch")
-        writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket", "batch")
-        writer.parquet(f"{self._root}/tables/{table.name}", mode="append")
-
-    def _due_for_compaction(self, table: Table, number: str) -> list[str]:
-        """The files, those of batch ``number`` included, of what that batch has made too long to read."""
-        if not (table.keys and table.compacted) or len(self._names) - self._first < COMPACT_AFTER:
-            return []
-        if table.bucket:
-            written = folders.matches(self.spark, f"{self._root}/tables/{table.name}/bucket=*/batch={number}")
-            histories = self._bucket_paths(table, [_bucket_of(path) for path in written], number).values()
+        number = self.last_change(table)
+        paths = [] if number is None else [f"{batch_folder(self._root, number)}/{table.name}"]
+        return self._scan(table, paths).drop("_batch")
+
+    def follow(self, *tables: Table, numbered: bool = False) -> DataFrame:
+        """Tables of one schema as one stream of whole batches, if ``numbered`` with the column ``_batch``."""
+        schema = tables[0].schema + ", _batch bigint" * numbered
+        return stream_batches(self.spark, self._root, [table.name for table in tables], schema)
+
+    def _newest_manifest(self) -> _Manifest:
+        """The pointer moves only after a commit, so a crash may have left it behind."""
+        last = int(self._pointer or max(folders.children(self.spark, f"{self._root}/batches"), default=-1))
+        while folders.exists(self.spark, batch_folder(self._root, last + 1)):
+            last += 1
+        if last < 0:
+            return _Manifest()
+        text = folders.read_text(self.spark, f"{batch_folder(self._root, last)}/_manifest.json")
+        return _Manifest(**json.loads(text))
+
+    def _point_to(self, name: str) -> None:
+        """The pointer is the name of an empty folder, which can be changed atomically."""
+        if self._pointer is None:
+            folders.create(self.spark, f"{self._root}/last/{name}")
         else:
-            histories = [[*self._current_paths(table), f"{self._folder}/_staging-{number}/{table.name}"]]
-        return [path for paths in histories if len(paths) > COMPACT_AFTER for path in paths]
+            folders.rename(self.spark, f"{self._root}/last/{self._pointer}", f"{self._root}/last/{name}")
+        self._pointer = name
+
+    def _is_among(self, attempt: str, batches: range) -> bool:
+        return int(attempt.partition(".")[0]) in batches and attempt not in self._head.abandoned
+
+    def _batch_paths(self, table: Table) -> list[str]:
+        if self.last_change(table) is None:
+            return []
+        written = folders.matches(self.spark, f"{self._root}/batches/*/{table.name}")
+        return [path for path in written if int(path.split("/")[-2]) in self.batches]
+
+    def _runs(self, table: Table) -> list[Run]:
+        return [Run(*run) for run in self._head.runs.get(table.name, [])]
+
+    def _located(self, runs: Iterable[Run], staging: str | None = None) -> dict[str, Run]:
+        """``runs`` by their paths; those of the batch in progress are in ``staging``."""
+        homes = ((batch_folder(self._root, run.batch) if run.batch in self.batches else staging, run) for run in runs)
+        return {f"{home}/{run.folder}": run for home, run in homes}
+
+    def _runs_after(self, table: Table, staging: str) -> list[Run]:
+        """The table's runs with the changes in ``staging``, merged as far as is due."""
+        number, size = self.batches.stop, folders.size_in_bytes(self.spark, f"{staging}/{table.name}")
+        runs = [*self._runs(table), Run(number, table.name, size)]
+        due = keyed_files.due_for_merging(self.spark, runs, table.looked_up_by)
+        if not due:
+            return runs
+        rows = self._scan(table, self._located(due, staging))
+        if len(due) > 1:
+            rows = latest(rows, table.keys, table.version)
+        # A removal must outlast the rows of older runs and, where the data carries the version, those yet to come.
+        if len(due) == len(runs) and table.version == "_batch":
+            rows = rows.where(f"NOT ({table.removed})")
+        merged = Run(number, table.name + _WHOLE, sum(run.size for run in due))
+        merged = keyed_files.write_run(rows, table.looked_up_by, f"{staging}/{merged.folder}", merged)
+        return [*runs[: -len(due)], merged]
+
+    def _add_to_buckets(self, table: Table, rows: DataFrame, attempt: str) -> None:
+        def write(own: DataFrame, name: str) -> None:
+            dealt = own.selectExpr("*", f"{table.bucket} AS bucket", f"'{name}' AS batch").hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket", "batch").parquet(f"{self._root}/tables/{table.name}", mode="append")
+
+        write(rows, attempt)
+        if table.keys and table.compacted and len(self.batches) >= COMPACT_AFTER:
+            written = folders.matches(self.spark, f"{self._root}/tables/{table.name}/bucket=*/batch={attempt}")
+            histories = self._bucket_paths(table, [_bucket_of(path) for path in written], attempt).values()
+            if paths := [path for paths in histories if len(paths) > COMPACT_AFTER for path in paths]:
+                write(latest(self._scan(table, paths), table.keys, table.version), attempt + _WHOLE)
 
     def _bucket_paths(
-        self, table: Table, buckets: Collection[int] | None, *pending: str, wholes: bool = True
+        self, table: Table, buckets: Collection[int] | None, pending: str | None = None, *, wholes: bool = True
     ) -> dict[int, list[str]]:
         """Each bucket's committed and ``pending`` partitions, with ``wholes`` from its newest whole copy on."""
-        counted, paths = {name.partition("-")[0] for name in self._names[self._first :]} | {*pending}, defaultdict(list)
-        if counted and (buckets is None or buckets):
-            wanted = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
-            for path in folders.matches(self.spark, f"{self._root}/tables/{table.name}/bucket={wanted}/batch=*"):
-                number = path.rpartition("=")[2]
-                if number in counted:
+        paths = defaultdict(list)
+        if (pending or self.last_change(table) is not None) and (buckets is None or buckets):
+            # With a slash inside the braces, only the named buckets are listed.
+            wanted = ",".join(f"bucket={bucket}/batch=*" for bucket in (["*"] if buckets is None else buckets))
+            for path in folders.matches(self.spark, f"{self._root}/tables/{table.name}/{{{wanted}}}"):
+                attempt = path.rpartition("=")[2].removesuffix(_WHOLE)
+                if attempt != pending and not self._is_among(attempt, self.batches):
+                    continue
+                if not path.endswith(_WHOLE):
                     paths[_bucket_of(path)].append(path)
-                elif wholes and number.removesuffix(_WHOLE) in counted:
+                elif wholes:
                     paths[_bucket_of(path)] = [path]
         return paths
 
-    def _current_paths(self, table: Table, buckets: Collection[int] | None = None) -> list[str]:
-        """The table's newest whole copy and the changes since."""
-        if table.bucket:
-            return list(chain.from_iterable(self._bucket_paths(table, buckets).values()))
-        paths = []
-        for batch in reversed(self._batches()):
-            path = f"{batch}/{table.name}"
-            if folders.exists(self.spark, path + _WHOLE):
-                return [path + _WHOLE, *paths]
-            if folders.exists(self.spark, path):
-                paths.append(path)
-        return paths
-
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        schema = f"{table.schema}, _batch bigint"
+    def _scan(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        schema, paths = f"{table.schema}, _batch bigint", list(paths)
         if not paths:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>))").where("false")
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _has_runs(table: Table) -> bool:
+    return bool(table.keys) and table.compacted and not table.bucket
 
 
 def _bucket_of(path: str) -> int:

@@ -11,12 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import MONEY, WIDE_MONEY
-from tallyhall.functions.json_fields import with_document
+from tallyhall.functions.json_fields import as_written, with_document
 
 LOG_SCHEMA = "seq bigint, ts timestamp, log_name string, key string, value string"
 
 # Room for this many partitions is left between the sequence numbers made from a topic's offsets.
 MAX_TOPIC_PARTITIONS = 65_536
+PLACE_FROM_SEQ = (f"int(seq % {MAX_TOPIC_PARTITIONS}) AS partition", f"seq DIV {MAX_TOPIC_PARTITIONS} AS offset")
 
 _OFFSETS_PER_MILLISECOND = 2**21
 
@@ -123,7 +124,8 @@ def verdict_logs(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     if "payload" in outcomes.columns:
         known = ", ".join(f"'{field.name}'" for field in VERDICT.fields)
         others = f"map_filter(try_variant_get(doc, '$', 'map<string,variant>'), (name, item) -> name NOT IN ({known}))"
-        outcomes = with_document(outcomes, "payload").selectExpr("*", f"{value} AS own", f"to_json({others}) AS others")
+        others = f"{as_written(f'to_json({others})')} AS others"
+        outcomes = with_document(outcomes, "payload").selectExpr("*", f"{value} AS own", others)
         value = "IF(others != '{}', concat(left(own, length(own) - 1), ',', substr(others, 2)), own)"
     return (
         log_records(outcomes.where("accepted"), "accepted", "holder", value),
@@ -140,7 +142,7 @@ def whole_request_log(outcomes: DataFrame) -> DataFrame:
     others = "to_json(map_filter(variant_get(doc, '$', 'map<string,variant>'), (name, item) -> name != 'message'))"
     clashing = "IF(message IS NOT NULL AND array_contains(json_object_keys(payload), 'message'), payload, NULL)"
     parsed = with_document(outcomes.selectExpr("*", f"{clashing} AS clashing"), "clashing")
-    unclosed = rf"regexp_replace(coalesce({others}, payload), r'[}}]\s*+\z', '')"
+    unclosed = rf"regexp_replace(coalesce({as_written(others)}, payload), r'[}}]\s*+\z', '')"
     return parsed.selectExpr(
         "seq",
         "ts",
@@ -188,22 +190,29 @@ def counter_value(encoded: str) -> str:
     return f"bigint(conv(hex({encoded}), 16, -10))"
 
 
+def numbered_requests(records: DataFrame) -> DataFrame:
+    """A request log with ``partition`` and ``offset`` in place of seq, given a ``seq`` made of the two.
+
+    That keeps the order within each partition, and so within each holder, which is all that settlement
+    needs. It is no order across partitions. ``PLACE_FROM_SEQ`` takes it apart again.
+    """
+    fits = f"partition BETWEEN 0 AND {MAX_TOPIC_PARTITIONS - 1} AND offset >= 0"
+    refusal = f"raise_error('Offsets count from 0, and partitions from 0 to {MAX_TOPIC_PARTITIONS - 1}')"
+    seq = f"IF({fits}, bigint(offset) * {MAX_TOPIC_PARTITIONS} + partition, {refusal}) AS seq"
+    return records.selectExpr(seq, "ts", "record_key", "payload", "partition", "offset")
+
+
 def request_log_from_topic(messages: DataFrame, *, partitioned: bool = False) -> DataFrame:
-    """Rows of Spark's Kafka source as a request log.
+    """Rows of Spark's Kafka source as ``numbered_requests``.
 
-    The resulting ``seq`` is unique and keeps the order within each topic partition, and so within
-    each holder, which is all that settlement needs. It is no order across partitions, and the
-    windowed view would take on-time trades for late. So a message from any partition but the first
-    is an error, unless the caller says that the topic is ``partitioned`` and goes without that view.
+    With one clock for several partitions the windowed view would take on-time trades for late. So a
+    message from any partition but the first is an error, unless the caller says that the topic is
+    ``partitioned`` and gives each partition its own clock.
     """
     refusal = "raise_error('The topic has several partitions, which give the 5-second view no common order')"
-    partition = "partition" if partitioned else f"IF(partition = 0, 0, {refusal})"
-    return messages.selectExpr(
-        f"offset * {MAX_TOPIC_PARTITIONS} + {partition} AS seq",
-        "timestamp AS ts",
-        "string(key) AS record_key",
-        "string(value) AS payload",
-    )
+    partition = "partition" if partitioned else f"IF(partition = 0, 0, {refusal}) AS partition"
+    fields = ("timestamp AS ts", "string(key) AS record_key", "string(value) AS payload")
+    return numbered_requests(messages.selectExpr(partition, "offset", *fields))
 
 
 def records_from_topics(messages: DataFrame) -> DataFrame:

@@ -1,17 +1,71 @@
 """Taking an archived log in consecutive parts, as it once arrived."""
 
+import math
+from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhall.settings import REPLAY_BYTES_PER_CORE
+from tallyhall.sources import folders
+
+
+class Mark(NamedTuple):
+    """How far a log reached, and a count and a checksum of its records up to there."""
+
+    through: int | None = None
+    records: int = 0
+    checksum: int = 0
+
+    def as_row(self, spark: SparkSession) -> DataFrame:
+        """The mark as a table of ``MARK_SCHEMA``."""
+        return spark.sql("SELECT bigint(?), bigint(?), bigint(?)", list(self)).toDF(*self._fields)
+
+
+MARK_SCHEMA = "through bigint, records bigint, checksum bigint"
+
+
+class Division(NamedTuple):
+    """The ascending places at which a log's parts end, its ``mark``, and whether it has ``only_grown`` at the end."""
+
+    cuts: list[int]
+    mark: Mark
+    only_grown: bool
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most Parquet bytes that a job takes at once."""
+    return REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+
+
+def batch_count(spark: SparkSession, tables: str, names: Sequence[str], fewest: int) -> int:
+    """In how many parts the tables ``names`` have to be taken to keep each part bounded."""
+    size = sum(folders.size_in_bytes(spark, f"{tables}/{name}.parquet") for name in names)
+    return max(fewest, math.ceil(size / batch_bytes(spark)))
+
+
+def divide(log: DataFrame, parts: int, earlier: Mark = Mark(), order: str = "seq") -> Division:
+    """Cut ``log`` into at most ``parts`` ranges of ``order``, and hold it against an ``earlier`` mark.
+
+    This is one pass over ``seq`` and ``order``, and joins nothing.
+    """
+    known = "false" if earlier.through is None else f"{order} <= {earlier.through}L"
+    sums = "count(*) FILTER (WHERE {0}), coalesce(bit_xor(xxhash64(seq, {1})) FILTER (WHERE {0}), 0)"
+    quantiles, (through, *now), before = log.selectExpr(
+        _quantiles(order, parts),
+        f"struct(max({order}), {sums.format('true', order)})",
+        f"struct({sums.format(known, order)})",
+    ).first()
+    cuts = [] if through is None else sorted({*quantiles, through})
+    return Division(cuts, Mark(through, *now), tuple(before) == earlier[1:])
 
 
 def seq_conditions(log: DataFrame, parts: int) -> list[str]:
     """Conditions for ``parts`` consecutive seq ranges of about equal size that together hold every row."""
     if parts == 1:
         return ["true"]
-    fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    quantiles = log.selectExpr(f"percentile_approx(seq, array({fractions}), {20 * parts})").collect()[0][0]
-    cuts = quantiles or [0] * (parts - 1)
+    cuts = log.selectExpr(_quantiles("seq", parts)).collect()[0][0] or [0] * (parts - 1)
     middle = [f"seq > {low}L AND seq <= {high}L" for low, high in pairwise(cuts)]
     return [f"seq <= {cuts[0]}L", *middle, f"seq > {cuts[-1]}L"]
 
@@ -19,3 +73,8 @@ def seq_conditions(log: DataFrame, parts: int) -> list[str]:
 def seq_ranges(log: DataFrame, parts: int) -> list[DataFrame]:
     """The rows of ``log`` under each of the ``seq_conditions``."""
     return [log.where(within) for within in seq_conditions(log, parts)]
+
+
+def _quantiles(order: str, parts: int) -> str:
+    fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
+    return f"percentile_approx({order}, array({fractions}), {20 * parts})" if parts > 1 else "array()"

@@ -6,31 +6,35 @@ and are taken whole: no header, no splitting, no trimming. A path is a file, a f
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.relational.joins import lookup_table
 from tallyhall.relational.timeline import Timeline, total
+from tallyhall.sources import folders
 from tallyhall.workspace import materialize
 
+_ROW_ID = "monotonically_increasing_id()"
 
-def _numbered_files(scan: DataFrame) -> DataFrame:
-    """The scan's files, empty ones included, numbered from 1 in name order."""
-    files = list(enumerate(sorted(scan.inputFiles()), start=1))
-    listed = scan.sparkSession.createDataFrame(files, "file_id bigint, file string")
-    return listed.selectExpr("file_id", "regexp_replace(file, '^file:///', 'file:/') AS file")
+
+def _file_ids(rows: DataFrame) -> DataFrame:
+    """Each value of ``file`` with a ``file_id``, which counts from 1 in name order."""
+    files = materialize(rows.select("file").distinct().orderBy("file").selectExpr("*", f"{_ROW_ID} AS rank"))
+    numbered = Timeline.of(files, [], ["rank"]).running(files, file_id=total("1L"))
+    return numbered.drop("rank")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id``, ``file_id``, ``file`` and ``line_text``; lines count from 1 across the files.
 
     Spark keeps no line order between splits, so it is rebuilt from the file, the split's offset
-    and the line's place in its task.
+    and the line's place in its task. An empty file has no line and takes no number.
     """
-    scan = spark.read.text(path)
-    placed = scan.selectExpr(
+    placed = spark.read.text(path).selectExpr(
         "value AS line_text",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
+        f"{_ROW_ID} AS place",
     )
-    lines = materialize(placed.join(_numbered_files(scan), "file"))
+    lines = materialize(placed)
+    lines = lines.join(lookup_table(_file_ids(lines)), "file")
     numbered = Timeline.of(lines, [], ["file_id", "split", "place"]).running(lines, line_id=total("1"))
     return numbered.select("line_id", "file_id", "file", "line_text")
 
@@ -61,9 +65,12 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``file``, with its whole text as ``body``; a catalog is named after its folder."""
-    scan = spark.read.text(path, wholetext=True)
-    bodies = scan.selectExpr("_metadata.file_path AS file", "_metadata.file_modification_time AS written_at", "value")
-    name = "url_decode(replace(split_part(file, '/', -2), '+', '%2B')) AS catalog_name"
-    files = _numbered_files(scan).join(bodies, "file", "left")
+    """One row per ``file``, even an empty one, with its whole text as ``body``; a catalog is named after its folder."""
+    bodies = spark.read.text(path, wholetext=True).selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file",
+        "_metadata.file_modification_time AS written_at",
+        "value",
+    )
+    files = _file_ids(folders.file_names(spark, path).union(bodies.select("file"))).join(bodies, "file", "left")
+    name = "split_part(file, '/', -2) AS catalog_name"
     return files.selectExpr("file_id", name, "written_at", "coalesce(value, '') AS body", "file")

@@ -8,7 +8,7 @@ from tallyhall.functions.times import shifted
 from tallyhall.operators.surveillance import price_jumps
 from tallyhall.operators.verdicts import rejection_streaks
 from tallyhall.relational.timeline import Timeline, last
-from tallyhall.sources.journal import BY_HOLDER, Journal, Table
+from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.logs import LOG_SCHEMA, Field, Message, log_records
 from tallyhall.streaming.runner import BY_HOUR, catch_up, hours_near, replay, rereading, start_steps
 from tallyhall.workspace import cached, output_folder
@@ -25,14 +25,16 @@ UNCONFIRMED = Table(
 )
 _SNAPSHOT_TIMES = Table("snapshot_times", "seq bigint, ts timestamp, holder string", bucket=BY_HOUR)
 
+_STREAK_COLUMNS = ("seq", "holder", "side", "accepted")
 _STREAK_SCHEMA = (
     "first_seq bigint, holder string, last_seq bigint, rejections bigint, rejected_buys bigint, ended boolean"
 )
 STREAKS = Table("streaks", _STREAK_SCHEMA, keys=("first_seq",), compacted=False)
 _UNFINISHED_STREAKS = Table(
-    "unfinished_streaks", _STREAK_SCHEMA, keys=("holder", "first_seq"), removed="ended", bucket=BY_HOLDER
+    "unfinished_streaks", _STREAK_SCHEMA, keys=("holder", "first_seq"), removed="ended", looked_up_by="holder"
 )
 
+_JUMP_COLUMNS = ("seq", "ts", "symbol", "holder", "price")
 JUMP = Message(
     [
         Field("symbol", "symbol", "string"),
@@ -93,7 +95,7 @@ def start_rejection_streaks(
         with cached(rejection_streaks(batch, unfinished)) as streaks:
             view.commit({STREAKS: streaks.where(f"rejections >= {length}"), _UNFINISHED_STREAKS: streaks})
 
-    return start_steps(outcomes.select("seq", "holder", "side", "accepted"), step, out, every)
+    return start_steps(outcomes.select(*_STREAK_COLUMNS), step, out, every)
 
 
 def rejection_streaks_stream(
@@ -101,13 +103,13 @@ def rejection_streaks_stream(
 ) -> DataFrame:
     """Alert on holders whose requests are rejected three or more times in a row."""
     out = output_folder(spark, "rejection_streaks_stream", out)
-    replay(spark, tables, ["trade_outcomes"], start_rejection_streaks, out, deliveries)
+    replay(spark, tables, ["trade_outcomes"], start_rejection_streaks, out, deliveries, columns=_STREAK_COLUMNS)
     return Journal(spark, out).read(STREAKS)
 
 
 def start_price_jumps(outcomes: DataFrame, *, out: str, every: str | None = None) -> StreamingQuery:
     """Append an alert keyed by symbol for each trade far from the one before; input is in seq order."""
-    trades = outcomes.where("accepted AND price > 0").select("seq", "ts", "symbol", "holder", "price")
+    trades = outcomes.where("accepted AND price > 0").select(*_JUMP_COLUMNS)
 
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
@@ -124,5 +126,5 @@ def price_jump_alerts_stream(
 ) -> DataFrame:
     """Alert when a trade clears more than 5% away from its symbol's previous trade."""
     out = output_folder(spark, "price_jump_alerts_stream", out)
-    replay(spark, tables, ["trade_outcomes"], start_price_jumps, out, deliveries)
+    replay(spark, tables, ["trade_outcomes"], start_price_jumps, out, deliveries, columns=(*_JUMP_COLUMNS, "accepted"))
     return JUMP.decode(Journal(spark, out).read(JUMP_LOG).select("seq", "value"))

@@ -12,12 +12,11 @@ from tallyhall.operators.audits import BALANCE_OK, DEPOSIT_OK
 from tallyhall.operators.verdicts import ACCEPTED_LABEL
 from tallyhall.sources import folders
 from tallyhall.sources.journal import Journal
-from tallyhall.sources.logs import decode_verdicts
+from tallyhall.sources.logs import decode_verdicts, numbered_requests
 from tallyhall.sources.outputs import save
-from tallyhall.sources.tables import read_table
-from tallyhall.streaming import views
-from tallyhall.streaming.runner import replay, start_all
-from tallyhall.streaming.settlement import start_settlement
+from tallyhall.streaming import partitioned, views
+from tallyhall.streaming.runner import start_all
+from tallyhall.streaming.settlement import replay_requests, start_settlement
 from tallyhall.workspace import output_folder
 
 
@@ -37,9 +36,14 @@ def mark_partitioned(spark: SparkSession, out: str) -> None:
 
 
 def start_views_of_books(spark: SparkSession, out: str, every: str | None = None) -> list[StreamingQuery]:
-    """Start the six views in ``out/views`` on the logs in ``out/books``; partitioned books get no windowed view."""
-    windowed = not folders.exists(spark, f"{out}/books/_partitioned")
-    return views.start_views(*follow_books(spark, f"{out}/books"), out=f"{out}/views", every=every, windowed=windowed)
+    """Start the six views in ``out/views`` on the logs in ``out/books``.
+
+    In partitioned books only a request's own partition can make it late for its window.
+    """
+    is_partitioned = folders.exists(spark, f"{out}/books/_partitioned")
+    window_view = partitioned.start_window_view_of_books if is_partitioned else views.start_window_view
+    followed = follow_books(spark, f"{out}/books")
+    return views.start_views(*followed, out=f"{out}/views", every=every, window_view=window_view)
 
 
 def start_views_of_logs(
@@ -54,7 +58,8 @@ def start_views_of_logs(
         named = named.replace({topic: log for log, topic in topics.items()}, subset="log_name")
     verdicts = decode_verdicts(named.where(f"log_name IN ('{books.ACCEPTED_LOG.name}', '{books.REJECTED_LOG.name}')"))
     snapshots = named.where(f"log_name = '{books.SNAPSHOT_LOG.name}'")
-    return views.start_views(verdicts, snapshots, out=f"{out}/views", every=every, windowed=windowed)
+    window_view = views.start_window_view if windowed else None
+    return views.start_views(verdicts, snapshots, out=f"{out}/views", every=every, window_view=window_view)
 
 
 def start_brokerage(log: DataFrame, *, openings: DataFrame, out: str, every: str | None = None) -> list[StreamingQuery]:
@@ -69,6 +74,25 @@ def start_brokerage(log: DataFrame, *, openings: DataFrame, out: str, every: str
     )
 
 
+def start_partitioned_windows(
+    log: DataFrame, *, openings: DataFrame, out: str, every: str | None = None
+) -> list[StreamingQuery]:
+    """Start settlement in ``out/books`` and the 5-second view of its trades, from a log with any number of partitions.
+
+    Records have ``partition``, ``offset``, ``ts``, ``record_key`` and ``payload``. A holder stays in one
+    partition, and each partition arrives in offset order, however far behind the others. The books
+    are marked as partitioned, so ``start_views_of_books`` can take this view over and add the other five.
+    """
+    spark = log.sparkSession
+    mark_partitioned(spark, out)
+    trades = decode_verdicts(Journal(spark, f"{out}/books").follow(books.ACCEPTED_LOG))
+    return start_all(
+        partial(start_settlement, numbered_requests(log), openings=openings, out=f"{out}/books", every=every),
+        partial(partitioned.start_window_view_of_books, trades, out=f"{out}/views/window", every=every),
+        in_turn=every is None,
+    )
+
+
 def audit_views(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """Write the ``accounts`` and ``trade_count`` audits of the views to ``out/audits``.
 
@@ -112,6 +136,5 @@ def brokerage_end_to_end_stream(
 ) -> DataFrame:
     """Run requests through settlement, the six views and the audits; return the audit of accounts."""
     out = output_folder(spark, "brokerage_end_to_end_stream", out)
-    start = partial(start_brokerage, openings=read_table(spark, tables, "account_openings"))
-    replay(spark, tables, ["request_log"], start, out, deliveries, checks_order=True)
+    replay_requests(start_brokerage, spark, tables, out, f"{out}/books", deliveries)
     return audit_views(spark, out)["accounts"]

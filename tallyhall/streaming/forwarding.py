@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhall.functions.expressions import unite
 from tallyhall.operators import books
 from tallyhall.sources.journal import Journal, Table
-from tallyhall.sources.logs import ACCOUNT_JSON, SEQ_HEADERS, log_records, records_from_topics
+from tallyhall.sources.logs import ACCOUNT_JSON, log_records, records_from_topics
+from tallyhall.sources.sinks import FILE_FORMATS, as_messages
 from tallyhall.streaming import views
 from tallyhall.streaming.runner import triggered
 
 RECORD_SCHEMA = "topic string, seq bigint, ts timestamp, key string, value binary"
 
-_FILE_FORMATS = ("parquet", "orc", "json", "avro")
-
 
 def published_records(spark: SparkSession, out: str) -> DataFrame:
     """Everything that the books and the views in ``out`` publish, with the log's name as ``topic``.
@@ -38,19 +37,10 @@ def published_records(spark: SparkSession, out: str) -> DataFrame:
     return unite(*(log.selectExpr("log_name AS topic", "seq", "ts", "key", "binary(value) AS value") for log in logs))
 
 
-def as_messages(records: DataFrame) -> DataFrame:
-    """A batch of published records as a broker takes them: each key's in seq order, with seq as a header.
-
-    Keeping a key's order means that one task sends all of that key's records.
-    """
-    ordered = records.repartition("topic", "key").sortWithinPartitions("seq")
-    return ordered.selectExpr("topic", "key", "value", f"{SEQ_HEADERS} AS headers")
-
-
 def follow_records(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
     """Stream records like the published ones from files or from a broker's topics."""
     source = spark.readStream.format(source_format)
-    if source_format in _FILE_FORMATS:
+    if source_format in FILE_FORMATS:
         return source.schema(RECORD_SCHEMA).options(**options).load()
     return records_from_topics(source.options(includeHeaders="true", startingOffsets="earliest").load(**options))
 
@@ -73,6 +63,6 @@ def start_forwarding(
         as_messages(batch).write.format(sink_format).options(**options).mode("append").save()
 
     records = published_records(spark, out)
-    writer = (records.replace(dict(topics), subset="topic") if topics else records).writeStream
-    writer = writer.format(sink_format) if sink_format in _FILE_FORMATS else writer.foreachBatch(send)
-    return triggered(writer.option("checkpointLocation", f"{out}/forwarding").options(**options), every).start()
+    writer = triggered(records.replace(dict(topics), subset="topic") if topics else records, every)
+    writer = writer.format(sink_format) if sink_format in FILE_FORMATS else writer.foreachBatch(send)
+    return writer.option("checkpointLocation", f"{out}/forwarding").options(**options).start()

@@ -10,13 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhall.functions.expressions import WIDE_MONEY, money_sum, summarize, unite
-from tallyhall.functions.times import HOUR, period
+from tallyhall.functions.expressions import money_sum, summarize, unite
 from tallyhall.operators import verdicts, volume
 from tallyhall.relational.joins import lookup_table
 from tallyhall.relational.timeline import Timeline, peak
 from tallyhall.sources import logs
-from tallyhall.sources.journal import BY_HOLDER, Journal, Table
+from tallyhall.sources.journal import Journal, Table
 from tallyhall.streaming import views
 from tallyhall.streaming.runner import rereading, start_all, start_steps
 from tallyhall.workspace import cached
@@ -26,24 +25,17 @@ RECORD_SCHEMA = "partition int, offset bigint, ts timestamp, key string, value s
 _PARTITION = ["accepted", "partition"]
 
 _CLOCKS = Table("clocks", "accepted boolean, partition int, ts timestamp")
-_WINDOW_SUMS = Table(
-    "window_sums",
-    "symbol string, window_start timestamp, window_end timestamp, ts timestamp, trades bigint, "
-    f"share_volume bigint, traded_value {WIDE_MONEY}",
-    keys=("symbol", "window_start"),
-    bucket=period("window_start", HOUR),
-)
 
 # A holder's counts as of their last rejection, and the acceptances that wait for a later one.
 _STANDINGS = Table(
-    "standings", "holder string, clock timestamp, valid bigint, invalid bigint", keys=("holder",), bucket=BY_HOLDER
+    "standings", "holder string, clock timestamp, valid bigint, invalid bigint", keys=("holder",), looked_up_by="holder"
 )
 _WAITING = Table(
     "waiting",
     "holder string, clock timestamp, valid bigint",
     keys=("holder", "clock"),
     removed="valid = 0",
-    bucket=BY_HOLDER,
+    looked_up_by="holder",
 )
 
 
@@ -84,16 +76,19 @@ def start_window_view(outcomes: DataFrame, *, out: str, every: str | None = None
         on_time = volume.with_window(clocked).where("window_end > clock")
         terms = ("1L AS trades", "shares AS share_volume", "transaction_value AS traded_value")
         with cached(_window_sums(on_time.selectExpr("*", *terms))) as added:
-            before = view.read(_WINDOW_SUMS, among=added.select(*_WINDOW_SUMS.keys))
+            before = view.read(views.REVISABLE_WINDOWS, among=added.select(*views.REVISABLE_WINDOWS.keys))
             sums = _window_sums(unite(added, before)).selectExpr("*", volume.AVG_PRICE, "trades AS seq")
-            bounds = ("window_start", "window_end")
-            updates = logs.log_records(sums, views.WINDOW_LOG.name, "symbol", logs.WINDOW.json, *bounds)
-            view.commit({views.WINDOW_LOG: updates, _WINDOW_SUMS: sums, _CLOCKS: clocks})
+            view.commit({views.WINDOW_LOG: views.window_records(sums), views.REVISABLE_WINDOWS: sums, _CLOCKS: clocks})
 
     trades = outcomes.where("accepted").select(*_PARTITION, "offset", "ts", "symbol", "shares", "transaction_value")
     return start_steps(trades, step, out, every)
 
 
+def start_window_view_of_books(outcomes: DataFrame, *, out: str, every: str | None = None) -> StreamingQuery:
+    """``start_window_view`` on the verdicts of a partitioned request log, whose seqs hold partition and offset."""
+    return start_window_view(outcomes.selectExpr("*", *logs.PLACE_FROM_SEQ), out=out, every=every)
+
+
 def start_ratio_view(outcomes: DataFrame, *, out: str, every: str | None = None) -> StreamingQuery:
     """Publish each holder's acceptance ratio as of their last rejection, whenever it changes.
 

@@ -8,20 +8,21 @@ import math
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhall.functions.times import HOUR, period, shifted
-from tallyhall.session import STATE_OFF_HEAP, set_defaults
-from tallyhall.settings import REPLAY_BYTES_PER_CORE
+from tallyhall.session import CATCH_UP_FULLY, STATE_OFF_HEAP, set_defaults
 from tallyhall.sources import folders
 from tallyhall.sources.journal import Journal, Table
+from tallyhall.sources.ordered_streams import stream_in_order
 from tallyhall.sources.outputs import concurrently
-from tallyhall.sources.ranges import seq_conditions
+from tallyhall.sources.ranges import MARK_SCHEMA, Division, Mark, batch_bytes, batch_count, divide
 from tallyhall.sources.tables import read_table, stream_table
-from tallyhall.workspace import cached
+from tallyhall.workspace import cached, scratch_space
 
 # A step handles one micro-batch and commits its outputs and carried state to the journal, once.
 Step = Callable[[DataFrame, Journal], None]
@@ -30,12 +31,18 @@ Queries = StreamingQuery | Sequence[StreamingQuery]
 # The bucket of tables in which a batch looks up the times near its own.
 BY_HOUR = period("ts", HOUR)
 
+# The interval of a job that takes each micro-batch as soon as it can.
+WITHOUT_PAUSE = "0 seconds"
+
 _INPUT_FILES = Table("files", "path string, length bigint, modificationTime timestamp")
 
 
-def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
-    """``writer`` running at the interval ``every``, or until it has caught up."""
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def triggered(stream: DataFrame, every: str | None) -> DataStreamWriter:
+    """A writer of ``stream`` that runs at the interval ``every``, or until it has caught up."""
+    if every:
+        return stream.writeStream.trigger(processingTime=every)
+    set_defaults(stream.sparkSession, CATCH_UP_FULLY)
+    return stream.writeStream.trigger(availableNow=True)
 
 
 def rereading(step: Step) -> Step:
@@ -66,10 +73,11 @@ def start_steps(
             # Spark's own state store still has to take the batch in.
             batch.write.format("noop").mode("append").save()
         else:
-            step(batch, journal)
+            with scratch_space(batch.sparkSession):
+                step(batch, journal)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out}/state/{reading}")
-    return triggered(writer.foreachBatch(handle), every).start()
+    writer = triggered(stream, every).outputMode(mode).option("checkpointLocation", f"{out}/state/{reading}")
+    return writer.foreachBatch(handle).start()
 
 
 def hours_near(batch: DataFrame, journal: Journal, margin_seconds: int = 0) -> list[int]:
@@ -110,6 +118,15 @@ def wait_for(queries: Queries, stop: Event | None = None) -> None:
             query.stop()
 
 
+def drain(queries: Queries) -> None:
+    """Let running ``queries``, each listed after those that feed it, work off all that there is. Then stop them."""
+    with ExitStack() as running:
+        for query in _listed(queries):
+            running.callback(query.stop)
+        for query in _listed(queries):
+            query.processAllAvailable()
+
+
 def catch_up(spark: SparkSession, tables: str, names: Sequence[str], start: Callable[..., Queries], out: str) -> None:
     """Stream the tables ``names``, where they are, through a job for which order plays no role.
 
@@ -121,7 +138,7 @@ def catch_up(spark: SparkSession, tables: str, names: Sequence[str], start: Call
     if not inputs.is_empty and not inputs.newest(_INPUT_FILES).select(listing.columns).subtract(listing).isEmpty():
         _start_over(spark, out)
     inputs.commit({_INPUT_FILES: listing})
-    limit = str(_batch_bytes(spark))
+    limit = str(batch_bytes(spark))
     # A pattern, because the file source takes a plain path only if it is a folder.
     streams = [stream_table(spark, f"{tables}/{{{name}.parquet}}", name, maxBytesPerTrigger=limit) for name in names]
     wait_for(start(*streams, out=out))
@@ -135,55 +152,37 @@ def replay(
     out: str,
     deliveries: int,
     *,
-    checks_order: bool = False,
+    columns: Sequence[str] = ("*",),
+    restarts: int = 0,
+    take_inserted: Callable[[], None] | None = None,
 ) -> None:
-    """Feed the archived tables ``names`` in seq order to the job ``start(*streams, out=out)``.
+    """Stream the archived tables ``names``, where they are and in seq order, through ``start(*streams, out, every)``.
 
-    One pass lays out the rows whose seq is not yet in ``out/inbox`` as at least ``deliveries``
-    consecutive parts, and as more if that keeps the micro-batches bounded. After each part is moved
-    to the inbox the job is started, catches up and stops.
+    The job gets their ``columns`` in about ``deliveries`` consecutive ranges, or more if that keeps
+    the micro-batches bounded. On the way it is stopped and started again ``restarts`` times.
 
-    If a new row belongs before one that an earlier run delivered, the job starts over with all
-    rows, unless it ``checks_order`` itself and quarantines what comes too late.
+    A rerun takes the seqs above those already read. If rows have been inserted below them, the job
+    starts over, unless it has a way to ``take_inserted`` rows by itself.
     """
-    generation = max(map(int, folders.children(spark, f"{out}/inbox")), default=0)
-    logs = {name: read_table(spark, tables, name) for name in names}
-    delivered = {name: _delivered(spark, f"{out}/inbox/{generation}/{name}") for name in names}
-    pending = {name: logs[name].join(seqs, "seq", "left_anti") for name, seqs in delivered.items() if seqs is not None}
-    if not checks_order and any(_overlap(delivered[name], rows) for name, rows in pending.items()):
-        _start_over(spark, out)
-        generation, pending = generation + 1, {}
-
-    size = sum(folders.size_in_bytes(spark, f"{tables}/{name}.parquet") for name in names)
-    deliveries = max(deliveries, math.ceil(size / _batch_bytes(spark)))
-    inbox = f"{out}/inbox/{generation}"
-    staging = f"{inbox}/_staging-{uuid.uuid4().hex}"
-
-    def lay_out(name: str) -> None:
-        rows = pending.get(name, logs[name])
-        cases = (f"WHEN {within} THEN {part}" for part, within in enumerate(seq_conditions(rows, deliveries)))
-        parted = rows.selectExpr("*", f"CASE {' '.join(cases)} END AS part")
-        parted.write.parquet(f"{staging}/{name}", partitionBy="part")
-
-    concurrently(spark, lay_out, names)
-    for part in range(deliveries):
-        for name in names:
-            if folders.exists(spark, ready := f"{staging}/{name}/part={part}"):
-                folders.create(spark, f"{inbox}/{name}")
-                folders.rename(spark, ready, f"{inbox}/{name}/{len(folders.children(spark, f'{inbox}/{name}'))}")
-        wait_for(start(*(stream_table(spark, f"{inbox}/{name}/[0-9]*", name) for name in names), out=out))
-
-
-def _batch_bytes(spark: SparkSession) -> int:
-    return REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    parts = batch_count(spark, tables, names, deliveries)
+    logs = {Table(name, MARK_SCHEMA): read_table(spark, tables, name).select(*columns) for name in names}
+    inputs = Journal(spark, f"{out}/inputs")
 
+    def division(mark: Table) -> Division:
+        return divide(logs[mark], parts, Mark(*inputs.newest(mark).first() or ()))
 
-def _delivered(spark: SparkSession, inbox: str) -> DataFrame | None:
-    return spark.read.schema("seq bigint").parquet(f"{inbox}/[0-9]*") if folders.children(spark, inbox) else None
+    divisions = dict(zip(logs, concurrently(spark, division, logs)))
+    if not all(own.only_grown for own in divisions.values()):
+        (take_inserted or partial(_start_over, spark, out))()
+    inputs.commit({mark: own.mark.as_row(spark) for mark, own in divisions.items()})
 
+    def stream(mark: Table, share: float) -> DataFrame:
+        cuts = divisions[mark].cuts
+        path = f"{tables}/{mark.name}.parquet"
+        return stream_in_order(spark, path, logs[mark].schema, cuts[: math.ceil(share * len(cuts))])
 
-def _overlap(delivered: DataFrame, pending: DataFrame) -> bool:
-    return not pending.where(f"seq < {delivered.selectExpr('max(seq)').first()[0]}L").isEmpty()
+    for run in range(1, restarts + 2):
+        drain(start(*(stream(mark, run / (restarts + 1)) for mark in logs), out=out, every=WITHOUT_PAUSE))
 
 
 def _reading_name(earlier_readings: int) -> str:

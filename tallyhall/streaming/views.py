@@ -2,24 +2,26 @@
 
 Views for which order plays no role are streaming aggregations. The windowed view and the ratio
 depend on the order of single records, finer than any watermark, so each micro-batch runs their
-batch operators on top of a small carried table. Their input must arrive in seq order.
+batch operators: one on top of the few open windows, the other back from its holders' counts in
+Spark's state store. Their input must arrive in seq order.
 
 The ``read_*`` functions return a view's present rows from its published updates.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhall.functions.expressions import MONEY, WIDE_MONEY, money_sum, summarize, unite
-from tallyhall.functions.times import shifted
+from tallyhall.functions.times import HOUR, MICROS, epoch_micros, period, shifted
 from tallyhall.operators import verdicts, volume
 from tallyhall.operators.accounts import HOLDINGS_VALUE
 from tallyhall.relational.latest import latest
 from tallyhall.sources import logs
-from tallyhall.sources.journal import BY_HOLDER, Journal, Table
+from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.logs import LOG_SCHEMA, log_records
 from tallyhall.streaming.runner import catch_up, replay, rereading, start_all, start_steps
 from tallyhall.workspace import cached, output_folder
@@ -46,14 +48,26 @@ COUNTER_LOGS = {
 }
 RATIO_LOG = Table("ratios", LOG_SCHEMA)
 
-_OPEN_WINDOWS = Table(
-    "open_windows",
-    f"symbol string, seq bigint, ts timestamp, trades bigint, share_volume bigint, traded_value {WIDE_MONEY}",
+_WINDOW_SCHEMA = (
+    "seq bigint, window_start timestamp, window_end timestamp, symbol string, trades bigint, share_volume bigint, "
+    f"avg_price double, ts timestamp, traded_value {WIDE_MONEY}"
 )
+_WINDOW_HOUR = period("window_start", HOUR)
+
+# A window is written to its hour once, when it closes. Where a log has partitions none ever closes for good.
+FINAL_WINDOWS = Table("final_windows", _WINDOW_SCHEMA, bucket=_WINDOW_HOUR)
+REVISABLE_WINDOWS = Table("revisable_windows", _WINDOW_SCHEMA, keys=("symbol", "window_start"), bucket=_WINDOW_HOUR)
+_OPEN_WINDOWS = Table("open_windows", _WINDOW_SCHEMA)
+
+# Published for the audits; the view itself never reads it.
 _HOLDER_COUNTS = Table(
-    "holder_counts", "holder string, seq bigint, valid bigint, invalid bigint", keys=("holder",), bucket=BY_HOLDER
+    "holder_counts", "holder string, seq bigint, valid bigint, invalid bigint", keys=("holder",), compacted=False
 )
 
+# What the windowed views and the ratio read of the verdicts.
+TRADE_COLUMNS = ("seq", "ts", "accepted", "symbol", "shares", "transaction_value")
+_REQUEST_COLUMNS = ("seq", "ts", "accepted", "holder")
+
 _CAUSE = ("max(seq) AS seq", "max_by(ts, seq) AS ts")
 
 
@@ -109,7 +123,8 @@ def start_windows(
 
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        rows = unite(batch.selectExpr("*", "1L AS is_new"), view.newest(_OPEN_WINDOWS).selectExpr("*", "0L AS is_new"))
+        carried = view.newest(_OPEN_WINDOWS).selectExpr(*batch.columns, "0L AS is_new")
+        rows = unite(batch.selectExpr("*", "1L AS is_new"), carried)
         windows = summarize(
             volume.with_lateness(rows, seconds, ("is_new", "seq")).where(f"NOT {volume.is_late(grace)}"),
             ["symbol", "window_start", "window_end"],
@@ -135,16 +150,28 @@ def start_window_view(
     """Publish the volume of each symbol's window whenever it changes, until the window closes."""
 
     def updates(windows: DataFrame) -> dict[Table, DataFrame]:
-        changed, bounds = windows.where("changed"), ("window_start", "window_end")
-        return {WINDOW_LOG: log_records(changed, WINDOW_LOG.name, "symbol", logs.WINDOW.json, *bounds)}
+        return {WINDOW_LOG: window_records(windows.where("changed")), FINAL_WINDOWS: windows.where("NOT still_open")}
 
     return start_windows(outcomes, updates, out, every, seconds, grace)
 
 
-def read_window_view(spark: SparkSession, out: str) -> DataFrame:
-    """The totals of every symbol and window."""
-    updates = Journal(spark, out).read(WINDOW_LOG)
-    return logs.WINDOW.decode(updates.select("seq", "window_start", "window_end", "value"))
+def window_records(windows: DataFrame) -> DataFrame:
+    """Windows' totals as records of the window log, keyed by symbol and bounds."""
+    return log_records(windows, WINDOW_LOG.name, "symbol", logs.WINDOW.json, "window_start", "window_end")
+
+
+def read_window_view(spark: SparkSession, out: str, during: tuple[datetime, datetime] | None = None) -> DataFrame:
+    """The totals of every symbol and window, or of the windows that start from one instant to before another.
+
+    Only the files of those hours are touched, and the file of the windows that are still open.
+    """
+    view, hours, wanted = Journal(spark, out), None, "true"
+    if during:
+        since, until = map(epoch_micros, during)
+        hours = range(since // (HOUR * MICROS), (until - 1) // (HOUR * MICROS) + 1)
+        wanted = f"window_start >= timestamp_micros({since}L) AND window_start < timestamp_micros({until}L)"
+    by_hour = (view.read(table, buckets=hours) for table in (FINAL_WINDOWS, REVISABLE_WINDOWS))
+    return unite(*by_hour, view.newest(_OPEN_WINDOWS)).where(wanted).drop("ts", "traded_value")
 
 
 def start_totals_view(outcomes: DataFrame, *, out: str, every: str | None = None) -> StreamingQuery:
@@ -170,17 +197,22 @@ def read_totals_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_ratio_view(outcomes: DataFrame, *, out: str, every: str | None = None) -> StreamingQuery:
-    """At each rejection, append the holder's acceptance ratio so far as JSON keyed by holder."""
+    """At each rejection, append the holder's acceptance ratio so far as JSON keyed by holder.
+
+    A streaming aggregation keeps the counts, and hands each micro-batch those of its own holders.
+    """
+    requests = outcomes.select(*_REQUEST_COLUMNS)
+    sums = ("max(seq) AS seq", "count_if(accepted) AS valid", "count_if(NOT accepted) AS invalid")
+    counts = summarize(requests, ["holder"], *sums)
 
     @rereading
     def step(batch: DataFrame, view: Journal) -> None:
-        carried = view.read(_HOLDER_COUNTS, among=batch.select("holder"))
-        ratios = verdicts.ratio_updates(verdicts.running_holder_counts(batch, carried))
-        sums = ("max(seq) AS seq", "sum(valid) AS valid", "sum(invalid) AS invalid")
-        counts = summarize(unite(verdicts.count_steps(batch), carried), ["holder"], *sums)
-        view.commit({RATIO_LOG: log_records(ratios, RATIO_LOG.name, "holder", logs.RATIO.json), _HOLDER_COUNTS: counts})
+        own, closing = batch.where("valid IS NULL").select(requests.columns), batch.where("valid IS NOT NULL")
+        ratios = verdicts.ratio_updates(verdicts.counts_leading_to(own, closing))
+        updates = log_records(ratios, RATIO_LOG.name, "holder", logs.RATIO.json)
+        view.commit({RATIO_LOG: updates, _HOLDER_COUNTS: closing})
 
-    return start_steps(outcomes.select("seq", "ts", "holder", "accepted"), step, out, every)
+    return start_steps(unite(requests, counts), step, out, every, mode="update")
 
 
 def read_ratio_view(spark: SparkSession, out: str) -> DataFrame:
@@ -194,15 +226,21 @@ def read_holder_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_views(
-    outcomes: DataFrame, snapshots: DataFrame, *, out: str, every: str | None = None, windowed: bool = True
+    outcomes: DataFrame,
+    snapshots: DataFrame,
+    *,
+    out: str,
+    every: str | None = None,
+    window_view: Callable[..., StreamingQuery] | None = start_window_view,
 ) -> list[StreamingQuery]:
     """Start all six views, each in its own folder under ``out``.
 
-    Only the ``windowed`` one needs seq to be an order across holders.
+    Only the windowed one needs seq to be an order across holders; where it isn't, give another
+    ``window_view``, or none.
     """
     starts = {"ratio": start_ratio_view, "volume": start_volume_view, "totals": start_totals_view}
-    if windowed:
-        starts["window"] = start_window_view
+    if window_view:
+        starts["window"] = window_view
     return start_all(
         partial(start_accounts_view, snapshots, out=f"{out}/accounts", every=every),
         *(partial(start, outcomes, out=f"{out}/{name}", every=every) for name, start in starts.items()),
@@ -252,7 +290,7 @@ def symbol_volume_stream(spark: SparkSession, tables: str, out: str | None = Non
 def window_volume_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
     """Keep shares and average price per symbol in 5-second windows that close without grace."""
     out = output_folder(spark, "window_volume_stream", out)
-    replay(spark, tables, ["trade_outcomes"], start_window_view, out, deliveries)
+    replay(spark, tables, ["trade_outcomes"], start_window_view, out, deliveries, columns=TRADE_COLUMNS)
     columns = ("symbol", "window_start", "window_end", "trades", "share_volume", "avg_price")
     return read_window_view(spark, out).selectExpr(*columns)
 
@@ -267,7 +305,7 @@ def request_totals_stream(spark: SparkSession, tables: str, out: str | None = No
 def acceptance_ratio_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
     """At each rejection, publish the share of that holder's requests accepted so far."""
     out = output_folder(spark, "acceptance_ratio_stream", out)
-    replay(spark, tables, ["trade_outcomes"], start_ratio_view, out, deliveries)
+    replay(spark, tables, ["trade_outcomes"], start_ratio_view, out, deliveries, columns=_REQUEST_COLUMNS)
     return read_ratio_view(spark, out)
 
 

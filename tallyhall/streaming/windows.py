@@ -8,7 +8,7 @@ from tallyhall.functions.times import HOUR, MICROS, micros_between, period
 from tallyhall.operators.volume import WINDOW_SECONDS
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.streaming.runner import catch_up, hours_near, replay, rereading, start_steps
-from tallyhall.streaming.views import start_windows
+from tallyhall.streaming.views import TRADE_COLUMNS, start_windows
 from tallyhall.workspace import cached, output_folder
 
 CLOSING_GRACE_SECONDS = 10
@@ -58,7 +58,7 @@ def start_closed_windows(
 def closed_windows_stream(spark: SparkSession, tables: str, out: str | None = None, deliveries: int = 2) -> DataFrame:
     """Emit each symbol's 5-second window exactly once, after a 10-second grace period."""
     out = output_folder(spark, "closed_windows_stream", out)
-    replay(spark, tables, ["trade_outcomes"], start_closed_windows, out, deliveries)
+    replay(spark, tables, ["trade_outcomes"], start_closed_windows, out, deliveries, columns=TRADE_COLUMNS)
     return Journal(spark, out).read(CLOSED_WINDOWS)
 
 

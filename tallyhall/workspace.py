@@ -4,14 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.sources import folders
+
 # Without this a cached result keeps every shuffle partition, and a small batch writes a file for each.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = Lock()
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -31,7 +36,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
     """``out`` if the caller chose one, else a new folder for this run of ``job``."""
-    return out or f"{shared_folder(spark)}/tallyhall/{job}-{uuid.uuid4().hex}"
+    return out or f"{_scratch.get() or f'{shared_folder(spark)}/tallyhall'}/{job}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables ``stored`` within the block when it ends, so that an endless job doesn't pile them up."""
+    with folders.temporary(spark, f"{shared_folder(spark)}/tallyhall") as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

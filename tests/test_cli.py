@@ -8,8 +8,8 @@ import pytest
 from tallyhall.cli import main
 from tallyhall.jobs import JOBS
 from tallyhall.sources import logs
+from tallyhall.sources.sinks import as_messages
 from tallyhall.streaming import views
-from tallyhall.streaming.forwarding import as_messages
 from tallyhall.workspace import output_folder, shared_folder
 from tests.support import assert_same_rows, opening, outcome, request, rows_of
 
@@ -47,12 +47,15 @@ def test_live_catches_up_forwards_its_logs_and_audits(spark, tables, out):
     assert_same_rows(views.read_views(spark, f"{out}-elsewhere/views"), views.read_views(spark, f"{out}/views"))
 
 
-def test_partitioned_books_never_get_the_windowed_view(spark, tables, out):
-    folder = tables(account_openings=[opening(1, "ann", 100)], request_log=[request(1, "ann", "AAA", "BUY", 1, 10)])
+def test_partitioned_books_give_each_partition_its_own_clock(spark, tables, out):
+    ahead, behind = request(0, "ann", "AAA", "BUY", 1, 10, ts=at(60)), request(1, "bob", "AAA", "BUY", 2, 10)
+    late = request(logs.MAX_TOPIC_PARTITIONS, "ann", "AAA", "BUY", 4, 10)
+    folder = tables(account_openings=[opening(1, "ann", 99), opening(2, "bob", 99)], request_log=[ahead, behind, late])
     common = ["live", "--tables", folder, "--out", out]
     assert main([*common, "--requests", f"{folder}/request_log*", "--partitioned", "--stage", "settlement"], spark) == 0
     assert main([*common, "--stage", "views", "--sink-format", "noop"], spark) == 0
-    assert {path.name for path in Path(out, "views").iterdir()} == {"accounts", "ratio", "totals", "volume"}
+    windows = views.read_window_view(spark, f"{out}/views/window")
+    assert rows_of(windows, "window_start", "share_volume") == [(at(0), 2), (at(60), 1)]
 
 
 def test_messages_go_out_in_order_per_key_and_carry_their_seq(spark):

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhall.operators.quotes import classify_quotes
-from tallyhall.operators.requests import REQUEST_FIELDS, decode_requests
+from tallyhall.operators.requests import REQUEST_FIELDS, decode_requests, possible_senders
 from tallyhall.plans import audits, catalog, settlement
-from tallyhall.sources.logs import request_log_from_topic
+from tallyhall.sources.logs import request_log_from_topic, verdict_logs
 from tests.support import at, money, quote, record, rows_of
 
 
@@ -37,6 +37,51 @@ def test_bare_numbers_keep_more_digits_than_a_double(frame):
     assert decoded(frame, [text], "price") == [(money("1234567890123.1234"),)]
 
 
+def bare(**numbers: str) -> str:
+    """A payload in which the given fields stand without quotes."""
+    return payload(**{name: f"<{digits}>" for name, digits in numbers.items()}).replace('"<', "").replace('>"', "")
+
+
+def test_bare_numbers_with_an_exponent_or_many_digits_are_read_from_their_text(frame):
+    prices = {"1.2345678901234567e12": "1234567890123.4567", "9.9999999999999999e12": "9999999999999.9999"}
+    prices |= {"1E+0002": "100", "1e-400": "0", "-0e5": "0", f"0.00005{'0' * 40}1": "0.0001", "-1e-400": None}
+    prices |= {"1e400": None, "01e1": None, "1e1e1": None, "1.e1": None, "[1e1]": None}
+    texts = [bare(price=digits, note="1e5").replace('"ann"', r'"a\"1e5\\"') for digits in prices]
+    assert decoded(frame, texts, "price", "holder") == [(money(p), p and 'a"1e5\\') for p in prices.values()]
+    others = [bare(shares="1.00000000000000001e0"), bare(name="1e5"), bare(shares="2e1", companyName="1e5")]
+    assert decoded(frame, others, "shares", "company_name") == [(None, None), (None, None), (20, None)]
+
+
+def test_quotes_catalogs_dumps_and_further_fields_keep_such_numbers_too(spark, frame, tables):
+    digits, exact = "1.2345678901234567e12", [(money("1234567890123.4567"),)]
+    account = f'{{"holder":"a","cash":{digits},"accountValue":{digits},"accountGain":0,"positions":{{}}}}'
+    folder = tables(
+        quote_responses=[quote(1, "AAA", f'{{"price":{digits}}}')],
+        catalog_files=[{"file_id": 1, "catalog_name": "all", "body": f'[{{"symbol":"A","price":{digits}}}]'}],
+        dump_lines=[{"line_id": 1, "run_id": 1, "dump_kind": "accounts", "line_text": account}],
+    )
+    for job in (catalog.quote_ingest, catalog.catalog_load):
+        assert rows_of(job(spark, folder), "price") == exact
+    assert rows_of(audits.audit_account_dumps(spark, folder), "account_value") == exact
+    long_note = bare(route=digits, note=json.dumps([1] * 50_000))
+    outcomes = decode_requests(frame("request_log", [record(1, long_note)]))
+    accepted, _ = verdict_logs(outcomes.selectExpr("*", "true AS accepted", "'' AS message"))
+    assert f'"route":{digits}' in accepted.first().value
+
+
+def test_the_callers_own_choice_about_repeated_keys_stands(frame, setting):
+    with setting("spark.sql.variant.allowDuplicateKeys", "false"):
+        assert decoded(frame, ['{"name":"first",' + payload()[1:]], "well_formed") == [(False,)]
+
+
+def test_every_holder_is_among_the_possible_senders(frame):
+    texts = [*mutations(payload()), payload(name='Zoë "Z"'), payload(name="b").replace("name", r"n\u0061me")]
+    texts += ['{"name":"first",' + payload(name="c", route={"name": "desk"})[1:].replace(":", "\n: "), payload(name="")]
+    log = frame("request_log", [record(seq, text) for seq, text in enumerate(texts)])
+    holders = set(rows_of(decode_requests(log).where("well_formed"), "holder"))
+    assert {("b",), ("c",), ("",)} < holders <= set(rows_of(possible_senders(log)))
+
+
 def test_malformed_payloads_have_no_fields(frame):
     not_amounts = ["1,2", "NaN", "Infinity", "", " 1", "1e13", "-0.00001", "1e-999999999", "١٢", None, True, [1]]
     payloads = [

@@ -1,5 +1,6 @@
 """Batches are committed whole or not at all, and stores can be merged into again and again."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,9 @@ from pyspark.errors import PySparkException
 from tallyhall.operators import accounts, books, quotes
 from tallyhall.operators.ledger import current_openings
 from tallyhall.plans import catalog_sql, holdings_sql, settlement, settlement_sql
-from tallyhall.settings import HOLDER_BUCKETS
-from tallyhall.sources import journal
-from tallyhall.sources.journal import BY_HOLDER, Journal, Table
+from tallyhall.settings import KEYED_FILE_BYTES
+from tallyhall.sources import folders, journal, keyed_files
+from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.ranges import seq_ranges
 from tallyhall.sources.tables import read_table
 from tests.support import assert_same_rows, opening, request, rows_of, run_sql
@@ -36,7 +37,7 @@ def test_a_failed_batch_leaves_the_previous_contents(spark, out):
 
 
 def test_compaction_bounds_the_files_read_and_keeps_removals(spark, out, monkeypatch):
-    monkeypatch.setattr(journal, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(keyed_files, "MERGED_RUNS", 3)
     store = Journal(spark, out)
     for name, amount, seq in [("a", 1, 1), ("b", 1, 2), ("a", 0, 9), ("c", 1, 4), ("b", 5, 5), ("a", 7, 3)]:
         store.commit({STOCK: stock(spark, name, amount), VERSIONED: stock(spark, name, amount, seq)})
@@ -46,14 +47,13 @@ def test_compaction_bounds_the_files_read_and_keeps_removals(spark, out, monkeyp
     assert store.changes(STOCK).count() == 6
 
 
-def test_one_holder_touches_one_bucket_and_a_failed_batch_none(spark, out, monkeypatch, setting):
+def test_one_holder_touches_one_bucket_and_a_failed_batch_none(spark, out, monkeypatch):
     def amounts(count, amount):
         return spark.range(count).selectExpr("string(id) AS holder", f"{amount} AS amount")
 
     monkeypatch.setattr(journal, "COMPACT_AFTER", 2)
-    table = Table("amounts", "holder string, amount bigint", keys=("holder",), bucket=BY_HOLDER)
-    with setting(HOLDER_BUCKETS.key, 5):
-        Journal(spark, out).commit({table: amounts(100, 1)})
+    table = Table("amounts", "holder string, amount bigint", keys=("holder",), bucket="pmod(xxhash64(holder), 5)")
+    Journal(spark, out).commit({table: amounts(100, 1)})
     for amount in (2, 3, 4):
         Journal(spark, out).commit({table: amounts(1, amount)})
     with pytest.raises(PySparkException):
@@ -66,6 +66,44 @@ def test_one_holder_touches_one_bucket_and_a_failed_batch_none(spark, out, monke
     assert Journal(spark, out).changes(table).count() == 103
 
 
+def test_small_batches_merge_with_each_other_and_leave_a_large_table_alone(spark, out, monkeypatch, setting):
+    monkeypatch.setattr(keyed_files, "MERGED_RUNS", 2)
+    table, store = replace(STOCK, looked_up_by="name"), Journal(spark, out)
+    with setting(KEYED_FILE_BYTES.key, 64 * 1024):
+        store.commit({table: spark.range(30_000).selectExpr("string(id) AS name", "1 AS amount")})
+        base = set(store.read(table).inputFiles())
+        for name, amount in [("7", 2), ("8", 0), ("7", 3), ("new", 4)]:
+            store.commit({table: stock(spark, name, amount)})
+    files = set(store.read(table).inputFiles())
+    assert base < files and len(files - base) == 1
+    asked = spark.sql("SELECT explode(array('6', '7', '8', 'new', NULL)) AS name")
+    assert rows_of(store.read(table, among=asked)) == [("6", 1), ("7", 3), ("new", 4)]
+    assert store.read(table).count() == 30_000
+
+
+def test_an_old_journal_is_used_without_listing_its_batches_even_if_its_pointer_lags(spark, out, monkeypatch):
+    Journal(spark, out, label="first").commit({STOCK: stock(spark, "a", 1), NOTES: stock(spark, "first", 0)})
+    with monkeypatch.context() as patch:
+        patch.setattr(Journal, "_point_to", lambda *_: None)
+        Journal(spark, out).commit({STOCK: stock(spark, "a", 2)})
+    listed, children = [], folders.children
+    monkeypatch.setattr(folders, "children", lambda session, path: listed.append(path) or children(session, path))
+    monkeypatch.setattr(folders, "matches", lambda *_: pytest.fail("searched the batches"))
+
+    Journal(spark, out, label="third").commit({STOCK: stock(spark, "b", 3)})
+    store = Journal(spark, out, label="first")
+    assert store.is_repeat and store.batches == range(3) and rows_of(store.newest(NOTES)) == [("first",)]
+    assert rows_of(store.read(STOCK)) == [("a", 2), ("b", 3)]
+    assert f"{out}/batches" not in listed
+
+
+def test_a_failed_attempt_does_not_use_up_its_label(spark, out):
+    with pytest.raises(PySparkException):
+        Journal(spark, out, label="mine").commit({STOCK: stock(spark, "a", "raise_error('lost')")})
+    Journal(spark, out, label="other").commit({STOCK: stock(spark, "a", 1)})
+    assert not Journal(spark, out, label="mine").is_repeat
+
+
 def test_opening_again_never_resets_an_account_in_use(spark, tables, out):
     roster = [opening(1, "ann", 100), opening(2, "idle", 5)]
     first = tables(account_openings=roster, request_log=[request(1, "ann", "AAA", "BUY", 1, 10)])

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhall.streaming import partitioned
+from tallyhall.operators import books
+from tallyhall.sources.journal import Journal
+from tallyhall.streaming import application, partitioned, views
 from tallyhall.streaming.runner import wait_for
-from tests.support import at, rows_of
+from tests.support import at, opening, request, rows_of
 
 LOGS = ("accepted", "rejected", "snapshots")
 
@@ -50,3 +52,27 @@ def test_only_a_partitions_own_clock_makes_a_trade_late(spark, tmp_path, out, ar
         ("window", "AAA", at(5), 2, 10.0),
         ("window", "AAA", at(60), 8, 10.0),
     ]
+
+
+@pytest.mark.parametrize("lagging", [0, 700])
+def test_partitioned_requests_settle_into_windows_whichever_partition_lags(spark, frame, tmp_path, out, lagging):
+    def buy(holder, shares):
+        return request(0, holder, "AAA", "BUY", shares, 1)["payload"]
+
+    ann = [(1, buy("ann", 1)), (90, buy("ann", 999)), (2, buy("ann", 2)), (6, buy("ann", 4)), (3, buy("ann", 8))]
+    bob = [(99, "{"), (99, buy("nobody", 1)), (4, buy("bob", 16))]
+    logs = {0: ann, 700: bob}.items()
+    records = [(part, offset, at(time), None, text) for part, own in logs for offset, (time, text) in enumerate(own)]
+    schema = "partition int, offset bigint, ts timestamp, record_key string, payload string"
+    openings = frame("account_openings", [opening(1, "ann", 100), opening(2, "bob", 100)])
+    for is_early in (True, False):
+        arrival = [record for record in records if (record[0] != lagging and record[1] < 4) == is_early]
+        spark.createDataFrame(arrival, schema).write.parquet(f"{tmp_path}/log", mode="append")
+        log = spark.readStream.schema(schema).parquet(f"{tmp_path}/log")
+        wait_for(application.start_partitioned_windows(log, openings=openings, out=out))
+
+    windows, store = views.read_window_view(spark, f"{out}/views/window"), Journal(spark, f"{out}/books")
+    assert rows_of(windows, "window_start", "trades", "share_volume") == [(at(0), 3, 19), (at(5), 1, 4)]
+    assert rows_of(store.read(books.ACCOUNTS), "holder", "cash") == [("ann", 85), ("bob", 84)]
+    quarantined = rows_of(store.read(books.PLACED_QUARANTINE), "partition", "offset", "reason")
+    assert quarantined == [(700, 0, "malformed"), (700, 1, "unknown_holder")]

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhall.operators import books
 from tallyhall.operators.catalogs import current_catalog
 from tallyhall.settings import REPLAY_BYTES_PER_CORE
+from tallyhall.sources import logs
 from tallyhall.sources.journal import Journal
 from tallyhall.sources.outputs import concurrently
 from tallyhall.sources.tables import stream_table
@@ -250,6 +251,20 @@ def test_a_closed_window_stays_closed_after_a_restart(spark, inbox, out, grace,
     assert found == [("A", at(0), first_window), ("A", at(5), 2), ("B", at(5), 1)]
 
 
+def test_an_hour_of_the_window_view_is_read_from_that_hours_files(spark, inbox, out):
+    trades = [outcome(seq, ts=at(1200 * (seq // 2))) for seq in range(20)]
+    feed(inbox("trade_outcomes"), views.start_window_view, out, trades[:7], trades[7:])
+    hour = views.read_window_view(spark, out, during=(at(1800), at(5400)))
+    assert rows_of(hour, "window_start", "trades") == [(at(2400), 2), (at(3600), 2), (at(4800), 2)]
+    closed = {Path(file).parts[-3] for file in hour.inputFiles() if "open_windows" not in file}
+    assert closed == {f"bucket={int(at(1800).timestamp()) // 3600}"}
+
+    view = views.read_window_view(spark, out)
+    updates = Journal(spark, out).read(views.WINDOW_LOG).select("seq", "window_start", "window_end", "value")
+    assert_same_rows(view, logs.WINDOW.decode(updates))
+    assert Journal(spark, out).changes(views.FINAL_WINDOWS).count() == view.count() - 1
+
+
 @pytest.mark.parametrize(("lateness", "counted"), [(None, 2), ("1 hour", 1)])
 def test_sliding_windows_drop_late_trades_only_if_asked_to(spark, inbox, out, lateness, counted):
     start = partial(windows.start_sliding_volume, lateness=lateness)
