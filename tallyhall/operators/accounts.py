@@ -25,6 +25,7 @@ REPORTED_ACCOUNTS = Table(
     f"positions array<{SNAPSHOT_POSITION}>",
     keys=("holder",),
     version="struct(origin = 'snapshot', seq)",
+    looked_up_by="holder",
 )
 
 
@@ -33,9 +34,9 @@ def latest_snapshots(snapshots: DataFrame, *columns: str) -> DataFrame:
     return latest(snapshots.selectExpr("holder", "seq", *columns), ["holder"], "seq")
 
 
-def store_openings(store: Journal, deposits: DataFrame) -> None:
-    """Start the store of reported accounts with an idle account per deposit."""
-    opened = deposits.selectExpr(
+def opened_accounts(deposits: DataFrame) -> DataFrame:
+    """An idle account per deposit, as a row of the store."""
+    return deposits.selectExpr(
         "holder",
         "'opening' AS origin",
         "-1L AS seq",
@@ -44,12 +45,21 @@ def store_openings(store: Journal, deposits: DataFrame) -> None:
         "0 AS account_gain",
         f"CAST(array() AS array<{SNAPSHOT_POSITION}>) AS positions",
     )
-    store.commit({REPORTED_ACCOUNTS: opened})
+
+
+def reported_accounts(snapshots: DataFrame) -> DataFrame:
+    """Each holder's highest-seq snapshot, as a row of the store."""
+    return latest_snapshots(snapshots, "'snapshot' AS origin", *_BALANCES, "positions")
+
+
+def store_openings(store: Journal, deposits: DataFrame) -> None:
+    """Start the store of reported accounts with an idle account per deposit."""
+    store.commit({REPORTED_ACCOUNTS: opened_accounts(deposits)})
 
 
 def store_snapshots(store: Journal, snapshots: DataFrame) -> None:
     """Upsert a batch of snapshots into the store of reported accounts."""
-    store.commit({REPORTED_ACCOUNTS: latest_snapshots(snapshots, "'snapshot' AS origin", *_BALANCES, "positions")})
+    store.commit({REPORTED_ACCOUNTS: reported_accounts(snapshots)})
 
 
 def positions(snapshots: DataFrame) -> DataFrame:

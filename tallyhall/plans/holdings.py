@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhall.operators import accounts, lots, portfolios
+from tallyhall.operators import accounts, lots, portfolios, risk
+from tallyhall.operators.account_store import AccountStore
 from tallyhall.operators.ledger import current_openings
 from tallyhall.operators.quotes import classify_quotes, market_prices
 from tallyhall.sources.journal import Journal
-from tallyhall.sources.ranges import seq_ranges
-from tallyhall.sources.tables import read_for_parsing, read_snapshots, read_table, read_trades
+from tallyhall.sources.ranges import batch_count, seq_ranges
+from tallyhall.sources.tables import read_for_parsing, read_outcomes, read_snapshots, read_table, read_trades
 from tallyhall.workspace import output_folder
 
 
@@ -22,6 +23,22 @@ def account_store_merge(spark: SparkSession, tables: str, out: str | None = None
     return stored.selectExpr("* EXCEPT (positions)", "bigint(size(positions)) AS position_count")
 
 
+def account_lookup_by_key(spark: SparkSession, tables: str, out: str | None = None, batches: int = 3) -> DataFrame:
+    """Replay snapshots into a store of accounts by holder, and give every logged request its account at that moment."""
+    store = AccountStore(spark, output_folder(spark, "account_lookup_by_key", out))
+    deposits = current_openings(read_table(spark, tables, "account_openings"))
+    batches = batch_count(spark, tables, ["trade_outcomes", "account_snapshots"], batches)
+    return store.replay(deposits, read_outcomes(spark, tables), read_snapshots(spark, tables), batches)
+
+
+def portfolio_value_at_risk(
+    spark: SparkSession, tables: str, confidence_percent: int = risk.CONFIDENCE_PERCENT
+) -> DataFrame:
+    """Measure what each account, and all together, could lose in an hour under past moves of the vendor's prices."""
+    quotes = classify_quotes(read_for_parsing(spark, tables, "quote_responses"))
+    return risk.value_at_risk(read_snapshots(spark, tables), quotes, confidence_percent)
+
+
 def account_positions(spark: SparkSession, tables: str) -> DataFrame:
     """Unnest each holder's latest account into one row per position, with its weight."""
     return accounts.positions(read_snapshots(spark, tables))

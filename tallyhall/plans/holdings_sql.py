@@ -7,6 +7,7 @@ from tallyhall.plans.common_sql import (
     QUOTES,
     SNAPSHOTS,
     TRADES,
+    period_start,
     ratio,
     statement,
     utc_date,
@@ -26,6 +27,56 @@ ACCOUNT_STORE_MERGE = statement(
     SELECT holder, 'opening', -1, deposit, deposit, 0, 0 FROM deposits ANTI JOIN accounts USING (holder)""",
 )
 
+ACCOUNT_LOOKUP_BY_KEY = statement(
+    DEPOSITS,
+    SNAPSHOTS,
+    """stored_at AS (
+        SELECT DISTINCT holder, ts, max(seq) OVER (PARTITION BY holder ORDER BY ts) AS stored_seq FROM snapshots)""",
+    """asked AS (
+        SELECT o.seq, o.holder, o.symbol, stored_seq
+        FROM trade_outcomes o ASOF LEFT JOIN stored_at s ON o.holder = s.holder AND o.ts > s.ts)""",
+    """SELECT a.seq, a.holder, a.symbol, coalesce(s.seq, CASE WHEN deposit IS NOT NULL THEN -1 END) AS account_seq,
+        coalesce(cash, deposit) AS cash, coalesce(account_value, deposit) AS account_value,
+        CASE WHEN account_seq IS NOT NULL THEN coalesce(len(positions), 0) END AS position_count,
+        CASE WHEN account_seq IS NOT NULL
+            THEN coalesce(list_sum([p.shares FOR p IN positions IF p.symbol = a.symbol]), 0)::BIGINT
+        END AS position_shares
+    FROM asked a LEFT JOIN snapshots s ON s.seq = stored_seq LEFT JOIN deposits d ON d.holder = a.holder""",
+)
+
+PORTFOLIO_VALUE_AT_RISK = statement(
+    ACCOUNTS,
+    QUOTES,
+    f"""closes AS (
+        SELECT symbol, {period_start("ts", 3600)} AS hour, last(price ORDER BY ts, seq) AS close FROM quotes
+        WHERE price > 0 GROUP BY ALL)""",
+    """moves AS (
+        SELECT symbol, hour, close::DOUBLE / lag(close::DOUBLE) OVER (PARTITION BY symbol ORDER BY hour) - 1 AS move
+        FROM closes)""",
+    "scenarios AS (SELECT DISTINCT hour FROM closes WHERE hour > (SELECT min(hour) FROM closes))",
+    "owners AS (SELECT holder FROM accounts UNION ALL SELECT NULL)",
+    """held AS (
+        SELECT unnest([holder, NULL]) AS holder, p.symbol, p.shares * last_close::DECIMAL(38,4) AS worth
+        FROM (SELECT holder, unnest(positions) AS p FROM accounts)
+        LEFT JOIN (SELECT symbol, arg_max(close, hour) AS last_close FROM closes GROUP BY symbol) c
+            ON c.symbol = p.symbol)""",
+    """losses AS (
+        SELECT o.holder, coalesce(sum(-worth::DOUBLE * move), 0) AS loss
+        FROM owners o CROSS JOIN scenarios s LEFT JOIN held h ON h.holder IS NOT DISTINCT FROM o.holder
+        LEFT JOIN moves m ON m.symbol = h.symbol AND m.hour = s.hour GROUP BY o.holder, s.hour)""",
+    """tails AS (
+        SELECT * FROM losses
+        QUALIFY row_number() OVER (PARTITION BY holder ORDER BY loss DESC)
+            <= (SELECT ceil(count(*) / 20) FROM scenarios))""",
+    """SELECT o.holder, coalesce(exposure, 0) AS exposure, coalesce(unquoted, 0) AS unquoted_positions,
+        value_at_risk, expected_shortfall
+    FROM owners o
+    LEFT JOIN (SELECT holder, sum(worth) AS exposure, count(*) - count(worth) AS unquoted FROM held GROUP BY holder) h
+        ON h.holder IS NOT DISTINCT FROM o.holder
+    LEFT JOIN (SELECT holder, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall FROM tails GROUP BY holder) t
+        ON t.holder IS NOT DISTINCT FROM o.holder""",
+)
+
 ACCOUNT_POSITIONS = statement(
     ACCOUNTS,
     f"""SELECT holder, position_no, p.symbol, p.company_name, p.instrument_type, p.price, p.shares::BIGINT AS shares,

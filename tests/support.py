@@ -122,3 +122,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Compute ``result`` and count the rows that its file scans produce."""
+    spark = result.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        (result := result.select("*")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
