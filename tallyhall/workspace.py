@@ -41,7 +41,7 @@ def output_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables ``stored`` within the block when it ends, so that an endless job doesn't pile them up."""
+    """Remove the intermediate results of the block when it ends, so that an endless job doesn't pile them up."""
     with folders.temporary(spark, f"{shared_folder(spark)}/tallyhall") as folder:
         outer = _scratch.set(folder)
         try:
@@ -53,7 +53,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return stored(rows) if _scratch.get() else rows.checkpoint()
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhall.sources import logs
 from tallyhall.sources.sinks import as_messages
 from tallyhall.streaming import views
 from tallyhall.workspace import output_folder, shared_folder
-from tests.support import assert_same_rows, opening, outcome, request, rows_of
+from tests.support import assert_same_rows, at, opening, outcome, request, rows_of
 
 
 def test_help_lists_every_job(capsys):

@@ -45,11 +45,11 @@ def test_a_thousand_holders_cost_the_same_in_a_store_ten_times_larger(spark, tmp
         finally:
             query.stop()
         states = [progress.stateOperators[0] for progress in query.recentProgress if progress.numInputRows]
-        assert states[-1].numRowsTotal == accounts and books.ACCOUNTS.name not in scanned
+        assert states[-1].numRowsTotal == accounts + 1 and books.ACCOUNTS.name not in scanned
         assert Journal(spark, f"{folder}/books").read(books.LEDGER).where("cash = 90").count() == 1000
         return sum(state.numRowsUpdated for state in states[1:])
 
-    # Each account is fetched once and replaced once.
+    # Each account is fetched once and replaced once; one more key tells how far the state has come.
     assert keys_touched(5_000) == keys_touched(50_000) == 2 * (1000 + 1)
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("tallyhall/scratch-*"))
 
