@@ -1,6 +1,7 @@
 """A Spark session with the settings these jobs are tuned for. Results don't depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +50,15 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+@contextmanager
+def passing_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``set_defaults`` for the length of a block, in which all the work that needs them has to be done."""
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)

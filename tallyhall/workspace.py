@@ -3,12 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.session import passing_defaults
 from tallyhall.sources import folders
 
 # Without this a cached result keeps every shuffle partition, and a small batch writes a file for each.
@@ -70,11 +71,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The cache is filled first, so that actions running at the same time don't each compute it.
     """
-    settings = rows.sparkSession.conf
-    with _SETTINGS_LOCK, ExitStack() as restore:
-        if settings.get(_COALESCE_CACHED, None) is None:
-            settings.set(_COALESCE_CACHED, "true")
-            restore.callback(settings.unset, _COALESCE_CACHED)
+    with _SETTINGS_LOCK, passing_defaults(rows.sparkSession, {_COALESCE_CACHED: "true"}):
         rows.persist()
     try:
         rows.selectExpr("1").write.format("noop").mode("append").save()
