@@ -7,8 +7,8 @@ bucket would give, but are found with far fewer alignments:
 2. Every member of a bucket is aligned with the bucket's leader. That joins up crowds of near copies.
 3. In buckets that still span several classes, a text is ruled out if the shingles that it shares
    with any other class cover too few of its words. That clears crowds with only a passage in common.
-4. The remaining strays meet the rest of their bucket in tiles, where the same test, pair by pair,
-   comes before any alignment.
+4. The remaining strays meet the rest of their bucket in tiles, where a count of shared words
+   comes before any alignment, and one text is aligned with many at once.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import summarize, unite
 from tallyhall.llm.corpus import KEY, TEXT, keyed_texts, with_results
-from tallyhall.llm.sequences import allowed_edits, labelled, order_sketch, shingles, within_edits
+from tallyhall.llm.sequences import allowed_edits, each_within_edits, labelled, order_sketch, shingles, within_edits
 from tallyhall.llm.task_side import cut_at, portions, prefer_small_batches, word_hashes
 from tallyhall.llm.tiles import deal_into_tiles, per_tile
 from tallyhall.relational.graphs import connected_components
@@ -102,21 +102,28 @@ class OrderMinHash:
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Enough links between the tile's classes to join all that hold a similar left and right text."""
         texts = [self._read(words) for words in tile["words"]]
-        lengths, sizes = np.array([(len(text.words), len(text.elements)) for text in texts]).T
-        starts, owners = sizes.cumsum() - sizes, np.repeat(np.arange(len(texts)), sizes)
-        codes, distinct = pd.factorize(np.concatenate([text.elements for text in texts]))
+        lengths = np.array([len(text.words) for text in texts])
+        starts = lengths.cumsum() - lengths
+        codes, distinct = pd.factorize(np.concatenate([labelled(shingles(text.words, 1)) for text in texts]))
         is_left, classes = tile["is_left"].to_numpy(), tile["component"].to_numpy().copy()
         links = []
         for one in np.flatnonzero(is_left):
             held = np.zeros(len(distinct), bool)
-            held[codes[starts[one] : starts[one] + sizes[one]]] = True
-            shared = np.flatnonzero(held[codes])
-            covers = self._covers(shared + self.shingle_words * owners[shared])
-            possible = ~is_left & self._is_anchored(np.bincount(owners[shared], covers, len(texts)), lengths)
-            for other in np.flatnonzero(possible):
-                if classes[one] != classes[other] and self._similar(texts[one], texts[other]):
-                    links.append(sorted(classes[[one, other]]))
-                    classes[classes == classes[other]] = classes[one]
+            held[codes[starts[one] : starts[one] + lengths[one]]] = True
+            longer = np.maximum(lengths, lengths[one])
+            limits = allowed_edits(longer, self.similarity)
+            spare = limits - (longer - np.add.reduceat(held[codes], starts, dtype=int))
+            waiting, turn = np.flatnonzero(~is_left & (spare >= 0)), 1
+            waiting = waiting[np.argsort(-spare[waiting])]
+            # The likeliest partners come first and in small turns, since one link settles a whole class.
+            while len(waiting := waiting[classes[waiting] != classes[one]]):
+                some, waiting, turn = waiting[:turn], waiting[turn:], 32 * turn
+                if len(some) > 1:
+                    some = some[each_within_edits(texts[one].words, [texts[at].words for at in some], limits[some])]
+                for other in some:
+                    if classes[one] != classes[other] and self._similar(texts[one], texts[other]):
+                        links.append(sorted(classes[[one, other]]))
+                        classes[classes == classes[other]] = classes[one]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["low", "high"])
 
     def _read(self, packed: pa.BinaryScalar) -> _Text:
@@ -129,15 +136,10 @@ class OrderMinHash:
         if np.ptp(lengths) > limit:
             return False
         _, *shared = np.intersect1d(one.elements, other.elements, assume_unique=True, return_indices=True)
-        covered = np.array([self._covers(np.sort(places)).sum() for places in shared])
-        return bool(self._is_anchored(covered, lengths).all()) and within_edits(one.words, other.words, limit)
-
-    def _covers(self, places: np.ndarray) -> np.ndarray:
-        """How many words each of the shingles at ascending ``places`` covers before the next takes over."""
-        return np.diff(places, append=places[-1:] + self.shingle_words).clip(max=self.shingle_words)
-
-    def _is_anchored(self, covered: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return lengths - covered <= allowed_edits(lengths, self.anchored)
+        width = self.shingle_words
+        covered = np.array([np.diff(np.sort(places), prepend=-width).clip(max=width).sum() for places in shared])
+        is_anchored = (lengths - covered <= allowed_edits(lengths, self.anchored)).all()
+        return bool(is_anchored) and within_edits(one.words, other.words, limit)
 
 
 def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:

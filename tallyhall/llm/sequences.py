@@ -1,5 +1,7 @@
 """One text's word shingles, their Order MinHash sketch, and the banded alignment of two such sequences."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 # The increment and the multipliers of the SplitMix64 generator.
@@ -79,6 +81,31 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     return False
 
 
+def each_within_edits(one: np.ndarray, others: Sequence[np.ndarray], limits: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many ``others``, none of which differs in length by more than its limit.
+
+    The bands of all their tables are filled together, row by row, which for pairs that fail is far
+    cheaper than taking them in turn. A table is given up once a whole row is beyond its limit.
+    """
+    reach = int(limits.max())
+    diagonals = np.arange(-reach, reach + 1, dtype=np.int32)[:, None]
+    columns = np.zeros((len(one) + 2 * reach, len(others)), one.dtype)
+    for number, other in enumerate(others):
+        columns[reach : reach + len(other), number] = other
+    costs, going = np.tile(np.where(diagonals < 0, reach + 1, diagonals), len(others)), np.arange(len(others))
+    for row, element in enumerate(one):
+        reached = costs + (columns[row : row + len(diagonals), going] != element)
+        np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
+        costs = np.minimum.accumulate(reached - diagonals) + diagonals
+        if row % 8 == 7:
+            hopeful = costs.min(axis=0) <= limits[going]
+            costs, going = costs[:, hopeful], going[hopeful]
+            if not len(going):
+                break
+    goals = np.array([len(other) for other in others]) - len(one) + reach
+    return np.isin(np.arange(len(others)), going[costs[goals[going], np.arange(len(going))] <= limits[going]])
+
+
 def _slid(one: np.ndarray, other: np.ndarray, band: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Advance each diagonal from its row while the elements match, looking further ahead each time."""
     ends = np.minimum(len(one), len(other) - band)

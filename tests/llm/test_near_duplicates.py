@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhall.llm import near_duplicates
 from tallyhall.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from tallyhall.llm.queries import text_classes
-from tallyhall.llm.sequences import labelled, order_sketch, within_edits
+from tallyhall.llm.sequences import each_within_edits, labelled, order_sketch, within_edits
 from tallyhall.settings import BROADCAST_BYTES
 from tests.llm.support import CLASHING, least_reachable, odd_documents, prose, words_of
 
@@ -72,6 +72,15 @@ def test_banded_alignment_equals_the_full_table(one, other, shared):
         assert within_edits(np.array(one), np.array(other), limit) == (distance <= limit)
 
 
+@settings(max_examples=300, deadline=None)
+@given(SYMBOLS, st.lists(st.tuples(SYMBOLS, st.integers(-9, 1)), min_size=1, max_size=6))
+def test_aligning_many_at_once_equals_the_full_tables(one, cases):
+    distances = np.array([edit_distance(one, other) for other, _ in cases])
+    limits = np.maximum(distances + [spare for _, spare in cases], [abs(len(one) - len(other)) for other, _ in cases])
+    found = each_within_edits(np.array(one), [np.array(other) for other, _ in cases], limits)
+    assert found.tolist() == (distances <= limits).tolist()
+
+
 def test_sketches_see_order_and_repeats_that_sets_do_not():
     multipliers = np.random.default_rng(0).integers(2**64, size=4000, dtype=np.uint64) | 1
     sequence = np.random.default_rng(1).integers(2**64, size=500, dtype=np.uint64)
