@@ -8,12 +8,12 @@ bucket would give, but are found with far fewer alignments:
 3. In buckets that still span several classes, a text is ruled out if the shingles that it shares
    with any other class cover too few of its words. That clears crowds with only a passage in common.
 4. The remaining strays meet the rest of their bucket in tiles, where a count of shared words
-   comes before any alignment, and one text is aligned with many at once.
+   comes before any alignment.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.expressions import summarize, unite
 from tallyhall.llm.corpus import KEY, TEXT, keyed_texts, with_results
-from tallyhall.llm.sequences import allowed_edits, each_within_edits, labelled, order_sketch, shingles, within_edits
+from tallyhall.llm.sequences import allowed_edits, labelled, order_sketch, shingles, within_edits
 from tallyhall.llm.task_side import cut_at, portions, prefer_small_batches, word_hashes
 from tallyhall.llm.tiles import deal_into_tiles, per_tile
 from tallyhall.relational.graphs import connected_components
@@ -37,11 +37,22 @@ _DIGEST = f"unhex(md5({TEXT}))"
 _FIRST_KEY = "min_by(key, struct(key.doc_id IS NULL, key))"
 
 
-class _Text(NamedTuple):
-    """The hashes of a text's words and of its occurrence-labelled shingles."""
+class _Text:
+    """The hashes of a text's ``words``, and what is worked out from them if a comparison gets that far."""
 
-    words: np.ndarray
-    elements: np.ndarray
+    def __init__(self, packed: pa.BinaryScalar, shingle_words: int):
+        self.words, self._width = np.frombuffer(packed.as_buffer(), np.uint32), shingle_words
+
+    @cached_property
+    def bag(self) -> np.ndarray:
+        """The occurrence-labelled words, in no particular order."""
+        rising = np.sort(self.words).astype(np.int64)
+        return (np.arange(len(rising)) - np.searchsorted(rising, rising)) << 32 | rising
+
+    @cached_property
+    def elements(self) -> np.ndarray:
+        """The occurrence-labelled shingles, in text order."""
+        return labelled(shingles(self.words, self._width))
 
 
 @dataclass(frozen=True)
@@ -67,10 +78,7 @@ class OrderMinHash:
 
     def buckets(self, text: Column) -> Column:
         """The signatures of ``text``; none if it has no word."""
-        multipliers = np.random.default_rng(self.seed).integers(2**64, size=self.sketches, dtype=np.uint64) | 1
-
-        def sketch(words: np.ndarray) -> np.ndarray:
-            return order_sketch(shingles(words, self.shingle_words), multipliers, self.minima).view(np.int64)
+        sketch = self._sketch
 
         @F.arrow_udf("array<bigint>")
         def order_minhash(texts: pa.Array) -> pa.Array:
@@ -100,46 +108,53 @@ class OrderMinHash:
         return banded_alignment(words, other_words)
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
-        """Enough links between the tile's classes to join all that hold a similar left and right text."""
+        """Enough links between the tile's classes to join all that hold a similar left and right text.
+
+        Two texts that share several buckets are compared only in the first.
+        """
         texts = [self._read(words) for words in tile["words"]]
         lengths = np.array([len(text.words) for text in texts])
         starts = lengths.cumsum() - lengths
-        codes, distinct = pd.factorize(np.concatenate([labelled(shingles(text.words, 1)) for text in texts]))
+        codes, distinct = pd.factorize(np.concatenate([text.bag for text in texts]))
         is_left, classes = tile["is_left"].to_numpy(), tile["component"].to_numpy().copy()
-        links = []
+        sketches = np.array([self._sketch(text.words) for text in texts])
+        earlier, links = sketches[:, : (sketches[0] == tile["bucket"][0].as_py()).argmax()], []
         for one in np.flatnonzero(is_left):
             held = np.zeros(len(distinct), bool)
             held[codes[starts[one] : starts[one] + lengths[one]]] = True
             longer = np.maximum(lengths, lengths[one])
             limits = allowed_edits(longer, self.similarity)
             spare = limits - (longer - np.add.reduceat(held[codes], starts, dtype=int))
-            waiting, turn = np.flatnonzero(~is_left & (spare >= 0)), 1
-            waiting = waiting[np.argsort(-spare[waiting])]
-            # The likeliest partners come first and in small turns, since one link settles a whole class.
-            while len(waiting := waiting[classes[waiting] != classes[one]]):
-                some, waiting, turn = waiting[:turn], waiting[turn:], 32 * turn
-                if len(some) > 1:
-                    some = some[each_within_edits(texts[one].words, [texts[at].words for at in some], limits[some])]
-                for other in some:
-                    if classes[one] != classes[other] and self._similar(texts[one], texts[other]):
-                        links.append(sorted(classes[[one, other]]))
-                        classes[classes == classes[other]] = classes[one]
+            waiting = np.flatnonzero(~is_left & (spare >= 0) & (earlier != earlier[one]).all(axis=1))
+            # The likeliest partners come first, since one link settles a whole class.
+            for other in waiting[np.argsort(-spare[waiting])]:
+                if classes[one] != classes[other] and self._similar(texts[one], texts[other]):
+                    links.append(sorted(classes[[one, other]]))
+                    classes[classes == classes[other]] = classes[one]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["low", "high"])
 
+    @cached_property
+    def _multipliers(self) -> np.ndarray:
+        return np.random.default_rng(self.seed).integers(2**64, size=self.sketches, dtype=np.uint64) | 1
+
+    def _sketch(self, words: np.ndarray) -> np.ndarray:
+        return order_sketch(shingles(words, self.shingle_words), self._multipliers, self.minima).view(np.int64)
+
     def _read(self, packed: pa.BinaryScalar) -> _Text:
-        words = np.frombuffer(packed.as_buffer(), np.uint32)
-        return _Text(words, labelled(shingles(words, self.shingle_words)))
+        return _Text(packed, self.shingle_words)
 
     def _similar(self, one: _Text, other: _Text) -> bool:
         lengths = np.array([len(one.words), len(other.words)])
         limit = allowed_edits(lengths.max(), self.similarity)
-        if np.ptp(lengths) > limit:
+        needed = lengths.max() - limit
+        if lengths.min() < needed or len(np.intersect1d(one.bag, other.bag, assume_unique=True)) < needed:
+            return False
+        if not within_edits(one.words, other.words, limit):
             return False
         _, *shared = np.intersect1d(one.elements, other.elements, assume_unique=True, return_indices=True)
         width = self.shingle_words
         covered = np.array([np.diff(np.sort(places), prepend=-width).clip(max=width).sum() for places in shared])
-        is_anchored = (lengths - covered <= allowed_edits(lengths, self.anchored)).all()
-        return bool(is_anchored) and within_edits(one.words, other.words, limit)
+        return bool((lengths - covered <= allowed_edits(lengths, self.anchored)).all())
 
 
 def near_duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:

@@ -1,7 +1,5 @@
 """One text's word shingles, their Order MinHash sketch, and the banded alignment of two such sequences."""
 
-from collections.abc import Sequence
-
 import numpy as np
 
 # The increment and the multipliers of the SplitMix64 generator.
@@ -10,6 +8,9 @@ _GOLDEN, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B
 # The most numbers in a working array.
 _CELLS = 2**20
 
+# The bit masks of a sequence's elements grow with the square of its length.
+_LONGEST_BY_BITS = 8192
+
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` word hashes. Fewer words, but not none, are one shingle."""
@@ -59,8 +60,9 @@ def allowed_edits(length: int | np.ndarray, similarity: float) -> np.ndarray:
 def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn ``one`` into ``other``.
 
-    For each number of edits it keeps how far every diagonal of the alignment has come (Ukkonen,
-    1985), within the band from which the end can still be reached. Close sequences finish early.
+    Only the band from which the end can still be reached is looked at, a whole column at a time in
+    the bits of an integer (Myers, 1999; Hyyrö, 2003). For very long sequences it instead keeps how
+    far every diagonal has come with each number of edits (Ukkonen, 1985). Both ways are exact.
     """
     one, other = sorted((one, other), key=len)
     goal = len(other) - len(one)
@@ -68,6 +70,8 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
         return False
     if goal + np.count_nonzero(one != other[: len(one)]) <= limit:
         return True
+    if len(other) <= _LONGEST_BY_BITS:
+        return _within_by_bits(one.tolist(), other.tolist(), int(limit))
     centre = limit + 1
     furthest = np.full(2 * centre + 1, -len(other) - limit - 2)
     furthest[centre] = -1
@@ -81,29 +85,25 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     return False
 
 
-def each_within_edits(one: np.ndarray, others: Sequence[np.ndarray], limits: np.ndarray) -> np.ndarray:
-    """``within_edits`` for many ``others``, none of which differs in length by more than its limit.
-
-    The bands of all their tables are filled together, row by row, which for pairs that fail is far
-    cheaper than taking them in turn. A table is given up once a whole row is beyond its limit.
-    """
-    reach = int(limits.max())
-    diagonals = np.arange(-reach, reach + 1, dtype=np.int32)[:, None]
-    columns = np.zeros((len(one) + 2 * reach, len(others)), one.dtype)
-    for number, other in enumerate(others):
-        columns[reach : reach + len(other), number] = other
-    costs, going = np.tile(np.where(diagonals < 0, reach + 1, diagonals), len(others)), np.arange(len(others))
-    for row, element in enumerate(one):
-        reached = costs + (columns[row : row + len(diagonals), going] != element)
-        np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-        costs = np.minimum.accumulate(reached - diagonals) + diagonals
-        if row % 8 == 7:
-            hopeful = costs.min(axis=0) <= limits[going]
-            costs, going = costs[:, hopeful], going[hopeful]
-            if not len(going):
-                break
-    goals = np.array([len(other) for other in others]) - len(one) + reach
-    return np.isin(np.arange(len(others)), going[costs[goals[going], np.arange(len(going))] <= limits[going]])
+def _within_by_bits(shorter: list[int], longer: list[int], limit: int) -> bool:
+    """A column of the band is two integers: the rows at which its cost ``rises`` and those at which it ``falls``."""
+    cost = len(longer) - len(shorter)
+    margin = (limit - cost) // 2
+    band, goal = (1 << cost + 2 * margin + 1) - 1, 1 << cost + margin
+    rows = dict.fromkeys(shorter, 0)
+    for row, element in enumerate(longer, margin):
+        if element in rows:
+            rows[element] |= 1 << row
+    falls = (1 << margin) - 1
+    rises = band ^ falls
+    for column, element in enumerate(shorter):
+        matches = rows[element] >> column & band
+        level = (((matches & rises) + rises) ^ rises | matches | falls) & band
+        if not level & goal and (cost := cost + 1) > limit:
+            return False
+        grows, below = falls | band ^ (level | rises), level >> 1
+        rises, falls = rises & level | band ^ (below | grows), below & grows
+    return True
 
 
 def _slid(one: np.ndarray, other: np.ndarray, band: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from functools import cache
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,10 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhall.llm import near_duplicates
+from tallyhall.llm import near_duplicates, sequences
 from tallyhall.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from tallyhall.llm.queries import text_classes
-from tallyhall.llm.sequences import each_within_edits, labelled, order_sketch, within_edits
+from tallyhall.llm.sequences import labelled, order_sketch, within_edits
 from tallyhall.settings import BROADCAST_BYTES
 from tests.llm.support import CLASHING, least_reachable, odd_documents, prose, words_of
 
@@ -69,16 +70,9 @@ def test_banded_alignment_equals_the_full_table(one, other, shared):
     one, other = one + list(range(shared)) + other[:3], other + list(range(shared)) + one[:2]
     distance = edit_distance(one, other)
     for limit in {0, max(distance - 1, 0), distance, distance + 3}:
-        assert within_edits(np.array(one), np.array(other), limit) == (distance <= limit)
-
-
-@settings(max_examples=300, deadline=None)
-@given(SYMBOLS, st.lists(st.tuples(SYMBOLS, st.integers(-9, 1)), min_size=1, max_size=6))
-def test_aligning_many_at_once_equals_the_full_tables(one, cases):
-    distances = np.array([edit_distance(one, other) for other, _ in cases])
-    limits = np.maximum(distances + [spare for _, spare in cases], [abs(len(one) - len(other)) for other, _ in cases])
-    found = each_within_edits(np.array(one), [np.array(other) for other, _ in cases], limits)
-    assert found.tolist() == (distances <= limits).tolist()
+        for longest_by_bits in (0, 1000):
+            with patch.object(sequences, "_LONGEST_BY_BITS", longest_by_bits):
+                assert within_edits(np.array(one), np.array(other), limit) == (distance <= limit)
 
 
 def test_sketches_see_order_and_repeats_that_sets_do_not():
