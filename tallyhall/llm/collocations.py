@@ -4,8 +4,8 @@ Cutting a phrase that occurs ``a`` times into parts that occur ``l`` and ``r`` t
 ``a * a / (l * r)``, and the weakest cut counts. No part is rarer than the phrase, so whatever grows
 from a prefix scores at most the prefix's count over that of its first word. That is its bound.
 
-A single word has the highest bound there is, so all frequent words grow into pairs at once. The
-pairs are the frontier, which is opened from the highest bounds down to a level, in one pass over
+A single word has the highest bound there is, so all words grow into pairs at once. The
+frequent pairs are the frontier, which is opened from the highest bounds down to a level, in one pass over
 the corpus for all languages. Everything that scores that level or more is then known. A language is
 settled once enough of those phrases survive; otherwise its level drops for another pass.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tallyhall.functions.expressions import summarize, unite
 from tallyhall.llm.corpus import TEXT
 from tallyhall.llm.language import UNDETERMINED
-from tallyhall.llm.phrase_counts import Sieve, Words, count_phrases
+from tallyhall.llm.phrase_counts import PhraseCounter, Sieve, Words
 from tallyhall.llm.task_side import ship
 from tallyhall.relational.joins import lookup_table, parallelism
 from tallyhall.session import SPLIT_HOT_KEYS, set_defaults
@@ -50,11 +50,12 @@ def mine_collocations(
     spark = documents.sparkSession
     set_defaults(spark, SPLIT_HOT_KEYS)
     texts = documents.selectExpr(f"coalesce(string(lang), '{UNDETERMINED}') AS lang", f"{TEXT} AS text")
-    frequent = f"count >= {min_count}"
+    counter = PhraseCounter(texts)
 
-    all_words = stored(count_phrases(texts, 1))
-    words = all_words.where(frequent)
-    pairs = stored(_scored_pairs(_grown_words(texts, words).where(frequent), words))
+    counted = stored(counter.count({1: 1, 2: min_count}))
+    all_words, pairs = (counted.where(f"length = {length}").drop("length") for length in (1, 2))
+    words = all_words.where(f"count >= {min_count}")
+    pairs = stored(_scored_pairs(pairs, words))
     frequent_pairs = ship(spark, Sieve(pairs, 2))
 
     # Every pair whose bound is at or above its language's level has been opened.
@@ -64,7 +65,7 @@ def mine_collocations(
     while True:
         leveled = pairs.join(lookup_table(levels), "lang")
         frontier = leveled.where("bound >= level AND bound < previous")
-        grown = _grown_pairs(texts, frontier, frequent_pairs).where(frequent)
+        grown = _grown_pairs(counter, frontier, frequent_pairs, min_count)
         triples.append(stored(_scored_triples(grown, pairs, words)))
         known = unite(*triples).dropDuplicates(["lang", "phrase"])
         survivors = stored(unite(known, _not_nested(leveled.where("score >= level"), known, nested_percent)))
@@ -85,23 +86,12 @@ def scaled_quotient(numerators: tuple[str, ...], denominators: tuple[str, ...])
     return f"(({FULL_SCORE}BD * {above}) DIV ({below}))"
 
 
-def _grown_words(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """The counts of all pairs of ``words``."""
-    sieve = ship(texts.sparkSession, Sieve(words, 1))
-
-    def chosen(own: Words, places: np.ndarray) -> np.ndarray:
-        passed = sieve().passes(own.hashes(own.places(1), 1))
-        return places[passed[places] & passed[places + 1]]
-
-    return count_phrases(texts, 2, chosen)
-
-
-def _grown_pairs(texts: DataFrame, frontier: DataFrame, frequent: Callable[[], Sieve]) -> DataFrame:
+def _grown_pairs(counter: PhraseCounter, frontier: DataFrame, frequent: Callable[[], Sieve], least: int) -> DataFrame:
     """The counts of the triples that hold a pair of the ``frontier`` and no rare one.
 
     The bounds ask only for those that begin with it. Those that end with it tell whether it is nested.
     """
-    opened = ship(texts.sparkSession, Sieve(frontier, 2))
+    opened = ship(frontier.sparkSession, Sieve(frontier, 2))
 
     def chosen(own: Words, places: np.ndarray) -> np.ndarray:
         hashes = own.hashes(own.places(1)[:-1], 2)
@@ -109,15 +99,14 @@ def _grown_pairs(texts: DataFrame, frontier: DataFrame, frequent: Callable[[], S
         places = places[is_open[places] | is_open[places + 1]]
         return places[frequent().passes(hashes[places]) & frequent().passes(hashes[places + 1])]
 
-    unsettled = texts.join(lookup_table(frontier.select("lang").distinct()), "lang", "left_semi")
-    return count_phrases(unsettled, 3, chosen)
+    return counter.count({3: least}, chosen, lookup_table(frontier.select("lang").distinct()))
 
 
 def _with_part(phrases: DataFrame, parts: DataFrame, words: int, name: str) -> DataFrame:
     """Add as ``name`` the count of each phrase's first ``words``, or its last ones if that is negative."""
     counts = parts.selectExpr("lang", "phrase AS part", f"count AS {name}")
     cut = phrases.selectExpr("*", f"substring_index(phrase, ' ', {words}) AS part")
-    return cut.join(lookup_table(counts), ["lang", "part"]).drop("part")
+    return cut.join(counts.hint("merge"), ["lang", "part"]).drop("part")
 
 
 def _score(left: str, right: str) -> str:
@@ -145,8 +134,12 @@ def _not_nested(pairs: DataFrame, triples: DataFrame, percent: int) -> DataFrame
 
 
 def _score_at(phrases: DataFrame, rank: int) -> DataFrame:
-    """Each language's ``score`` at ``rank``, 0 if it has fewer phrases. The window holds a row per distinct score."""
-    histogram = summarize(phrases, ["lang", "score"], "count(*) AS phrases")
+    """Each language's ``score`` at ``rank``, 0 if it has fewer phrases.
+
+    Like all levels it is rounded down to two digits, so a language's window holds under 500 rows.
+    """
+    rounded = "bigint(rpad(left(score, 2), length(score), '0')) AS score"
+    histogram = summarize(phrases, ["lang", rounded], "count(*) AS phrases")
     ranked = histogram.selectExpr("*", "sum(phrases) OVER (PARTITION BY lang ORDER BY score DESC) AS reached")
     return summarize(ranked, ["lang"], f"max(IF(reached >= {rank}, score, 0)) AS score")
 

@@ -16,7 +16,7 @@ KEY = f"named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64({TEXT}))"
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``benchmark`` or ``embeddings`` in the folder ``tables``."""
+    """Scan ``documents``, ``labels``, ``benchmark``, ``embeddings`` or ``conversations`` in the folder ``tables``."""
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

@@ -2,12 +2,12 @@
 
 A text is cut into pieces at punctuation and line ends, and those into words at spaces and tabs. A
 phrase is a run of words within one piece, joined by spaces, with A-Z read as a-z.
-"""
 
-from __future__ import annotations
+Most phrases are rare, so adding them up before the shuffle leaves nearly a row for every word of the
+corpus. They are therefore dealt into lots by their hash, and a lot's phrases travel together as one row.
+"""
 
-from collections.abc import Callable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import summarize
 from tallyhall.llm.sequences import scrambled
-from tallyhall.llm.task_side import PORTION_BYTES, flat_bytes, lower_case_runs, portions, prefer_small_batches
+from tallyhall.llm.task_side import cut_at, flat_bytes, lower_case_runs, portions, prefer_small_batches
+from tallyhall.relational.joins import parallelism
 
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
 
+# There is a lot for this many bytes of text, which bounds the phrases that a task adds up at once.
+_LOT_BYTES = 8 * 1024 * 1024
+
 # A sieve has a 64-bit cell for this many phrases, up to a size of 16 MB.
 _PHRASES_PER_CELL = 3
 _MOST_CELLS = 2**21
@@ -37,6 +41,8 @@ class Words:
         self.language = language
         self._forms = words.dictionary.cast(pa.binary())
         self._codes = words.indices.to_numpy()
+        hashes = map(xxhash.xxh3_64_intdigest, self._forms.to_numpy(zero_copy_only=False))
+        self._hashes = np.fromiter(hashes, np.uint64, len(self._forms))[self._codes]
         breaks = np.zeros(len(starts) + 1, np.int32)
         breaks[np.searchsorted(starts, np.append(offsets, np.flatnonzero(_ENDS_PIECE[data])))] = 1
         self._pieces = breaks[:-1].cumsum(dtype=np.int32)
@@ -48,27 +54,32 @@ class Words:
 
     def hashes(self, places: np.ndarray, length: int) -> np.ndarray:
         """A hash of the language and the phrase at each of ``places``, the same in every task."""
-        hashes = np.uint64(xxhash.xxh3_64_intdigest(self.language.encode()))
-        for step in range(length):
-            hashes = scrambled(self._form_hashes[self._codes[places + step]] + hashes)
-        return hashes
+        weighted = (self._hashes[step:][places] * (2 * step + 1) for step in range(length))
+        return scrambled(sum(weighted, np.uint64(xxhash.xxh3_64_intdigest(self.language.encode()))))
 
-    def counts(self, places: np.ndarray, length: int) -> pa.RecordBatch:
-        """How often each phrase stands at ``places``."""
+    def packs(self, places: np.ndarray, length: int, lots: int) -> pa.RecordBatch:
+        """Per ``lot`` the distinct ``phrases`` at ``places``, each followed by a line feed, and their ``counts``."""
         numbers = self._codes[places].astype(np.int64)
         for step in range(1, length):
-            numbers, _ = pd.factorize(numbers << 32 | self._codes[places + step])
+            numbers, _ = pd.factorize(numbers * len(self._forms) + self._codes[step:][places])
         counts = np.bincount(numbers)
         examples = np.zeros_like(counts)
         examples[numbers] = places
         examples, counts = examples[counts > 0], counts[counts > 0]
-        parts = (self._forms.take(self._codes[examples + step]) for step in range(length))
-        phrases = pc.binary_join_element_wise(*parts, b" ").view(pa.string())
-        return pa.record_batch({"lang": pa.repeat(self.language, len(counts)), "phrase": phrases, "count": counts})
-
-    @cached_property
-    def _form_hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self._forms.to_numpy(zero_copy_only=False)), np.uint64)
+        dealt = (self.hashes(examples, length) >> 32) * lots >> 32
+        order = dealt.astype(np.min_scalar_type(lots)).argsort(kind="stable")
+        dealt, examples = dealt[order].view(np.int64), examples[order]
+        bounds = np.flatnonzero(np.diff(dealt, prepend=-1, append=lots))
+        parts = (self._forms.take(self._codes[step:][examples]) for step in range(length))
+        data, offsets = flat_bytes(pc.binary_join_element_wise(pc.binary_join_element_wise(*parts, b" "), b"", b"\n"))
+        columns = {
+            "lang": pa.repeat(self.language, len(bounds) - 1),
+            "length": pa.repeat(length, len(bounds) - 1),
+            "lot": dealt[bounds[:-1]],
+            "phrases": cut_at(data, offsets[bounds]).cast(pa.binary()),
+            "counts": cut_at(counts[order].astype(np.uint32), 4 * bounds).cast(pa.binary()),
+        }
+        return pa.record_batch(columns)
 
 
 class Sieve:
@@ -97,28 +108,66 @@ class Sieve:
         return self._cells[cells] & bits == bits
 
 
-def count_phrases(
-    texts: DataFrame, length: int, chosen: Callable[[Words, np.ndarray], np.ndarray] = lambda _, places: places
-) -> DataFrame:
-    """``lang``, ``phrase`` and ``count`` of the phrases of ``length`` words in the rows ``lang`` and ``text``.
+class PhraseCounter:
+    """Counts phrases in rows of ``lang`` and ``text``, with one pass over them and one shuffle each time."""
 
-    ``chosen`` narrows down the places to count. Tasks add up their own counts before the shuffle.
-    """
+    def __init__(self, texts: DataFrame):
+        prefer_small_batches(texts.sparkSession)
+        self._texts, self._tasks = texts, parallelism(texts.sparkSession)
+        (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+        self._lots = max(size // _LOT_BYTES, self._tasks)
+
+    def count(
+        self,
+        least: Mapping[int, int],
+        chosen: Callable[[Words, np.ndarray], np.ndarray] = lambda _, places: places,
+        languages: DataFrame | None = None,
+    ) -> DataFrame:
+        """``lang``, ``length``, ``phrase`` and ``count`` of the phrases that have the ``least`` count for their length.
+
+        ``chosen`` narrows down the places to count, and ``languages`` the texts.
+        """
+        lots, lot = self._lots, ("lang", "length", "lot")
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for words in _words(batches):
+                yield from (words.packs(chosen(words, words.places(length)), length, lots) for length in least)
+
+        def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            phrases, counts = _totals(batches)
+            kept = counts >= least[key[1].as_py()]
+            columns = [*(pa.repeat(part, kept.sum()) for part in key[:2]), phrases.filter(kept).view(pa.string())]
+            yield pa.record_batch([*columns, counts[kept]], [*lot[:2], "phrase", "count"])
+
+        texts = self._texts if languages is None else self._texts.join(languages, "lang", "left_semi")
+        packs = texts.mapInArrow(pack, "lang string, length bigint, lot bigint, phrases binary, counts binary")
+        dealt = packs.repartition(self._tasks, *lot).groupBy(*lot)
+        return dealt.applyInArrow(add_up, "lang string, length bigint, phrase string, count bigint")
+
+
+def _totals(packs: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct phrases of one lot and their counts. A very common phrase comes in every pack, and is folded early."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _words(batches):
-            yield words.counts(chosen(words, words.places(length)), length)
+    def folded() -> tuple[pa.Array, np.ndarray]:
+        coded = pa.concat_arrays([phrases for phrases, _ in parts]).dictionary_encode()
+        sums = np.zeros(len(coded.dictionary), np.int64)
+        np.add.at(sums, coded.indices.to_numpy(), np.concatenate([counts for _, counts in parts], dtype=np.int64))
+        return coded.dictionary, sums
 
-    prefer_small_batches(texts.sparkSession)
-    counted = texts.mapInArrow(count, "lang string, phrase string, count bigint")
-    return summarize(counted, ["lang", "phrase"], "sum(count) AS count")
+    parts = []
+    for batch in packs:
+        lines = pc.split_pattern(pc.binary_slice(batch["phrases"], 0, -1), b"\n").flatten()
+        parts.append((lines, flat_bytes(batch["counts"])[0].view(np.uint32)))
+        if sum(phrases.nbytes for phrases, _ in parts[1:]) > 2 * _LOT_BYTES:
+            parts = [folded()]
+    return folded()
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for portion in portions(texts, 2 * PORTION_BYTES):
+            for portion in portions(texts):
                 yield Words(language.as_py(), texts[portion])
 
 

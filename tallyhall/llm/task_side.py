@@ -23,14 +23,16 @@ PORTION_BYTES = 2 * 1024 * 1024
 LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 
+# Spark's own batch sizes suit short rows.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, read and hand Python few texts at a time; the defaults suit short rows."""
-    sizes = {
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES),
-        "spark.sql.parquet.columnarReaderBatchSize": "512",
-    }
-    set_defaults(spark, sizes)
+    """Unless the session says otherwise, read and hand Python few texts at a time."""
+    set_defaults(spark, SMALL_BATCHES)
 
 
 def _release_memory() -> None:
@@ -68,10 +70,10 @@ def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of at most ``size`` bytes and one more text."""
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each of at most ``PORTION_BYTES`` and one more text."""
     _, offsets = flat_bytes(texts)
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // PORTION_BYTES)) + 1
     yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
     _release_memory()
 

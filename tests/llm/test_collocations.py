@@ -55,9 +55,9 @@ def frontiers(monkeypatch):
     """The pairs that each pass opened."""
     opened, grow = [], collocations._grown_pairs
 
-    def noting(texts, frontier, frequent):
+    def noting(counter, frontier, *others):
         opened.append({row.phrase for row in frontier.collect()})
-        return grow(texts, frontier, frequent)
+        return grow(counter, frontier, *others)
 
     monkeypatch.setattr(collocations, "_grown_pairs", noting)
     return opened
@@ -68,7 +68,8 @@ def test_equals_brute_force_with_odd_rows(table, options):
     assert mined(table(ROWS, also=["phrase", "count", "score"]), **options) == brute_force(ROWS, **options)
 
 
-def test_a_full_sieve_changes_nothing(table, monkeypatch):
+def test_a_full_sieve_and_tiny_lots_change_nothing(table, monkeypatch):
+    monkeypatch.setattr(phrase_counts, "_LOT_BYTES", 2000)
     monkeypatch.setattr(phrase_counts, "_MOST_CELLS", 1)
     assert mined(table(ROWS), top=5) == brute_force(ROWS, top=5)
 
