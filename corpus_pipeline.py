@@ -14,6 +14,8 @@ from tallyhall.llm.decontamination import find_contamination
 from tallyhall.llm.language import fit_languages, identify_languages
 from tallyhall.llm.near_duplicates import drop_near_duplicates
 from tallyhall.llm.queries import checksummed_pieces
+from tallyhall.llm.task_side import SMALL_BATCHES
+from tallyhall.session import passing_defaults
 from tallyhall.workspace import output_folder
 
 # A document stays if one language is at least as likely as all others together.
@@ -73,9 +75,10 @@ def run(spark: SparkSession, sf_dir: str, *, out: str | None = None) -> DataFram
     """Apply the stages to the table ``documents``, writing each result to the new table ``out/STAGE``."""
     out = output_folder(spark, "corpus", out)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
-        docs = spark.read.parquet(f"{out}/{name}")
+    with passing_defaults(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
+            docs = spark.read.parquet(f"{out}/{name}")
     return docs
 
 
