@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import STAGES, keep_known_languages, mask_secrets, pack, run
+from tallyhall.llm.task_side import SMALL_BATCHES
 from tests.llm.support import ids_of, odd_documents, prose
 from tests.support import assert_same_rows
 from tests.test_recovery import lose_executor_data
@@ -87,5 +88,6 @@ def test_without_any_language_every_text_with_a_letter_stays(spark, table):
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
-def test_no_documents_give_no_pieces(spark, corpus):
-    assert run(spark, corpus()).collect() == []
+def test_no_documents_give_no_pieces_and_the_session_keeps_its_batch_sizes(plain_session, corpus):
+    assert run(plain_session, corpus()).collect() == []
+    assert not any(plain_session.conf.get(key, None) for key in SMALL_BATCHES)
