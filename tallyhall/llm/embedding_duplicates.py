@@ -1,8 +1,9 @@
 """Classes of near-duplicate embeddings, found through an inverted multi-index and verified exactly.
 
-Every distinct vector lives in its nearest cell and visits its nearest few. A task compares a cell's
-residents with its visitors and returns only link counts and a spanning forest, so the pairs within
-a crowd of near copies are never shuffled. Crowded cells are split into tiles.
+Every distinct vector lives in its nearest cell and visits its nearest few, at first only as a 16-byte
+code. The whole vector follows to just those cells in which its code has met a like one. There a task
+compares residents with visitors and returns only link counts and a spanning forest, so the pairs
+within a crowd of near copies are never shuffled. Crowded cells are split into tiles.
 """
 
 import logging
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 from tallyhall.functions.expressions import summarize, unite
 from tallyhall.llm.corpus import with_results
 from tallyhall.llm.multi_index import MultiIndex, blocks, unit_vectors
+from tallyhall.llm.sign_codes import SignCodes
 from tallyhall.llm.task_side import ship
 from tallyhall.llm.tiles import deal_into_tiles, per_tile
 from tallyhall.relational.graphs import connected_components, least_linked
-from tallyhall.relational.joins import lookup_table
+from tallyhall.relational.joins import lookup_table, parallelism
 from tallyhall.workspace import stored
 
 _LOG = logging.getLogger(__name__)
@@ -34,6 +36,9 @@ _KEY = f"IF({_COMPARABLE}, named_struct('high', xxhash64(embedding), 'low', xxha
 
 _FINDINGS = "node bigint, links bigint, joined_to bigint"
 
+# A tile holds this many times more codes than it would vectors.
+_CODES_PER_VECTOR = 128
+
 
 @dataclass(frozen=True)
 class Search:
@@ -67,15 +72,18 @@ def embedding_classes(embeddings: DataFrame, search: Search = Search()) -> DataF
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths. Equal vectors are always linked, and every row is a vector
     of its own, also one that repeats an id. A null id names a component only if it has no other.
-    Every row stays, and columns with the three names are replaced.
+    Every row stays, an empty table gives none, and columns with the three names are replaced.
     """
     comparable = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding", f"{_KEY} AS key")
     copies = ["any_value(embedding) AS embedding", "count(*) AS copies", "min(vec_id) AS least_id"]
     distinct = summarize(comparable, ["key"], *copies).where("key IS NOT NULL")
     vectors = stored(distinct.selectExpr("*", "size(embedding) AS dimensions", "monotonically_increasing_id() AS node"))
 
-    findings = [embeddings.sparkSession.createDataFrame([], _FINDINGS).limit(0)]
-    for dimensions, count in vectors.groupBy("dimensions").count().where("count > 1").collect():
+    # Lengths whose vectors fit one tile need no index, so any number of odd lengths is dealt with in one job.
+    indexed = dict(vectors.groupBy("dimensions").count().where(f"count > {search.tile_rows}").collect())
+    few = vectors.where(~F.col("dimensions").isin(*indexed)).withColumn("cells", F.array("dimensions"))
+    findings = [_compare(few.select("node", "copies", "embedding", "cells"), 1, search)]
+    for dimensions, count in indexed.items():
         alike = vectors.where(f"dimensions = {dimensions}").select("node", "copies", "embedding")
         findings.append(_compare_neighbours(alike, dimensions, tune_index(alike, dimensions, count, search), search))
     findings = stored(unite(*findings))
@@ -149,25 +157,43 @@ def _visits_to_neighbours(vectors: DataFrame, index: MultiIndex, queries: np.nda
 
 
 def _compare_neighbours(vectors: DataFrame, dimensions: int, tuned: TunedIndex, search: Search) -> DataFrame:
-    """Neighbouring cell numbers are one bucket, so that a vector travels once to visit several of them."""
-    shipped, visits = ship(vectors.sparkSession, tuned.index), tuned.visits
-    span = max(search.tile_rows // search.cell_rows // 2, 1)
+    spark, visits = vectors.sparkSession, tuned.visits
+    shipped = ship(spark, (tuned.index, SignCodes(dimensions, search.threshold, search.seed)))
+
+    @F.arrow_udf("cells array<int>, code binary")
+    def cells_and_code(embeddings: pa.Array) -> pa.Array:
+        (index, codes), units = shipped(), unit_vectors(embeddings, dimensions)
+        cells = pa.ListArray.from_arrays(np.arange(len(units) + 1) * visits, index.nearest_cells(units, visits).ravel())
+        return pa.StructArray.from_arrays([cells, codes.of(units)], ["cells", "code"])
+
+    placed = stored(vectors.select("node", cells_and_code("embedding").alias("place")).select("node", "place.*"))
+    code_rows = _CODES_PER_VECTOR * search.tile_rows
+    span = max(min(code_rows // search.cell_rows // 2, math.ceil(tuned.index.side**2 / parallelism(spark))), 1)
+    own_cells = f"IF(is_left, filter(cells, cell -> cell DIV {span} = bucket), slice(cells, 1, 1))"
+    codes = _in_tiles(placed, span, code_rows).withColumn("cells", F.expr(own_cells))
+    met = per_tile(codes, lambda tile: shipped()[1].promising_cells(tile), "node bigint, cell int")
+
+    promising = summarize(met, ["node"], "collect_set(cell) AS promising").join(placed, "node")
+    kept = "transform(cells, (cell, turn) -> IF(turn = 0 OR array_contains(promising, cell), cell, -1)) AS cells"
+    suspects = stored(vectors.join(lookup_table(promising.selectExpr("node", kept)), "node"))
+    return _compare(suspects, max(search.tile_rows // search.cell_rows // 2, 1), search)
+
+
+def _compare(placed: DataFrame, span: int, search: Search) -> DataFrame:
+    tiled = _in_tiles(placed, span, search.tile_rows)
+    return per_tile(tiled, lambda tile: _compare_tile(tile, search.threshold), _FINDINGS)
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        cells = shipped().nearest_cells(unit_vectors(embeddings, dimensions), visits)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * visits, cells.ravel())
 
-    placed = stored(vectors.withColumn("cells", nearest_cells("embedding")))
-    visited = f"explode(array_distinct(transform(cells, cell -> cell DIV {span}))) AS bucket"
+def _in_tiles(placed: DataFrame, span: int, tile_rows: int) -> DataFrame:
+    """A bucket is ``span`` neighbouring cell numbers, so that a row travels once to visit several of its ``cells``."""
+    visited = f"explode(array_distinct(transform(array_remove(cells, -1), cell -> cell DIV {span}))) AS bucket"
     visitors = placed.selectExpr("*", "true AS is_left", visited)
     residents = placed.selectExpr("*", "false AS is_left", f"cells[0] DIV {span} AS bucket")
-    tiled = deal_into_tiles(unite(visitors, residents), "1", 8 * search.tile_rows, search.tile_rows)
-    return per_tile(tiled, lambda tile: _compare_tile(tile, dimensions, search.threshold), _FINDINGS)
+    return deal_into_tiles(unite(visitors, residents), "1", 8 * tile_rows, tile_rows)
 
 
-def _compare_tile(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
-    vectors = unit_vectors(tile["embedding"], dimensions)
+def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    vectors = unit_vectors(tile["embedding"], len(tile["embedding"][0]))
     nodes, copies, is_visitor = (tile[name].to_numpy() for name in ("node", "copies", "is_left"))
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     homes, links, labels = cells[:, 0], np.zeros(len(nodes), np.int64), np.arange(len(nodes))

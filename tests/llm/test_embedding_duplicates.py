@@ -4,9 +4,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyhall.llm import embedding_duplicates
 from tallyhall.llm.embedding_duplicates import Search, embedding_classes, tune_index
 from tallyhall.llm.multi_index import MultiIndex
 from tallyhall.llm.queries import embedding_components
+from tallyhall.llm.tiles import per_tile
 from tests.llm.support import CLASHING, least_reachable
 
 
@@ -77,5 +79,29 @@ def test_odd_vectors_link_with_nothing_and_odd_ids_are_carried(table):
     assert verdicts == Counter((row[0], *verdict) for row, verdict in cases)
 
 
+def test_only_vectors_with_a_likely_partner_are_shuffled_whole(embeddings, monkeypatch):
+    vectors, whole = np.vstack([noisy_copies(5000, 1, 0), noisy_copies(50, 2, 0.05, seed=1)]), []
+
+    def counting(tiled, *arguments):
+        if "embedding" in tiled.columns:
+            whole.append(tiled.count())
+        return per_tile(tiled, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "per_tile", counting)
+    assert embedding_classes(embeddings(vectors), Search(cell_rows=8)).where("NOT kept").count() == 50
+    assert 200 <= sum(whole) < len(vectors) / 2
+
+
+def test_the_query_equals_brute_force_and_links_at_exactly_the_threshold(spark, corpus):
+    edge = np.zeros((2, 33))
+    edge[0, 0], edge[1, :5] = 1, [19, 6, 1, 1, 1]
+    vectors = np.vstack([edge, noisy_copies(40, 3, 0.2)])
+    links = true_links(vectors)
+    components = least_reachable(len(vectors), zip(*np.nonzero(links)))
+    result = embedding_components(spark, corpus(embeddings=list(enumerate(vectors.tolist())))).collect()
+    assert links[0, 1]
+    assert sorted(result) == [(n, links[n].sum(), least, n == least) for n, least in enumerate(components)]
+
+
 def test_no_vectors_give_no_rows(spark, corpus):
     assert embedding_components(spark, corpus()).collect() == []
