@@ -146,7 +146,7 @@ class PhraseCounter:
 
 
 def _totals(packs: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
-    """The distinct phrases of one lot and their counts. A very common phrase comes in every pack, and is folded early."""
+    """The distinct phrases of one lot and their counts. Common ones come in every pack, and are folded early."""
 
     def folded() -> tuple[pa.Array, np.ndarray]:
         coded = pa.concat_arrays([phrases for phrases, _ in parts]).dictionary_encode()

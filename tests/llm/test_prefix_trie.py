@@ -51,7 +51,7 @@ def test_equals_the_plain_trie_however_it_is_cut(table, stretch_turns):
 
 def test_long_conversations_part_deep_down(table):
     lengths = {4: 300, 3: 256, 9: 300, 1: 128}
-    rows = [(c, turn, "user", f"{turn}{'!' * (c == 9 and turn == 270)}") for c, n in lengths.items() for turn in range(n)]
+    rows = [(c, at, "user", f"{at}{'!' * (c == 9 and at == 270)}") for c, n in lengths.items() for at in range(n)]
     assert nodes(prefix_trie(table(rows, "conversations"))) == plain_trie(turns_by_conversation(rows))
 
 
