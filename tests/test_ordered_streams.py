@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql.types import StructType
 
 from tallyhall.sources.journal import Journal, Table
