@@ -128,7 +128,7 @@ class OrderMinHash:
             waiting = np.flatnonzero(~is_left & (spare >= 0) & (earlier != earlier[one]).all(axis=1))
             # The likeliest partners come first, since one link settles a whole class.
             for other in waiting[np.argsort(-spare[waiting])]:
-                if classes[one] != classes[other] and self._similar(texts[one], texts[other]):
+                if classes[one] != classes[other] and self._aligned(texts[one], texts[other], limits[other]):
                     links.append(sorted(classes[[one, other]]))
                     classes[classes == classes[other]] = classes[one]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["low", "high"])
@@ -144,13 +144,17 @@ class OrderMinHash:
         return _Text(packed, self.shingle_words)
 
     def _similar(self, one: _Text, other: _Text) -> bool:
-        lengths = np.array([len(one.words), len(other.words)])
-        limit = allowed_edits(lengths.max(), self.similarity)
-        needed = lengths.max() - limit
-        if lengths.min() < needed or len(np.intersect1d(one.bag, other.bag, assume_unique=True)) < needed:
+        shorter, longer = sorted((len(one.words), len(other.words)))
+        limit = allowed_edits(longer, self.similarity)
+        if shorter < longer - limit or len(np.intersect1d(one.bag, other.bag, assume_unique=True)) < longer - limit:
             return False
+        return self._aligned(one, other, limit)
+
+    def _aligned(self, one: _Text, other: _Text, limit: int) -> bool:
+        """Whether the texts are within ``limit`` edits and anchored to each other."""
         if not within_edits(one.words, other.words, limit):
             return False
+        lengths = np.array([len(one.words), len(other.words)])
         _, *shared = np.intersect1d(one.elements, other.elements, assume_unique=True, return_indices=True)
         width = self.shingle_words
         covered = np.array([np.diff(np.sort(places), prepend=-width).clip(max=width).sum() for places in shared])

@@ -60,16 +60,25 @@ def allowed_edits(length: int | np.ndarray, similarity: float) -> np.ndarray:
 def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn ``one`` into ``other``.
 
-    Only the band from which the end can still be reached is looked at, a whole column at a time in
-    the bits of an integer (Myers, 1999; Hyyrö, 2003). For very long sequences it instead keeps how
-    far every diagonal has come with each number of edits (Ukkonen, 1985). Both ways are exact.
+    A common beginning and ending cost no edit, so texts under one header or footer are aligned in
+    their own parts alone. There, only the band from which the end can still be reached is looked at,
+    a whole column at a time in the bits of an integer (Myers, 1999; Hyyrö, 2003). For very long
+    sequences it instead keeps how far every diagonal has come with each number of edits (Ukkonen,
+    1985). Both ways are exact.
     """
     one, other = sorted((one, other), key=len)
     goal = len(other) - len(one)
     if goal > limit:
         return False
-    if goal + np.count_nonzero(one != other[: len(one)]) <= limit:
+    unequal = one != other[: len(one)]
+    if goal + np.count_nonzero(unequal) <= limit:
         return True
+    begin = unequal.argmax()
+    unequal = one[begin:] != other[begin + goal :]
+    if goal + np.count_nonzero(unequal) <= limit:
+        return True
+    end = len(one) - unequal[::-1].argmax()
+    one, other = one[begin:end], other[begin : end + goal]
     if len(other) <= _LONGEST_BY_BITS:
         return _within_by_bits(one.tolist(), other.tolist(), int(limit))
     centre = limit + 1
@@ -98,7 +107,7 @@ def _within_by_bits(shorter: list[int], longer: list[int], limit: int) -> bool:
     rises = band ^ falls
     for column, element in enumerate(shorter):
         matches = rows[element] >> column & band
-        level = (((matches & rises) + rises) ^ rises | matches | falls) & band
+        level = (((matches & rises) + rises) ^ rises | matches | falls) & band if matches else falls
         if not level & goal and (cost := cost + 1) > limit:
             return False
         grows, below = falls | band ^ (level | rises), level >> 1

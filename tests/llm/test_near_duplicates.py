@@ -75,6 +75,21 @@ def test_banded_alignment_equals_the_full_table(one, other, shared):
                 assert within_edits(np.array(one), np.array(other), limit) == (distance <= limit)
 
 
+@settings(max_examples=500, deadline=None)
+@given(SYMBOLS, SYMBOLS, SYMBOLS, SYMBOLS, st.integers(0, 40))
+def test_a_common_header_and_footer_leave_the_distance_as_it_is(header, one, other, footer, limit):
+    framed = (np.array(header + own + footer) for own in (one[1:], other))
+    assert within_edits(*framed, limit) == (edit_distance(one[1:], other) <= limit)
+
+
+def test_a_common_header_and_footer_are_not_aligned():
+    frame = np.arange(100, 20_000)
+    one, other = (np.concatenate([frame, own, frame]) for own in ([1, 2, 3, 4, 5], [2, 3, 4, 6, 7, 8]))
+    with patch.object(sequences, "_within_by_bits", wraps=sequences._within_by_bits) as align:
+        assert within_edits(one, other, 4) and not within_edits(one, other, 3)
+    assert [call.args[:2] for call in align.call_args_list] == [([1, 2, 3, 4, 5], [2, 3, 4, 6, 7, 8])] * 2
+
+
 def test_sketches_see_order_and_repeats_that_sets_do_not():
     multipliers = np.random.default_rng(0).integers(2**64, size=4000, dtype=np.uint64) | 1
     sequence = np.random.default_rng(1).integers(2**64, size=500, dtype=np.uint64)
