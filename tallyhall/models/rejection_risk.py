@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tallyhall.functions.expressions import IS_BUY, summarize, unite
 from tallyhall.functions.times import DAY, period
 from tallyhall.relational.joins import lookup_table
-from tallyhall.sources.outputs import save
+from tallyhall.sources.outputs import replacing, save
 from tallyhall.workspace import cached
 
 # A holder's rates start from this many imagined requests, of which this share was rejected.
@@ -70,7 +70,8 @@ def train(outcomes: DataFrame, folder: str) -> None:
     )
     with cached(unite(examples, blanks).withColumn("features", array_to_vector("features"))) as examples:
         model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=12, tol=1e-3).fit(examples)
-    model.write().overwrite().save(f"{folder}/regression")
+    with replacing(outcomes.sparkSession, f"{folder}/regression") as target:
+        model.save(target)
 
 
 def score(requests: DataFrame, folder: str) -> DataFrame:

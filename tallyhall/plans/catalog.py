@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.operators import catalogs, quotes
 from tallyhall.sources.journal import Journal
-from tallyhall.sources.outputs import concurrently, save
+from tallyhall.sources.outputs import concurrently, replacing, save
 from tallyhall.sources.ranges import seq_ranges
 from tallyhall.sources.tables import read_for_parsing, read_table
 from tallyhall.sources.text_files import read_catalog_files, read_screen_list, read_watchlists
@@ -16,11 +16,13 @@ SCREENED_CATALOG = "screened_catalog"
 
 def write_catalogs(out: str, by_name: dict[str, DataFrame]) -> None:
     """Replace each folder ``out/NAME`` by one file that holds the catalog as a JSON array."""
+    spark = next(iter(by_name.values())).sparkSession
 
     def write(name: str) -> None:
-        catalogs.catalog_bodies(by_name[name]).write.mode("overwrite").text(f"{out}/{name}")
+        with replacing(spark, f"{out}/{name}") as target:
+            catalogs.catalog_bodies(by_name[name]).write.text(target)
 
-    concurrently(next(iter(by_name.values())).sparkSession, write, by_name)
+    concurrently(spark, write, by_name)
 
 
 def load_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Writing a job's result tables under its output folder."""
 
-from collections.abc import Callable, Iterable
+import posixpath
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhall.sources import folders
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -21,9 +25,45 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [future.result() for future in running]
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path to write to, whose contents are at ``path`` once the block has succeeded.
+
+    An earlier output stays in place until then. So a job that fails leaves it whole, and a job may
+    read the output that it replaces. It is then kept among the ``earlier_versions``; nothing is removed.
+    """
+    if not folders.exists(spark, path):
+        yield path
+        return
+    archive = _archive(path)
+    with folders.temporary(spark, archive) as scratch:
+        yield f"{scratch}/new"
+        number = max((int(posixpath.basename(version)) for version in earlier_versions(spark, path)), default=0)
+        earlier = f"{archive}/{number + 1:06d}"
+        folders.rename(spark, path, earlier)
+        try:
+            folders.rename(spark, f"{scratch}/new", path)
+        except BaseException:
+            folders.rename(spark, earlier, path)
+            raise
+    spark.catalog.refreshByPath(path)
+
+
+def earlier_versions(spark: SparkSession, path: str) -> list[str]:
+    """Where the outputs that have been replaced at ``path`` are kept, oldest first. Their owner may delete any."""
+    archive = _archive(path)
+    return [f"{archive}/{name}" for name in folders.children(spark, archive) if name.isdigit()]
+
+
+def _archive(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, "_replaced", name)
+
+
 def write_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return them as read back."""
-    rows.write.partitionBy(*partition_columns).parquet(path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.partitionBy(*partition_columns).parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
