@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
+from threading import Lock
 from typing import NamedTuple
 from weakref import WeakSet
 
@@ -33,6 +34,8 @@ _TASK_BYTES = (256 * 1024, 128 * 1024 * 1024)
 _ROWS_AT_A_TIME = 8192
 _LISTING_THREADS = 32
 
+# Spark refuses a source that another thread registers at the same moment.
+_REGISTRATION_LOCK = Lock()
 _registered_sessions = WeakSet()
 
 
@@ -218,8 +221,9 @@ class _OrderedParquet(DataSource):
 def _load(spark: SparkSession, path: str, schema: str | StructType, **options: str) -> DataFrame:
     # Spark looks for a Python source in the thread's active session, which need not be the caller's.
     getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
-    if spark not in _registered_sessions:
-        spark.dataSource.register(_OrderedParquet)
-        _registered_sessions.add(spark)
+    with _REGISTRATION_LOCK:
+        if spark not in _registered_sessions:
+            spark.dataSource.register(_OrderedParquet)
+            _registered_sessions.add(spark)
     source = spark.readStream.format(_OrderedParquet.name()).schema(schema)
     return source.load(location=folders.final_uri(spark, path), cores=spark.sparkContext.defaultParallelism, **options)
