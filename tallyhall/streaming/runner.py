@@ -11,6 +11,7 @@ from contextlib import ExitStack
 from functools import partial
 from threading import Event
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -34,6 +35,10 @@ BY_HOUR = period("ts", HOUR)
 # The interval of a job that takes each micro-batch as soon as it can.
 WITHOUT_PAUSE = "0 seconds"
 
+# Spark's words for a Python source whose process was slow to start, as it can be on a busy machine.
+_SLOW_START = "Python worker failed to connect back"
+START_ATTEMPTS = 4
+
 _INPUT_FILES = Table("files", "path string, length bigint, modificationTime timestamp")
 
 
@@ -127,6 +132,16 @@ def drain(queries: Queries) -> None:
             query.processAllAvailable()
 
 
+def outlast_slow_starts(run: Callable[[], None]) -> None:
+    """Call ``run``, which starts and awaits jobs, again if a source was slow to start. Any other failure is final."""
+    for attempts_left in reversed(range(START_ATTEMPTS)):
+        try:
+            return run()
+        except StreamingQueryException as failure:
+            if not attempts_left or _SLOW_START not in str(failure):
+                raise
+
+
 def catch_up(spark: SparkSession, tables: str, names: Sequence[str], start: Callable[..., Queries], out: str) -> None:
     """Stream the tables ``names``, where they are, through a job for which order plays no role.
 
@@ -181,8 +196,11 @@ def replay(
         path = f"{tables}/{mark.name}.parquet"
         return stream_in_order(spark, path, logs[mark].schema, cuts[: math.ceil(share * len(cuts))])
 
+    def work_off(share: float) -> None:
+        drain(start(*(stream(mark, share) for mark in logs), out=out, every=WITHOUT_PAUSE))
+
     for run in range(1, restarts + 2):
-        drain(start(*(stream(mark, run / (restarts + 1)) for mark in logs), out=out, every=WITHOUT_PAUSE))
+        outlast_slow_starts(partial(work_off, run / (restarts + 1)))
 
 
 def _reading_name(earlier_readings: int) -> str:

@@ -2,11 +2,18 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from threading import Barrier
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.datasource import DataSourceRegistration
 
 from tallyhall.sources.ordered_streams import stream_in_order
+from tallyhall.streaming import views
+from tallyhall.streaming.runner import START_ATTEMPTS, drain, outlast_slow_starts, replay
+from tests.support import outcome, rows_of
+
+SLOW_START = "terminated with exception: Python worker failed to connect back."
 
 
 def test_streams_that_open_together_register_their_source_once(spark, tmp_path):
@@ -21,3 +28,25 @@ def test_streams_that_open_together_register_their_source_once(spark, tmp_path):
     with noting as register, ThreadPoolExecutor(together.parties) as pool:
         assert all(pool.map(opened, range(together.parties)))
     assert register.call_count == 1
+
+
+@pytest.mark.parametrize(("message", "attempts"), [(SLOW_START, START_ATTEMPTS), ("made up for the test", 1)])
+def test_only_a_slow_start_is_tried_again_and_not_for_ever(message, attempts):
+    run = Mock(side_effect=StreamingQueryException(message))
+    with pytest.raises(StreamingQueryException):
+        outlast_slow_starts(run)
+    assert run.call_count == attempts
+
+
+def test_a_replay_counts_nothing_twice_when_one_of_its_jobs_is_slow_to_start(spark, tables, out):
+    failures = [StreamingQueryException(SLOW_START)]
+
+    def start(outcomes, **options):
+        query = views.start_totals_view(outcomes, **options)
+        if failures:
+            drain(query)
+            raise failures.pop()
+        return query
+
+    replay(spark, tables(trade_outcomes=[outcome(seq) for seq in range(6)]), ["trade_outcomes"], start, out, 2)
+    assert not failures and rows_of(views.read_totals_view(spark, out), "label", "total") == [("validCount", 6)]
