@@ -1,14 +1,19 @@
 """Symbols that a holder may want next, from what other buyers of their symbols have bought.
 
-Every co-purchase counts and every related symbol gets its vote. A holder's votes are cast, added up
-and cut down to the best in one task, so that none of them is shuffled.
+Every co-purchase counts and every related symbol gets its vote. Votes are cast in tiles, each a lot
+of holders against a block of the symbols voted for. A tile adds up one holder's votes at a time and
+keeps the best, so no vote ever becomes a row that would have to be sorted or shuffled.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyhall.functions.expressions import summarize, unite
 from tallyhall.operators.portfolios import pair_weights
-from tallyhall.relational.joins import lookup_table
+from tallyhall.relational.joins import lookup_table, parallelism
 from tallyhall.relational.timeline import Timeline, total
 from tallyhall.workspace import stored
 
@@ -17,6 +22,10 @@ SUGGESTIONS = 10
 # Weights are whole millionths, so that their sums don't depend on the order of adding.
 _WHOLE = 1_000_000
 
+# About how many purchases, and how many weights of related symbols, one tile holds.
+TILE_PURCHASES = 100_000
+TILE_WEIGHTS = 4_000_000
+
 
 def recommend(buys: DataFrame, full_say: int = 16) -> DataFrame:
     """For each buyer the best-scoring symbols that others have bought and they have not.
@@ -25,13 +34,7 @@ def recommend(buys: DataFrame, full_say: int = 16) -> DataFrame:
     list that gets too few votes is filled up with the most widely bought symbols, at score 0.
     """
     purchases = stored(buys.select("holder", "symbol").distinct())
-    related = lookup_table(related_symbols(purchases, full_say))
-    # A purchase also names itself, without a weight, to mark its symbol as owned.
-    ballots = "inline(array_append(related, named_struct('symbol', symbol, 'weight', bigint(NULL))))"
-    votes = purchases.repartition("holder").join(related, "symbol").selectExpr("holder", ballots)
-    sums = summarize(votes, ["holder", "symbol"], "sum(weight) AS weight", "count(weight) = count(*) AS is_new")
-    leads = f"rank() OVER (PARTITION BY holder ORDER BY weight DESC) <= {SUGGESTIONS} AS leads"
-    leading = sums.where("is_new").selectExpr("holder", "symbol", "weight", leads).where("leads")
+    leading = _leading(purchases, stored(related_symbols(purchases, full_say)))
     candidates = summarize(
         unite(leading, _most_bought(purchases), purchases.selectExpr("*", "true AS is_owned")),
         ["holder", "symbol"],
@@ -55,11 +58,62 @@ def co_purchases(purchases: DataFrame, full_say: int) -> DataFrame:
 
 
 def related_symbols(purchases: DataFrame, full_say: int) -> DataFrame:
-    """Per symbol all ``related`` ones, each weighted by its share of that symbol's ``co_purchases``."""
+    """Per symbol every ``other`` one bought with it, weighted by its share of that symbol's ``co_purchases``."""
     sides = "stack(2, symbol_a, symbol_b, symbol_b, symbol_a) AS (symbol, other)"
     both_ways = co_purchases(purchases, full_say).selectExpr(sides, "CAST(weight AS decimal(19,0)) AS together")
     shares = both_ways.selectExpr("*", f"together * {_WHOLE} DIV sum(together) OVER (PARTITION BY symbol) AS weight")
-    return summarize(shares, ["symbol"], "collect_list(struct(other AS symbol, weight)) AS related")
+    return shares.selectExpr("symbol", "other", "int(weight) AS weight")
+
+
+def _leading(purchases: DataFrame, related: DataFrame) -> DataFrame:
+    """For each holder and block the new symbols with the greatest ``weight`` of votes, ties included."""
+    lots = max(1, math.ceil(purchases.count() / TILE_PURCHASES))
+    blocks = max(1, math.ceil(related.count() / TILE_WEIGHTS))
+    # A fixed count, because tiles are small in bytes and would be coalesced into one task.
+    tasks = parallelism(purchases.sparkSession)
+    dealt = purchases.selectExpr("*", f"pmod(xxhash64(holder), {lots}) AS lot")
+    baskets = summarize(dealt, ["lot", "holder"], "collect_list(symbol) AS symbols")
+    baskets = baskets.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
+    lists = summarize(
+        related.repartition(tasks, "symbol"),
+        ["symbol", f"pmod(xxhash64(other), {blocks}) AS block"],
+        "collect_list(struct(other, weight)) AS votes",
+    )
+    ballots = lists.join(dealt.select("lot", "symbol").distinct().hint("merge"), "symbol")
+
+    def tiles(rows: DataFrame, *columns: str) -> GroupedData:
+        return rows.selectExpr(f"lot * {blocks} + block AS tile", *columns).repartition(tasks, "tile").groupBy("tile")
+
+    met = tiles(baskets, "holder", "symbols").cogroup(tiles(ballots, "symbol", "votes.other", "votes.weight"))
+    return met.applyInArrow(_count_votes, "holder string, symbol string, weight bigint")
+
+
+def _count_votes(baskets: pa.Table, ballots: pa.Table) -> pa.Table:
+    """The leading symbols of one tile. A holder costs as much as they have votes, however many symbols there are."""
+    others = ballots["other"].combine_chunks()
+    coded, ends = others.flatten().dictionary_encode(), np.cumsum(others.value_lengths())
+    votes = np.array([coded.indices, ballots["weight"].combine_chunks().flatten()], np.int64)
+    votes_of = dict(zip(ballots["symbol"].to_pylist(), np.split(votes, ends, axis=1)))
+    names = coded.dictionary.to_pylist()
+    code_of = {name: code for code, name in enumerate(names)}
+    sums, last_votes = np.zeros((2, len(names)), np.int64)
+
+    holders, symbols, totals = [], [], []
+    for holder, owned in zip(baskets["holder"].to_pylist(), baskets["symbols"].to_pylist()):
+        codes, weights = np.hstack([votes[:, :0], *(votes_of[name] for name in owned if name in votes_of)])
+        np.add.at(sums, codes, weights)
+        sums[[code_of[name] for name in owned if name in code_of]] = 0
+        # Of a symbol's votes exactly one finds its own number again, which spares sorting them.
+        last_votes[codes] = numbers = np.arange(len(codes))
+        voted = codes[last_votes[codes] == numbers]
+        least = np.partition(sums[voted], -SUGGESTIONS)[-SUGGESTIONS] if len(voted) > SUGGESTIONS else 0
+        best = voted[sums[voted] >= max(least, 1)]
+        holders += [holder] * len(best)
+        symbols += (names[code] for code in best.tolist())
+        totals += sums[best].tolist()
+        sums[voted] = 0
+    columns = [pa.array(holders, pa.string()), pa.array(symbols, pa.string()), pa.array(totals, pa.int64())]
+    return pa.table(columns, ["holder", "symbol", "weight"])
 
 
 def _most_bought(purchases: DataFrame) -> DataFrame:

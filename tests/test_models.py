@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tallyhall.functions.expressions import summarize
+from tallyhall.models import recommendations
 from tallyhall.models.recommendations import co_purchases, recommend
 from tallyhall.models.segments import HABITS
 from tallyhall.plans import learning
@@ -125,6 +126,28 @@ def test_recommendations_do_not_depend_on_the_partitioning(spark, datasets, sett
     assert_same_rows(scattered, recommend(trades))
 
 
+def test_recommendations_do_not_depend_on_the_tiles(spark, datasets, monkeypatch):
+    trades = read_trades(spark, datasets["medium"])
+    whole = recommend(trades).toArrow()
+    monkeypatch.setattr(recommendations, "TILE_PURCHASES", 400)
+    monkeypatch.setattr(recommendations, "TILE_WEIGHTS", 3_000)
+    assert_same_rows(recommend(trades), whole)
+
+
+def test_votes_are_added_up_without_becoming_rows(spark, setting):
+    buys = spark.range(2_000).selectExpr("string(id DIV 20) AS holder", "string(pmod(xxhash64(id), 200)) AS symbol")
+    with setting("spark.sql.adaptive.enabled", "false"):
+        assert len((lists := recommend(buys)).collect()) == 100 * 10
+
+    def most_rows(step) -> int:
+        rows, children = step.metrics().get("numOutputRows"), step.children()
+        below = (most_rows(children.apply(number)) for number in range(children.size()))
+        return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+    # The model has a row per pair of symbols, and the votes are several times as many.
+    assert most_rows(lists._jdf.queryExecution().executedPlan()) <= 200 * 199
+
+
 def test_votes_add_up_and_widely_bought_symbols_fill_the_list(spark):
     portfolios = {"ann": "AB", "bob": "ABC", "cy": "AD", "di": "F", "ed": "F", "flo": "E"}
     buys = [(holder, symbol) for holder, symbols in portfolios.items() for symbol in symbols]
