@@ -269,7 +269,8 @@ class Journal:
         schema, paths = f"{table.schema}, _batch bigint", list(paths)
         if not paths:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>))").where("false")
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        options = keyed_files.READ_OPTIONS if table.looked_up_by else {}
+        return self.spark.read.schema(schema).options(**options).parquet(*paths, recursiveFileLookup=True)
 
 
 def _has_runs(table: Table) -> bool:

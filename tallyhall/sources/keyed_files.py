@@ -1,6 +1,6 @@
 """Parquet files laid out so that Spark's own scan skips all but the rows near the keys asked for.
 
-A keyed table is a few runs, oldest first. A sorted run has a file for each slot of the key's hash,
+A keyed table is a few runs, oldest first. A sorted run has a folder for each slot of the key's hash,
 so the files for some keys are known without a listing. A file is sorted by key, in short row groups
 with a Bloom filter each, so a pushed-down list of keys reads about one row group per key.
 """
@@ -15,6 +15,13 @@ from tallyhall.sources import folders
 
 GROUP_ROWS = 256
 
+# For every row group a scan goes back to the indexes and filters at the file's end, and reads ahead through those of
+# the other groups. So the bytes read grow with the square of the groups in a file.
+FILE_GROUPS = 128
+
+# A row group is a single page, so page indexes can skip nothing.
+READ_OPTIONS = {"parquet.filter.columnindex.enabled": False}
+
 # Runs of like size are merged once there are this many.
 MERGED_RUNS = 8
 
@@ -61,6 +68,7 @@ def write_run(rows: DataFrame, key: str | None, path: str, planned: Run) -> Run:
     slots = 1 << (planned.size // KEYED_FILE_BYTES.get(spark)).bit_length()
     layout = {
         "parquet.block.row.count.limit": GROUP_ROWS,
+        "maxRecordsPerFile": FILE_GROUPS * GROUP_ROWS,
         f"parquet.enable.dictionary#{key}": False,
         f"parquet.bloom.filter.enabled#{key}": True,
         f"parquet.bloom.filter.expected.ndv#{key}": GROUP_ROWS,

@@ -40,6 +40,17 @@ def test_the_rows_scanned_and_the_bytes_written_are_bounded_by_the_batch(spark,
     assert sum(file.stat().st_size for file in Path(out, "batches", "0000000001").rglob("*.parquet")) < 10_000
 
 
+def test_fetching_many_holders_reads_no_more_than_twice_the_store(spark, out):
+    def bytes_read() -> int:
+        return sum(own.getBytesRead() for own in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    store = AccountStore(spark, out)
+    store.open(deposits(spark, 200_000))
+    found, before = store.fetch(deposits(spark, 50_000)), bytes_read()
+    assert rows_of(found, "cash") == [(cash,) for cash in range(50_000)]
+    assert bytes_read() - before <= 2 * sum(file.stat().st_size for file in Path(out).rglob("slot=*/*.parquet"))
+
+
 def test_too_many_keys_to_push_down_still_choose_their_files(spark, out, setting, monkeypatch):
     monkeypatch.setattr(keyed_files, "MOST_PUSHED_KEYS", 2)
     store = AccountStore(spark, out)
