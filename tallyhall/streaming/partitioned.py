@@ -77,7 +77,8 @@ def start_window_view(outcomes: DataFrame, *, out: str, every: str | None = None
         terms = ("1L AS trades", "shares AS share_volume", "transaction_value AS traded_value")
         with cached(_window_sums(on_time.selectExpr("*", *terms))) as added:
             before = view.read(views.REVISABLE_WINDOWS, among=added.select(*views.REVISABLE_WINDOWS.keys))
-            sums = _window_sums(unite(added, before)).selectExpr("*", volume.AVG_PRICE, "trades AS seq")
+            sums = added if view.is_empty else _on_top(added, before)
+            sums = sums.selectExpr("*", volume.AVG_PRICE, "trades AS seq")
             view.commit({views.WINDOW_LOG: views.window_records(sums), views.REVISABLE_WINDOWS: sums, _CLOCKS: clocks})
 
     trades = outcomes.where("accepted").select(*_PARTITION, "offset", "ts", "symbol", "shares", "transaction_value")
@@ -138,6 +139,14 @@ def _with_clocks(batch: DataFrame, view: Journal) -> tuple[DataFrame, DataFrame]
     return clocked.where("offset >= 0"), summarize(rows, _PARTITION, "max(ts) AS ts")
 
 
+def _on_top(added: DataFrame, before: DataFrame) -> DataFrame:
+    """The windows' new totals. Most windows are new, so only those that were there ``before`` are summed again."""
+    keys = list(views.REVISABLE_WINDOWS.keys)
+    before = lookup_table(before)
+    new, revised = (added.join(before.select(keys), keys, how) for how in ("left_anti", "left_semi"))
+    return unite(new, _window_sums(unite(revised, before)))
+
+
 def _window_sums(rows: DataFrame) -> DataFrame:
     return summarize(
         rows,

@@ -76,3 +76,16 @@ def test_partitioned_requests_settle_into_windows_whichever_partition_lags(spark
     assert rows_of(store.read(books.ACCOUNTS), "holder", "cash") == [("ann", 85), ("bob", 84)]
     quarantined = rows_of(store.read(books.PLACED_QUARANTINE), "partition", "offset", "reason")
     assert quarantined == [(700, 0, "malformed"), (700, 1, "unknown_holder")]
+
+
+def test_only_the_windows_that_a_batch_revises_are_summed_again(spark, tmp_path, out, monkeypatch):
+    summed, window_sums = [], partitioned._window_sums
+    monkeypatch.setattr(partitioned, "_window_sums", lambda rows: summed.append(rows.count()) or window_sums(rows))
+    schema = "accepted boolean, partition int, offset bigint, ts timestamp, "
+    schema += "symbol string, shares int, transaction_value int"
+    for offsets in (range(3), range(3, 10)):
+        trades = [(True, 0, offset, at(offset // 2 * 5), "AAA", 1, 10) for offset in offsets]
+        spark.createDataFrame(trades, schema).write.parquet(f"{tmp_path}/log", mode="append")
+        wait_for(partitioned.start_window_view(spark.readStream.schema(schema).parquet(f"{tmp_path}/log"), out=out))
+    assert summed == [3, 7, 2]
+    assert rows_of(views.read_window_view(spark, out), "window_start", "trades") == [(at(5 * n), 2) for n in range(5)]
