@@ -7,8 +7,10 @@ these must be on a file system that Arrow knows: local or mounted, HDFS, S3, GCS
 """
 
 import json
+import math
 from abc import abstractmethod
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
@@ -102,15 +104,15 @@ class _OrderedReader(DataSourceStreamReader):
         # After a restart Spark plans its last batch again before all else, which tells where the stream stands.
         self._reached = max(self._reached, end["through"])
         pieces = self.pieces(start["through"] + 1, end["through"]) if start != end else []
-        share = min(max(sum(piece.size for piece in pieces) // self._cores, _TASK_BYTES[0]), _TASK_BYTES[1])
-        tasks, filled = [], share
+        # Whole waves of tasks, so that no core waits while a few others work off a remainder.
+        size = sum(piece.size for piece in pieces)
+        waves = max(1, math.ceil(size / (self._cores * _TASK_BYTES[1])))
+        share = max(size / (self._cores * waves), _TASK_BYTES[0])
+        tasks, filled = defaultdict(list), 0
         for piece in pieces:
-            if filled + piece.size / 2 >= share:
-                tasks.append([])
-                filled = 0
-            tasks[-1].append(piece)
+            tasks[(filled + piece.size / 2) // share].append(piece)
             filled += piece.size
-        return [InputPartition(task) for task in tasks]
+        return [InputPartition(task) for task in tasks.values()]
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         for piece in partition.value if partition else ():
