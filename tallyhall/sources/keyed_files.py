@@ -28,6 +28,10 @@ MERGED_RUNS = 8
 # More keys than this choose their files, but not the row groups within them.
 MOST_PUSHED_KEYS = 20_000
 
+# Beyond a few keys, a list that is longer than the store has row groups of this size would skip next to none.
+_FEW_KEYS = 1_000
+_LEAST_GROUP_BYTES = 2 * 1024
+
 # A row group is tested against every key in the list, so its filter must err far more seldom than usual.
 _FALSE_POSITIVES = 1e-6
 
@@ -87,9 +91,11 @@ def narrow(runs: dict[str, Run], key: str, wanted: DataFrame) -> tuple[list[str]
     if not finest:
         return list(runs), "true"
     asked = wanted.where(f"{key} IS NOT NULL").selectExpr(f"{_slot(key, finest)} AS slot", f"hex({key}) AS spelled")
-    found, condition = asked.distinct().limit(MOST_PUSHED_KEYS + 1).toArrow(), "true"
-    if len(found) > MOST_PUSHED_KEYS:
-        found = asked.select("slot").distinct().toArrow()
+    most = min(MOST_PUSHED_KEYS, max(_FEW_KEYS, sum(run.size for run in runs.values()) // _LEAST_GROUP_BYTES))
+    found, condition = asked.distinct().limit(most + 1).toArrow(), "true"
+    if len(found) > most:
+        if len(found["slot"].unique()) < finest:
+            found = asked.select("slot").distinct().toArrow()
     elif len(found):
         condition = "{} IN ({})".format(key, ", ".join(f"string(X'{spelled}')" for spelled in found["spelled"]))
     paths, slots = [], found["slot"].unique().to_pylist()
