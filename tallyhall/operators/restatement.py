@@ -4,13 +4,18 @@ The ledger is never rewritten. A restatement is one more batch of the books, wit
 accounts for the affected holders and a correction for every verdict that changed.
 """
 
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhall.functions.expressions import IS_BUY, WIDE_MONEY, summarize, unite, wide
-from tallyhall.operators.books import ACCOUNTS, LEDGER, PROGRESS, settled_through
-from tallyhall.operators.ledger import new_accounts, settle, split_accounts
+from tallyhall.operators.books import ACCOUNTS, LEDGER, PROGRESS, changed_accounts, ledger_entries, settled_through
+from tallyhall.operators.ledger import new_accounts, settlement
 from tallyhall.operators.requests import REQUEST_FIELDS
 from tallyhall.relational.joins import lookup_table
+from tallyhall.sources.fanout import Changes, Fanout
 from tallyhall.sources.journal import Journal, Table
 from tallyhall.sources.logs import LOG_SCHEMA, Field, Message, log_records
 from tallyhall.workspace import stored
@@ -19,6 +24,10 @@ RESTATED_ENTRIES = Table("restated_ledger", LEDGER.schema)
 CORRECTION_LOG = Table("corrections", LOG_SCHEMA)
 _RESTATED = Table("restated", PROGRESS.schema)
 
+# The entries whose outcome has changed, and the accounts as settling again leaves them.
+_REVERSED = Table("_reversed", f"{LEDGER.schema}, old_outcome string")
+_SETTLED_AGAIN = Table("_accounts", ACCOUNTS.schema)
+
 CORRECTION = Message(
     [
         Field("name", "holder", "string"),
@@ -50,32 +59,46 @@ def restate(books: Journal, log: DataFrame, openings: DataFrame) -> None:
         return
     # A resend changes only what follows it, so no entry is ever restated twice.
     is_recent = "true" if done is None else f"seq > {done}L"
-    decided = books.read(LEDGER).where("outcome != 'quarantined'")
+    ledger = books.read(LEDGER)
+    decided = ledger.where("outcome != 'quarantined'").withColumnRenamed("outcome", "old_outcome")
     marked = decided.join(lookup_table(resends(log).selectExpr("seq", "true AS is_resend")), "seq", "left")
-    voided = marked.where(f"is_resend AND {is_recent}")
+    voided = stored(marked.where(f"is_resend AND {is_recent}").select("seq", "ts", "old_outcome", *REQUEST_FIELDS))
     holders = lookup_table(voided.select("holder").distinct())
     affected = marked.join(holders, "holder", "left_semi")
 
     standing = stored(books.read(ACCOUNTS, among=holders).selectExpr("holder", "opening_id AS used_id", "last_seq"))
     opened = new_accounts(openings.join(standing, "holder").where("opening_id <= used_id").select(openings.columns))
-    genuine = stored(log.join(affected.where("is_resend IS NULL"), "seq", "left_semi"))
-    entries, accounts = split_accounts(stored(settle(genuine, opened, [*decided.columns, "account"])))
-    voids = voided.selectExpr("seq", "ts", "'void' AS outcome", "'resend' AS reason", *REQUEST_FIELDS)
-    entries = unite(entries.where(is_recent), voids)
-    books.commit(
-        {
-            RESTATED_ENTRIES: entries,
-            CORRECTION_LOG: log_records(corrections(affected, entries), CORRECTION_LOG.name, "holder", CORRECTION.json),
+    # Each request takes its old outcome along, which spares joining the two ledgers afterwards.
+    genuine = stored(log.join(affected.where("is_resend IS NULL").select("seq", "old_outcome"), "seq"))
+    settled = settlement(genuine, opened, [*ledger.columns, "old_outcome", "account"])
+    voids = voided.selectExpr("*", "'void' AS outcome", "'resend' AS reason")
+    recent = partial(_entries_after, done)
+    shares = {
+        RESTATED_ENTRIES: recent,
+        _REVERSED: lambda rows: recent(rows.filter(pc.not_equal(rows["outcome"], rows["old_outcome"]))),
+        _SETTLED_AGAIN: changed_accounts,
+    }
+
+    def completed(written: Changes) -> Changes:
+        issued = corrections(unite(written[_REVERSED], voids))
+        return {
+            RESTATED_ENTRIES: unite(ledger.limit(0), voids),
+            CORRECTION_LOG: log_records(issued, CORRECTION_LOG.name, "holder", CORRECTION.json),
             # An account stays past its void records, so that it refuses them if they are delivered again.
-            ACCOUNTS: accounts.drop("last_seq").join(standing, "holder"),
+            ACCOUNTS: written[_SETTLED_AGAIN].drop("last_seq").join(standing, "holder"),
             _RESTATED: books.newest(PROGRESS),
         }
-    )
+
+    books.commit(Fanout(settled, shares, completed))
+
+
+def _entries_after(done: int | None, settled: pa.RecordBatch) -> pa.RecordBatch:
+    entries = ledger_entries(settled)
+    return entries if done is None else entries.filter(pc.greater(entries["seq"], done))
 
 
-def corrections(original: DataFrame, restated: DataFrame) -> DataFrame:
-    """The entries whose outcome differs between two ledgers, with the cash and shares that this moves."""
-    changed = restated.join(original.selectExpr("seq", "outcome AS old_outcome"), "seq").where("outcome != old_outcome")
+def corrections(changed: DataFrame) -> DataFrame:
+    """Entries whose outcome differs from their ``old_outcome``, with the cash and shares that this moves."""
     bought = f"(int(outcome = 'accepted') - int(old_outcome = 'accepted')) * IF({IS_BUY}, 1, -1)"
     return changed.selectExpr(
         "seq",

@@ -1,6 +1,6 @@
 """Voiding resends after they have been settled."""
 
-from tallyhall.operators import books
+from tallyhall.operators import books, restatement
 from tallyhall.operators.restatement import read_restated_ledger
 from tallyhall.plans.settlement import ledger_restatement
 from tallyhall.sources import folders
@@ -47,3 +47,10 @@ def test_resends_are_voided_once_and_settlement_goes_on_from_the_restated_accoun
     voided_sale = (11, "ann", "AAA", "accepted", "void", -12, 1)
     assert rows_of(ledger_restatement(spark, grown, out)) == [*CORRECTIONS, voided_sale]
     assert rows_of(Journal(spark, out).read(books.ACCOUNTS), "holder", "cash")[0] == ("ann", 42)
+
+
+def test_restated_entries_are_not_stored_on_their_way_to_the_books(spark, tables, out, monkeypatch):
+    columns, stored = [], restatement.stored
+    monkeypatch.setattr(restatement, "stored", lambda rows: columns.extend(rows.columns) or stored(rows))
+    assert rows_of(ledger_restatement(spark, tables(request_log=LOG, account_openings=OPENINGS), out)) == CORRECTIONS
+    assert columns and "cash" not in columns
