@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhall.functions.expressions import money_sum, summarize
 from tallyhall.operators import books, catalogs, restatement, statements
 from tallyhall.operators.deposits import deposit_needs
-from tallyhall.operators.ledger import BRIEF_POSITIONS, VALUED_POSITIONS, current_openings, new_accounts, settle
+from tallyhall.operators.ledger import VALUED_POSITIONS, current_openings, new_accounts, settle
 from tallyhall.operators.requests import (
     REQUEST_FIELDS,
     decode_requests,
@@ -179,13 +179,12 @@ def settlement_summary(spark: SparkSession, tables: str, books_folder: str | Non
 
 def account_snapshot_log(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the whole account after every accepted request as JSON, and return that log decoded."""
-    columns = ["seq", "ts", "outcome", "holder", "cash", "account_value", "account_gain", "positions"]
-    accounts = settle(_log(spark, tables), _fresh_accounts(spark, tables), columns).where("outcome = 'accepted'")
-    records = snapshot_log(accounts.selectExpr("* EXCEPT (positions)", f"{VALUED_POSITIONS} AS positions"))
-    saved = save(output_folder(spark, "account_snapshot_log", out), snapshots=records)
-    return decode_snapshots(saved["snapshots"]).selectExpr(
-        "seq", "holder", "cash", "account_value", "account_gain", f"{BRIEF_POSITIONS} AS positions"
-    )
+    columns = ["seq", "ts", "outcome", "holder", "snapshot"]
+    settled = settle(_log(spark, tables), _fresh_accounts(spark, tables), columns, once=True)
+    accounts = settled.where("outcome = 'accepted'")
+    saved = save(output_folder(spark, "account_snapshot_log", out), snapshots=snapshot_log(accounts))
+    decoded = decode_snapshots(saved["snapshots"], members=("symbol", "shares", "price", "cost_basis"))
+    return decoded.select("seq", "holder", "cash", "account_value", "account_gain", "positions")
 
 
 def unknown_holder_requests(spark: SparkSession, tables: str) -> DataFrame:

@@ -45,3 +45,8 @@ def test_only_the_needed_members_of_positions_are_read(plan, job):
 @pytest.mark.parametrize("job", ["trade_quote_slippage", "trailing_average_price", "fifo_lot_matches"])
 def test_lookups_by_range_use_no_join_and_no_python(plan, job):
     assert not re.search("Join|Cartesian|Python|Arrow", plan(job))
+
+
+def test_the_snapshot_log_is_parsed_only_for_the_members_returned(plan):
+    text = plan("account_snapshot_log")
+    assert "costBasis" in text and "positionValue" not in text and "companyName" not in text
