@@ -56,6 +56,18 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for wide rows that are copies where their keys are equal.
+
+    Only the keys are shuffled, and the rows of those that repeat. ``rows`` are read more than once.
+    """
+    counts = summarize(rows, [f"{key} AS _repeated"], "count(*) AS copies")
+    repeated = lookup_table(counts.where("copies > 1").drop("copies"))
+    is_repeated = rows[key].eqNullSafe(repeated["_repeated"])
+    single, copies = (rows.join(repeated, is_repeated, how) for how in ("left_anti", "left_semi"))
+    return unite(single, copies.dropDuplicates([key]))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """The inner join of two sets of distinct rows that may both be crowded on one key.
 

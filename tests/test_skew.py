@@ -7,7 +7,7 @@ import pytest
 
 from tallyhall.operators.audits import snapshot_checks
 from tallyhall.relational.graphs import DAMPING, connected_components, page_rank
-from tallyhall.relational.joins import lookup_table, tiled_join
+from tallyhall.relational.joins import lookup_table, tiled_join, without_copies
 from tallyhall.relational.timeline import Timeline, last, peak, total
 from tallyhall.settings import BROADCAST_BYTES, EDGES_PER_TASK
 from tallyhall.sources.tables import read_snapshots
@@ -118,3 +118,11 @@ def test_page_rank_solves_the_walk_exactly(spark, setting, edges_per_task):
     moves = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
     visits = np.linalg.solve(np.eye(12) - DAMPING * moves.T, np.ones(12))
     assert [score for _, score in ranks] == pytest.approx(visits / visits.sum(), abs=1e-10)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_copies_are_dropped_whether_or_not_their_keys_fit_a_broadcast(spark, setting, broadcast_bytes):
+    keys = spark.range(300).selectExpr("nullif(id % 280, 7) AS seq")
+    rows = keys.selectExpr("seq", "array(string(seq)) AS wide")
+    with setting(BROADCAST_BYTES.key, broadcast_bytes):
+        assert_same_rows(without_copies(rows, "seq"), rows.distinct())
